@@ -13,9 +13,6 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import parse_double, parse_integer
-from skyledger.schemas import BIGINT
-
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _KIND_BY_FIRST_CHARACTER = {
     "{": "object",
@@ -94,12 +91,12 @@ def text_at(document: Column, path: str) -> Column:
 
 def number_at(document: Column, path: str) -> Column:
     """The number at a path; null for any other type, a quoted number included."""
-    return parse_double(F.to_json(value_at(document, path)))
+    return F.to_json(value_at(document, path)).try_cast("double")
 
 
 def integer_at(document: Column, path: str) -> Column:
     """The whole number at a path; null for anything else."""
-    return parse_integer(F.to_json(value_at(document, path)), BIGINT)
+    return F.regexp_replace(F.to_json(value_at(document, path)), r"\.0$", "").try_cast("bigint")
 
 
 def with_members(document: Column, **members: Column) -> Column:

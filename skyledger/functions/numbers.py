@@ -1,4 +1,4 @@
-"""Reading, comparing and rounding numbers. Throughout the library NaN means missing."""
+"""Comparing and rounding numbers. Throughout the library NaN means missing."""
 
 from __future__ import annotations
 
@@ -6,22 +6,7 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType
-
-# Stricter than a cast, which also takes 'NaN', 'inf' and Java literals such as '72F'.
-_DECIMAL_NUMBER = r"^\s*[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\s*$"
-
-
-def parse_double(text: Column) -> Column:
-    """The decimal number that the text holds, or null."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), text).cast("double")
-
-
-def parse_integer(text: Column, kind: DataType) -> Column:
-    """The whole number that the text holds, as in '7200' or '7200.0'; null if it doesn't fit."""
-    exact = text.try_cast("decimal(38,18)")
-    whole = exact.try_cast(kind.simpleString())
-    return F.when(whole == exact, whole)
+from pyspark.sql.types import DoubleType
 
 
 def measure(name: str) -> Column:

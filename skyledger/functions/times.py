@@ -61,21 +61,6 @@ def add_seconds(moment: Column, seconds: Column) -> Column:
     return F.timestamp_add("SECOND", seconds, moment)
 
 
-def _parse_timestamp(text: Column, separator: str, fraction: str) -> Column:
-    shape = rf"^(?!0000)\d{{4}}-\d\d-\d\d{separator}\d\d:\d\d:\d\d(\.{fraction})?\z"
-    return F.when(text.rlike(shape), text).try_cast("timestamp_ntz")
-
-
-def parse_iso_timestamp(text: Column) -> Column:
-    """Read ``yyyy-MM-ddTHH:mm:ss`` with an optional fraction; anything else gives null."""
-    return _parse_timestamp(text, "T", r"\d+")
-
-
-def parse_csv_timestamp(text: Column) -> Column:
-    """Read ``yyyy-MM-dd HH:mm:ss`` with up to six fraction digits; anything else gives null."""
-    return _parse_timestamp(text, " ", r"\d{1,6}")
-
-
 def iso_text(moment: Column) -> Column:
     """ISO 8601 text with six fraction digits, or with none on a full second."""
     text = F.translate(moment.cast("string"), " ", "T")

@@ -36,9 +36,12 @@ def climate_groups(facts: DataFrame, model_dir: str, groups: int = 6, seeds: tup
     points = cities.withColumn("features", array_to_vector(F.array(*scaled)))
 
     def cluster(seed: int) -> KMeansModel:
-        return KMeans(k=groups, seed=seed, maxIter=100, tol=0.01, predictionCol="climate_group").fit(points)
+        # Unlike the block solver, the row solver copes with fewer distinct points than groups.
+        k_means = KMeans(k=groups, seed=seed, maxIter=100, tol=0.01, solver="row", predictionCol="climate_group")
+        return k_means.fit(points)
 
-    model = min(run_together(spark, *(partial(cluster, seed) for seed in seeds)), key=lambda fit: fit.summary.trainingCost)
+    attempts = run_together(spark, *(partial(cluster, seed) for seed in seeds))
+    model = min(attempts, key=lambda attempt: attempt.summary.trainingCost)
     centres = model.clusterCenters()
     stored = [(name, *scaling[name], [float(centre[axis]) for centre in centres]) for axis, name in enumerate(CLIMATE)]
     schema = "measure string, mean double, deviation double, centres array<double>"

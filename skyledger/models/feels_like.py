@@ -42,8 +42,9 @@ def fill_feels_like(facts: DataFrame, model_dir: str, train_before: datetime = T
     ``errors`` on the test rows, beside those of taking the actual temperature.
     """
     actual = F.col("feels_like_celsius")
-    role = F.when(actual.isNull(), "fill").when(F.col("dt_datetime") < time_literal(train_before), "train").otherwise("test")
-    rows = nan_as_null(facts.select("id", "dt_datetime", actual, *_INPUTS)).dropna(subset=_INPUTS).withColumn("role", role)
+    is_early = F.col("dt_datetime") < time_literal(train_before)
+    role = F.when(actual.isNull(), "fill").when(is_early, "train").otherwise("test")
+    rows = nan_as_null(facts).dropna(subset=_INPUTS).withColumn("role", role)
 
     difference = F.expr(bounded("feels_like_celsius - temp_celsius", -40, 40, 0))
     model = fit_least_squares(rows.where("role = 'train'"), TERMS, difference)

@@ -29,9 +29,10 @@ _SOLAR_OFFSET = bounded("coalesce(longitude * 240, timezone_offset_sec)", -50_40
 _SOLAR_ANGLE = f"2 * pi() * (micros / 1e6 + {_SOLAR_OFFSET}) / 86400"
 # What makes the daily swing wider or narrower.
 _SWING = {"humidity": _HUMIDITY, "cloud": _CLOUD, "latitude": bounded("abs(latitude)", 0, 90, 30)}
+_WAVES = ("sin", "cos")
 TEMPERATURE_TERMS = {
-    **{f"{wave}_{cycles}": f"{wave}({cycles} * {_SOLAR_ANGLE})" for wave in ("sin", "cos") for cycles in (1, 2)},
-    **{f"{wave}_by_{name}": f"{wave}({_SOLAR_ANGLE}) * {term}" for wave in ("sin", "cos") for name, term in _SWING.items()},
+    **{f"{wave}_{cycles}": f"{wave}({cycles} * {_SOLAR_ANGLE})" for wave in _WAVES for cycles in (1, 2)},
+    **{f"{wave}_by_{name}": f"{wave}({_SOLAR_ANGLE}) * {term}" for wave in _WAVES for name, term in _SWING.items()},
 }
 
 _SIGNS_OF_RAIN = {
@@ -87,8 +88,8 @@ def rain_forecast(facts: DataFrame, model_dir: str, cut_off: datetime = CUT_OFF)
     Publishes the ``model`` and its ``errors``, beside those of always giving the usual rain share.
     """
     inputs = ("temp_celsius", "humidity_percent", "cloudiness_percent", "pressure_hpa", "wind_speed_mps", "rain_1h_mm")
-    examples = _examples(facts, "rainy", is_raining().alias("rainy"), *inputs).withColumn("rained", F.col("later.rainy"))
-    training, testing = _split(examples, cut_off)
+    examples = _examples(facts, "rainy", is_raining().alias("rainy"), *inputs)
+    training, testing = _split(examples.withColumn("rained", F.col("later.rainy")), cut_off)
 
     model = fit_logistic(training, RAIN_TERMS, F.col("rained"))
     model.save(facts.sparkSession, f"{model_dir}/model")
@@ -106,7 +107,8 @@ def rain_forecast(facts: DataFrame, model_dir: str, cut_off: datetime = CUT_OFF)
 
 def temperature_forecast_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each city's temperature three hours ahead over the latest days."""
-    return temperature_forecast(read_table(spark, data_dir, "weather_fact"), scratch_path(spark, "temperature_forecast"))
+    facts = read_table(spark, data_dir, "weather_fact")
+    return temperature_forecast(facts, scratch_path(spark, "temperature_forecast"))
 
 
 def rain_forecast_query(spark: SparkSession, data_dir: str) -> DataFrame:

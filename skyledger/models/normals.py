@@ -7,7 +7,7 @@ shuffle. A city with too many for that is clipped by aggregating over the whole
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,66 +24,73 @@ def _is_kept(value: Column, mean: Column, std: Column, sigmas: float) -> Column:
     return ~F.coalesce(F.abs(value - mean) > sigmas * std + _SLACK, F.lit(False))
 
 
-def _clip_in_place(values: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    def welford(moments: Column, value: Column) -> Column:
-        n, step = moments["n"] + 1, value - moments["mean"]
-        squares = moments["squares"] + step * step * moments["n"] / n
-        return F.struct(n.alias("n"), (moments["mean"] + step / n).alias("mean"), squares.alias("squares"))
-
-    def state(kept: Column, passes: Column) -> Column:
-        def described(temps: Column) -> Column:
-            nothing = F.expr("named_struct('n', 0L, 'mean', 0D, 'squares', 0D)")
-            return F.struct(temps.alias("kept"), F.aggregate(temps, nothing, welford).alias("moments"), passes.alias("passes"))
+def _describe(temps: Column) -> Column:
+    """An array of ``temps`` with their ``mean`` and sample ``std``, by Welford's method."""
 
-        return F.transform(F.array(kept), described)[0]
+    def add(so_far: Column, temp: Column) -> Column:
+        n, step = so_far["n"] + 1, temp - so_far["mean"]
+        squares = so_far["squares"] + step * step * so_far["n"] / n
+        return F.struct(n.alias("n"), (so_far["mean"] + step / n).alias("mean"), squares.alias("squares"))
 
-    def std(current: Column) -> Column:
-        return F.sqrt(F.try_divide(current["moments"]["squares"], current["moments"]["n"] - 1))
+    def finish(total: Column) -> Column:
+        std = F.sqrt(F.try_divide(total["squares"], total["n"] - 1))
+        return F.struct(temps.alias("temps"), total["mean"].alias("mean"), std.alias("std"))
 
-    def one_pass(current: Column, _number: Column) -> Column:
-        def is_kept(value: Column) -> Column:
-            return _is_kept(value, current["moments"]["mean"], std(current), sigmas)
+    return F.aggregate(temps, F.expr("named_struct('n', 0L, 'mean', 0D, 'squares', 0D)"), add, finish)
 
-        settled = is_kept(F.array_min(current["kept"])) & is_kept(F.array_max(current["kept"]))
-        return F.when(settled, current).otherwise(state(F.filter(current["kept"], is_kept), current["passes"] + 1))
 
-    cities = values.groupBy("city_id").agg(F.collect_list("temp_celsius").alias("temps"))
-    result = F.col("result")
-    passes = F.array_repeat(F.lit(0), max_passes)
-    return cities.withColumn("result", F.aggregate(passes, state(F.col("temps"), F.lit(0)), one_pass)).select(
+def _clip_in_place(values: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
+    def one_pass(state: Column, number: Column) -> Column:
+        def is_kept(temp: Column) -> Column:
+            return _is_kept(temp, state["mean"], state["std"], sigmas)
+
+        temps = state["temps"]
+        settled = (state["passes"] < number - 1) | (is_kept(F.array_min(temps)) & is_kept(F.array_max(temps)))
+        return F.when(settled, state).otherwise(_describe(F.filter(temps, is_kept)).withField("passes", number))
+
+    start = _describe(F.col("observed")).withField("passes", F.lit(0))
+    clipped = F.aggregate(F.lit(list(range(1, max_passes + 1))), start, one_pass)
+    cities = values.groupBy("city_id").agg(F.collect_list("temp_celsius").alias("observed"))
+    return cities.withColumn("clipped", clipped).selectExpr(
         "city_id",
-        result["moments"]["n"].alias("kept"),
-        (F.array_size("temps") - result["moments"]["n"]).alias("removed"),
-        result["passes"].alias("rounds"),
-        result["moments"]["mean"].alias("normal_temp"),
-        std(result).alias("std_temp"),
+        "bigint(size(clipped.temps)) AS kept",
+        "bigint(size(observed) - size(clipped.temps)) AS removed",
+        "clipped.passes AS rounds",
+        "clipped.mean AS normal_temp",
+        "clipped.std AS std_temp",
     )
 
 
 def _clip_across_cluster(values: DataFrame, sizes: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
     """What a city keeps is always a range, so the state between passes is one row per city."""
-    temp, mean, std = F.col("temp_celsius"), F.col("normal_temp"), F.col("std_temp")
-    unbounded = {"low": -math.inf, "high": math.inf, "normal_temp": 0.0, "std_temp": math.inf}
-    unsettled, results = sizes.withColumns({name: F.lit(value) for name, value in unbounded.items()}), None
+    temp, low, high = F.col("temp_celsius"), F.col("low"), F.col("high")
+
+    def is_kept(value: Column) -> Column:
+        return _is_kept(value, F.col("normal_temp"), F.col("std_temp"), sigmas)
+
+    remaining, results = values.join(sizes, "city_id"), []
     for passes in range(max_passes + 1):
-        kept = values.join(unsettled, "city_id").where(temp.between(F.col("low"), F.col("high")) & _is_kept(temp, mean, std, sigmas))
-        described = kept.groupBy("city_id", "size").agg(
+        state = remaining.groupBy("city_id", "size").agg(
             F.count("*").alias("kept"),
+            (F.col("size") - F.count("*")).alias("removed"),
+            F.lit(passes).alias("rounds"),
             F.avg(temp).alias("normal_temp"),
             F.stddev_samp(temp).alias("std_temp"),
             F.min(temp).alias("low"),
             F.max(temp).alias("high"),
         )
-        described = materialize(described.withColumn("rounds", F.lit(passes)))
-        settled = _is_kept(F.col("low"), mean, std, sigmas) & _is_kept(F.col("high"), mean, std, sigmas) | F.lit(passes == max_passes)
-        results = described.where(settled) if results is None else results.union(described.where(settled))
-        unsettled = described.where(~settled)
+        state = materialize(state.withColumn("settled", (is_kept(low) & is_kept(high)) | F.lit(passes == max_passes)))
+        results.append(state.where("settled").drop("size", "low", "high", "settled"))
+        unsettled = state.where("NOT settled")
         if unsettled.isEmpty():
             break
-    return results.select("city_id", "kept", (F.col("size") - F.col("kept")).alias("removed"), "rounds", mean, std)
+        remaining = values.join(unsettled, "city_id").where(temp.between(low, high) & is_kept(temp))
+    return reduce(DataFrame.union, results)
 
 
-def clipped_city_normals(facts: DataFrame, sigmas: float = 3, max_passes: int = 10, array_limit: int = 250_000) -> DataFrame:
+def clipped_city_normals(
+    facts: DataFrame, sigmas: float = 3, max_passes: int = 10, array_limit: int = 250_000
+) -> DataFrame:
     """Mean and deviation of each city's observed temperatures once the outliers are gone.
 
     ``rounds`` counts the passes that removed something.

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import from_epoch_seconds, parse_iso_timestamp
+from skyledger.functions.parsing import as_iso_timestamp
+from skyledger.functions.times import from_epoch_seconds
 from skyledger.operators.flatten import inspect_records, read_records
 from skyledger.operators.ordering import first_per_key
 from skyledger.sources.tables import read_table
@@ -45,7 +46,7 @@ def _verdict(ranges: ValidRanges) -> Column:
 def with_timestamps(flat: DataFrame) -> DataFrame:
     """Add observation, sunrise and sunset as UTC times, and the fetch time on the collector's clock."""
     times = {f"{name}_datetime": from_epoch_seconds(F.col(f"{name}_unix")) for name in ("dt", "sunrise", "sunset")}
-    return flat.withColumns({**times, "extracted_at_datetime": parse_iso_timestamp(F.col("extracted_at"))})
+    return flat.withColumns({**times, "extracted_at_datetime": F.expr(as_iso_timestamp("extracted_at"))})
 
 
 def clean_readings(inspected: DataFrame, ranges: ValidRanges = ValidRanges()) -> DataFrame:

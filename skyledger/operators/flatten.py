@@ -1,18 +1,17 @@
 """Nested JSON readings to 32 typed columns.
 
-The functions here take *records*: ``source_file``, ``source_pos``, the JSON text in ``payload``
-and its parsed form in ``record``. ``parse_records`` makes them from a table of payloads, and
-``sources.raw_batches.split_records`` from files.
+The functions here take *records*: ``source_file``, ``source_pos``, the parsed JSON in ``record``
+and, if it is at hand, the original text in ``payload``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions import json
-from skyledger.functions.numbers import parse_double, parse_integer
+from skyledger.functions.parsing import as_type
 from skyledger.sources.scratch import scratch_path
 from skyledger.sources.tables import read_table
 from skyledger.sources.versioned import publish
@@ -35,29 +34,27 @@ def _leaf_schema() -> str:
     return f"struct<{', '.join(leaves[''])}>"
 
 
-def _member(name: str) -> Column:
-    """A nested part, null if absent or wrongly shaped. Only the first listed condition counts."""
+def _member(name: str) -> str:
+    """SQL for a nested part, null if absent or wrongly shaped. Only the first listed condition counts."""
     if name == "weather":
-        return F.get("leaves.weather", 0)
-    return F.col(f"leaves.{name}" if name else "leaves")
+        return "get(leaves.weather, 0)"
+    return f"leaves.{name}" if name else "leaves"
 
 
-def _typed(field: schemas.ReadingField) -> Column:
+def _typed(field: schemas.ReadingField) -> str:
     member, _, key = field.path.rpartition(".")
-    value = _member(member)[key]
+    value = f"{_member(member)}.`{key}`"
     if member in _PRECIPITATION:
-        return F.when(value.isNull(), 0.0).otherwise(parse_double(value.cast("string")))
-    if field.type == schemas.DOUBLE:
-        return parse_double(value)
-    return value if field.type == schemas.STRING else parse_integer(value, field.type)
+        return f"if({value} IS NULL, 0, {as_type(f'string({value})', field.type)})"
+    return as_type(value, field.type)
 
 
-def _defect() -> Column:
-    record = F.col("record")
-    defect = F.when(record.isNull(), "not_json").when(F.isnull("leaves"), "not_object")
-    for name in MEMBERS:
-        defect = defect.when(_member(name).isNull() & json.value_at(record, f"$.{name}").isNotNull(), name)
-    return defect
+def _defect() -> str:
+    misshapen = " ".join(
+        f"WHEN {_member(name)} IS NULL AND try_variant_get(record, '$.{name}') IS NOT NULL THEN '{name}'"
+        for name in MEMBERS
+    )
+    return f"CASE WHEN record IS NULL THEN 'not_json' WHEN leaves IS NULL THEN 'not_object' {misshapen} END"
 
 
 def parse_records(payloads: DataFrame) -> DataFrame:
@@ -68,16 +65,17 @@ def parse_records(payloads: DataFrame) -> DataFrame:
 def inspect_records(records: DataFrame) -> DataFrame:
     """Every record with its 32 columns and two verdicts.
 
-    ``defect`` says why a record is malformed and is null for a well-formed one. ``located`` says
-    whether it states a name and both coordinates, even if they turn out not to be numbers.
+    ``defect`` says why a record is malformed and is null for a well-formed one; only malformed
+    records keep their ``payload``. ``located`` says whether a record states a name and both
+    coordinates, even if they turn out not to be numbers.
     """
     leaves = json.evaluated_once(F.try_variant_get("record", "$", _leaf_schema()))
-    located = F.isnotnull("leaves.name") & F.isnotnull("leaves.coord.lat") & F.isnotnull("leaves.coord.lon")
-    return records.withColumn("leaves", leaves).select(
-        *(name for name in records.columns if name != "record"),
-        *(_typed(field).alias(field.name) for field in schemas.READING_FIELDS),
-        _defect().alias("defect"),
-        located.alias("located"),
+    return records.withColumn("leaves", leaves).selectExpr(
+        *(name for name in records.columns if name not in ("record", "payload")),
+        *(f"{_typed(field)} AS {field.name}" for field in schemas.READING_FIELDS),
+        f"{_defect()} AS defect",
+        "if(defect IS NULL, NULL, coalesce(payload, to_json(record))) AS payload",
+        "leaves.name IS NOT NULL AND leaves.coord.lat IS NOT NULL AND leaves.coord.lon IS NOT NULL AS located",
     )
 
 

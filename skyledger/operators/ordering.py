@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, LongType
 
 from skyledger.sources.scratch import materialize
 
@@ -31,14 +34,13 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, limit: int,
     Every task nominates up to ``limit`` rows per key. A hot key's nominees are thinned out by
     ``spread`` tasks before one task picks the winners.
     """
-    heats = Window.partitionBy(*keys, "_heat").orderBy(*order)
-    finalists = (
-        rows.withColumn("_heat", F.spark_partition_id() % spread)
-        .withColumn("place", F.row_number().over(heats))
-        .where(F.col("place") <= limit)
-    )
-    final = Window.partitionBy(*keys).orderBy(*order)
-    return finalists.withColumn("place", F.row_number().over(final)).where(F.col("place") <= limit).drop("_heat")
+
+    def best(contenders: DataFrame, *groups: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return contenders.withColumn("place", place).where(F.col("place") <= limit)
+
+    heats = rows.withColumn("_heat", F.spark_partition_id() % spread)
+    return best(best(heats, *keys, "_heat").drop("_heat"), *keys)
 
 
 def with_place(summary: DataFrame, order: Order) -> DataFrame:
@@ -60,41 +62,38 @@ def in_slices(rows: DataFrame, order: Order) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
+def _per_slice(sliced: DataFrame, *aggregates: Column) -> list[Row]:
+    """One row per slice, in order. There are no more slices than shuffle partitions."""
+    return sorted(sliced.groupBy(SLICE).agg(*aggregates).collect())
+
+
+def _by_slice(slices: Sequence[Row], values: Iterable[float], kind: DataType) -> Column:
+    """A column that gives each row the value of its slice."""
+    known = {row[SLICE]: value for row, value in zip(slices, values)}
+    listed = [known.get(number, 0) for number in range(max(known, default=0) + 1)]
+    return F.get(F.from_json(F.lit(json.dumps(listed)), ArrayType(kind)), F.col(SLICE))
+
+
 def with_row_number(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number any amount of rows from 1, without gaps, at the cost of one sort."""
     ordered = in_slices(rows, order).sortWithinPartitions(*order)
-    ordered = materialize(ordered.withColumn("_serial", F.monotonically_increasing_id()))
-    slices = ordered.groupBy(SLICE).agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
-    shift = F.sum("size").over(Window.orderBy(SLICE)) - F.col("last")
-    # One row per shuffle partition, whatever the number of rows.
-    shifts = F.broadcast(slices.select(SLICE, shift.alias("_shift")))
-    return ordered.join(shifts, SLICE).select((F.col("_serial") + F.col("_shift")).alias(name), *rows.columns)
-
-
-def with_running_totals(
-    rows: DataFrame,
-    order: Order,
-    running: Mapping[str, str],
-    by: Sequence[str] = (),
-    overall: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Add, for each ``name: column`` of ``running``, the column's sum up to and including the row.
-
-    Sums start again for each ``by`` group and count null as 0; ``overall`` names sums over the
-    whole group. Each slice sums its own rows and adds the totals of the slices before it.
+    ordered = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
+    slices = _per_slice(ordered, F.count("*").alias("size"), F.max(name).alias("last"))
+    shifts = (end - row.last for end, row in zip(accumulate(row.size for row in slices), slices))
+    return ordered.select((F.col(name) + _by_slice(slices, shifts, LongType())).alias(name), *rows.columns)
+
+
+def with_running_totals(rows: DataFrame, order: Order, **totals: str) -> DataFrame:
+    """Add, for each ``name=column``, the column's sum up to and including the row; null counts as 0.
+
+    Each slice sums its own rows and then adds the totals of the slices before it.
     """
-    overall = overall or {}
-    sliced = materialize(in_slices(rows, [*by, *order]))
-    keys = [*by, SLICE]
-    slices = Window.partitionBy(*by).orderBy(SLICE)
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    everywhere = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = sliced.groupBy(*keys).agg(
-        *(F.sum(F.sum(column)).over(earlier).alias(name) for name, column in running.items()),
-        *(F.sum(F.sum(column)).over(everywhere).alias(name) for name, column in overall.items()),
-    )
-    carried = carried.withColumnsRenamed({key: f"_of{key}" for key in keys})
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sums = [(F.zeroifnull(name) + F.zeroifnull(F.sum(column).over(so_far))).alias(name) for name, column in running.items()]
-    same_slice = [F.col(key).eqNullSafe(F.col(f"_of{key}")) for key in keys]
-    return sliced.join(carried, same_slice).select(*rows.columns, *sums, *overall)
+    so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = {name: F.zeroifnull(F.sum(column).over(so_far)) for name, column in totals.items()}
+    summed = materialize(in_slices(rows, order).withColumns(within))
+    slices = _per_slice(summed, *(F.zeroifnull(F.sum(column)).alias(name) for name, column in totals.items()))
+
+    def carried(name: str) -> Column:
+        return _by_slice(slices, accumulate((row[name] for row in slices), initial=0), summed.schema[name].dataType)
+
+    return summed.withColumns({name: F.col(name) + carried(name) for name in totals}).drop(SLICE)

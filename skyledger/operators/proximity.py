@@ -65,7 +65,8 @@ class Neighbourhoods(NamedTuple):
     """Who is near whom, stated through *patches*: single sites, or cubes full of them.
 
     ``reach`` has ``(site, patch)``: the site's patches don't overlap and hold exactly the sites
-    within the radius, itself included. ``members`` has ``(site, patch)`` for what a patch holds.
+    within the radius, itself included. It also has the corners ``low_x`` to ``high_z`` of the box
+    around a patch's sites. ``members`` has ``(site, patch)`` for what a patch holds.
     """
 
     reach: DataFrame
@@ -90,7 +91,8 @@ def neighbourhoods(sites: DataFrame, radius_km: float, crowd: int = _CROWD) -> N
         placed = waiting.withColumn("cube", _cube(depth, side))
         is_crowded = (F.count("*") > crowd) & F.lit(depth < _MAX_DEPTH)
         placed = placed.join(placed.groupBy("cube").agg(is_crowded.alias("crowded")), "cube")
-        placed = materialize(placed.withColumn("patch", F.when(F.col("crowded"), _cube(depth + 1, side)).otherwise(alone)))
+        patch = F.when(F.col("crowded"), _cube(depth + 1, side)).otherwise(alone)
+        placed = materialize(placed.withColumn("patch", patch))
         if probes is None:
             # A ball as wide as a cube touches only the eight cubes around the nearest corner.
             touched = [_cube(0, side, shift) for shift in itertools.product((-0.5, 0.5), repeat=3)]
@@ -121,6 +123,27 @@ def _join_up(links: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "root": nodes[root]})
 
 
+class _CubeNumbers:
+    """Numbers the cubes of one width by packing their three positions into 63 bits."""
+
+    def __init__(self, width: float):
+        self.width = width
+        self.bits = math.ceil(math.log2(EARTH_RADIUS_KM / width + 1)) + 1
+        if len(AXES) * self.bits > 63:
+            raise ValueError(f"Cubes of {width} km are too many to number.")
+
+    def at(self, prefix: str) -> Column:
+        """The cube around the point whose columns are the prefix and an axis."""
+        centre = 2 ** (self.bits - 1)
+        positions = [F.floor(F.col(prefix + axis) / self.width) + centre for axis in AXES]
+        return sum(F.shiftleft(position, n * self.bits) for n, position in enumerate(positions))
+
+    def tile(self, cube: Column, tile_bits: int) -> Column:
+        """The same number for all cubes in a tile that is ``2**tile_bits`` cubes wide."""
+        high_bits = max(2**self.bits - 2**tile_bits, 0)
+        return cube.bitwiseAND(sum(high_bits << (n * self.bits) for n in range(len(AXES))))
+
+
 def connected_areas(places: DataFrame, radius_km: float, crowd: int = _CROWD) -> DataFrame:
     """Add an ``area`` number shared by exactly the places whose sites a chain of near ones joins.
 
@@ -129,24 +152,16 @@ def connected_areas(places: DataFrame, radius_km: float, crowd: int = _CROWD) ->
     up in larger tiles. The number of passes and the size of a task follow from the radius alone,
     not from the number of places or the length of the chains.
     """
-    width = 2 * _chord(radius_km) / _SPLIT
-    bits = math.ceil(math.log2(EARTH_RADIUS_KM / width + 1)) + 1
-    if 3 * bits > 63:
-        raise ValueError(f"A radius of {radius_km} km is too small to number the cubes.")
-
-    def node(prefix: str) -> Column:
-        """The three positions of a cube, packed into one number."""
-        return sum(F.shiftleft(F.floor(F.col(prefix + axis) / width) + (1 << bits - 1), n * bits) for n, axis in enumerate(AXES))
-
+    cubes = _CubeNumbers(2 * _chord(radius_km) / _SPLIT)
     reach = neighbourhoods(places, radius_km, crowd).reach
-    links = reach.select(node("site.").alias("one"), node("low_").alias("other")).where("one < other").distinct()
-    places = places.withColumn("area", node("site."))
-    for tile_bits in range(_TILE_BITS, bits + _TILE_BITS, _TILE_BITS):
-        tile_mask = sum(((1 << bits) - 1 >> tile_bits << tile_bits) << n * bits for n in range(3))
-        tiles = links.withColumn("tile", F.col("one").bitwiseAND(tile_mask)).groupBy("tile")
-        roots = materialize(tiles.applyInArrow(_join_up, "node bigint, root bigint"))
+    links = reach.select(cubes.at("site.").alias("one"), cubes.at("low_").alias("other"))
+    places = places.withColumn("area", cubes.at("site."))
+    for tile_bits in range(_TILE_BITS, cubes.bits + _TILE_BITS, _TILE_BITS):
+        tiles = links.where("one < other").distinct().withColumn("tile", cubes.tile(F.col("one"), tile_bits))
+        roots = materialize(tiles.groupBy("tile").applyInArrow(_join_up, "node bigint, root bigint"))
         lowest = roots.groupBy("node").agg(F.min("root").alias("lowest"))
-        links = roots.join(lowest, "node").selectExpr("lowest AS one", "root AS other").where("one < other").distinct()
+        # A node on a border has a root in each of its tiles; those roots belong together.
+        links = roots.join(lowest, "node").selectExpr("lowest AS one", "root AS other")
         places = places.join(lowest.withColumnRenamed("node", "area"), "area", "left")
         places = places.withColumn("area", F.coalesce("lowest", "area")).drop("lowest")
     return places

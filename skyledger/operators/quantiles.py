@@ -1,46 +1,61 @@
 """Exact statistics of groups of any size.
 
 Spark's ``percentile`` gathers all distinct values of a group in one task's memory. Here equal
-values are counted first, and the counts are ranked by a running total spread over the cluster.
+values are counted, and the counts are cut into slices of neighbouring values. The sizes of the
+slices tell which of them hold a wanted rank, and only those are sorted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.ordering import with_running_totals
-
-
-def _value_at(rank: Column) -> Column:
-    """Aggregate to the value with a given rank, counted from 0."""
-    return F.min(F.when(F.col("reached") > rank, F.col("value")))
+from skyledger.operators.ordering import SLICE, in_slices
+from skyledger.sources.scratch import materialize
+
+
+def _slice_summaries(counts: DataFrame, key: str) -> DataFrame:
+    """Per slice of a group: its ``size``, the values ``before`` it, and the group's ``n`` and ``mean``."""
+    group = Window.partitionBy(key)
+    size, total = F.sum("count"), F.sum(F.col("value") * F.col("count"))
+    n = F.sum(size).over(group)
+    # Held within the range, the mean of equal values is exact and their deviation exactly 0.
+    low, high = F.min(F.min("value")).over(group), F.max(F.max("value")).over(group)
+    return counts.groupBy(key, SLICE).agg(
+        size.alias("size"),
+        (F.sum(size).over(group.orderBy(SLICE)) - size).alias("before"),
+        n.alias("n"),
+        F.least(F.greatest(F.sum(total).over(group) / n, low), high).alias("mean"),
+    )
 
 
-def _quantile(fraction: float) -> Column:
-    position = (F.col("n") - 1) * fraction
-    lower, upper = _value_at(F.floor(position)), _value_at(F.ceil(position))
-    return F.when(lower == upper, lower).otherwise(lower + (position - F.floor(position)) * (upper - lower))
+def _quantile(fraction: float) -> str:
+    """SQL that aggregates ranked counts to a quantile, interpolating between the two nearest ranks."""
+    position = f"(n - 1) * {fraction}D"
+    lower, upper = (f"min(value) FILTER (WHERE reached > {to_rank}({position}))" for to_rank in ("floor", "ceil"))
+    return f"if({lower} = {upper}, {lower}, {lower} + ({position} - floor({position})) * ({upper} - {lower}))"
 
 
 def describe_groups(rows: DataFrame, key: str, value: str, quantiles: Mapping[str, float]) -> DataFrame:
-    """``n``, ``mean``, sample ``std`` and the named quantiles of each key that has a value.
+    """``n``, ``mean``, sample ``std`` and the named quantiles of each non-null key that has a value.
 
-    Quantiles are interpolated linearly between neighbours, so 0 and 1 give the extremes.
+    The quantiles 0 and 1 are the extremes.
     """
     counts = rows.where(F.isnotnull(value)).groupBy(key, F.col(value).alias("value")).count()
-    counts = counts.withColumn("amount", F.col("value") * F.col("count"))
-    ranked = with_running_totals(counts, ["value"], {"reached": "count"}, [key], {"n": "count", "total": "amount"})
-    mean = F.col("total") / F.col("n")
-    squares = F.sum(F.col("count") * (F.col("value") - mean) ** 2)
-    constant = F.count("*") == 1
+    counts = materialize(in_slices(counts, [key, "value"]))
+    counts = counts.join(materialize(_slice_summaries(counts, key)), [key, SLICE])
+    counts = counts.withColumn("squares", F.expr("count * pow(value - mean, 2)"))
+
+    wanted = " OR ".join(f"(n - 1) * {part}D BETWEEN before - 1 AND before + size" for part in quantiles.values())
+    in_slice = F.sum("count").over(Window.partitionBy(key, SLICE).orderBy("value"))
+    ranked = counts.where(wanted).withColumn("reached", F.col("before") + in_slice)
     return (
-        ranked.groupBy(key, "n")
+        ranked.unionByName(counts.where(f"NOT ({wanted})"), allowMissingColumns=True)
+        .groupBy(key, "n", "mean")
         .agg(
-            F.when(constant, F.min("value")).otherwise(F.min(mean)).alias("mean"),
-            F.sqrt(F.try_divide(F.when(constant, 0.0).otherwise(squares), F.col("n") - 1)).alias("std"),
-            *(_quantile(fraction).alias(name) for name, fraction in quantiles.items()),
+            F.expr("sqrt(try_divide(sum(squares), n - 1))").alias("std"),
+            *(F.expr(_quantile(fraction)).alias(name) for name, fraction in quantiles.items()),
         )
     )

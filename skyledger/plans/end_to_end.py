@@ -65,8 +65,8 @@ class _Journal:
         ended = utc_now()
         error, stages = F.lit(None).cast("string"), []
         for name, seconds in self._seconds.items():
-            entry = F.col(name).withField("status", _status(F.col(name)["error"])).withField("duration_seconds", F.lit(seconds))
-            stages.append(F.when(error.isNull(), entry).alias(name))
+            entry = F.col(name).withField("status", _status(F.col(name)["error"]))
+            stages.append(F.when(error.isNull(), entry.withField("duration_seconds", F.lit(seconds))).alias(name))
             error = F.coalesce(error, F.col(name)["error"])
         log = F.struct(
             "run_id",
@@ -91,14 +91,18 @@ def _status(error: Column) -> Column:
 def _history_after_each(facts: DataFrame, runs: DataFrame) -> DataFrame:
     """Size and temperature sums of the fact table as each of the runs left it."""
     temp = measure("temp_celsius")
-    batches = facts.groupBy("source_file").agg(F.count("*").alias("rows"), F.sum(temp).alias("sum"), F.count(temp).alias("count"))
+    batches = facts.groupBy("source_file").agg(
+        F.count("*").alias("rows"), F.sum(temp).alias("sum"), F.count(temp).alias("count")
+    )
     # Facts from before these runs get no run id, which sorts first.
     batches = batches.join(runs.select("run_id"), F.col("source_file") == F.col("run_id"), "full")
     per_run = batches.groupBy("run_id").agg(*(F.sum(name).alias(name) for name in ("rows", "sum", "count")))
-    return with_running_totals(per_run, ["run_id"], {"records": "rows", "sum_temp": "sum", "count_temp": "count"})
+    return with_running_totals(per_run, ["run_id"], records="rows", sum_temp="sum", count_temp="count")
 
 
-def _run_stages(responses: DataFrame, warehouse: Warehouse, work_dir: str, loaded_at: datetime, journal: _Journal) -> None:
+def _run_stages(
+    responses: DataFrame, warehouse: Warehouse, work_dir: str, loaded_at: datetime, journal: _Journal
+) -> None:
     with journal.stage("extraction"):
         landed = run_extraction(responses, f"{work_dir}/landing")
         nothing_came = F.when(F.col("successful") == 0, "no request succeeded")
@@ -117,7 +121,8 @@ def _run_stages(responses: DataFrame, warehouse: Warehouse, work_dir: str, loade
     with journal.stage("loading"):
         batches = without_loaded(batches_of(processed.counts.where("records_input > 0")), warehouse)
         load_batches(warehouse, processed.readings, batches, loaded_at)
-        audit = first_per_key(warehouse.own_loads().withColumnRenamed("source_file", "run_id"), ["run_id"], [F.desc("id")])
+        attempts = warehouse.own_loads().withColumnRenamed("source_file", "run_id")
+        audit = first_per_key(attempts, ["run_id"], [F.desc("id")])
         journal.note("loading", audit, F.col("error_message"), records_loaded=F.col("records_loaded"))
 
     with journal.stage("analytics"):

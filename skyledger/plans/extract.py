@@ -31,7 +31,7 @@ class Extraction(NamedTuple):
 
     def records(self) -> DataFrame:
         """The readings as records for the transformation, each run being one batch."""
-        return self.readings.selectExpr("run_id AS source_file", "source_pos", "reading AS record", "to_json(reading) AS payload")
+        return self.readings.selectExpr("run_id AS source_file", "source_pos", "reading AS record", "NULL AS payload")
 
 
 def _tables(spark: SparkSession, landing_dir: str) -> tuple[VersionedTable, VersionedTable]:
@@ -59,7 +59,8 @@ def run_extraction(responses: DataFrame, landing_dir: str, source_label: str = S
 
     readings, counts = _tables(responses.sparkSession, landing_dir)
     version = readings.write(stamped.join(blocks, block).withColumn("source_pos", position.cast("int")))
-    counts.write(blocks.groupBy("run_id").agg(*(F.sum(name).alias(name) for name in ("requested", "successful"))), version)
+    per_run = blocks.groupBy("run_id").agg(*(F.sum(name).alias(name) for name in ("requested", "successful")))
+    counts.write(per_run, version)
     return Extraction(readings.read([version]).drop(VERSION), counts.read([version]).drop(VERSION))
 
 

@@ -88,7 +88,9 @@ class ObservationTable(IncrementalTable):
     def combine(self, rows: DataFrame) -> DataFrame:
         winner = F.max(F.struct(*self._PRECEDENCE.names, *self._VALUES.names))
         merged = rows.groupBy(self._KEY.names).agg(winner.alias("winner"), F.sum("fetches").alias("fetches"))
-        return merged.select(*self._KEY.names, "winner.*", "fetches", observation_date().alias("date"))
+        dated = merged.select(*self._KEY.names, "winner.*", "fetches", observation_date().alias("date"))
+        # Rebalancing splits a busy date over many tasks and keeps a quiet one in one file.
+        return dated.hint("rebalance", "date")
 
     def read(self) -> DataFrame:
         """The observations, each with the ``origin`` of its values and its number of ``fetches``."""
@@ -116,12 +118,13 @@ class DailySummary(IncrementalTable):
 
     def combine(self, rows: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in self._SUMS.names]
-        return rows.groupBy("date", "country_code").agg(F.min("min_temp").alias("min_temp"), F.max("max_temp").alias("max_temp"), *sums)
+        extremes = [F.min("min_temp").alias("min_temp"), F.max("max_temp").alias("max_temp")]
+        return rows.groupBy("date", "country_code").agg(*extremes, *sums)
 
     def read(self) -> DataFrame:
         """The summary; ``new_readings`` counts those that came through updates."""
-        avg_temp = F.try_divide("sum_temp", "count_temp").alias("avg_temp")
-        return self.stored().select("date", "country_code", "readings", avg_temp, "min_temp", "max_temp", "rainy_readings", "new_readings")
+        temps = [F.try_divide("sum_temp", "count_temp").alias("avg_temp"), "min_temp", "max_temp"]
+        return self.stored().select("date", "country_code", "readings", *temps, "rainy_readings", "new_readings")
 
 
 def merge_observations_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import time
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,13 +28,15 @@ from skyledger.sources.folders import restore_archive
 from skyledger.sources.processed import check_csv_files, parse_csv_files
 from skyledger.sources.scratch import materialize, scratch_path
 from skyledger.sources.tables import read_table, trial_warehouse
-from skyledger.sources.versioned import publish
-from skyledger.sources.warehouse import FACTS, LOADS, WAREHOUSE_TABLES, Warehouse
+from skyledger.sources.versioned import VersionedTable, no_rows, publish
+from skyledger.sources.warehouse import FACTS, LOADS, WAREHOUSE_TABLES, LastIds, Warehouse
 
 # Trial loads over a data folder stamp this time, so that their results can be compared.
 TRIAL_LOAD_TIME = datetime(2024, 3, 20)
 
 _BLOCK = ["source_file", "block"]
+# A fact file holds one date and at most 2**21 neighbouring ids, so a busy date is written by many tasks.
+_FILE_BITS = 21
 
 
 class LoadReport(NamedTuple):
@@ -45,72 +48,84 @@ class LoadReport(NamedTuple):
 
 
 def _plan_blocks(readings: DataFrame, batches: DataFrame, problem: Column) -> DataFrame:
-    """A row per block of each batch: the batch's ``error``, and how many facts and loads precede it.
+    """A row per block of each batch: the batch's ``error``, and the facts and loads up to there.
 
     A batch without readings gets one row. Reserving ids per block lets every block number its own
     readings, so they are shuffled by block and never sorted as a whole.
     """
-    first_problem = F.min(F.when(problem.isNotNull(), F.struct("source_pos", problem.alias("text"))))
-    blocks = readings.groupBy(_BLOCK).agg(F.count("*").alias("rows"), first_problem.alias("problem"))
-    batch = Window.partitionBy("source_file")
-    found = F.min("problem").over(batch)
-    error = F.coalesce("error", F.concat(F.lit("record "), found["source_pos"].cast("string"), F.lit(": "), found["text"]))
-    opens_batch = F.row_number().over(batch.orderBy("block")) == 1
-    blocks = batches.join(blocks, "source_file", "left").withColumns({"error": error, "opens_batch": opens_batch.cast("int")})
-    blocks = blocks.select(*_BLOCK, "error", "opens_batch", F.when(F.isnull("error"), F.zeroifnull("rows")).otherwise(0).alias("accepted"))
-    return materialize(with_running_totals(blocks, _BLOCK, {"facts_so_far": "accepted", "loads_so_far": "opens_batch"}))
+    message = F.concat(F.format_string("record %d: ", "source_pos"), problem)
+    blocks = readings.groupBy(_BLOCK).agg(
+        F.count("*").alias("rows"),
+        F.min_by(message, F.when(problem.isNotNull(), F.col("source_pos"))).alias("problem"),
+    )
+    in_order = Window.partitionBy("source_file").orderBy("block")
+    whole_batch = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    judged = batches.join(blocks, "source_file", "left").select(
+        *_BLOCK,
+        "rows",
+        F.coalesce("error", F.first("problem", ignorenulls=True).over(whole_batch)).alias("error"),
+        (F.row_number().over(in_order) == 1).cast("int").alias("opens_batch"),
+    )
+    judged = judged.withColumn("accepted", F.zeroifnull(F.when(F.isnull("error"), F.col("rows"))))
+    return with_running_totals(judged, _BLOCK, facts_so_far="accepted", loads_so_far="opens_batch")
+
+
+def _as_facts(accepted: DataFrame, last_ids: LastIds, loaded_at: datetime) -> DataFrame:
+    in_block = F.row_number().over(Window.partitionBy(_BLOCK).orderBy("source_pos"))
+    fact_id = last_ids.fact + F.col("facts_so_far") - F.col("accepted") + in_block
+    facts = accepted.withColumns({"id": fact_id, "loaded_at": time_literal(loaded_at), "date": observation_date()})
+    writers = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return facts.repartition(writers, "date", F.shiftright("id", _FILE_BITS))
+
+
+def _as_audit(blocks: DataFrame, last_ids: LastIds, loaded_at: datetime, seconds: float) -> DataFrame:
+    return blocks.groupBy("source_file", "error").agg(
+        (last_ids.load + F.max("loads_so_far")).alias("id"),
+        time_literal(loaded_at).alias("load_timestamp"),
+        F.sum("accepted").alias("records_loaded"),
+        F.when(F.isnull("error"), "success").otherwise("failed").alias("status"),
+        F.col("error").alias("error_message"),
+        F.lit(seconds).alias("duration_seconds"),
+        (last_ids.fact + F.max("facts_so_far")).alias("last_fact_id"),
+    )
 
 
 def load_batches(
-    warehouse: Warehouse,
-    readings: DataFrame,
-    batches: DataFrame,
-    loaded_at: datetime,
-    *,
-    check_rules: bool = True,
-    update_cities: bool = True,
+    warehouse: Warehouse, readings: DataFrame, batches: DataFrame, loaded_at: datetime, *, facts_only: bool = False
 ) -> DataFrame:
     """Load batches in one atomic step and return their audit rows.
 
     ``batches`` has a ``source_file`` for each batch to load, and an ``error`` where it is already
-    known to have failed. ``readings`` are read more than once and should come from storage. If
-    writing fails, every batch is audited as failed and the exception is raised again.
+    known to have failed. ``readings`` are read more than once and should come from storage. With
+    ``facts_only``, no rule is checked and the dimension stays as it is. If writing fails, every
+    batch is audited as failed and the exception is raised again.
     """
     started = time.monotonic()
-    spark, now = warehouse.spark, time_literal(loaded_at)
     readings = readings.withColumn("block", position_block("source_pos"))
-    problem = violation() if check_rules else F.lit(None).cast("string")
-    blocks, (last_fact, last_load) = run_together(spark, lambda: _plan_blocks(readings, batches, problem), warehouse.last_ids)
+    problem = F.lit(None).cast("string") if facts_only else violation()
+    plan = partial(_plan_blocks, readings, batches, problem)
+    blocks, last_ids = run_together(warehouse.spark, plan, warehouse.last_ids)
     if blocks.isEmpty():
-        return warehouse.own_loads().limit(0)
-
-    def write_audit(outcomes: DataFrame, version: int) -> None:
-        audit = outcomes.groupBy("source_file", F.col("error").alias("error_message")).agg(
-            (F.max("loads_so_far") + last_load).alias("id"),
-            F.sum("accepted").alias("records_loaded"),
-            (F.max("facts_so_far") + last_fact).alias("last_fact_id"),
-        )
-        status = F.when(F.isnull("error_message"), "success").otherwise("failed")
-        seconds = F.lit(time.monotonic() - started)
-        warehouse.load_table.write(audit.withColumns({"load_timestamp": now, "status": status, "duration_seconds": seconds}), version)
-
+        return no_rows(warehouse.spark, schemas.LOAD_HISTORY)
     accepted = readings.join(blocks.where(F.isnull("error")), _BLOCK)
-    in_block = F.row_number().over(Window.partitionBy(_BLOCK).orderBy("source_pos"))
-    fact_id = F.col("facts_so_far") - F.col("accepted") + in_block + last_fact
-    facts = accepted.withColumns({"id": fact_id, "loaded_at": now, "date": observation_date()})
-
     version = warehouse.next_version()
-    writes = [lambda: warehouse.fact_table.write(facts, version)]
-    if update_cities:
-        writes.append(lambda: warehouse.city_table.write(upsert_cities(warehouse.cities(), accepted, loaded_at), version))
+
+    def write_facts() -> None:
+        warehouse.fact_table.write(_as_facts(accepted, last_ids, loaded_at), version)
+
+    def write_cities() -> None:
+        if not facts_only:
+            warehouse.city_table.write(upsert_cities(warehouse.cities(), accepted, loaded_at), version)
+
     try:
-        run_together(spark, *writes)
+        run_together(warehouse.spark, write_facts, write_cities)
     except Exception as failure:
         nothing = F.lit(0).cast("bigint")
         failed = blocks.withColumns({"error": F.lit(str(failure)), "accepted": nothing, "facts_so_far": nothing})
-        write_audit(failed, version + 1)
+        # Under a version of its own, this audit commits nothing of what was half written.
+        warehouse.load_table.write(_as_audit(failed, last_ids, loaded_at, time.monotonic() - started), version + 1)
         raise
-    write_audit(blocks, version)
+    warehouse.load_table.write(_as_audit(blocks, last_ids, loaded_at, time.monotonic() - started), version)
     return warehouse.load_table.read([version]).select(*schemas.LOAD_HISTORY.names)
 
 
@@ -119,9 +134,13 @@ def batches_of(readings: DataFrame) -> DataFrame:
     return readings.select("source_file", F.lit(None).cast("string").alias("error")).distinct()
 
 
+def _loaded(warehouse: Warehouse) -> DataFrame:
+    return warehouse.own_loads().where("status = 'success'").select("source_file", "status")
+
+
 def without_loaded(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The rows whose ``source_file`` this warehouse has not yet loaded with success."""
-    return batches.join(warehouse.own_loads().where("status = 'success'").select("source_file"), "source_file", "left_anti")
+    return batches.join(_loaded(warehouse), "source_file", "left_anti")
 
 
 def load_csv_files(
@@ -130,13 +149,13 @@ def load_csv_files(
     """Load every given CSV file, even one that was loaded before. Shared names are only reported."""
     readings = materialize(parse_csv_files(files, layout))
     reports = f"{warehouse.root}/load_reports"
-    shared = shared_names(readings, warehouse.cities())
     audit, shared = run_together(
         warehouse.spark,
-        lambda: load_batches(warehouse, readings, check_csv_files(files, layout), loaded_at),
-        lambda: publish(shared, f"{reports}/shared_names"),
+        partial(load_batches, warehouse, readings, check_csv_files(files, layout), loaded_at),
+        partial(publish, shared_names(readings, warehouse.cities()), f"{reports}/shared_names"),
     )
-    return LoadReport(audit, shared, publish(warehouse_statistics(*warehouse.tables().values()), f"{reports}/statistics"))
+    statistics = warehouse_statistics(warehouse.facts(), warehouse.cities(), warehouse.loads())
+    return LoadReport(audit, shared, publish(statistics, f"{reports}/statistics"))
 
 
 def resume_loads(
@@ -150,30 +169,39 @@ def resume_loads(
     """
     earlier = warehouse.history(LOADS).where("status = 'success' AND records_loaded > 0")
     skipped = earlier.select(base_name(F.col("source_file")).alias("file_name"), F.lit("skipped").alias("outcome"))
+    names = files.select("file_name")
 
-    def settled() -> DataFrame:
-        loaded = warehouse.own_loads().where("status = 'success'").select("source_file", "status")
-        return skipped.union(loaded).groupBy("file_name").agg(F.min("outcome").alias("outcome"))
-
-    waiting = files.join(settled(), "file_name", "left_anti")
+    # Stored first, the list has a known size, so the files' content is shuffled only if it is long.
+    to_do = materialize(names.join(skipped.union(_loaded(warehouse)), "file_name", "left_anti"))
+    waiting = files.join(to_do, "file_name", "left_semi")
     load_batches(warehouse, materialize(parse_csv_files(waiting, layout)), check_csv_files(waiting, layout), loaded_at)
 
-    stored = warehouse.loaded_facts().groupBy(F.col("source_file").alias("file_name")).agg(F.count("*").alias("records_loaded"))
-    outcomes = files.select("file_name").join(settled(), "file_name", "left").join(stored, "file_name", "left")
-    return outcomes.fillna({"outcome": "failed", "records_loaded": 0})
+    outcomes = skipped.union(_loaded(warehouse)).groupBy("file_name").agg(F.min("outcome").alias("outcome"))
+    stored = warehouse.loaded_facts().groupBy("source_file").count().toDF("file_name", "records_loaded")
+    report = names.join(outcomes, "file_name", "left").join(stored, "file_name", "left")
+    return report.fillna({"outcome": "failed", "records_loaded": 0})
+
+
+def _set_aside(warehouse: Warehouse) -> VersionedTable:
+    return VersionedTable(warehouse.spark, f"{warehouse.root}/set_aside", schemas.STAGED_READING)
+
+
+def read_set_aside(warehouse: Warehouse) -> DataFrame:
+    """The readings that ``append_facts`` left out because they name no city."""
+    return _set_aside(warehouse).latest_per("source_file")
 
 
 def append_facts(warehouse: Warehouse, readings: DataFrame, loaded_at: datetime) -> int:
     """Append the batches that are not yet in the fact table and return the number of new facts.
 
-    This lenient load refuses no batch. Readings without a city go to the warehouse's ``set_aside``
-    table, and the dimension stays as it is.
+    This lenient load refuses no batch. Readings without a city are set aside, and the dimension
+    stays as it is.
     """
     batches = without_loaded(batches_of(readings), warehouse)
     audit, _ = run_together(
         warehouse.spark,
-        lambda: load_batches(warehouse, readings.where(has_city()), batches, loaded_at, check_rules=False, update_cities=False),
-        lambda: publish(readings.where(~has_city()), f"{warehouse.root}/set_aside"),
+        partial(load_batches, warehouse, readings.where(has_city()), batches, loaded_at, facts_only=True),
+        partial(_set_aside(warehouse).write, readings.where(~has_city())),
     )
     return audit.agg(F.zeroifnull(F.sum("records_loaded"))).first()[0]
 

@@ -64,9 +64,11 @@ def quarantine_logs(files: DataFrame, output_dir: str) -> LogCheck:
     )
     checked = materialize(checked)
     corrupt = checked.where("NOT is_valid").select(*files.columns)
-    counts = checked.agg(F.count_if("is_valid").alias("valid_files"), F.count_if(~F.col("is_valid")).alias("corrupt_files"))
+    counts = checked.selectExpr("count_if(is_valid) AS valid_files", "count_if(NOT is_valid) AS corrupt_files")
     corrupt, counts = run_together(
-        files.sparkSession, partial(publish, corrupt, f"{output_dir}/quarantine"), partial(publish, counts, f"{output_dir}/counts")
+        files.sparkSession,
+        partial(publish, corrupt, f"{output_dir}/quarantine"),
+        partial(publish, counts, f"{output_dir}/counts"),
     )
     return LogCheck(checked.drop("modified_at", "content"), corrupt, counts)
 

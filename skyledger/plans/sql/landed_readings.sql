@@ -5,7 +5,8 @@ SELECT run_id,
        city_query,
        regexp_replace(strftime(fetched_at, '%Y-%m-%dT%H:%M:%S.%f'), '\.0{6}$', '') AS extracted_at,
        'weather_api' AS extraction_source,
-       json_merge_patch(body, json_object('extracted_at', extracted_at, 'extraction_source', extraction_source))::VARCHAR
-           AS payload
+       json_merge_patch(
+           body, json_object('extracted_at', extracted_at, 'extraction_source', extraction_source)
+       )::VARCHAR AS payload
 FROM ({{replies}})
 WHERE succeeded

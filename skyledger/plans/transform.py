@@ -28,15 +28,11 @@ class Transformation(NamedTuple):
     counts: DataFrame
 
 
-def store_inspected(inspected: DataFrame) -> DataFrame:
-    """Store inspected records so that the JSON is parsed once. Only defective ones keep their text."""
-    return materialize(inspected.withColumn("payload", F.when(F.isnotnull("defect"), F.col("payload"))))
-
-
 def rejected(inspected: DataFrame) -> DataFrame:
     """Malformed records and unusable files, each with a ``reason``. A whole file has no position."""
     is_rejected = F.when(F.isnull("source_pos"), F.col("defect").isin(*UNUSABLE_STATES)).otherwise(True)
-    return inspected.where(F.isnotnull("defect") & is_rejected).select(*schemas.SOURCE.names, F.col("defect").alias("reason"), "payload")
+    defective = inspected.where(F.isnotnull("defect") & is_rejected)
+    return defective.select(*schemas.SOURCE.names, F.col("defect").alias("reason"), "payload")
 
 
 def _batch_counts(inspected: DataFrame, readings: DataFrame) -> DataFrame:
@@ -44,7 +40,8 @@ def _batch_counts(inspected: DataFrame, readings: DataFrame) -> DataFrame:
         F.count("source_pos").alias("records_read"), F.count_if(F.isnull("defect")).alias("records_input")
     )
     after = readings.groupBy("source_file").agg(F.count("*").alias("records_output"))
-    return before.join(after, "source_file", "left").fillna(0).withColumn("columns", F.lit(len(schemas.ENRICHED_READING)))
+    counts = before.join(after, "source_file", "left").fillna(0)
+    return counts.withColumn("columns", F.lit(len(schemas.ENRICHED_READING)))
 
 
 def run_transformation(
@@ -55,7 +52,7 @@ def run_transformation(
     Publishes ``parquet``, ``csv``, ``rejected``, ``counts`` and the tables of ``quality`` under
     ``output_dir``. Everything after the Parquet copy is computed from stored columns.
     """
-    inspected = store_inspected(inspected)
+    inspected = materialize(inspected)
     readings = export_readings(enrich_readings(clean_readings(inspected, ranges)), output_dir, "parquet")
 
     def report_quality(name: str) -> None:
@@ -79,6 +76,6 @@ def transform_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_latest_file_query(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
     """Transform one raw file, by default the newest, and preview its first five readings."""
-    file = pick_file(read_table(spark, data_dir, "raw_files"), file_name)
+    file = pick_file(read_table(spark, data_dir, "raw_files", heavy_work=False), file_name)
     result = run_transformation(inspect_batches(file), scratch_path(spark, "processed"), quality_report=False)
     return result.readings.orderBy("source_pos").limit(5)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ def rain_spells(facts: DataFrame, max_pause_hours: int = 4) -> DataFrame:
     """
     pause, day = max_pause_hours * HOUR, city_day()
 
-    def linked_to(neighbour) -> Column:
+    def linked_to(neighbour: Callable) -> Column:
         close = F.abs(neighbour("micros").over(day) - F.col("micros")) <= pause
         return F.coalesce(neighbour("rainy").over(day) & close, F.lit(False))
 
@@ -111,7 +113,7 @@ def temperature_spikes(facts: DataFrame, jump: float = 8, within_hours: int = 4)
     reach, day = within_hours * HOUR, city_day()
     temp = F.col("temp_celsius")
 
-    def temp_of(neighbour) -> Column:
+    def temp_of(neighbour: Callable) -> Column:
         return F.when(F.abs(neighbour("micros").over(day) - F.col("micros")) <= reach, neighbour(temp).over(day))
 
     measured = in_days(observations(facts, "temp_celsius").where(temp.isNotNull()), margin=reach)

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.numbers import measure
 from skyledger.functions.weather import observation_date
 from skyledger.sources.scratch import scratch_path
 from skyledger.sources.tables import read_table
@@ -19,11 +20,14 @@ _SKETCH_BITS = 14
 
 def approx_column_quartiles(facts: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Quartiles of the main measures per country, each off by at most ``rank_error`` of the rows."""
-    values = facts.unpivot("country_code", list(MAIN_MEASURES), "measure", "value").dropna(subset="value")
-    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], round(1 / rank_error))
-    return values.groupBy("country_code", "measure").agg(
-        F.count("*").alias("n"), quartiles[0].alias("q25"), quartiles[1].alias("q50"), quartiles[2].alias("q75")
-    )
+
+    def sketched(name: str) -> Column:
+        quartiles = F.percentile_approx(measure(name), [0.25, 0.5, 0.75], round(1 / rank_error))
+        return F.struct(F.count(measure(name)).alias("n"), quartiles.alias("q")).alias(name)
+
+    countries = facts.groupBy("country_code").agg(*map(sketched, MAIN_MEASURES))
+    measures = countries.unpivot("country_code", None, "measure", "of").where("of.n > 0")
+    return measures.selectExpr("country_code", "measure", "of.n", "of.q[0] AS q25", "of.q[1] AS q50", "of.q[2] AS q75")
 
 
 def daily_sketches(facts: DataFrame) -> DataFrame:

@@ -78,4 +78,4 @@ def null_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_statistics_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics of every numeric and time column of the fact table."""
-    return column_statistics(read_table(spark, data_dir, "weather_fact"))
+    return column_statistics(read_table(spark, data_dir, "weather_fact", heavy_work=True))

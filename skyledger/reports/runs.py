@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import percent
+from skyledger.functions.parsing import as_iso_timestamp
 from skyledger.functions.text import capitalised
-from skyledger.functions.times import parse_iso_timestamp, seconds_between
+from skyledger.functions.times import seconds_between
 from skyledger.operators.ordering import with_place
 from skyledger.operators.quantiles import describe_groups
 from skyledger.sources.run_logs import newest_logs, parse_logs, parse_runs
@@ -47,7 +48,7 @@ def run_figures() -> dict[str, Column]:
 
 def run_history(files: DataFrame) -> DataFrame:
     """One row per run and stage; a run without stages keeps one row."""
-    start, end = parse_iso_timestamp(F.col("start_time")), parse_iso_timestamp(F.col("end_time"))
+    start, end = F.expr(as_iso_timestamp("start_time")), F.expr(as_iso_timestamp("end_time"))
     timed = parse_runs(files).withColumns({"start_time": start, "elapsed_seconds": seconds_between(start, end)})
     return timed.select(
         "file_name", "run_id", "status", "error", "start_time", "elapsed_seconds", F.inline_outer("stages")
@@ -108,7 +109,8 @@ def latest_run_stages(files: DataFrame, window: int = STATUS_WINDOW) -> DataFram
 def failed_runs(files: DataFrame, limit: int = 10, window: int = FAILURE_WINDOW) -> DataFrame:
     """The newest runs that ended as 'failed', with a row for each stage that did."""
     failed = parse_runs(newest_logs(files, window)).where("status = 'failed'")
-    failed = with_place(failed, [F.desc("file_name")]).withColumn("total_failed", F.count("*").over(Window.partitionBy()))
+    total = F.count("*").over(Window.partitionBy())
+    failed = with_place(failed, [F.desc("file_name")]).withColumn("total_failed", total)
     failed_stages = F.filter("stages", lambda stage: stage["stage_status"] == "failed")
     return (
         failed.where(F.col("place") <= limit)
@@ -134,7 +136,9 @@ def stage_performance(files: DataFrame) -> DataFrame:
     entries = materialize(entries.select("stage", "stage_seconds", failed.alias("failed"), headline.alias("error")))
     entries = entries.where(F.isnotnull("stage"))
 
-    counts = entries.groupBy("stage", "error").agg(F.count("*").alias("attempts"), F.count_if("failed").alias("failures"))
+    counts = entries.groupBy("stage", "error").agg(
+        F.count("*").alias("attempts"), F.count_if("failed").alias("failures")
+    )
     outcomes = counts.groupBy("stage").agg(
         F.sum("attempts").alias("attempts"),
         F.sum("failures").alias("failures"),
@@ -159,17 +163,17 @@ def run_success_rate_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_runs_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest runs."""
-    return recent_runs(read_table(spark, data_dir, "run_logs"))
+    return recent_runs(read_table(spark, data_dir, "run_logs", heavy_work=False))
 
 
 def latest_run_stages_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest run, stage by stage."""
-    return latest_run_stages(read_table(spark, data_dir, "run_logs"))
+    return latest_run_stages(read_table(spark, data_dir, "run_logs", heavy_work=False))
 
 
 def failed_runs_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest failed runs with their errors."""
-    return failed_runs(read_table(spark, data_dir, "run_logs"))
+    return failed_runs(read_table(spark, data_dir, "run_logs", heavy_work=False))
 
 
 def stage_performance_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import percent
@@ -78,20 +80,23 @@ def rolling_day_weather(facts: DataFrame) -> DataFrame:
     this time of day plus yesterday after it, and both parts are running aggregates. So each
     observation is listed under its own day and under the next.
     """
-    micros = F.col("micros")
-    listed = observations(facts, "temp_celsius").withColumn("age", F.explode(F.lit([0, 1])))
-    listed = listed.withColumns({"day": floor_to(micros, DAY) + F.col("age") * DAY, "clock": F.pmod(micros, F.lit(DAY))})
-
+    micros, age = F.col("micros"), F.col("age")
+    listed = (
+        observations(facts, "temp_celsius")
+        .withColumn("age", F.explode(F.lit([0, 1])))
+        .withColumns({"day": floor_to(micros, DAY) + age * DAY, "clock": F.pmod(micros, F.lit(DAY))})
+    )
     day = Window.partitionBy("city_id", "day")
-    today = day.orderBy("clock").rangeBetween(Window.unboundedPreceding, 0)
-    yesterday = day.orderBy(F.desc("clock")).rangeBetween(Window.unboundedPreceding, -1)
+    up_to_now = day.orderBy("clock").rangeBetween(Window.unboundedPreceding, 0)
+    after_now = day.orderBy(F.desc("clock")).rangeBetween(Window.unboundedPreceding, -1)
 
-    def parts(aggregate, name: str) -> list:
-        return [aggregate(F.when(F.col("age") == age, F.col(name))).over(part) for age, part in enumerate((today, yesterday))]
+    def parts(aggregate: Callable, name: str) -> tuple[Column, Column]:
+        today, yesterday = F.when(age == 0, F.col(name)), F.when(age == 1, F.col(name))
+        return aggregate(today).over(up_to_now), aggregate(yesterday).over(after_now)
 
-    def total(aggregate, name: str):
-        first, second = parts(aggregate, name)
-        return F.zeroifnull(first) + F.zeroifnull(second)
+    def total(aggregate: Callable, name: str) -> Column:
+        today, yesterday = parts(aggregate, name)
+        return F.zeroifnull(today) + F.zeroifnull(yesterday)
 
     rolled = listed.select(
         "city_id",

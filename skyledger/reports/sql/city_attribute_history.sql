@@ -1,7 +1,8 @@
 WITH marked AS (
     SELECT *,
            (city_name, country_code, timezone_offset_sec) IS DISTINCT FROM
-           lag((city_name, country_code, timezone_offset_sec)) OVER (PARTITION BY city_id ORDER BY loaded_at, id) AS changed
+           lag((city_name, country_code, timezone_offset_sec))
+               OVER (PARTITION BY city_id ORDER BY loaded_at, id) AS changed
     FROM weather_fact
 ),
 numbered AS (

@@ -1,7 +1,8 @@
 WITH events AS (
     SELECT load_timestamp::DATE AS date, true AS is_load, status, records_loaded FROM load_history
     UNION ALL BY NAME
-    SELECT loaded_at::DATE AS date, false AS is_load, (epoch_us(loaded_at) - epoch_us(extracted_at_datetime)) / 1e6 AS delay
+    SELECT loaded_at::DATE AS date, false AS is_load,
+           (epoch_us(loaded_at) - epoch_us(extracted_at_datetime)) / 1e6 AS delay
     FROM weather_fact
 )
 SELECT date,

@@ -1,6 +1,8 @@
 WITH temps AS (SELECT temp_celsius AS t FROM weather_fact WHERE isfinite(temp_celsius)),
 span AS (
-    SELECT min(t) - if(min(t) = max(t), 0.5, 0) AS low, max(t) + if(min(t) = max(t), 0.5, 0) AS high, avg(t) AS mean_temp
+    SELECT min(t) - if(min(t) = max(t), 0.5, 0) AS low,
+           max(t) + if(min(t) = max(t), 0.5, 0) AS high,
+           avg(t) AS mean_temp
     FROM temps
     HAVING count(*) > 0
 ),

@@ -6,7 +6,7 @@ All of them count readings: a city that was fetched twice weighs twice, also in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import measure, percent, rounded_mean
@@ -67,7 +67,7 @@ def condition_share(facts: DataFrame) -> DataFrame:
 
 def temp_category_share(facts: DataFrame) -> DataFrame:
     """The percentage of cold, cool, warm and hot readings in each known country."""
-    labelled = facts.where(F.isnotnull("country_code")).select("country_code", category(TEMPERATURE_SCALE).alias("label"))
+    labelled = facts.where(F.isnotnull("country_code")).withColumn("label", category(TEMPERATURE_SCALE))
     shares = [
         percent(F.count_if(F.col("label") == label), F.count("*")).alias(f"{label.lower()}_percent")
         for label in TEMPERATURE_SCALE.labels
@@ -80,16 +80,18 @@ def measure_correlations(facts: DataFrame) -> DataFrame:
 
     They are null unless both measures vary.
     """
-    points = []
-    for pair, (x_name, y_name) in SCATTER_PAIRS.items():
-        x, y = measure(x_name), measure(y_name)
-        points.append(F.struct(F.lit(pair).alias("pair"), F.when(y.isNotNull(), x).alias("x"), F.when(x.isNotNull(), y).alias("y")))
+
+    def point(pair: str) -> Column:
+        x, y = map(measure, SCATTER_PAIRS[pair])
+        complete = x.isNotNull() & y.isNotNull()
+        return F.struct(F.lit(pair).alias("pair"), F.when(complete, x).alias("x"), F.when(complete, y).alias("y"))
+
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     covariance = F.when(varies, F.covar_pop("x", "y"))
     slope = F.try_divide(covariance, F.var_pop("x"))
     return (
         facts.where(F.isnotnull("country_code"))
-        .select("country_code", F.inline(F.array(*points)))
+        .select("country_code", F.inline(F.array(*map(point, SCATTER_PAIRS))))
         .groupBy("country_code", "pair")
         .agg(
             F.count("x").alias("n"),

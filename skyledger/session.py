@@ -8,10 +8,21 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# What the command line adds to the cluster's settings. No result depends on any of them.
+RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Readings are wide. Keep generated methods small enough for the JVM to compile, and keep them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session() -> SparkSession:
     """The active session, or a new one. Cluster settings come from ``spark-submit``."""
-    return SparkSession.builder.appName("skyledger").config("spark.ui.enabled", False).getOrCreate()
+    active = SparkSession.getActiveSession()
+    return active or SparkSession.builder.appName("skyledger").config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -46,8 +46,8 @@ def read_readings(spark: SparkSession, database: Database, table: str) -> DataFr
     Each task inserts in one transaction, but one that is lost just after committing runs again.
     Readings differ in file and position, so equal rows can only be such repeats.
     """
-    reader = spark.read.options(preferTimestampNTZ=True, fetchsize=ROWS_PER_INSERT)
-    rows = reader.jdbc(database.url, table, _SHARD, 0, _SHARDS, database.connections, properties=dict(database.properties))
+    reader = spark.read.options(preferTimestampNTZ=True, fetchsize=ROWS_PER_INSERT, **database.properties)
+    rows = reader.jdbc(database.url, table, _SHARD, 0, _SHARDS, database.connections)
     return rows.drop(_SHARD).distinct()
 
 

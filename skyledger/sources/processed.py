@@ -10,11 +10,11 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from skyledger import schemas
-from skyledger.functions.numbers import nan_as_null, parse_double, parse_integer
-from skyledger.functions.times import parse_csv_timestamp
+from skyledger.functions.numbers import nan_as_null
+from skyledger.functions.parsing import as_type
 from skyledger.operators.enrich import enrich_readings
 from skyledger.session import run_together
 from skyledger.sources.folders import restore_archive
@@ -43,7 +43,8 @@ def _export_table(spark: SparkSession, folder: str, file_format: str) -> Version
     if file_format not in FORMATS:
         raise ValueError(f"Readings are kept as {' or '.join(FORMATS)}, not as {file_format!r}.")
     options = {**_DIALECT, **_CSV_FILES} if file_format == "csv" else {}
-    return VersionedTable(spark, f"{folder}/{file_format}", schemas.PROCESSED_READING, format=file_format, options=options)
+    path = f"{folder}/{file_format}"
+    return VersionedTable(spark, path, schemas.PROCESSED_READING, format=file_format, options=options)
 
 
 def export_readings(readings: DataFrame, folder: str, file_format: str) -> DataFrame:
@@ -65,15 +66,6 @@ def _header_problem(layout: StructType) -> Column:
     )
 
 
-def _typed(field: StructField) -> Column:
-    text = F.col(f"fields.{field.name}")
-    if field.dataType == schemas.DOUBLE:
-        return parse_double(text)
-    if field.dataType == schemas.TIMESTAMP:
-        return parse_csv_timestamp(text)
-    return text if field.dataType == schemas.STRING else parse_integer(text, field.dataType)
-
-
 def check_csv_files(files: DataFrame, layout: StructType = schemas.READING) -> DataFrame:
     """``source_file`` and ``error`` of every file; the error is null if the file can be read."""
     return files.select(F.col("file_name").alias("source_file"), _header_problem(layout).alias("error"))
@@ -88,10 +80,10 @@ def parse_csv_files(files: DataFrame, layout: StructType = schemas.READING) -> D
     lines = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("line", "text")
     records = files.where(_header_problem(layout).isNull()).select("file_name", lines).where("line > 0")
     as_text = ", ".join(f"{name} string" for name in layout.names)
-    return records.withColumn("fields", F.from_csv("text", as_text, _DIALECT)).select(
-        F.col("file_name").alias("source_file"),
-        (F.col("line") - 1).alias("source_pos"),
-        *(_typed(field).alias(field.name) for field in schemas.READING),
+    return records.withColumn("fields", F.from_csv("text", as_text, _DIALECT)).selectExpr(
+        "file_name AS source_file",
+        "line - 1 AS source_pos",
+        *(f"{as_type(f'fields.{field.name}', field.dataType)} AS {field.name}" for field in schemas.READING),
     )
 
 

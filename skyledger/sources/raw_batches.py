@@ -41,12 +41,12 @@ def inspect_batches(files: DataFrame) -> DataFrame:
     A file without records is kept as one row with a null ``source_pos``, its state as the
     ``defect`` and its content as the ``payload``.
     """
-    state = F.when(F.col("state") != "ok", F.col("state"))
-    opened = open_batches(files).withColumns({"state": state, "content": F.when(state.isNotNull(), F.col("content"))})
+    opened = open_batches(files).selectExpr(
+        "file_name AS source_file", "elements", "state", "if(state = 'ok', NULL, content) AS payload"
+    )
     elements = F.posexplode_outer("elements").alias("source_pos", "record")
-    records = opened.select(F.col("file_name").alias("source_file"), elements, "state", "content")
-    inspected = inspect_records(records.withColumn("payload", F.coalesce("content", F.to_json("record"))))
-    return inspected.withColumn("defect", F.coalesce("state", "defect")).drop("state", "content")
+    inspected = inspect_records(opened.select("source_file", elements, "state", "payload"))
+    return inspected.withColumn("defect", F.expr("if(state = 'ok', defect, state)")).drop("state")
 
 
 def audit_batches(files: DataFrame) -> DataFrame:

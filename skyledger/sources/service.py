@@ -79,7 +79,8 @@ def fetch_responses(city_list: DataFrame, service: WeatherService, run_id: str,
     The replies are stored before they are returned, so reading them again calls nobody. More
     ``lanes`` keep the rate up while some requests hang.
     """
-    cities = city_list.groupBy(city_key(F.col("city_query")).alias("key")).agg(F.min(F.trim("city_query")).alias("city_query"))
+    spelling = F.min(F.trim("city_query")).alias("city_query")
+    cities = city_list.groupBy(city_key(F.col("city_query")).alias("key")).agg(spelling)
     requests = with_row_number(cities, ["key"], "number").select(
         F.lit(run_id).alias("run_id"), (F.col("number") - 1).cast("int").alias("request_pos"), "city_query"
     )

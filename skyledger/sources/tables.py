@@ -9,14 +9,8 @@ from skyledger.sources import filesystem
 from skyledger.sources.scratch import scratch_path
 from skyledger.sources.warehouse import WAREHOUSE_TABLES, Warehouse
 
-# Tables of JSON or CSV text, with columns that spread their rows evenly.
-_TEXT_TABLE_KEYS = {
-    "api_responses": ("run_id", "request_pos"),
-    "raw_readings": ("source_file", "source_pos"),
-    "raw_files": ("file_name",),
-    "processed_files": ("file_name",),
-    "run_logs": ("file_name",),
-}
+# Tables of JSON or CSV text, which take far longer to parse than to scan.
+_TEXT_TABLES = ("api_responses", "raw_readings", "raw_files", "processed_files", "run_logs")
 # Spark gives a scan task at least this many bytes.
 _SMALLEST_SPLIT = 4 << 20
 
@@ -26,20 +20,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, *, heavy_work: bool | None = None) -> DataFrame:
     """A table of a data folder, with its declared schema.
 
-    Text compresses so well that a table too small to give every core a split can still take long
-    to parse. Such a table is dealt out to all cores; a large one is never shuffled here.
+    A table too small to give every core a split is dealt out to all cores if ``heavy_work`` is to
+    be done on each row, which is assumed for text tables. A large table is never shuffled here.
     """
     schema = TABLES[name]
     if name in WAREHOUSE_TABLES and Warehouse.exists(spark, data_dir):
         return Warehouse(spark, data_dir).tables()[name].select(*schema.names)
     path = table_path(data_dir, name)
     rows = spark.read.schema(schema).parquet(path)
+    heavy_work = name in _TEXT_TABLES if heavy_work is None else heavy_work
     cores = spark.sparkContext.defaultParallelism
-    if name in _TEXT_TABLE_KEYS and filesystem.size_in_bytes(spark, path) < cores * _SMALLEST_SPLIT:
-        return rows.repartition(cores, *_TEXT_TABLE_KEYS[name])
+    if heavy_work and filesystem.size_in_bytes(spark, path) < cores * _SMALLEST_SPLIT:
+        # Every table starts with the columns that tell its rows apart.
+        return rows.repartition(cores, *schema.names[:2])
     return rows
 
 

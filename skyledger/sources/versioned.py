@@ -57,15 +57,13 @@ class VersionedTable:
         return f"{self.path}/{VERSION}={version}"
 
     def write(self, rows: DataFrame, version: int | None = None) -> int:
-        """Store the rows as a new version and return its number."""
+        """Store the rows as a new version and return its number.
+
+        Rows for a partitioned table should come grouped by partition, or every task writes to each.
+        """
         version = version or self.next_version()
-        rows = rows.selectExpr(*self.schema.names) if self.schema else rows
-        if self.partition_by:
-            # Rebalancing splits a busy partition over many tasks and keeps a quiet one in one file.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.write
-        writer.options(**self.options).save(self.folder(version), self.format)
+        writer = (rows.selectExpr(*self.schema.names) if self.schema else rows).write
+        writer.options(**self.options).save(self.folder(version), self.format, partitionBy=self.partition_by)
         return version
 
     def store(self, rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,13 @@ _STORED_FACT = schemas.combine(schemas.WEATHER_FACT, schemas.SOURCE, schemas.col
 _STORED_LOAD = schemas.combine(schemas.LOAD_HISTORY, schemas.columns(last_fact_id=schemas.BIGINT))
 
 
+class LastIds(NamedTuple):
+    """The highest ids in the fact table and in the audit table, 0 for an empty one."""
+
+    fact: int
+    load: int
+
+
 class Warehouse:
     """The three warehouse tables under one folder. One loader may run at a time."""
 
@@ -91,8 +99,8 @@ class Warehouse:
         """A version number that none of the tables has used."""
         return max(table.next_version() for table in (self.fact_table, self.city_table, self.load_table))
 
-    def last_ids(self) -> tuple[int, int]:
-        """The highest fact id and the highest audit id in use, 0 for an empty table."""
+    def last_ids(self) -> LastIds:
+        """The ids that the next load continues from."""
         versions = self.load_table.versions()
         if versions:
             ids = self.load_table.read(versions[-1:])
@@ -100,7 +108,7 @@ class Warehouse:
             fact_ids = self.history(FACTS).select(F.col("id").alias("last_fact_id"))
             ids = fact_ids.unionByName(self.history(LOADS).select("id"), allowMissingColumns=True)
         fact_id, load_id = ids.agg(F.max("last_fact_id"), F.max("id")).first()
-        return fact_id or 0, load_id or 0
+        return LastIds(fact_id or 0, load_id or 0)
 
     def _audited(self, table: VersionedTable) -> list[int]:
         return sorted(set(table.versions()) & set(self.load_table.versions()))

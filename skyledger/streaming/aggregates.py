@@ -28,7 +28,8 @@ _WEATHER = ("dt_datetime", "country_code", "temp_celsius", "wind_speed_mps", "ra
 
 
 def _maintain(aggregate: DataFrame, keys: Sequence[str], folder: str, interval: str | None) -> StreamingQuery:
-    return start(aggregate.writeStream.outputMode("update").foreachBatch(upsert_into(f"{folder}/table", keys)), folder, interval)
+    sink = upsert_into(f"{folder}/table", keys)
+    return start(aggregate.writeStream.outputMode("update").foreachBatch(sink), folder, interval)
 
 
 def stream_kpis(facts: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:

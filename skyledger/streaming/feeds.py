@@ -33,7 +33,8 @@ def stream_new_observations(facts: DataFrame, folder: str, interval: str | None
         dates = [row[0] for row in batch.select(observation_date()).distinct().collect()]
         seen = feed.read().where(F.col("date").isin(dates))
         firsts = batch.groupBy(key).agg(*(F.min_by(name, "id").alias(name) for name in values))
-        feed.write(firsts.join(seen, key, "left_anti").withColumn("date", observation_date()))
+        new = firsts.join(seen, key, "left_anti").withColumn("date", observation_date())
+        feed.write(new.hint("rebalance", "date"))
 
     dated = facts.where(F.isnotnull("dt_datetime")).select(*_OBSERVATION.names)
     return start(dated.writeStream.foreachBatch(append), folder, interval)
@@ -77,6 +78,7 @@ def stream_severe_alerts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the facts as a stream and return the alerts that they raise."""
     folder = scratch_path(spark, "severe_alerts")
     measures = ("temp_celsius", "wind_speed_mps", "humidity_percent", "cloudiness_percent")
-    facts = read_table(spark, data_dir, "weather_fact").select("id", "city_id", "city_name", "country_code", "dt_datetime", *measures)
+    labels = ("id", "city_id", "city_name", "country_code", "dt_datetime")
+    facts = read_table(spark, data_dir, "weather_fact").select(*labels, *measures)
     stream_severe_alerts(replay(facts), read_table(spark, data_dir, "city_dimension"), folder).awaitTermination()
     return spark.read.parquet(f"{folder}/table")

@@ -12,10 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger import schemas
 from skyledger.functions.times import utc_now
 from skyledger.operators.clean import clean_readings
-from skyledger.operators.constraints import violation
 from skyledger.operators.enrich import enrich_readings
 from skyledger.plans.load import load_batches
-from skyledger.plans.transform import store_inspected
 from skyledger.sources.folders import read_empty_files, stream_folder, write_folder
 from skyledger.sources.raw_batches import UNUSABLE_STATES, inspect_batches
 from skyledger.sources.scratch import materialize, scratch_path
@@ -38,23 +36,25 @@ def read_quarantine(warehouse: Warehouse) -> DataFrame:
 
 
 def ingest_files(warehouse: Warehouse, files: DataFrame, loaded_at: datetime) -> None:
-    """Transform and load the raw files that the audit doesn't list yet.
+    """Transform and load raw files, except those that the audit shows as loaded or as unusable.
 
-    Refused files reach the quarantine before the load commits, so a stop between the two loses
-    nothing.
+    A file whose load failed while it was being written is thus tried again. The quarantine is filled
+    from the audit, so a repeat after a stop between the two completes it.
     """
-    inspected = store_inspected(inspect_batches(files))
-    readings = materialize(clean_readings(inspected))
-
-    is_unusable = F.isnull("source_pos") & F.col("defect").isin(*UNUSABLE_STATES)
-    findings = inspected.select("source_file", F.when(is_unusable, F.col("defect")).alias("error"))
-    findings = findings.union(readings.select("source_file", violation()))
-    batches = findings.groupBy("source_file").agg(F.min("error").alias("error"))
-    batches = materialize(batches.join(warehouse.own_loads().select("source_file"), "source_file", "left_anti"))
-
-    refused = batches.where(F.isnotnull("error")).toDF("file_name", "reason")
+    inspected = materialize(inspect_batches(files))
+    # Every file has exactly one row that is its first record or stands for the whole file.
+    heads = inspected.where(F.zeroifnull("source_pos") == 0)
+    error = F.when(F.col("defect").isin(*UNUSABLE_STATES), F.col("defect"))
+    batches = heads.select("source_file", error.alias("error"))
+    audited = warehouse.own_loads().withColumnRenamed("source_file", "audited_file")
+    settled = F.expr("source_file = audited_file AND (status = 'success' OR error_message = error)")
+    new = batches.join(audited, settled, "left_anti")
+    load_batches(warehouse, materialize(clean_readings(inspected)), new, loaded_at)
+
+    attempts = warehouse.own_loads().join(batches, "source_file", "left_semi")
+    outcomes = attempts.groupBy("source_file").agg(F.max_by("error_message", "id")).toDF("file_name", "reason")
+    refused = materialize(outcomes.where(F.isnotnull("reason")))
     _quarantine(warehouse).write(files.join(refused, "file_name"))
-    load_batches(warehouse, readings, batches, loaded_at, check_rules=False)
 
 
 def stream_ingest(

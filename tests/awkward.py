@@ -18,7 +18,7 @@ from skyledger import schemas
 START = datetime(2024, 3, 7)
 ABSENT = object()
 
-NAMES = ["Alder", "alder ", "Bre\u0301a", "Br\u00e9a", 'Cape "Q", East', "東村", "\U0001f327 Point", "\uff5e", "", "d\\e"]
+NAMES = ["Alder", "alder ", "Bre\u0301a", "Br\u00e9a", 'Cape "Q", E', "東村", "\U0001f327 Point", "\uff5e", "", "d\\e"]
 COUNTRIES = ["XA", "XA", "XA", "xa", "XB", "XB ", "", None]
 CONDITIONS = ["Rain", "rain", "Clear", "Clouds", "", None]
 DESCRIPTIONS = ["light rain", "two\nlines", "dos\r\nlines", "bare\rreturn", ' padded, "quoted" ', "#1", "back\\", None]
@@ -112,7 +112,7 @@ def _json_reading(pick: random.Random) -> dict:
             "dt": usually(1_710_037_800, 253_402_300_799, 253_402_300_800, -1, "soon", ABSENT),
             "sys": member(sun | {"country": pick.choice(COUNTRIES)}),
             "timezone": usually(25_200, 25_200.0, 10**10, None),
-            "extracted_at": usually("2024-03-10T02:30:00.5", "2024-02-30T00:00:00", "2024-03-10", "later", None, ABSENT),
+            "extracted_at": usually("2024-03-10T02:30:00.5", "2024-02-30T00:00:00", "2024-03-10", "now", None, ABSENT),
             "notes": usually(ABSENT, [[1, [2.5e30, None]], {'a "b": 1': {"c": [True, "3\\"]}}], {"": {"": -1}}),
         }
     )
@@ -140,7 +140,8 @@ def csv_text(rows: list[dict], line_end: str = "\n", names: list[str] = schemas.
 
 
 def _csv_file(pick: random.Random) -> str:
-    misfits = [{}, {}, {"timezone_offset_sec": 7200.0}, {"weather_id": 1.5, "temp_celsius": "72F", "dt_datetime": "2024-03-10"}]
+    unfit = {"weather_id": 1.5, "temp_celsius": "72F", "dt_datetime": "2024-03-10"}
+    misfits = [{}, {}, {"timezone_offset_sec": 7200.0}, unfit]
     line_end = pick.choice(["\n", "\r\n"])
     text = csv_text([_waiting_reading(pick) | pick.choice(misfits) for _ in range(6)], line_end)
     return text + pick.choice(["", f"{line_end}3,Short{line_end}{line_end}", f"4,Long{',' * 40}x"])
@@ -179,55 +180,68 @@ def _files(pick: random.Random, name: str, contents: list[str | None]) -> list[d
     ]
 
 
+def _response(pick: random.Random, number: int) -> dict:
+    return {
+        "run_id": f"run_{pick.choice([0, 0, *range(45)]):02}",
+        "request_pos": number * 5000,
+        "city_query": pick.choice([*NAMES, " ALDER", "Alder\t", "never listed"]),
+        "fetched_at": pick.choice([_moment(pick), datetime(2024, 3, 10, 2, 30)]),
+        "status_code": pick.choice([*[200] * 9, 404, 429, 500, None]),
+        "body": _payload(pick),
+    }
+
+
+def _city(pick: random.Random, city: int) -> dict:
+    longitude, latitude = PLACES[city % len(PLACES)]
+    return {
+        "city_id": city,
+        "city_name": NAMES[city] if city < len(NAMES) else f"City {city}",
+        "country_code": COUNTRIES[city % len(COUNTRIES)],
+        "longitude": longitude,
+        "latitude": latitude,
+        "timezone_offset_sec": OFFSETS[city % len(OFFSETS)],
+        "first_seen": pick.choice([START, None]),
+        "last_updated": START,
+    }
+
+
+def _load(pick: random.Random, load_id: int) -> dict:
+    name = f"clean_{load_id % 12}.csv"
+    return {
+        "id": load_id,
+        "load_timestamp": START + timedelta(days=pick.randrange(-1, 3)),
+        "records_loaded": pick.choice([6, 6, 0, None]),
+        "source_file": pick.choice([f"C:\\in/data\\{name}", name, None]),
+        "status": pick.choice(["success", "success", "Success", "failed", None]),
+    }
+
+
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """Rows for every table of a data folder."""
     pick = random.Random(seed)
-    header = csv_text([])
-    unreadable_csv = [None, "", header[:40], f"\n{header}", header.replace("\n", ",extra\n") + "1,Alder\n", header.strip()]
-    raw_readings = [{"source_file": f"raw_{n % 9}", "source_pos": n * 1000, "payload": _payload(pick)} for n in range(300)]
-    queries = [*NAMES, " ALDER", "Alder\t", "never listed"]
-    logs = [_run_log(pick, n) if pick.random() < 0.8 else pick.choice([*NOT_JSON, *NOT_OBJECTS, "{}"]) for n in range(130)]
+    broken = [*NOT_JSON, *NOT_OBJECTS, "{}", '[{"id": 1}, {']
+    header = csv_text([]).strip()
+    no_readings = [None, "", header[:40], f"\n{header}\n", f"{header},extra\n1,Alder\n", header]
+    raw = [{"source_file": f"raw_{n % 9}", "source_pos": n * 1000, "payload": _payload(pick)} for n in range(300)]
+    logs = [_run_log(pick, n) if pick.random() < 0.8 else pick.choice(broken) for n in range(130)]
+    batches = ["b", "B", "a", "\uff5e", "\U0001f327"]
+    load_times = [START + timedelta(hours=hours) for hours in (0, 1, 2, 30, 74.5)]
     return {
-        "city_list": [{"city_query": pick.choice([*NAMES, "never asked"]), "collector": pick.choice("abc")} for _ in range(30)],
-        "api_responses": [
-            {
-                "run_id": f"run_{pick.choice([0, 0, *range(45)]):02}",
-                "request_pos": n * 5000,
-                "city_query": pick.choice(queries),
-                "fetched_at": pick.choice([_moment(pick), datetime(2024, 3, 10, 2, 30)]),
-                "status_code": pick.choice([*[200] * 9, 404, 429, 500, None]),
-                "body": _payload(pick),
-            }
-            for n in range(170)
+        "city_list": [
+            {"city_query": pick.choice([*NAMES, "never asked"]), "collector": pick.choice("abc")} for _ in range(30)
         ],
-        "raw_files": _files(pick, "raw {:02}+%.json", [*NOT_JSON, *NOT_OBJECTS, "{}", '[{"id": 1}, {', *(_raw_file(pick) for _ in range(14))]),
-        "raw_readings": raw_readings + pick.sample(raw_readings, 40),
-        "processed_files": _files(pick, "clean_{}.csv", [*(_csv_file(pick) for _ in range(16)), *unreadable_csv]),
+        "api_responses": [_response(pick, n) for n in range(170)],
+        "raw_files": _files(pick, "raw {:02}+%.json", [*broken, *(_raw_file(pick) for _ in range(14))]),
+        "raw_readings": raw + pick.sample(raw, 40),
+        "processed_files": _files(pick, "clean_{}.csv", [*(_csv_file(pick) for _ in range(16)), *no_readings]),
         "staged_readings": [
-            {"source_file": pick.choice(["b", "B", "a", "\uff5e", "\U0001f327"]), "source_pos": n * 9000, **_waiting_reading(pick)}
-            for n in range(160)
+            {"source_file": pick.choice(batches), "source_pos": n * 9000, **_waiting_reading(pick)} for n in range(160)
         ],
         "weather_fact": [
-            {"id": fact_id, "loaded_at": START + timedelta(hours=pick.choice([0, 1, 2, 30, 74.5])), **_typed_reading(pick)}
+            {"id": fact_id, "loaded_at": pick.choice(load_times), **_typed_reading(pick)}
             for fact_id in pick.sample(range(-20, 3000), 900)
         ],
-        "city_dimension": [
-            _typed_reading(pick)
-            | dict(zip(("longitude", "latitude"), PLACES[city % len(PLACES)]))
-            | {"city_id": city, "city_name": NAMES[city] if city < len(NAMES) else f"City {city}"}
-            | {"country_code": COUNTRIES[city % len(COUNTRIES)], "timezone_offset_sec": OFFSETS[city % len(OFFSETS)]}
-            | {"first_seen": pick.choice([START, None]), "last_updated": START}
-            for city in [*range(14), 20, 21]
-        ],
-        "load_history": [
-            {
-                "id": load_id,
-                "load_timestamp": START + timedelta(days=pick.randrange(-1, 3)),
-                "records_loaded": pick.choice([6, 6, 0, None]),
-                "source_file": pick.choice([f"C:\\in/data\\clean_{load_id % 12}.csv", f"clean_{load_id % 12}.csv", None]),
-                "status": pick.choice(["success", "success", "Success", "failed", None]),
-            }
-            for load_id in pick.sample(range(100), 40)
-        ],
+        "city_dimension": [_city(pick, city) for city in [*range(14), 20, 21]],
+        "load_history": [_load(pick, load_id) for load_id in pick.sample(range(100), 40)],
         "run_logs": _files(pick, "run_{:03}.json", logs),
     }

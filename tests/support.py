@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
+from skyledger.sources.versioned import VersionedTable
 
 NOON = datetime(2024, 3, 5, 12)
 
@@ -94,3 +98,62 @@ def assert_same_rows(actual, expected) -> None:
         if differences:
             pytest.fail(f"(column, actual, expected) {differences[:3]} in the row that starts {got[:3]}")
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def reading(**changes: object) -> dict:
+    """A valid reading as the service sends it, with members replaced."""
+    return {
+        "id": 1,
+        "name": "Alder",
+        "coord": {"lon": 10.5, "lat": -6.25},
+        "weather": [{"id": 800, "main": "Clear", "description": "clear sky", "icon": "c1"}],
+        "main": {"temp": 20, "feels_like": 21, "humidity": 50},
+        "wind": {"speed": 3},
+        "clouds": {"all": 0},
+        "sys": {"country": "XA", "sunrise": 1_699_990_000, "sunset": 1_700_035_000},
+        "dt": 1_700_000_000,
+        "extracted_at": "2023-11-15T05:13:21.5",
+        **changes,
+    }
+
+
+def responses_of(spark: SparkSession, **runs: Sequence[dict | int]) -> DataFrame:
+    """Recorded requests per run id: a reading stands for a good reply, a number for a failing status."""
+    rows = [
+        {"run_id": run_id, "request_pos": position, "city_query": "Alder", "fetched_at": NOON}
+        | ({"status_code": 200, "body": json.dumps(reply)} if isinstance(reply, dict) else {"status_code": reply})
+        for run_id, replies in runs.items()
+        for position, reply in enumerate(replies)
+    ]
+    return frame(spark, schemas.API_RESPONSE, rows)
+
+
+def strict_json(text: str | None) -> object:
+    """The parsed text, or ``Ellipsis`` if it is not exactly one JSON value."""
+    try:
+        return json.loads(text, parse_constant=int)
+    except (TypeError, ValueError):
+        return ...
+
+
+def values(rows: DataFrame, name: str) -> list:
+    """One column as a list."""
+    return rows.select(name).toArrow()[0].to_pylist()
+
+
+class Crash(BaseException):
+    """Stands for the process being killed: no error handler gets to run."""
+
+
+@contextmanager
+def failing_writes(table_name: str, failure: BaseException) -> Iterator[None]:
+    """Make every write to the tables with this folder name raise."""
+    write = VersionedTable.write
+
+    def write_or_fail(table: VersionedTable, *args) -> int:
+        if table.path.endswith(f"/{table_name}"):
+            raise failure
+        return write(table, *args)
+
+    with mock.patch.object(VersionedTable, "write", write_or_fail):
+        yield
