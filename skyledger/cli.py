@@ -30,10 +30,20 @@ from skyledger.sources.raw_batches import inspect_batches
 from skyledger.sources.service import WeatherService, fetch_responses
 from skyledger.sources.tables import read_table, table_path
 from skyledger.sources.warehouse import FACTS, WAREHOUSE_TABLES, Warehouse
+from skyledger.streaming import aggregates, feeds
+from skyledger.streaming.fact_stream import stream_facts
 from skyledger.streaming.ingest import DEFAULT_INTERVAL, stream_ingest
 
 API_KEY_VARIABLE = "SKYLEDGER_API_KEY"
 
+_FACT_STREAMS = {
+    "kpis": (aggregates.stream_kpis, aggregates.KPI_COLUMNS),
+    "conditions": (aggregates.stream_current_conditions, aggregates.CONDITION_COLUMNS),
+    "hourly": (aggregates.stream_hourly_country_weather, aggregates.HOURLY_COLUMNS),
+    "observations": (feeds.stream_new_observations, feeds.OBSERVATION_COLUMNS),
+    "alerts": (feeds.stream_severe_alerts, feeds.ALERT_COLUMNS),
+}
+
 
 def _show(args: Namespace, **tables: DataFrame) -> None:
     for name, rows in tables.items():
@@ -60,8 +70,9 @@ def _init(spark: SparkSession, args: Namespace) -> None:
     """Create a warehouse, empty or on top of existing tables, and list its columns."""
     paths = {name: table_path(args.history, name) for name in WAREHOUSE_TABLES} if args.history else {}
     history = {name: path for name, path in paths.items() if filesystem.exists(spark, path)}
-    for name, rows in Warehouse.create(spark, args.warehouse, history).tables().items():
-        print(f"{name}: {', '.join(rows.columns)}")
+    warehouse = Warehouse.create(spark, args.warehouse, history)
+    for name in WAREHOUSE_TABLES:
+        print(f"{name}: {', '.join(warehouse.table(name).columns)}")
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
@@ -105,8 +116,15 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Keep loading the raw files that land in a folder."""
-    interval = None if args.drain else args.every
-    stream_ingest(Warehouse.create(spark, args.warehouse), args.input, interval, "*.json").awaitTermination()
+    stream_ingest(Warehouse.create(spark, args.warehouse), args.input, args.every, "*.json")
+
+
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table or feed current from the facts that a warehouse commits."""
+    warehouse = Warehouse(spark, args.warehouse)
+    job, columns = _FACT_STREAMS[args.job]
+    lookups = [warehouse.cities()] if job is feeds.stream_severe_alerts else []
+    job(stream_facts(warehouse, columns), *lookups, args.output, args.every).awaitTermination()
 
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
@@ -151,6 +169,12 @@ def _add_file_choice(parser: argparse.ArgumentParser, **other_choices: str) -> N
         choice.add_argument(f"--{name}", action="store_true", help=explanation)
 
 
+def _add_pace(parser: argparse.ArgumentParser) -> None:
+    pace = parser.add_mutually_exclusive_group()
+    pace.add_argument("--every", default=DEFAULT_INTERVAL, help=f"the interval (default: {DEFAULT_INTERVAL})")
+    pace.add_argument("--drain", dest="every", action="store_const", const=None, help="stop once up to date")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The command line; each command's ``action`` takes the session and the parsed arguments."""
     parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
@@ -177,9 +201,10 @@ def build_parser() -> argparse.ArgumentParser:
     command("analytics", _analytics, "data", "output")
     _add_response_source(command("run", _run, "work", "warehouse"))
 
-    pace = command("ingest", _ingest, "input", "warehouse").add_mutually_exclusive_group()
-    pace.add_argument("--every", default=DEFAULT_INTERVAL, help=f"the interval (default: {DEFAULT_INTERVAL})")
-    pace.add_argument("--drain", action="store_true", help="stop when the files now there are loaded")
+    _add_pace(command("ingest", _ingest, "input", "warehouse"))
+    follow = command("follow", _follow, "warehouse", "output")
+    follow.add_argument("--job", choices=_FACT_STREAMS, default="kpis", help="what to keep current (default: kpis)")
+    _add_pace(follow)
 
     monitor = command("monitor", _monitor, "input", "output")
     monitor.add_argument("--work-folder", action="store_true", help="the input is the work folder of 'run'")

@@ -99,8 +99,18 @@ def integer_at(document: Column, path: str) -> Column:
     return F.regexp_replace(F.to_json(value_at(document, path)), r"\.0$", "").try_cast("bigint")
 
 
-def with_members(document: Column, **members: Column) -> Column:
-    """An object with the given members added or replaced."""
-    added = members_at(F.to_variant_object(F.struct(*(v.alias(k) for k, v in members.items()))), "$")
-    others = F.map_filter(members_at(document, "$"), lambda key, _: ~key.isin(*members))
-    return F.to_variant_object(F.map_concat(others, added))
+def with_members(text: Column, document: Column, **members: Column) -> Column:
+    """The text of an object, whose parsed form is ``document``, with members added or replaced.
+
+    New members are spliced into the text. Writing a variant out takes several times as long as
+    parsing it, so that is left to the objects that have one of the members already.
+    """
+    added = F.struct(*(value.alias(name) for name, value in members.items()))
+    unclosed = F.regexp_extract(text, r"(?s)^(.*\S)\s*\}", 1)
+    separator = F.when(unclosed.endswith("{"), "").otherwise(",")
+    spliced = F.concat(unclosed, separator, F.substr(F.to_json(added), F.lit(2)))
+
+    others = F.map_filter(members_at(document, "$"), lambda name, _: ~name.isin(*members))
+    rewritten = F.to_json(F.map_concat(others, members_at(F.to_variant_object(added), "$")))
+    all_new = F.coalesce(*(value_at(document, f"$.{name}") for name in members)).isNull()
+    return F.when(all_new, spliced).otherwise(rewritten)

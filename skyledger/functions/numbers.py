@@ -22,8 +22,7 @@ def nan_as_null(rows: DataFrame) -> DataFrame:
 
 def above(name: str, threshold: float) -> Column:
     """``name > threshold``, false for NaN, in a form that can be pushed into a Parquet scan."""
-    value = F.col(name)
-    return (value > threshold) & (value <= math.inf)
+    return F.expr(f"`{name}` > {threshold!r}D AND `{name}` <= double('inf')")
 
 
 def round_scaled(value: Column, places: int) -> Column:

@@ -29,11 +29,9 @@ _MONTHS = "January February March April May June July August September October N
 
 def category(scale: Scale) -> Column:
     """The reading's label on a scale, 'Unknown' if the measure is missing."""
-    value = measure(scale.measure)
-    label = F.when(value.isNull(), "Unknown")
-    for step, name in zip(scale.steps, scale.labels):
-        label = label.when(value < step, name)
-    return label.otherwise(scale.labels[-1])
+    name = scale.measure
+    ranges = " ".join(f"WHEN {name} < {step} THEN '{label}'" for step, label in zip(scale.steps, scale.labels))
+    return F.expr(f"CASE WHEN {name} IS NULL OR isnan({name}) THEN 'Unknown' {ranges} ELSE '{scale.labels[-1]}' END")
 
 
 def _is_falling(kind: str) -> Column:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import time_literal
 from skyledger.operators.constraints import has_city
 from skyledger.operators.ordering import first_per_key
+from skyledger.sources.tables import read_table
 
 CITY_ATTRIBUTES = ("city_name", "country_code", "longitude", "latitude", "timezone_offset_sec")
 
@@ -39,3 +40,8 @@ def upsert_cities(cities: DataFrame, readings: DataFrame, loaded_at: datetime) -
         F.when(is_loaded, now).otherwise(F.col("last_updated")).alias("last_updated"),
         F.when(is_new, "inserted").when(is_loaded, "updated").otherwise("kept").alias("action"),
     )
+
+
+def batch_cities_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities of the waiting batches, as a load would write them to the dimension."""
+    return batch_cities(read_table(spark, data_dir, "staged_readings"))

@@ -1,8 +1,9 @@
 """Exact statistics of groups of any size.
 
-Spark's ``percentile`` gathers all distinct values of a group in one task's memory. Here equal
-values are counted, and the counts are cut into slices of neighbouring values. The sizes of the
-slices tell which of them hold a wanted rank, and only those are sorted.
+Spark's ``percentile`` gathers all distinct values of a group in one task's memory, so it is used
+only below a checked size. Beyond that, equal values are counted and the counts are cut into slices
+of neighbouring values. The sizes of the slices tell which of them hold a wanted rank, and only
+those are sorted.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from skyledger.operators.ordering import SLICE, in_slices
 from skyledger.sources.scratch import materialize
 
+# Some tens of megabytes per group in the built-in aggregate.
+IN_MEMORY_VALUES = 250_000
+
 
 def _slice_summaries(counts: DataFrame, key: str) -> DataFrame:
     """Per slice of a group: its ``size``, the values ``before`` it, and the group's ``n`` and ``mean``."""
@@ -38,12 +42,8 @@ def _quantile(fraction: float) -> str:
     return f"if({lower} = {upper}, {lower}, {lower} + ({position} - floor({position})) * ({upper} - {lower}))"
 
 
-def describe_groups(rows: DataFrame, key: str, value: str, quantiles: Mapping[str, float]) -> DataFrame:
-    """``n``, ``mean``, sample ``std`` and the named quantiles of each non-null key that has a value.
-
-    The quantiles 0 and 1 are the extremes.
-    """
-    counts = rows.where(F.isnotnull(value)).groupBy(key, F.col(value).alias("value")).count()
+def _describe_in_slices(values: DataFrame, key: str, quantiles: Mapping[str, float]) -> DataFrame:
+    counts = values.groupBy(key, "value").count()
     counts = materialize(in_slices(counts, [key, "value"]))
     counts = counts.join(materialize(_slice_summaries(counts, key)), [key, SLICE])
     counts = counts.withColumn("squares", F.expr("count * pow(value - mean, 2)"))
@@ -59,3 +59,22 @@ def describe_groups(rows: DataFrame, key: str, value: str, quantiles: Mapping[st
             *(F.expr(_quantile(fraction)).alias(name) for name, fraction in quantiles.items()),
         )
     )
+
+
+def describe_groups(
+    rows: DataFrame, key: str, value: str, quantiles: Mapping[str, float], largest_group: int
+) -> DataFrame:
+    """``n``, ``mean``, sample ``std`` and the named quantiles of each non-null key that has a value.
+
+    The quantiles 0 and 1 are the extremes. ``largest_group`` is a bound on the rows of any one key.
+    """
+    values = rows.select(key, F.col(value).alias("value")).dropna()
+    if largest_group > IN_MEMORY_VALUES:
+        return _describe_in_slices(values, key, quantiles)
+    exact = F.percentile("value", [float(fraction) for fraction in quantiles.values()])
+    return values.groupBy(key).agg(
+        F.count("*").alias("n"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        *(exact[index].alias(name) for index, name in enumerate(quantiles)),
+    )

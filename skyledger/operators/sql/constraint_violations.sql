@@ -9,15 +9,8 @@ WITH counted AS (
            count(*) FILTER (length(extracted_at) > 50) AS "max_length extracted_at",
            count(*) FILTER (length(extraction_source) > 100) AS "max_length extraction_source"
     FROM staged_readings
-),
-shared AS (
-    SELECT city_name
-    FROM (SELECT city_id, city_name FROM staged_readings UNION SELECT city_id, city_name FROM city_dimension)
-    WHERE city_name IS NOT NULL
-    GROUP BY city_name
-    HAVING count(city_id) > 1
 )
 SELECT split_part(label, ' ', 1) AS rule, split_part(label, ' ', 2) AS column_name, violations
 FROM (UNPIVOT counted ON COLUMNS(*) INTO NAME label VALUE violations)
 UNION ALL
-SELECT 'unique', 'city_name', count(*) FROM shared
+SELECT 'unique', 'city_name', count(*) FROM ({{shared_city_names}})

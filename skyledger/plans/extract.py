@@ -6,10 +6,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
 from skyledger.functions import json
 from skyledger.functions.times import iso_text
+from skyledger.operators.flatten import parse_records
 from skyledger.operators.ordering import position_block
 from skyledger.schemas import BIGINT, INT, STRING, columns
 from skyledger.sources.scratch import materialize, scratch_path
@@ -19,7 +19,7 @@ from skyledger.sources.versioned import VERSION, VersionedTable
 
 SOURCE_LABEL = "weather_api"
 
-_LANDED = columns(run_id=STRING, source_pos=INT, request_pos=INT, city_query=STRING, reading=VariantType())
+_LANDED = columns(run_id=STRING, source_pos=INT, request_pos=INT, city_query=STRING, payload=STRING)
 _COUNTS = columns(run_id=STRING, requested=BIGINT, successful=BIGINT)
 
 
@@ -31,7 +31,7 @@ class Extraction(NamedTuple):
 
     def records(self) -> DataFrame:
         """The readings as records for the transformation, each run being one batch."""
-        return self.readings.selectExpr("run_id AS source_file", "source_pos", "reading AS record", "NULL AS payload")
+        return parse_records(self.readings.selectExpr("run_id AS source_file", "source_pos", "payload"))
 
 
 def _tables(spark: SparkSession, landing_dir: str) -> tuple[VersionedTable, VersionedTable]:
@@ -54,7 +54,8 @@ def run_extraction(responses: DataFrame, landing_dir: str, source_label: str = S
     blocks = materialize(blocks.withColumn("before", before))
 
     stamps = {"extracted_at": iso_text(F.col("fetched_at")), "extraction_source": F.lit(source_label)}
-    stamped = replies.where(F.isnotnull("reading")).withColumn("reading", json.with_members(F.col("reading"), **stamps))
+    payload = json.with_members(F.col("body"), F.col("reading"), **stamps)
+    stamped = replies.where(F.isnotnull("reading")).withColumn("payload", payload)
     position = F.col("before") + F.row_number().over(Window.partitionBy(block).orderBy("request_pos")) - 1
 
     readings, counts = _tables(responses.sparkSession, landing_dir)
@@ -75,5 +76,5 @@ def read_landing(spark: SparkSession, landing_dir: str) -> Extraction:
 def extract_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every recorded run and list the landed readings."""
     landed = run_extraction(read_table(spark, data_dir, "api_responses"), scratch_path(spark, "landing")).readings
-    stamps = {name: json.text_at(F.col("reading"), f"$.{name}") for name in ("extracted_at", "extraction_source")}
-    return landed.withColumns({**stamps, "payload": F.to_json("reading")}).drop("reading")
+    stamps = ("extracted_at", "extraction_source")
+    return landed.select(*landed.columns[:-1], F.json_tuple("payload", *stamps).alias(*stamps), "payload")

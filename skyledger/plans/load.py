@@ -19,11 +19,11 @@ from skyledger import schemas
 from skyledger.functions.text import base_name
 from skyledger.functions.times import time_literal
 from skyledger.functions.weather import observation_date
-from skyledger.operators.constraints import has_city, shared_names, violation
+from skyledger.operators.constraints import first_violation, has_city, shared_names
 from skyledger.operators.dimension import upsert_cities
 from skyledger.operators.ordering import position_block, with_running_totals
 from skyledger.reports.warehouse_health import warehouse_statistics
-from skyledger.session import run_together
+from skyledger.session import run_together, shuffle_partitions
 from skyledger.sources.folders import restore_archive
 from skyledger.sources.processed import check_csv_files, parse_csv_files
 from skyledger.sources.scratch import materialize, scratch_path
@@ -47,35 +47,31 @@ class LoadReport(NamedTuple):
     statistics: DataFrame
 
 
-def _plan_blocks(readings: DataFrame, batches: DataFrame, problem: Column) -> DataFrame:
+def _plan_blocks(readings: DataFrame, batches: DataFrame, error: Column) -> DataFrame:
     """A row per block of each batch: the batch's ``error``, and the facts and loads up to there.
 
-    A batch without readings gets one row. Reserving ids per block lets every block number its own
-    readings, so they are shuffled by block and never sorted as a whole.
+    Each batch also has a heading row without a block, so that empty ones are audited too. Reserving
+    ids per block lets every block number its own readings, which are never sorted as a whole.
     """
-    message = F.concat(F.format_string("record %d: ", "source_pos"), problem)
-    blocks = readings.groupBy(_BLOCK).agg(
-        F.count("*").alias("rows"),
-        F.min_by(message, F.when(problem.isNotNull(), F.col("source_pos"))).alias("problem"),
-    )
+    blocks = readings.groupBy(_BLOCK).agg(F.count("*").alias("rows"), error.alias("error"))
+    headings = batches.select("source_file", "error", F.lit(1).alias("opens_batch"))
     in_order = Window.partitionBy("source_file").orderBy("block")
-    whole_batch = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    judged = batches.join(blocks, "source_file", "left").select(
-        *_BLOCK,
-        "rows",
-        F.coalesce("error", F.first("problem", ignorenulls=True).over(whole_batch)).alias("error"),
-        (F.row_number().over(in_order) == 1).cast("int").alias("opens_batch"),
+    batch = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    verdict = {"error": F.first("error", ignorenulls=True).over(batch), "wanted": F.max("opens_batch").over(batch)}
+    planned = (
+        headings.unionByName(blocks, allowMissingColumns=True)
+        .withColumns(verdict)
+        .where("wanted = 1")
+        .withColumn("accepted", F.zeroifnull(F.when(F.isnull("error"), F.col("rows"))))
     )
-    judged = judged.withColumn("accepted", F.zeroifnull(F.when(F.isnull("error"), F.col("rows"))))
-    return with_running_totals(judged, _BLOCK, facts_so_far="accepted", loads_so_far="opens_batch")
+    return with_running_totals(planned, _BLOCK, facts_so_far="accepted", loads_so_far="opens_batch")
 
 
 def _as_facts(accepted: DataFrame, last_ids: LastIds, loaded_at: datetime) -> DataFrame:
     in_block = F.row_number().over(Window.partitionBy(_BLOCK).orderBy("source_pos"))
     fact_id = last_ids.fact + F.col("facts_so_far") - F.col("accepted") + in_block
     facts = accepted.withColumns({"id": fact_id, "loaded_at": time_literal(loaded_at), "date": observation_date()})
-    writers = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return facts.repartition(writers, "date", F.shiftright("id", _FILE_BITS))
+    return facts.repartition(shuffle_partitions(facts.sparkSession), "date", F.shiftright("id", _FILE_BITS))
 
 
 def _as_audit(blocks: DataFrame, last_ids: LastIds, loaded_at: datetime, seconds: float) -> DataFrame:
@@ -102,8 +98,8 @@ def load_batches(
     """
     started = time.monotonic()
     readings = readings.withColumn("block", position_block("source_pos"))
-    problem = F.lit(None).cast("string") if facts_only else violation()
-    plan = partial(_plan_blocks, readings, batches, problem)
+    error = F.lit(None).cast("string") if facts_only else first_violation()
+    plan = partial(_plan_blocks, readings, batches, error)
     blocks, last_ids = run_together(warehouse.spark, plan, warehouse.last_ids)
     if blocks.isEmpty():
         return no_rows(warehouse.spark, schemas.LOAD_HISTORY)
@@ -214,6 +210,13 @@ def load_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.cities().join(counts, "city_id", "left").fillna(0, "fact_count")
 
 
+def load_audit_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the waiting batches on top of the stored tables and list the audit rows that this adds."""
+    warehouse = trial_warehouse(spark, data_dir, *WAREHOUSE_TABLES)
+    staged = read_table(spark, data_dir, "staged_readings")
+    return load_batches(warehouse, staged, batches_of(staged), TRIAL_LOAD_TIME).drop("duration_seconds")
+
+
 def resume_loads_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived CSV files that the audit doesn't list yet into an empty fact table."""
     warehouse = trial_warehouse(spark, data_dir, LOADS)

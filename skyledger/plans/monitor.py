@@ -63,7 +63,7 @@ def quarantine_logs(files: DataFrame, output_dir: str) -> LogCheck:
         F.when(~F.col("is_valid"), content).alias("content"),
     )
     checked = materialize(checked)
-    corrupt = checked.where("NOT is_valid").select(*files.columns)
+    corrupt = checked.where("NOT is_valid").drop("is_valid", "n_chars")
     counts = checked.selectExpr("count_if(is_valid) AS valid_files", "count_if(NOT is_valid) AS corrupt_files")
     corrupt, counts = run_together(
         files.sparkSession,

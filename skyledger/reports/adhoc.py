@@ -1,4 +1,4 @@
-"""A user's own SQL over the warehouse."""
+"""Starting points for a user's own questions: SQL over the warehouse, and the readings as one frame."""
 
 from __future__ import annotations
 
@@ -7,10 +7,20 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.numbers import nan_as_null
+from skyledger.functions.weather import newest_first
 from skyledger.operators.enrich import enrich_readings
 from skyledger.sources.tables import read_table
 from skyledger.sources.warehouse import FACTS, WAREHOUSE_TABLES
 
+# The fact columns that are handed to charts and notebooks.
+ANALYSIS_COLUMNS = (
+    "city_name", "country_code", "temp_celsius", "feels_like_celsius", "temp_category", "humidity_percent",
+    "humidity_category", "pressure_hpa", "wind_speed_mps", "wind_strength", "cloudiness_percent", "visibility_meters",
+    "weather_main", "weather_description", "is_raining", "is_snowing", "weather_severity", "daylight_hours",
+    "heat_index_diff", "dt_datetime", "extracted_at_datetime", "date", "hour", "day_of_week", "month",
+    "longitude", "latitude",
+)
+
 STRONG_WIND_CITIES = """
     SELECT city_id, city_name, country_code, strong_readings, max_wind, last_strong_at
     FROM city_dimension
@@ -26,6 +36,11 @@ STRONG_WIND_CITIES = """
 """
 
 
+def analysis_readings(facts: DataFrame) -> DataFrame:
+    """The columns that analysts work with, stored and derived, newest reading first."""
+    return enrich_readings(nan_as_null(facts)).select("id", *ANALYSIS_COLUMNS).orderBy(*newest_first())
+
+
 def run_sql(tables: Mapping[str, DataFrame], statement: str) -> DataFrame:
     """Run Spark SQL over tables that become temporary views under their names.
 
@@ -40,3 +55,8 @@ def run_sql(tables: Mapping[str, DataFrame], statement: str) -> DataFrame:
 def adhoc_sql_query(spark: SparkSession, data_dir: str, statement: str = STRONG_WIND_CITIES) -> DataFrame:
     """Any SQL over the three warehouse tables; by default, which cities see strong wind."""
     return run_sql({name: read_table(spark, data_dir, name) for name in WAREHOUSE_TABLES}, statement)
+
+
+def analysis_readings_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored readings with the columns used in analysis, newest first."""
+    return analysis_readings(read_table(spark, data_dir, "weather_fact"))

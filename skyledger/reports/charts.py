@@ -71,7 +71,7 @@ def temp_histogram(facts: DataFrame, bins: int = 20) -> DataFrame:
         low, high = low - 0.5, high + 0.5
     edges = [index * ((high - low) / bins) + low for index in range(bins)] + [high]
 
-    from_edge = F.array(*(F.count_if(temp >= edge) for edge in edges[:-1]), F.lit(0))
+    from_edge = F.array(*(F.expr(f"count_if(temp_celsius >= double('{edge}'))") for edge in edges[:-1]), F.lit(0))
     totals = finite.agg(from_edge.alias("from_edge"), F.avg(temp).alias("mean_temp")).where("from_edge[0] > 0")
     this_bin, next_bin, edge = F.col("bin"), F.col("bin") + 1, F.lit(edges)
     return totals.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).select(

@@ -43,9 +43,15 @@ def daily_sketches(facts: DataFrame) -> DataFrame:
     )
 
 
+def _estimate(name: str) -> Column:
+    merged = F.hll_union_agg(name)
+    # A sketch that was never merged estimates from the order in which values came. Merging it with
+    # itself makes the estimate depend on the set of values alone.
+    return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(name)
+
+
 def _merged_sketches() -> list[Column]:
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("cities", "observations")]
-    return [F.zeroifnull(F.sum("readings")).alias("readings"), *estimates]
+    return [F.zeroifnull(F.sum("readings")).alias("readings"), _estimate("cities"), _estimate("observations")]
 
 
 def estimate_range(sketches: DataFrame, first: date, last: date) -> DataFrame:

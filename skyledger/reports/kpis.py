@@ -71,29 +71,23 @@ def kpi_summary(facts: DataFrame) -> DataFrame:
 def kpi_table(kpis: DataFrame) -> DataFrame:
     """The row of KPIs as the ten labelled lines of the summary report."""
 
-    def amount(name: str, unit: str) -> Column:
-        return F.when(F.isnotnull(name), F.format_string("%.1f%s", name, F.lit(unit)))
-
-    def record(name: str, city: str) -> Column:
-        return F.concat(amount(name, "°C"), F.lit(" ("), city, F.lit(")"))
+    def amount(name: str, unit: str) -> str:
+        return f"if({name} IS NULL, NULL, format_string('%.1f', {name}) || '{unit}')"
 
     lines = {
-        "Total Cities": F.col("total_cities"),
-        "Total Countries": F.col("total_countries"),
+        "Total Cities": "string(total_cities)",
+        "Total Countries": "string(total_countries)",
         "Avg Temperature": amount("avg_temperature", "°C"),
-        "Max Temperature": record("max_temperature", "hottest_city"),
-        "Min Temperature": record("min_temperature", "coldest_city"),
+        "Max Temperature": amount("max_temperature", "°C") + " || ' (' || hottest_city || ')'",
+        "Min Temperature": amount("min_temperature", "°C") + " || ' (' || coldest_city || ')'",
         "Avg Humidity": amount("avg_humidity", "%"),
         "Avg Wind Speed": amount("avg_wind_speed", " m/s"),
-        "Cities with Rain": F.col("cities_with_rain"),
-        "Most Humid City": F.col("most_humid_city"),
-        "Windiest City": F.col("windiest_city"),
+        "Cities with Rain": "string(cities_with_rain)",
+        "Most Humid City": "most_humid_city",
+        "Windiest City": "windiest_city",
     }
-    rows = [
-        F.struct(F.lit(place).alias("place"), F.lit(metric).alias("metric"), value.cast("string").alias("value"))
-        for place, (metric, value) in enumerate(lines.items(), start=1)
-    ]
-    return kpis.select(F.inline(F.array(*rows)))
+    cells = ", ".join(f"{place}, '{metric}', {value}" for place, (metric, value) in enumerate(lines.items(), start=1))
+    return kpis.selectExpr(f"stack({len(lines)}, {cells}) AS (place, metric, value)")
 
 
 def country_month_kpis(facts: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def column_statistics(rows: DataFrame) -> DataFrame:
     """
     numbers = {field.name: number for field in rows.schema if (number := _as_number(field)) is not None}
     values = rows.select(F.posexplode(F.array(*numbers.values())).alias("column", "value"))
-    described = describe_groups(values, "column", "value", _FIVE_NUMBERS)
+    described = describe_groups(values, "column", "value", _FIVE_NUMBERS, largest_group=rows.count())
     names = rows.sparkSession.tvf.posexplode(F.lit(list(numbers))).toDF("column", "column_name")
     return names.join(described, "column", "left").drop("column").fillna(0, "n")
 

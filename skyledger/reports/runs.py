@@ -145,7 +145,7 @@ def stage_performance(files: DataFrame) -> DataFrame:
         F.min_by("error", F.struct(F.isnull("error"), -F.col("failures"), "error")).alias("top_error"),
     )
     quantiles = {"median_seconds": 0.5, "p95_seconds": 0.95, "max_seconds": 1.0}
-    durations = describe_groups(entries, "stage", "stage_seconds", quantiles)
+    durations = describe_groups(entries, "stage", "stage_seconds", quantiles, largest_group=entries.count())
     return outcomes.join(durations, "stage", "left").select(
         "stage", "attempts", "failures", F.col("mean").alias("avg_seconds"), *quantiles, "top_error"
     )

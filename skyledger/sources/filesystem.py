@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 _MOUNTED = "file:"
@@ -21,6 +23,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def in_worker(qualified_path: str) -> tuple[FileSystem, str]:
+    """An Arrow file system and the path on it, for Python workers, which have no JVM to ask."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", qualified_path.removeprefix(_MOUNTED)))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _resolve(spark, path)

@@ -3,29 +3,32 @@
 Raw batches, processed CSV files and run logs all arrive as many modest files, each of which is
 accepted or refused as a whole. The jobs take them in this shape, whether they come from a folder
 or from an archive table that packs a folder into Parquet. ``content`` is null for a file that is
-not UTF-8. A single file must stay below 2 GB, Spark's limit for one value.
+not UTF-8. Files from a folder also have their ``size`` in bytes, which must stay below 2 GB,
+Spark's limit for one value.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fnmatch import fnmatchcase
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import epoch_micros, from_epoch_micros
-from skyledger.schemas import FILE
+from skyledger.schemas import FILE, SOURCE
+from skyledger.session import shuffle_partitions
 from skyledger.sources import filesystem
 from skyledger.sources.scratch import scratch_path
 from skyledger.sources.tables import read_table
 from skyledger.sources.versioned import no_rows
 
+LARGE_FILE_BYTES = 4 << 20
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _NOT_UTF8 = b"\xff"
 # Names that Spark would hide, or that could lead out of the folder, are stored percent-encoded
@@ -46,6 +49,7 @@ def _as_files(binary_files: DataFrame) -> DataFrame:
         _original_name(name).alias("file_name"),
         from_epoch_micros(F.unix_micros("modificationTime")).alias("modified_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
+        F.col("_metadata.file_size").alias("size"),
     )
 
 
@@ -57,11 +61,12 @@ def read_empty_files(spark: SparkSession, folder: str, pattern: str = "*") -> Da
         if fnmatchcase(name, pattern) and not name.startswith(("_", "."))
     ]
     if not listed:
-        return no_rows(spark, FILE)
+        return no_rows(spark, FILE).withColumn("size", F.lit(0))
     return spark.createDataFrame(pa.Table.from_pylist(listed)).select(
         _original_name(F.col("name")).alias("file_name"),
         from_epoch_micros(F.col("millis") * 1000).alias("modified_at"),
         F.lit("").alias("content"),
+        F.lit(0).alias("size"),
     )
 
 
@@ -91,15 +96,31 @@ def pick_file(files: DataFrame, name: str | None = None) -> DataFrame:
     return files.where(F.col("file_name") == name)
 
 
+def split_files(files: DataFrame, into_records: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Cut files into records that have a ``source_file`` and a ``source_pos``.
+
+    One task must cut a whole file, but that is the cheap part. The records of large files are then
+    dealt out to all tasks; those of small files stay where they are.
+    """
+    is_large = (F.col("size") if "size" in files.columns else F.octet_length("content")) > LARGE_FILE_BYTES
+    large = files.where(is_large)
+    if large.isEmpty():
+        return into_records(files)
+    dealt_out = into_records(large).repartition(shuffle_partitions(files.sparkSession), *SOURCE.names)
+    return into_records(files.where(~is_large.eqNullSafe(True))).union(dealt_out)
+
+
 def _write_file(folder: str, name: str, content: bytes, modified_micros: int) -> None:
     stored = name if _PLAIN_NAME.fullmatch(name) else _ENCODED + quote(name, safe="").replace("_", "%5F")
     if folder.startswith("file:"):
         path = os.path.join(folder.removeprefix("file:"), stored)
-        with open(path, "wb") as file:
+        # Not emptied first, so a second attempt at the same task never shows a reader a cut file.
+        with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
             file.write(content)
+            file.truncate()
         os.utime(path, ns=(modified_micros * 1000,) * 2)
     else:
-        system, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
+        system, path = filesystem.in_worker(folder)
         with system.open_output_stream(f"{path}/{stored}", compression=None) as file:
             file.write(content)
 

@@ -17,7 +17,7 @@ from skyledger.functions.numbers import nan_as_null
 from skyledger.functions.parsing import as_type
 from skyledger.operators.enrich import enrich_readings
 from skyledger.session import run_together
-from skyledger.sources.folders import restore_archive
+from skyledger.sources.folders import restore_archive, split_files
 from skyledger.sources.scratch import scratch_path
 from skyledger.sources.tables import read_table
 from skyledger.sources.versioned import VersionedTable, publish
@@ -35,8 +35,11 @@ _DIALECT = {
 }
 # Quoted line breaks make a CSV file unsplittable, so each is kept to about 100 MB.
 _CSV_FILES = {"header": "true", "multiLine": "true", "maxRecordsPerFile": "250000", "mode": "FAILFAST"}
-# A record runs to the first line end outside quotes; a quote opens only at the start of a field.
-_RECORD = r'(?:(?<![^,\n])(?:"[^"]*+")++|[^"\r\n]++|"|\r(?!\n))++'
+# A record starts a line that isn't blank and runs to the first line end outside quotes. A quote
+# opens only at the start of a field.
+_RECORD_START = r"(?<![^\n])(?![ \t]*+\r?(?:\n|\z))"
+_QUOTED_FIELD = r'(?<![^,\n])(?:"[^"]*+")++'
+_RECORD = rf'{_RECORD_START}(?:{_QUOTED_FIELD}|[^"\r\n]++|"|\r(?!\n))++'
 
 
 def _export_table(spark: SparkSession, folder: str, file_format: str) -> VersionedTable:
@@ -77,14 +80,15 @@ def parse_csv_files(files: DataFrame, layout: StructType = schemas.READING) -> D
     Spark's CSV source doesn't tell a record's position, which loading depends on, so files are
     cut into records first. A field that doesn't fit its type becomes null and the row stays.
     """
-    lines = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("line", "text")
-    records = files.where(_header_problem(layout).isNull()).select("file_name", lines).where("line > 0")
-    as_text = ", ".join(f"{name} string" for name in layout.names)
-    return records.withColumn("fields", F.from_csv("text", as_text, _DIALECT)).selectExpr(
-        "file_name AS source_file",
-        "line - 1 AS source_pos",
-        *(f"{as_type(f'fields.{field.name}', field.dataType)} AS {field.name}" for field in schemas.READING),
-    )
+
+    def into_records(some_files: DataFrame) -> DataFrame:
+        lines = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("line", "text")
+        records = some_files.where(_header_problem(layout).isNull()).select("file_name", lines).where("line > 0")
+        return records.selectExpr("file_name AS source_file", "line - 1 AS source_pos", "text")
+
+    fields = F.from_csv("text", ", ".join(f"{name} string" for name in layout.names), _DIALECT)
+    typed = [f"{as_type(f'fields.{field.name}', field.dataType)} AS {field.name}" for field in schemas.READING]
+    return split_files(files, into_records).withColumn("fields", fields).selectExpr(*schemas.SOURCE.names, *typed)
 
 
 def export_processed_files_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import json
 from skyledger.operators.flatten import inspect_records
-from skyledger.sources.folders import restore_archive
+from skyledger.sources.folders import restore_archive, split_files
 from skyledger.sources.scratch import materialize, scratch_path
 from skyledger.sources.tables import read_table
 from skyledger.sources.versioned import publish
@@ -30,9 +30,12 @@ def open_batches(files: DataFrame) -> DataFrame:
 
 def split_records(files: DataFrame) -> DataFrame:
     """One record per array element of any type. A file that is not a complete array gives none."""
-    elements = F.posexplode(json.parse_array(F.col("content"))).alias("source_pos", "record")
-    records = files.select(F.col("file_name").alias("source_file"), elements)
-    return records.withColumn("payload", F.to_json("record"))
+
+    def into_records(some_files: DataFrame) -> DataFrame:
+        elements = F.posexplode(json.parse_array(F.col("content"))).alias("source_pos", "record")
+        return some_files.select(F.col("file_name").alias("source_file"), elements)
+
+    return split_files(files, into_records).withColumn("payload", F.to_json("record"))
 
 
 def inspect_batches(files: DataFrame) -> DataFrame:
@@ -41,11 +44,13 @@ def inspect_batches(files: DataFrame) -> DataFrame:
     A file without records is kept as one row with a null ``source_pos``, its state as the
     ``defect`` and its content as the ``payload``.
     """
-    opened = open_batches(files).selectExpr(
-        "file_name AS source_file", "elements", "state", "if(state = 'ok', NULL, content) AS payload"
-    )
-    elements = F.posexplode_outer("elements").alias("source_pos", "record")
-    inspected = inspect_records(opened.select("source_file", elements, "state", "payload"))
+
+    def into_records(some_files: DataFrame) -> DataFrame:
+        opened = open_batches(some_files).withColumn("payload", F.expr("if(state = 'ok', NULL, content)"))
+        elements = F.posexplode_outer("elements").alias("source_pos", "record")
+        return opened.select(F.col("file_name").alias("source_file"), elements, "state", "payload")
+
+    inspected = inspect_records(split_files(files, into_records))
     return inspected.withColumn("defect", F.expr("if(state = 'ok', defect, state)")).drop("state")
 
 

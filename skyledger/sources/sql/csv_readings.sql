@@ -1,7 +1,8 @@
 WITH split AS (
     SELECT file_name,
            [regexp_replace(line, '\r$', '')
-            FOR line IN regexp_extract_all(content, '(?:"[^"]*"|[^"\n])+') IF line <> chr(13)][2:] AS records
+            FOR line IN regexp_extract_all(content, '(?:"[^"]*"|[^"\n])+')
+            IF regexp_matches(line, '\S')][2:] AS records
     FROM ({{csv_files}})
     WHERE readable
 ),

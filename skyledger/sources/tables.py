@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, heavy_work: boo
     """
     schema = TABLES[name]
     if name in WAREHOUSE_TABLES and Warehouse.exists(spark, data_dir):
-        return Warehouse(spark, data_dir).tables()[name].select(*schema.names)
+        return Warehouse(spark, data_dir).table(name).select(*schema.names)
     path = table_path(data_dir, name)
     rows = spark.read.schema(schema).parquet(path)
     heavy_work = name in _TEXT_TABLES if heavy_work is None else heavy_work

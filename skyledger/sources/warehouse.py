@@ -42,7 +42,8 @@ class Warehouse:
         self.fact_table = VersionedTable(spark, f"{root}/{FACTS}", _STORED_FACT, partition_by="date")
         self.city_table = VersionedTable(spark, f"{root}/{CITIES}", schemas.CITY_DIMENSION)
         self.load_table = VersionedTable(spark, f"{root}/{LOADS}", _STORED_LOAD)
-        self._history = json.loads(filesystem.read_text(spark, f"{root}/{_SETTINGS_FILE}"))["history"]
+        settings = json.loads(filesystem.read_text(spark, f"{root}/{_SETTINGS_FILE}"))
+        self.history_paths: dict[str, str] = settings["history"]
 
     @staticmethod
     def exists(spark: SparkSession, root: str) -> bool:
@@ -65,9 +66,9 @@ class Warehouse:
 
     def history(self, name: str) -> DataFrame:
         """The rows that a table started with."""
-        if name not in self._history:
+        if name not in self.history_paths:
             return no_rows(self.spark, schemas.TABLES[name])
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self._history[name])
+        return self.spark.read.schema(schemas.TABLES[name]).parquet(self.history_paths[name])
 
     def loaded_facts(self) -> DataFrame:
         """The facts loaded since creation, each with its source file, position and date."""
@@ -91,9 +92,9 @@ class Warehouse:
         """The whole audit table."""
         return self.history(LOADS).unionByName(self.own_loads())
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The three tables by name."""
-        return {FACTS: self.facts(), CITIES: self.cities(), LOADS: self.loads()}
+    def table(self, name: str) -> DataFrame:
+        """One of the three tables by name."""
+        return {FACTS: self.facts, CITIES: self.cities, LOADS: self.loads}[name]()
 
     def next_version(self) -> int:
         """A version number that none of the tables has used."""

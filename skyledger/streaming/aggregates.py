@@ -15,16 +15,21 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.functions.numbers import measure
 from skyledger.functions.times import HOUR, epoch_micros, floor_to, from_epoch_micros
 from skyledger.functions.weather import is_raining
+from skyledger.plans.load import TRIAL_LOAD_TIME, append_facts
 from skyledger.reports.kpis import combine_kpis, partial_kpis
 from skyledger.reports.runs import run_figures
 from skyledger.reports.series import CONDITIONS, latest_readings
 from skyledger.sources.run_logs import parse_logs
 from skyledger.sources.scratch import scratch_path
-from skyledger.sources.tables import read_table
+from skyledger.sources.tables import read_table, trial_warehouse
 from skyledger.sources.versioned import VersionedTable, read_published
+from skyledger.streaming.fact_stream import stream_facts
 from skyledger.streaming.runner import replay, start, upsert_into
 
-_WEATHER = ("dt_datetime", "country_code", "temp_celsius", "wind_speed_mps", "rain_1h_mm", "rain_3h_mm")
+# The fact columns that each job reads.
+HOURLY_COLUMNS = ("dt_datetime", "country_code", "temp_celsius", "wind_speed_mps", "rain_1h_mm", "rain_3h_mm")
+KPI_COLUMNS = ("id", "city_name", "humidity_percent", *HOURLY_COLUMNS)
+CONDITION_COLUMNS = ("city_id", "id", "city_name", *CONDITIONS)
 
 
 def _maintain(aggregate: DataFrame, keys: Sequence[str], folder: str, interval: str | None) -> StreamingQuery:
@@ -83,18 +88,28 @@ def _replayed(job: Callable[[DataFrame, str], StreamingQuery], rows: DataFrame)
 def stream_kpis_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the facts as a stream and return the KPIs published last."""
     facts = read_table(spark, data_dir, "weather_fact")
-    return _replayed(stream_kpis, facts.select("id", "city_name", "humidity_percent", *_WEATHER))
+    return _replayed(stream_kpis, facts.select(*KPI_COLUMNS))
+
+
+def stream_warehouse_kpis_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow a warehouse with the KPI stream, before and after the waiting readings are appended."""
+    warehouse, folder = trial_warehouse(spark, data_dir, "weather_fact"), scratch_path(spark, "stream_kpis")
+    stream_kpis(stream_facts(warehouse, KPI_COLUMNS), folder).awaitTermination()
+    append_facts(warehouse, read_table(spark, data_dir, "staged_readings"), TRIAL_LOAD_TIME)
+    stream_kpis(stream_facts(warehouse, KPI_COLUMNS), folder).awaitTermination()
+    return read_published(spark, f"{folder}/table")
 
 
 def stream_current_conditions_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the facts as a stream and return the table of each city's latest weather."""
     facts = read_table(spark, data_dir, "weather_fact")
-    return _replayed(stream_current_conditions, facts.select("city_id", "id", "city_name", *CONDITIONS))
+    return _replayed(stream_current_conditions, facts.select(*CONDITION_COLUMNS))
 
 
 def stream_hourly_country_weather_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the facts as a stream and return the hourly figures per country."""
-    return _replayed(stream_hourly_country_weather, read_table(spark, data_dir, "weather_fact").select(*_WEATHER))
+    facts = read_table(spark, data_dir, "weather_fact")
+    return _replayed(stream_hourly_country_weather, facts.select(*HOURLY_COLUMNS))
 
 
 def stream_run_health_query(spark: SparkSession, data_dir: str) -> DataFrame:

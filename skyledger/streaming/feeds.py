@@ -15,6 +15,10 @@ from skyledger.streaming.runner import replay, start
 
 _OBSERVATION = columns(city_id=BIGINT, dt_datetime=TIMESTAMP, id=BIGINT, temp_celsius=DOUBLE, humidity_percent=DOUBLE)
 
+# The fact columns that each job reads.
+OBSERVATION_COLUMNS = tuple(_OBSERVATION.names)
+ALERT_COLUMNS = (*OBSERVATION_COLUMNS, "city_name", "country_code", "wind_speed_mps", "cloudiness_percent")
+
 
 def _observation_feed(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, f"{folder}/table", combine(_OBSERVATION, columns(date=DATE)), partition_by="date")
@@ -36,13 +40,13 @@ def stream_new_observations(facts: DataFrame, folder: str, interval: str | None
         new = firsts.join(seen, key, "left_anti").withColumn("date", observation_date())
         feed.write(new.hint("rebalance", "date"))
 
-    dated = facts.where(F.isnotnull("dt_datetime")).select(*_OBSERVATION.names)
+    dated = facts.where(F.isnotnull("dt_datetime")).select(*OBSERVATION_COLUMNS)
     return start(dated.writeStream.foreachBatch(append), folder, interval)
 
 
 def read_new_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Everything that ``stream_new_observations`` has passed on."""
-    return _observation_feed(spark, folder).read().select(*_OBSERVATION.names)
+    return _observation_feed(spark, folder).read().select(*OBSERVATION_COLUMNS)
 
 
 def stream_severe_alerts(
@@ -69,7 +73,7 @@ def stream_severe_alerts(
 def stream_new_observations_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the facts as a stream and return each observation once."""
     folder = scratch_path(spark, "new_observations")
-    facts = read_table(spark, data_dir, "weather_fact").select(*_OBSERVATION.names)
+    facts = read_table(spark, data_dir, "weather_fact").select(*OBSERVATION_COLUMNS)
     stream_new_observations(replay(facts), folder).awaitTermination()
     return read_new_observations(spark, folder)
 
@@ -77,8 +81,6 @@ def stream_new_observations_query(spark: SparkSession, data_dir: str) -> DataFra
 def stream_severe_alerts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the facts as a stream and return the alerts that they raise."""
     folder = scratch_path(spark, "severe_alerts")
-    measures = ("temp_celsius", "wind_speed_mps", "humidity_percent", "cloudiness_percent")
-    labels = ("id", "city_id", "city_name", "country_code", "dt_datetime")
-    facts = read_table(spark, data_dir, "weather_fact").select(*labels, *measures)
+    facts = read_table(spark, data_dir, "weather_fact").select(*ALERT_COLUMNS)
     stream_severe_alerts(replay(facts), read_table(spark, data_dir, "city_dimension"), folder).awaitTermination()
     return spark.read.parquet(f"{folder}/table")

@@ -7,13 +7,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import schemas
 from skyledger.functions.times import utc_now
 from skyledger.operators.clean import clean_readings
+from skyledger.operators.constraints import first_violation
 from skyledger.operators.enrich import enrich_readings
 from skyledger.plans.load import load_batches
+from skyledger.session import run_together, setting
 from skyledger.sources.folders import read_empty_files, stream_folder, write_folder
 from skyledger.sources.raw_batches import UNUSABLE_STATES, inspect_batches
 from skyledger.sources.scratch import materialize, scratch_path
@@ -24,6 +25,8 @@ from skyledger.streaming.runner import REPLAY_BATCHES, start
 
 DEFAULT_INTERVAL = "30 minutes"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def _quarantine(warehouse: Warehouse) -> VersionedTable:
     schema = schemas.combine(schemas.FILE, schemas.columns(reason=schemas.STRING))
@@ -36,25 +39,29 @@ def read_quarantine(warehouse: Warehouse) -> DataFrame:
 
 
 def ingest_files(warehouse: Warehouse, files: DataFrame, loaded_at: datetime) -> None:
-    """Transform and load raw files, except those that the audit shows as loaded or as unusable.
+    """Transform and load raw files, and quarantine those that are refused.
 
-    A file whose load failed while it was being written is thus tried again. The quarantine is filled
-    from the audit, so a repeat after a stop between the two completes it.
+    Files that the audit shows as loaded or as unusable are passed over, so this can be repeated. A
+    file whose load failed while it was being written is tried again.
     """
     inspected = materialize(inspect_batches(files))
+    readings = materialize(clean_readings(inspected))
     # Every file has exactly one row that is its first record or stands for the whole file.
     heads = inspected.where(F.zeroifnull("source_pos") == 0)
     error = F.when(F.col("defect").isin(*UNUSABLE_STATES), F.col("defect"))
     batches = heads.select("source_file", error.alias("error"))
-    audited = warehouse.own_loads().withColumnRenamed("source_file", "audited_file")
-    settled = F.expr("source_file = audited_file AND (status = 'success' OR error_message = error)")
-    new = batches.join(audited, settled, "left_anti")
-    load_batches(warehouse, materialize(clean_readings(inspected)), new, loaded_at)
 
-    attempts = warehouse.own_loads().join(batches, "source_file", "left_semi")
-    outcomes = attempts.groupBy("source_file").agg(F.max_by("error_message", "id")).toDF("file_name", "reason")
-    refused = materialize(outcomes.where(F.isnotnull("reason")))
-    _quarantine(warehouse).write(files.join(refused, "file_name"))
+    def load() -> None:
+        audited = warehouse.own_loads().withColumnRenamed("source_file", "audited_file")
+        settled = F.expr("source_file = audited_file AND (status = 'success' OR error_message = error)")
+        load_batches(warehouse, readings, batches.join(audited, settled, "left_anti"), loaded_at)
+
+    def quarantine() -> None:
+        verdicts = batches.union(readings.groupBy("source_file").agg(first_violation()))
+        refused = materialize(verdicts.where(F.isnotnull("error")).toDF("file_name", "reason"))
+        _quarantine(warehouse).write(files.join(refused, "file_name"))
+
+    run_together(warehouse.spark, load, quarantine)
 
 
 def stream_ingest(
@@ -63,23 +70,26 @@ def stream_ingest(
     interval: str | None = DEFAULT_INTERVAL,
     pattern: str = "*",
     files_per_batch: int | None = None,
-) -> StreamingQuery:
-    """Watch a folder of raw batch files; with no interval, stop when it is drained.
+) -> None:
+    """Watch a folder of raw batch files until stopped or, with no interval, until it is drained.
 
     Collectors should move a file into the folder only once it is complete.
     """
+    spark = warehouse.spark
 
     def ingest(files: DataFrame, _batch_id: int) -> None:
         empty = read_empty_files(files.sparkSession, landing_dir, pattern)
         ingest_files(warehouse, files.unionByName(empty), utc_now())
 
-    files = stream_folder(warehouse.spark, landing_dir, pattern, files_per_batch)
-    return start(files.writeStream.foreachBatch(ingest), f"{warehouse.root}/ingest", interval)
+    files = stream_folder(spark, landing_dir, pattern, files_per_batch)
+    # Spark looks up each file of a micro-batch in a task of its own, unless told to use fewer.
+    with setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        start(files.writeStream.foreachBatch(ingest), f"{warehouse.root}/ingest", interval).awaitTermination()
 
 
 def stream_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the archived raw files, stream them into an empty warehouse and return its facts."""
     warehouse, landing_dir = trial_warehouse(spark, data_dir), scratch_path(spark, "raw_files")
     landed = write_folder(read_table(spark, data_dir, "raw_files"), landing_dir)
-    stream_ingest(warehouse, landing_dir, None, files_per_batch=math.ceil(landed / REPLAY_BATCHES)).awaitTermination()
+    stream_ingest(warehouse, landing_dir, None, files_per_batch=math.ceil(landed / REPLAY_BATCHES))
     return enrich_readings(warehouse.loaded_facts()).select("id", *schemas.PROCESSED_READING.names)

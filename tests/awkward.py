@@ -144,7 +144,7 @@ def _csv_file(pick: random.Random) -> str:
     misfits = [{}, {}, {"timezone_offset_sec": 7200.0}, unfit]
     line_end = pick.choice(["\n", "\r\n"])
     text = csv_text([_waiting_reading(pick) | pick.choice(misfits) for _ in range(6)], line_end)
-    return text + pick.choice(["", f"{line_end}3,Short{line_end}{line_end}", f"4,Long{',' * 40}x"])
+    return text + pick.choice(["", f"{line_end}3,Short{line_end} \t{line_end}", f"4,Long{',' * 40}x"])
 
 
 def _run_log(pick: random.Random, number: int) -> str:

@@ -32,6 +32,9 @@ def test_stage_by_stage(spark, tmp_path, run):
     assert "|Warm|2|" in run("sql @warehouse", "SELECT temp_category, count(*) FROM weather_fact GROUP BY 1")
     run("query country_averages @warehouse --output @result")
     assert tuples(spark.read.parquet(f"{tmp_path}/result")) == [(1, "XA", 2, 20.0, 50.0)]
+    for job, rows in {"kpis": 1, "conditions": 2, "hourly": 1, "observations": 2, "alerts": 0}.items():
+        run(f"follow @warehouse @{job} --job {job} --drain")
+        assert spark.read.parquet(f"{tmp_path}/{job}/table").count() == rows
 
 
 def test_a_whole_run_and_its_monitor(run):

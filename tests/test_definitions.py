@@ -6,6 +6,8 @@ import pytest
 
 from skyledger.catalog import named_queries
 from skyledger.definitions import sql_definition
+from skyledger.operators import quantiles
+from skyledger.sources import folders
 from tests.support import assert_same_rows, run_in_duckdb
 
 QUERIES = named_queries()
@@ -46,6 +48,7 @@ DEFINITION_OF = {
     "stream_kpis": "kpi_summary",
     "stream_run_health": "daily_run_health",
     "stream_severe_alerts": "severe_alerts",
+    "stream_warehouse_kpis": "kpis_after_append",
     "transform_job": "transformed_readings",
     "transform_latest_file": "latest_file_preview",
     "upsert_city_dimension": "upserted_cities",
@@ -75,3 +78,15 @@ def test_on_awkward_tables(spark, like_a_cluster, awkward_dir, name):
 @defined_queries
 def test_on_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)
+
+
+@pytest.mark.parametrize("name", ["column_statistics", "stage_performance"])
+def test_with_groups_too_large_for_memory(spark, like_a_cluster, monkeypatch, data_dir, name):
+    monkeypatch.setattr(quantiles, "IN_MEMORY_VALUES", -1)
+    check(spark, name, data_dir)
+
+
+@pytest.mark.parametrize("name", ["transform_job", "transform_latest_file", "scan_processed_csv"])
+def test_with_files_too_large_for_one_task(spark, monkeypatch, awkward_dir, name):
+    monkeypatch.setattr(folders, "LARGE_FILE_BYTES", 1800)
+    check(spark, name, awkward_dir)

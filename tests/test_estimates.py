@@ -50,6 +50,16 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir, facts):
         assert observations == pytest.approx(len(keys), rel=0.05, abs=2)
 
 
+def test_loading_twice_in_any_order_leaves_the_estimates_alone(spark):
+    facts = spark.range(0, 60_000, 1, 1).selectExpr("id AS city_id", "TIMESTAMP_NTZ '2024-03-05' AS dt_datetime")
+    once, twice = (
+        estimates.estimate_periods(estimates.daily_sketches(rows)).drop("readings")
+        for rows in (facts, facts.union(facts).repartition(7))
+    )
+    assert tuples(once) == tuples(twice)
+    assert values(once, "cities") == pytest.approx([60_000] * 3, rel=0.05)
+
+
 def test_daily_sketches_answer_any_range(spark, sample_dir):
     facts = read_table(spark, sample_dir, "weather_fact")
     covered = facts.where("date(dt_datetime) BETWEEN '2024-01-20' AND '2024-02-10'").select("city_id", "dt_datetime")

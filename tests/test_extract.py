@@ -50,7 +50,7 @@ def test_landed_files_are_plain_utf8_json(spark, tmp_path):
     run_extraction(responses_of(spark, a=[{"name": "東村", "rain": None}]), str(tmp_path))
     (line,) = [line for path in tmp_path.glob("readings/*/*.json") for line in path.read_text("utf-8").splitlines()]
     stamps = {"extracted_at": "2024-03-05T12:00:00", "extraction_source": "weather_api"}
-    assert json.loads(line)["reading"] == {"name": "東村", "rain": None, **stamps}
+    assert json.loads(json.loads(line)["payload"]) == {"name": "東村", "rain": None, **stamps}
 
 
 def test_each_city_is_asked_once_and_failures_stop_nothing(spark):

@@ -64,7 +64,7 @@ def test_a_stopped_load_has_not_happened_and_resumes_cleanly(spark, warehouse, s
     files = files_of(spark, {"a": csv_text([ALDER, ALDER]), "b": csv_text([BIRCH]), "c": None})
     with failing_writes(stopped_before, Crash()), pytest.raises(Crash):
         resume_loads(warehouse, files, NOON)
-    assert [table.count() for table in warehouse.tables().values()] == [0, 0, 0]
+    assert warehouse.facts().count() == warehouse.cities().count() == warehouse.loads().count() == 0
 
     for _ in range(2):
         outcomes = resume_loads(Warehouse(spark, warehouse.root), files, NOON)

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.ordering import top_per_key, with_row_number, with_running_totals
-from skyledger.operators.quantiles import describe_groups
+from skyledger.operators.quantiles import IN_MEMORY_VALUES, describe_groups
 from skyledger.schemas import BIGINT, DOUBLE, STRING, columns
 from tests.support import assert_same_rows, frame
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
+both_methods = pytest.mark.parametrize("bound", [IN_MEMORY_VALUES, IN_MEMORY_VALUES + 1], ids=["in memory", "sliced"])
+
 SIZE = 3000
 _random = np.random.default_rng(5)
 VALUES = np.where(_random.random(SIZE) < 1 / 3, 7.0, _random.normal(7, 100, SIZE)).tolist()
@@ -46,17 +48,20 @@ def test_top_rows_per_key(rows):
     assert_same_rows(top_per_key(rows, ["key"], ["value", "id"], 4, spread=3).select("key", "place", "id"), expected)
 
 
-def test_quantiles_are_exact(rows):
+@both_methods
+def test_quantiles_are_exact(rows, bound):
     fractions = [0, 0.001, 0.25, 0.5, 0.875, 0.95, 1]
     expected = []
     for key in set(KEYS):
         group = np.array([value for value, owner in zip(VALUES, KEYS) if owner == key])
         std = float(group.std(ddof=1)) if len(group) > 1 else None
         expected.append((key, len(group), float(group.mean()), std, *np.quantile(group, fractions).tolist()))
-    assert_same_rows(describe_groups(rows, "key", "value", {f"q{n}": f for n, f in enumerate(fractions)}), expected)
+    quantiles = {f"q{n}": fraction for n, fraction in enumerate(fractions)}
+    assert_same_rows(describe_groups(rows, "key", "value", quantiles, bound), expected)
 
 
-def test_a_quantile_between_two_slices_is_interpolated(spark):
+@both_methods
+def test_a_quantile_between_two_values_is_interpolated(spark, bound):
     four = spark.range(4).selectExpr("'a' AS key", "double(id) AS value")
-    quartiles = describe_groups(four, "key", "value", {"q25": 0.25, "q50": 0.5})
+    quartiles = describe_groups(four, "key", "value", {"q25": 0.25, "q50": 0.5}, bound)
     assert_same_rows(quartiles.select("q25", "q50"), [(0.75, 1.5)])

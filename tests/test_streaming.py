@@ -11,12 +11,24 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from skyledger.definitions import sql_definition
+from skyledger.plans.load import append_facts
 from skyledger.sources.tables import read_table
 from skyledger.sources.versioned import VersionedTable, read_published
 from skyledger.streaming import aggregates, feeds
+from skyledger.streaming.fact_stream import stream_facts
 from skyledger.streaming.ingest import read_quarantine, stream_ingest, stream_ingest_query
 from skyledger.streaming.runner import replay
-from tests.support import assert_same_rows, failing_writes, reading, run_in_duckdb, tuples, values
+from tests.support import (
+    NOON,
+    Crash,
+    assert_same_rows,
+    failing_writes,
+    reading,
+    run_in_duckdb,
+    staged_of,
+    tuples,
+    values,
+)
 
 
 def forget_last_commit(folder: Path) -> None:
@@ -83,6 +95,21 @@ def test_kpis_are_published_after_each_micro_batch(spark, tmp_path, awkward_dir)
     assert tuples(published.select("version", "records_analyzed")) == [(1, 300), (2, 600), (3, 900)]
 
 
+def test_the_fact_stream_sees_only_committed_loads(spark, warehouse, tmp_path):
+    def streamed_rows() -> list[int]:
+        aggregates.stream_kpis(stream_facts(warehouse), f"{tmp_path}/kpis").awaitTermination()
+        return values(read_published(spark, f"{tmp_path}/kpis/table"), "records_analyzed")
+
+    append_facts(warehouse, staged_of(spark, a=[{}, {"dt_datetime": None}]), NOON)
+    with failing_writes("load_history", Crash()), pytest.raises(Crash):
+        append_facts(warehouse, staged_of(spark, b=[{}]), NOON)
+    assert streamed_rows() == [2]
+    append_facts(warehouse, staged_of(spark, b=[{}]), NOON)
+    assert streamed_rows() == [3]
+    append_facts(warehouse, staged_of(spark, c=[{"city_id": None}]), NOON)
+    assert streamed_rows() == [3]
+
+
 def test_ingested_facts_are_the_transformed_readings(spark, data_dir):
     facts = stream_ingest_query(spark, data_dir)
     assert_same_rows(facts.drop("id"), run_in_duckdb(sql_definition("ingested_readings"), data_dir))
@@ -98,13 +125,13 @@ def test_ingestion_resumes_without_losing_or_doubling_a_file(warehouse, tmp_path
     (landing / "b").write_text("[{")
     (landing / "c").write_text(json.dumps([reading(id=3), reading(id=None)]))
     with failing_writes(stopped_before, OSError("disk full")), pytest.raises(StreamingQueryException):
-        stream_ingest(warehouse, str(landing), interval=None).awaitTermination()
-    stream_ingest(warehouse, str(landing), interval=None).awaitTermination()
+        stream_ingest(warehouse, str(landing), interval=None)
+    stream_ingest(warehouse, str(landing), interval=None)
 
     (landing / "copied in late").write_text(json.dumps([reading(id=2, name="Birch")]))
     os.utime(landing / "copied in late", (1e9, 1e9))
     (landing / "empty").touch()
-    stream_ingest(warehouse, str(landing), interval=None).awaitTermination()
+    stream_ingest(warehouse, str(landing), interval=None)
 
     assert tuples(warehouse.facts().select("id", "source_file")) == [(1, "a"), (2, "copied in late")]
     assert sorted(values(warehouse.cities(), "city_name")) == ["Alder", "Birch"]
@@ -120,5 +147,5 @@ def test_a_lone_empty_file_is_audited_once(warehouse, tmp_path):
     (tmp_path / "landing").mkdir()
     for name in ("first", "second"):
         (tmp_path / "landing" / name).touch()
-        stream_ingest(warehouse, f"{tmp_path}/landing", interval=None).awaitTermination()
+        stream_ingest(warehouse, f"{tmp_path}/landing", interval=None)
     assert tuples(warehouse.loads().select("source_file", "status")) == [("first", "failed"), ("second", "failed")]
