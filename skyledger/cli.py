@@ -21,7 +21,7 @@ from skyledger.plans.monitor import quarantine_logs, run_monitor
 from skyledger.plans.transform import run_transformation
 from skyledger.reports.adhoc import STRONG_WIND_CITIES, adhoc_sql_query
 from skyledger.reports.kpis import kpi_table
-from skyledger.schemas import API_RESPONSE
+from skyledger.schemas import API_RESPONSE, FILE
 from skyledger.session import get_session
 from skyledger.sources import filesystem
 from skyledger.sources.folders import pick_file, read_folder
@@ -61,8 +61,14 @@ def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
     return fetch_responses(cities, service, f"run_{utc_now():%Y%m%d_%H%M%S}")
 
 
+def _input_files(spark: SparkSession, args: Namespace, pattern: str) -> DataFrame:
+    if args.input.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(FILE).parquet(args.input)
+    return read_folder(spark, args.input, pattern)
+
+
 def _chosen_files(spark: SparkSession, args: Namespace, pattern: str) -> DataFrame:
-    files = read_folder(spark, args.input, pattern)
+    files = _input_files(spark, args, pattern)
     return pick_file(files, args.file) if args.file or args.newest else files
 
 
@@ -129,13 +135,13 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Write and show the dashboard over the newest run logs."""
-    logs = read_run_logs(spark, args.input) if args.work_folder else read_folder(spark, args.input, "*.json")
+    logs = read_run_logs(spark, args.input) if args.work_folder else _input_files(spark, args, "*.json")
     _show(args, **run_monitor(logs, args.output))
 
 
 def _check_logs(spark: SparkSession, args: Namespace) -> None:
     """Copy the run logs that are not valid JSON into a quarantine table."""
-    check = quarantine_logs(read_folder(spark, args.input, "*.json"), args.output)
+    check = quarantine_logs(_input_files(spark, args, "*.json"), args.output)
     _show(args, counts=check.counts, quarantine=check.quarantine.drop("content"))
 
 

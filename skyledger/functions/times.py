@@ -33,7 +33,7 @@ def time_literal(moment: datetime) -> Column:
 
 def epoch_micros(name: str) -> Column:
     """Microseconds from 1970-01-01 00:00:00 to a timestamp column."""
-    return F.expr(f"bigint(cast(`{name}` - {_EPOCH} AS decimal(18, 6)) * {SECOND})")
+    return F.expr(f"(`{name}` - {_EPOCH}) DIV INTERVAL 1 MICROSECOND")
 
 
 def from_epoch_micros(micros: Column) -> Column:

@@ -15,8 +15,8 @@ from skyledger.sources.scratch import materialize
 Order = Sequence[Column | str]
 
 SLICE = "_slice"
-# Positions in a batch are 32-bit, so a batch has at most 2**16 blocks of at most 2**16 positions.
-_BLOCK_BITS = 16
+# Positions in a batch are 32-bit, so a batch has at most 2**20 blocks of at most 2**12 positions.
+_BLOCK_BITS = 12
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import look_up
 from skyledger.sources.scratch import materialize
 
 EARTH_RADIUS_KM = 6371.0
@@ -90,7 +91,7 @@ def neighbourhoods(sites: DataFrame, radius_km: float, crowd: int = _CROWD) -> N
     for depth in range(_MAX_DEPTH + 1):
         placed = waiting.withColumn("cube", _cube(depth, side))
         is_crowded = (F.count("*") > crowd) & F.lit(depth < _MAX_DEPTH)
-        placed = placed.join(placed.groupBy("cube").agg(is_crowded.alias("crowded")), "cube")
+        placed = look_up(placed, placed.groupBy("cube").agg(is_crowded.alias("crowded")), "cube")
         patch = F.when(F.col("crowded"), _cube(depth + 1, side)).otherwise(alone)
         placed = materialize(placed.withColumn("patch", patch))
         if probes is None:
@@ -162,6 +163,6 @@ def connected_areas(places: DataFrame, radius_km: float, crowd: int = _CROWD) ->
         lowest = roots.groupBy("node").agg(F.min("root").alias("lowest"))
         # A node on a border has a root in each of its tiles; those roots belong together.
         links = roots.join(lowest, "node").selectExpr("lowest AS one", "root AS other")
-        places = places.join(lowest.withColumnRenamed("node", "area"), "area", "left")
+        places = look_up(places, lowest.withColumnRenamed("node", "area"), "area", "left")
         places = places.withColumn("area", F.coalesce("lowest", "area")).drop("lowest")
     return places

@@ -1,13 +1,20 @@
 """Exact statistics of groups of any size.
 
 Spark's ``percentile`` gathers all distinct values of a group in one task's memory, so it is used
-only below a checked size. Beyond that, equal values are counted and the counts are cut into slices
-of neighbouring values. The sizes of the slices tell which of them hold a wanted rank, and only
-those are sorted.
+only below a checked size. Larger groups are searched as in Floyd and Rivest's selection algorithm:
+
+1. A sample gives a narrow bracket around each quantile.
+2. The values are reduced to *bins*: one for each distinct value inside a bracket, and one for each
+   whole stretch between brackets. So only a few percent of the values are ever shuffled.
+3. The bins are ranked in slices, and the wanted ranks are looked up.
+
+The sample affects only the cost. Should a rank fall outside its bracket, the search is repeated
+with a bin for every value.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
@@ -18,44 +25,79 @@ from skyledger.sources.scratch import materialize
 
 # Some tens of megabytes per group in the built-in aggregate.
 IN_MEMORY_VALUES = 250_000
+# How far a bracket reaches to either side, in standard errors of a sample median's rank.
+BRACKET_REACH = 6
+
+
+def _describe_in_memory(values: DataFrame, key: str, quantiles: Mapping[str, float]) -> DataFrame:
+    exact = F.percentile("value", [float(fraction) for fraction in quantiles.values()])
+    return values.groupBy(key).agg(
+        F.count("*").alias("n"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        *(exact[index].alias(name) for index, name in enumerate(quantiles)),
+    )
+
+
+def _bracketed(values: DataFrame, key: str, quantiles: Mapping[str, float], largest_group: int) -> DataFrame:
+    """Add the number of the ``stretch`` that a value lies in; it is 0 inside a bracket."""
+    enough = IN_MEMORY_VALUES / 2
+    reach = BRACKET_REACH * 0.5 / math.sqrt(enough)
+    ends = {f"low_{name}": max(part - reach, 0) for name, part in quantiles.items()}
+    ends |= {f"high_{name}": min(part + reach, 1) for name, part in quantiles.items()}
+    sample = values.sample(IN_MEMORY_VALUES / largest_group, seed=0)
+    brackets = materialize(_describe_in_memory(sample, key, ends).where(F.col("n") >= enough))
 
+    inside = " OR ".join(f"value BETWEEN low_{name} AND high_{name}" for name in quantiles)
+    passed = " + ".join(f"int(value > high_{name})" for name in quantiles)
+    stretch = f"if(n IS NULL OR {inside}, 0, 1 + {passed}) AS stretch"
+    return values.join(brackets, key, "left").selectExpr(key, "value", stretch)
 
-def _slice_summaries(counts: DataFrame, key: str) -> DataFrame:
-    """Per slice of a group: its ``size``, the values ``before`` it, and the group's ``n`` and ``mean``."""
+
+def _slice_summaries(bins: DataFrame, key: str) -> DataFrame:
+    """Per slice of a group: how many values come ``before`` it, and the group's ``n`` and ``mean``."""
     group = Window.partitionBy(key)
-    size, total = F.sum("count"), F.sum(F.col("value") * F.col("count"))
+    size, total = F.sum("size"), F.sum(F.col("centre") * F.col("size"))
     n = F.sum(size).over(group)
     # Held within the range, the mean of equal values is exact and their deviation exactly 0.
-    low, high = F.min(F.min("value")).over(group), F.max(F.max("value")).over(group)
-    return counts.groupBy(key, SLICE).agg(
-        size.alias("size"),
+    least, greatest = F.min(F.min("least")).over(group), F.max(F.max("greatest")).over(group)
+    return bins.groupBy(key, SLICE).agg(
         (F.sum(size).over(group.orderBy(SLICE)) - size).alias("before"),
         n.alias("n"),
-        F.least(F.greatest(F.sum(total).over(group) / n, low), high).alias("mean"),
+        F.least(F.greatest(F.sum(total).over(group) / n, least), greatest).alias("mean"),
     )
 
 
+def _value_at(rank: str) -> str:
+    """SQL that aggregates ranked bins to the value with a rank; null if that is hidden in a stretch."""
+    first, last = "reached - size", "reached - 1"
+    known = f"CASE WHEN least = greatest OR {rank} = {first} THEN least WHEN {rank} = {last} THEN greatest END"
+    return f"min({known}) FILTER (WHERE {rank} BETWEEN {first} AND {last})"
+
+
 def _quantile(fraction: float) -> str:
-    """SQL that aggregates ranked counts to a quantile, interpolating between the two nearest ranks."""
     position = f"(n - 1) * {fraction}D"
-    lower, upper = (f"min(value) FILTER (WHERE reached > {to_rank}({position}))" for to_rank in ("floor", "ceil"))
+    lower, upper = _value_at(f"floor({position})"), _value_at(f"ceil({position})")
     return f"if({lower} = {upper}, {lower}, {lower} + ({position} - floor({position})) * ({upper} - {lower}))"
 
 
-def _describe_in_slices(values: DataFrame, key: str, quantiles: Mapping[str, float]) -> DataFrame:
-    counts = values.groupBy(key, "value").count()
-    counts = materialize(in_slices(counts, [key, "value"]))
-    counts = counts.join(materialize(_slice_summaries(counts, key)), [key, SLICE])
-    counts = counts.withColumn("squares", F.expr("count * pow(value - mean, 2)"))
-
-    wanted = " OR ".join(f"(n - 1) * {part}D BETWEEN before - 1 AND before + size" for part in quantiles.values())
-    in_slice = F.sum("count").over(Window.partitionBy(key, SLICE).orderBy("value"))
-    ranked = counts.where(wanted).withColumn("reached", F.col("before") + in_slice)
+def _describe_in_bins(values: DataFrame, key: str, quantiles: Mapping[str, float]) -> DataFrame:
+    bins = values.groupBy(key, "stretch", F.expr("if(stretch = 0, value, 0) AS single")).agg(
+        F.count("*").alias("size"),
+        F.min("value").alias("least"),
+        F.max("value").alias("greatest"),
+        F.expr("if(stretch = 0, min(value), avg(value))").alias("centre"),
+        F.var_pop("value").alias("variance"),
+    )
+    bins = materialize(bins.drop("stretch", "single"))
+    bins = materialize(in_slices(bins, [key, "least"]))
+    in_slice = F.sum("size").over(Window.partitionBy(key, SLICE).orderBy("least"))
     return (
-        ranked.unionByName(counts.where(f"NOT ({wanted})"), allowMissingColumns=True)
+        bins.join(_slice_summaries(bins, key), [key, SLICE])
+        .withColumn("reached", F.col("before") + in_slice)
         .groupBy(key, "n", "mean")
         .agg(
-            F.expr("sqrt(try_divide(sum(squares), n - 1))").alias("std"),
+            F.expr("sqrt(try_divide(sum(size * (variance + pow(centre - mean, 2))), n - 1))").alias("std"),
             *(F.expr(_quantile(fraction)).alias(name) for name, fraction in quantiles.items()),
         )
     )
@@ -66,15 +108,13 @@ def describe_groups(
 ) -> DataFrame:
     """``n``, ``mean``, sample ``std`` and the named quantiles of each non-null key that has a value.
 
-    The quantiles 0 and 1 are the extremes. ``largest_group`` is a bound on the rows of any one key.
+    Quantiles are interpolated between the two nearest ranks; 0 and 1 are the extremes.
+    ``largest_group`` is a bound on the rows of any one key.
     """
     values = rows.select(key, F.col(value).alias("value")).dropna()
-    if largest_group > IN_MEMORY_VALUES:
-        return _describe_in_slices(values, key, quantiles)
-    exact = F.percentile("value", [float(fraction) for fraction in quantiles.values()])
-    return values.groupBy(key).agg(
-        F.count("*").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        *(exact[index].alias(name) for index, name in enumerate(quantiles)),
-    )
+    if largest_group <= IN_MEMORY_VALUES:
+        return _describe_in_memory(values, key, quantiles)
+    described = materialize(_describe_in_bins(_bracketed(values, key, quantiles, largest_group), key, quantiles))
+    if described.where(" OR ".join(f"{name} IS NULL" for name in quantiles)).isEmpty():
+        return described
+    return _describe_in_bins(values.withColumn("stretch", F.lit(0)), key, quantiles)

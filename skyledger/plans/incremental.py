@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.numbers import measure
 from skyledger.functions.weather import is_raining, observation_date
+from skyledger.operators.joins import look_up
 from skyledger.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, columns
 from skyledger.sources.scratch import materialize, scratch_path
 from skyledger.sources.tables import read_table
@@ -58,7 +59,7 @@ class IncrementalTable(ABC):
         if not dates:
             return
         batches = new.select("source_file").distinct()
-        added = self.contributions(readings.join(batches, "source_file", "left_semi"), staged=True)
+        added = self.contributions(look_up(readings, batches, "source_file", "left_semi"), staged=True)
         touched = self.stored().where(F.col("date").isin(dates))
         self.batches.write(batches, self.rows.write(self.combine(touched.unionByName(added))))
 

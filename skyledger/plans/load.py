@@ -35,8 +35,9 @@ from skyledger.sources.warehouse import FACTS, LOADS, WAREHOUSE_TABLES, LastIds,
 TRIAL_LOAD_TIME = datetime(2024, 3, 20)
 
 _BLOCK = ["source_file", "block"]
-# A fact file holds one date and at most 2**21 neighbouring ids, so a busy date is written by many tasks.
-_FILE_BITS = 21
+# A fact file holds one date and one range of ids, so a busy date is written by many tasks. The
+# ranges are as long as gives every task some work, within these limits.
+_FEWEST_IDS_PER_FILE, _MOST_IDS_PER_FILE = 5_000, 2_000_000
 
 
 class LoadReport(NamedTuple):
@@ -67,11 +68,13 @@ def _plan_blocks(readings: DataFrame, batches: DataFrame, error: Column) -> Data
     return with_running_totals(planned, _BLOCK, facts_so_far="accepted", loads_so_far="opens_batch")
 
 
-def _as_facts(accepted: DataFrame, last_ids: LastIds, loaded_at: datetime) -> DataFrame:
+def _as_facts(accepted: DataFrame, last_ids: LastIds, loaded_at: datetime, total: int) -> DataFrame:
     in_block = F.row_number().over(Window.partitionBy(_BLOCK).orderBy("source_pos"))
     fact_id = last_ids.fact + F.col("facts_so_far") - F.col("accepted") + in_block
     facts = accepted.withColumns({"id": fact_id, "loaded_at": time_literal(loaded_at), "date": observation_date()})
-    return facts.repartition(shuffle_partitions(facts.sparkSession), "date", F.shiftright("id", _FILE_BITS))
+    tasks = shuffle_partitions(facts.sparkSession)
+    ids_per_file = min(max(total // tasks, _FEWEST_IDS_PER_FILE), _MOST_IDS_PER_FILE)
+    return facts.repartition(tasks, "date", F.floor(F.col("id") / ids_per_file))
 
 
 def _as_audit(blocks: DataFrame, last_ids: LastIds, loaded_at: datetime, seconds: float) -> DataFrame:
@@ -101,13 +104,14 @@ def load_batches(
     error = F.lit(None).cast("string") if facts_only else first_violation()
     plan = partial(_plan_blocks, readings, batches, error)
     blocks, last_ids = run_together(warehouse.spark, plan, warehouse.last_ids)
-    if blocks.isEmpty():
+    planned, new_facts = blocks.agg(F.count("*"), F.sum("accepted")).first()
+    if not planned:
         return no_rows(warehouse.spark, schemas.LOAD_HISTORY)
     accepted = readings.join(blocks.where(F.isnull("error")), _BLOCK)
     version = warehouse.next_version()
 
     def write_facts() -> None:
-        warehouse.fact_table.write(_as_facts(accepted, last_ids, loaded_at), version)
+        warehouse.fact_table.write(_as_facts(accepted, last_ids, loaded_at, new_facts), version)
 
     def write_cities() -> None:
         if not facts_only:

@@ -11,6 +11,7 @@ from skyledger.functions.numbers import measure
 from skyledger.functions.times import HOUR, SECOND, from_epoch_micros
 from skyledger.functions.weather import TEMPERATURE_SCALE, is_raining, observation_date
 from skyledger.operators.timeline import city_day, in_days, observations
+from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import read_table
 
 
@@ -26,11 +27,15 @@ def _intervals(facts: DataFrame) -> DataFrame:
 def reading_gaps(facts: DataFrame, min_seconds: float = 3600, factor: float = 3) -> DataFrame:
     """Pauses longer than ``min_seconds`` and than ``factor`` times the city's median interval."""
     intervals = _intervals(facts).withColumn("gap_seconds", (F.col("end") - F.col("start")) / SECOND)
+    is_long = F.col("gap_seconds") > min_seconds
+    # Only the long intervals are needed one by one; of the others, a count per length will do.
+    ends = [F.when(is_long, F.col(name)).alias(name) for name in ("start", "end")]
+    lengths = materialize(intervals.groupBy("city_id", "gap_seconds", *ends).count())
     # The exact median holds a count per distinct length. A city's intervals add up to its time
     # span, so even a century of whole seconds has fewer than 80,000 different lengths.
-    usual = intervals.groupBy("city_id").agg(F.median("gap_seconds").alias("usual_seconds"))
+    usual = lengths.groupBy("city_id").agg(F.percentile("gap_seconds", 0.5, F.col("count")).alias("usual_seconds"))
     return (
-        intervals.where(F.col("gap_seconds") > min_seconds)
+        lengths.where(is_long)
         .join(usual, "city_id")
         .where(F.col("gap_seconds") > factor * F.col("usual_seconds"))
         .select(

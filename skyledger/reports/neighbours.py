@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.weather import observation_date
+from skyledger.operators.joins import look_up
 from skyledger.operators.proximity import connected_areas, neighbourhoods, on_the_globe, site_of_place
 from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import read_table
@@ -22,7 +23,7 @@ def city_clusters(cities: DataFrame, radius_km: float = 20) -> DataFrame:
     """Agglomerations: cities that reach each other in steps of at most ``radius_km``."""
     areas = materialize(connected_areas(_placed(cities), radius_km).select("city_id", "area"))
     clusters = areas.groupBy("area").agg(F.min("city_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    return areas.join(clusters, "area").drop("area")
+    return look_up(areas, clusters, "area").drop("area")
 
 
 def neighbour_temperature_check(
@@ -52,7 +53,7 @@ def neighbour_temperature_check(
         .agg((F.sum("cities") - 1).alias("neighbours"), F.sum("total").alias("total"))
     )
     neighbour_temp = (F.col("total") - F.col("avg_temp")) / F.col("neighbours")
-    return daily.join(by_site.where("neighbours > 0"), ["site", "date"]).select(
+    return look_up(daily, by_site.where("neighbours > 0"), ["site", "date"]).select(
         "city_id",
         "date",
         "avg_temp",

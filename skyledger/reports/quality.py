@@ -56,10 +56,10 @@ def column_statistics(rows: DataFrame) -> DataFrame:
     Times count as epoch seconds.
     """
     numbers = {field.name: number for field in rows.schema if (number := _as_number(field)) is not None}
-    values = rows.select(F.posexplode(F.array(*numbers.values())).alias("column", "value"))
-    described = describe_groups(values, "column", "value", _FIVE_NUMBERS, largest_group=rows.count())
-    names = rows.sparkSession.tvf.posexplode(F.lit(list(numbers))).toDF("column", "column_name")
-    return names.join(described, "column", "left").drop("column").fillna(0, "n")
+    values = rows.select(F.posexplode(F.array(*numbers.values())).alias("position", "value"))
+    described = describe_groups(values, "position", "value", _FIVE_NUMBERS, largest_group=rows.count())
+    names = rows.sparkSession.tvf.posexplode(F.lit(list(numbers))).toDF("position", "column_name")
+    return names.join(described, "position", "left").drop("position").fillna(0, "n")
 
 
 QUALITY_REPORTS = {"summary": quality_summary, "null_counts": null_counts, "column_statistics": column_statistics}

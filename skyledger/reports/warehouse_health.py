@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import json
 from skyledger.functions.text import base_name
 from skyledger.functions.times import seconds_between
+from skyledger.operators.joins import look_up
 from skyledger.sources.run_logs import with_document
 from skyledger.sources.tables import read_table
 from skyledger.sources.warehouse import WAREHOUSE_TABLES
@@ -99,7 +100,7 @@ def reconcile_loads(log_files: DataFrame, loads: DataFrame) -> DataFrame:
         .when(F.col("audited_records") == F.col("expected_records"), "ok")
         .otherwise("mismatch")
     )
-    compared = claims.join(audited, "csv_file", "left").fillna(0, ["audit_rows", "audited_records"])
+    compared = look_up(claims, audited, "csv_file", "left").fillna(0, ["audit_rows", "audited_records"])
     return compared.select(*claims.columns, "audit_rows", "audited_records", verdict.alias("verdict"))
 
 

@@ -34,8 +34,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, heavy_work: boo
     heavy_work = name in _TEXT_TABLES if heavy_work is None else heavy_work
     cores = spark.sparkContext.defaultParallelism
     if heavy_work and filesystem.size_in_bytes(spark, path) < cores * _SMALLEST_SPLIT:
-        # Every table starts with the columns that tell its rows apart.
-        return rows.repartition(cores, *schema.names[:2])
+        return rows.repartition(cores)
     return rows
 
 

@@ -63,7 +63,8 @@ class VersionedTable:
         """
         version = version or self.next_version()
         writer = (rows.selectExpr(*self.schema.names) if self.schema else rows).write
-        writer.options(**self.options).save(self.folder(version), self.format, partitionBy=self.partition_by)
+        writer = writer.options(**self.options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.save(self.folder(version), self.format, partitionBy=self.partition_by)
         return version
 
     def store(self, rows: DataFrame) -> DataFrame:

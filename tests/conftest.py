@@ -1,15 +1,18 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import cache
 
 import pytest
 from pyspark.sql import SparkSession
 
+from skyledger.catalog import named_queries
 from skyledger.schemas import TABLES
 from skyledger.session import RECOMMENDED_SETTINGS
 from skyledger.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import Run, cluster_like, recorded_run, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +24,7 @@ def spark(tmp_path_factory):
         .config(map=RECOMMENDED_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.stage.maxConsecutiveAttempts", "20")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
@@ -32,24 +36,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def settings(spark):
-    """Change session settings for one test."""
-    before = {}
-
-    def change(values: dict[str, object]) -> None:
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
-@pytest.fixture
-def like_a_cluster(settings):
-    """Keep small inputs in many partitions and join them by shuffling, as large ones would be."""
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+def like_a_cluster(spark):
+    with cluster_like(spark):
+        yield
 
 
 @pytest.fixture
@@ -75,3 +64,9 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def awkward_run(spark, awkward_dir) -> Callable[[str], Run]:
+    """A query's run on the awkward tables, shared by the tests of its result and of its plans."""
+    return cache(lambda name: recorded_run(spark, named_queries()[name], awkward_dir))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
+from typing import NamedTuple
 from unittest import mock
 
 import duckdb
@@ -19,6 +21,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
+from skyledger.catalog import Query
+from skyledger.session import setting
 from skyledger.sources.versioned import VersionedTable
 
 NOON = datetime(2024, 3, 5, 12)
@@ -157,3 +161,41 @@ def failing_writes(table_name: str, failure: BaseException) -> Iterator[None]:
 
     with mock.patch.object(VersionedTable, "write", write_or_fail):
         yield
+
+
+@contextmanager
+def cluster_like(spark: SparkSession) -> Iterator[None]:
+    """Keep small inputs in many partitions and join them by shuffling, as large ones would be."""
+    with (
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+    ):
+        yield
+
+
+class Run(NamedTuple):
+    """A query's result, and the physical plans of everything that it wrote and returned."""
+
+    result: pa.Table
+    plans: str
+
+
+def recorded_run(spark: SparkSession, query: Query, data_dir: str) -> Run:
+    """Run a query as on a cluster, noting each plan on its way to a writer."""
+    frame_class = type(spark.range(0))
+    writer_of = frame_class.write.fget
+
+    def explained_writer(rows: DataFrame):
+        rows.explain()
+        return writer_of(rows)
+
+    with (
+        cluster_like(spark),
+        setting(spark, "spark.sql.maxMetadataStringLength", 10_000),
+        setting(spark, "spark.sql.debug.maxToStringFields", 1000),
+        mock.patch.object(frame_class, "write", property(explained_writer)),
+        redirect_stdout(io.StringIO()) as plans,
+    ):
+        result = query(spark, data_dir)
+        result.explain()
+        return Run(result.toArrow(), plans.getvalue())

@@ -53,6 +53,7 @@ def test_files_from_collectors(tmp_path, run, awkward_dir):
     assert "|clean.csv|success|1|" in run("load @in @warehouse --resume")
     assert "|902|16|42|" in run("query warehouse_statistics @warehouse")
     assert "|1|0|" in run("check-logs @in @checked")
+    assert "|run_0" in run(f"check-logs {awkward_dir}/run_logs.parquet @checked")
 
 
 def test_fetching_without_a_key_is_refused(run, monkeypatch):

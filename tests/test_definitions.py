@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
 from skyledger.catalog import named_queries
@@ -57,12 +58,14 @@ DEFINITION_OF = {
 defined_queries = pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_DEFINITION])
 
 
-def check(spark, name: str, data_dir: str) -> int:
+def assert_as_defined(actual: pa.Table, name: str, data_dir: str) -> None:
     expected = run_in_duckdb(sql_definition(DEFINITION_OF.get(name, name)), data_dir)
-    actual = QUERIES[name](spark, data_dir).toArrow()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(actual, expected)
-    return actual.num_rows
+
+
+def check(spark, name: str, data_dir: str) -> None:
+    assert_as_defined(QUERIES[name](spark, data_dir).toArrow(), name, data_dir)
 
 
 @defined_queries
@@ -71,8 +74,10 @@ def test_on_sample_tables(spark, sample_dir, name):
 
 
 @defined_queries
-def test_on_awkward_tables(spark, like_a_cluster, awkward_dir, name):
-    assert check(spark, name, awkward_dir) > 0
+def test_on_awkward_tables(awkward_run, awkward_dir, name):
+    result = awkward_run(name).result
+    assert result.num_rows > 0
+    assert_as_defined(result, name, awkward_dir)
 
 
 @defined_queries
@@ -81,9 +86,10 @@ def test_on_empty_tables(spark, empty_dir, name):
 
 
 @pytest.mark.parametrize("name", ["column_statistics", "stage_performance"])
-def test_with_groups_too_large_for_memory(spark, like_a_cluster, monkeypatch, data_dir, name):
-    monkeypatch.setattr(quantiles, "IN_MEMORY_VALUES", -1)
-    check(spark, name, data_dir)
+@pytest.mark.parametrize("folder, limit", [("sample_dir", 1400), ("awkward_dir", 50)])
+def test_with_groups_too_large_for_memory(spark, like_a_cluster, monkeypatch, request, name, folder, limit):
+    monkeypatch.setattr(quantiles, "IN_MEMORY_VALUES", limit)
+    check(spark, name, request.getfixturevalue(folder))
 
 
 @pytest.mark.parametrize("name", ["transform_job", "transform_latest_file", "scan_processed_csv"])

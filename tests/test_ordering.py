@@ -6,15 +6,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.operators import quantiles
+from skyledger.operators.joins import look_up
 from skyledger.operators.ordering import top_per_key, with_row_number, with_running_totals
-from skyledger.operators.quantiles import IN_MEMORY_VALUES, describe_groups
+from skyledger.operators.quantiles import describe_groups
 from skyledger.schemas import BIGINT, DOUBLE, STRING, columns
+from skyledger.session import setting
 from tests.support import assert_same_rows, frame
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
-both_methods = pytest.mark.parametrize("bound", [IN_MEMORY_VALUES, IN_MEMORY_VALUES + 1], ids=["in memory", "sliced"])
-
 SIZE = 3000
 _random = np.random.default_rng(5)
 VALUES = np.where(_random.random(SIZE) < 1 / 3, 7.0, _random.normal(7, 100, SIZE)).tolist()
@@ -27,6 +28,12 @@ def rows(spark):
     return frame(spark, columns(id=BIGINT, key=STRING, value=DOUBLE), listed).repartition(5)
 
 
+@pytest.fixture(params=[(SIZE, 6), (900, 6), (900, 0), (2, 6)], ids=["in memory", "bracketed", "missed", "all bins"])
+def any_method(request, monkeypatch):
+    monkeypatch.setattr(quantiles, "IN_MEMORY_VALUES", request.param[0])
+    monkeypatch.setattr(quantiles, "BRACKET_REACH", request.param[1])
+
+
 def test_row_numbers_follow_the_order_without_gaps(rows):
     numbered = with_row_number(rows, [F.desc("value"), "id"], "place")
     expected = enumerate(sorted(range(SIZE), key=lambda n: (-VALUES[n], n)), start=1)
@@ -48,20 +55,29 @@ def test_top_rows_per_key(rows):
     assert_same_rows(top_per_key(rows, ["key"], ["value", "id"], 4, spread=3).select("key", "place", "id"), expected)
 
 
-@both_methods
-def test_quantiles_are_exact(rows, bound):
-    fractions = [0, 0.001, 0.25, 0.5, 0.875, 0.95, 1]
+@pytest.mark.parametrize("fractions", [[0, 0.001, 0.25, 0.5, 0.875, 0.95, 1], [0.2, 0.8]])
+def test_quantiles_are_exact(rows, any_method, fractions):
     expected = []
     for key in set(KEYS):
         group = np.array([value for value, owner in zip(VALUES, KEYS) if owner == key])
         std = float(group.std(ddof=1)) if len(group) > 1 else None
         expected.append((key, len(group), float(group.mean()), std, *np.quantile(group, fractions).tolist()))
-    quantiles = {f"q{n}": fraction for n, fraction in enumerate(fractions)}
-    assert_same_rows(describe_groups(rows, "key", "value", quantiles, bound), expected)
+    named = {f"q{n}": fraction for n, fraction in enumerate(fractions)}
+    assert_same_rows(describe_groups(rows, "key", "value", named, SIZE), expected)
 
 
-@both_methods
-def test_a_quantile_between_two_values_is_interpolated(spark, bound):
+def test_a_quantile_between_two_values_is_interpolated(spark, any_method):
     four = spark.range(4).selectExpr("'a' AS key", "double(id) AS value")
-    quartiles = describe_groups(four, "key", "value", {"q25": 0.25, "q50": 0.5}, bound)
+    quartiles = describe_groups(four, "key", "value", {"q25": 0.25, "q50": 0.5}, 4)
     assert_same_rows(quartiles.select("q25", "q50"), [(0.75, 1.5)])
+
+
+def test_a_lookup_splits_its_hot_key(spark):
+    rows = spark.range(0, 200_000, 1, 8).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    joined = look_up(rows, rows.groupBy("key").count(), "key").where("id + count > 0")
+    with (
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k"),
+    ):
+        assert joined.toArrow().num_rows == 200_000
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
-from pyspark.sql import DataFrame
 
 from skyledger.catalog import named_queries
 
@@ -21,34 +18,9 @@ SHORT_RANKINGS = {
 WITH_PYTHON = {"raw_structure_profile", "city_clusters"}
 
 
-def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
-
-
-@pytest.fixture
-def plans(spark, settings, monkeypatch, awkward_dir):
-    """The plans of everything that a query writes and returns."""
-    settings({"spark.sql.maxMetadataStringLength": 10_000, "spark.sql.debug.maxToStringFields": 1000})
-
-    def of_query(name: str) -> str:
-        found, frame_class = [], type(spark.range(0))
-        writer_of = frame_class.write.fget
-
-        def recorded_writer(rows: DataFrame):
-            found.append(plan_of(rows))
-            return writer_of(rows)
-
-        monkeypatch.setattr(frame_class, "write", property(recorded_writer))
-        return "\n".join([plan_of(QUERIES[name](spark, awkward_dir)), *found])
-
-    return of_query
-
-
 @pytest.mark.parametrize("name", QUERIES)
-def test_no_step_needs_all_rows_in_one_place(plans, name):
-    plan = plans(name)
+def test_no_step_needs_all_rows_in_one_place(awkward_run, name):
+    plan = awkward_run(name).plans
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
     assert bool(re.search("InArrow|InPandas", plan)) == (name in WITH_PYTHON)
     if name not in SHORT_RANKINGS:
@@ -64,8 +36,8 @@ def test_no_step_needs_all_rows_in_one_place(plans, name):
         ("quality_summary", {"city_name", "country_code", "dt_datetime"}),
     ],
 )
-def test_only_the_needed_columns_are_read(plans, name, columns):
-    schemas = re.findall(r"ReadSchema: struct<(.*?)>", plans(name))
+def test_only_the_needed_columns_of_the_input_are_read(awkward_run, name, columns):
+    schemas = re.findall(r"\w+\.parquet\], .*ReadSchema: struct<(.*?)>", awkward_run(name).plans)
     assert {column for schema in schemas for column in re.findall(r"(\w+):", schema)} == columns
 
 
@@ -77,19 +49,19 @@ def test_only_the_needed_columns_are_read(plans, name, columns):
         ("hot_day_streaks", "GreaterThanOrEqual(temp_celsius,30.0)"),
     ],
 )
-def test_filters_reach_the_scan(plans, name, pushed):
-    assert pushed in plans(name)
+def test_filters_reach_the_scan(awkward_run, name, pushed):
+    assert pushed in awkward_run(name).plans
 
 
 @pytest.mark.parametrize("name", ["raw_to_country_averages", "cleaning_funnel", "scan_run_history", "fetch_outcomes"])
-def test_json_is_parsed_once(plans, name):
-    assert plans(name).count("parseJson(") == 1
+def test_json_is_parsed_once(awkward_run, name):
+    assert awkward_run(name).plans.count("parseJson(") == 1
 
 
-def test_copies_are_thinned_out_before_the_shuffle(plans):
-    assert re.search(r"WindowGroupLimit .*, 1, Partial", plans("clean_readings"))
+def test_copies_are_thinned_out_before_the_shuffle(awkward_run):
+    assert re.search(r"WindowGroupLimit .*, 1, Partial", awkward_run("clean_readings").plans)
 
 
-def test_a_top_list_sorts_nothing_else(plans):
-    plan = plans("hottest_five_readings")
+def test_a_top_list_sorts_nothing_else(awkward_run):
+    plan = awkward_run("hottest_five_readings").plans
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
