@@ -2,17 +2,17 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from functools import cache
+from contextlib import nullcontext
 
 import pytest
 from pyspark.sql import SparkSession
 
-from skyledger.catalog import named_queries
 from skyledger.schemas import TABLES
 from skyledger.session import RECOMMENDED_SETTINGS
 from skyledger.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import Run, cluster_like, recorded_run, write_tables
+from tests.runs import Run, cluster_like, run_queries
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -66,7 +66,25 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+def _runs_on_demand(request, data_dir: str, conditions=nullcontext) -> Callable[[str], Run]:
+    """Run the queries that the selected tests will ask this fixture for, and hand them out by name."""
+    spark = request.getfixturevalue("spark")
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with conditions(spark):
+        runs = run_queries(spark, {item.callspec.params["name"] for item in users}, data_dir)
+    return lambda name: runs[name].result()
+
+
+@pytest.fixture(scope="session")
+def sample_run(request, sample_dir) -> Callable[[str], Run]:
+    return _runs_on_demand(request, sample_dir)
+
+
+@pytest.fixture(scope="session")
+def awkward_run(request, awkward_dir) -> Callable[[str], Run]:
+    return _runs_on_demand(request, awkward_dir, cluster_like)
+
+
 @pytest.fixture(scope="session")
-def awkward_run(spark, awkward_dir) -> Callable[[str], Run]:
-    """A query's run on the awkward tables, shared by the tests of its result and of its plans."""
-    return cache(lambda name: recorded_run(spark, named_queries()[name], awkward_dir))
+def empty_run(request, empty_dir) -> Callable[[str], Run]:
+    return _runs_on_demand(request, empty_dir)

@@ -69,8 +69,8 @@ def check(spark, name: str, data_dir: str) -> None:
 
 
 @defined_queries
-def test_on_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+def test_on_sample_tables(sample_run, sample_dir, name):
+    assert_as_defined(sample_run(name).result, name, sample_dir)
 
 
 @defined_queries
@@ -81,8 +81,8 @@ def test_on_awkward_tables(awkward_run, awkward_dir, name):
 
 
 @defined_queries
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_on_empty_tables(empty_run, empty_dir, name):
+    assert_as_defined(empty_run(name).result, name, empty_dir)
 
 
 @pytest.mark.parametrize("name", ["column_statistics", "stage_performance"])

@@ -58,10 +58,12 @@ def test_json_is_parsed_once(awkward_run, name):
     assert awkward_run(name).plans.count("parseJson(") == 1
 
 
-def test_copies_are_thinned_out_before_the_shuffle(awkward_run):
-    assert re.search(r"WindowGroupLimit .*, 1, Partial", awkward_run("clean_readings").plans)
+@pytest.mark.parametrize("name", ["clean_readings", "batch_cities", "sample_chart_points", "stream_ingest"])
+def test_surplus_rows_are_dropped_before_the_shuffle(awkward_run, name):
+    assert re.search(r"WindowGroupLimit .*, Partial", awkward_run(name).plans)
 
 
-def test_a_top_list_sorts_nothing_else(awkward_run):
-    plan = awkward_run("hottest_five_readings").plans
+@pytest.mark.parametrize("name", ["hottest_five_readings", "hottest_ten_readings", "severe_warm_readings"])
+def test_a_top_list_sorts_nothing_else(awkward_run, name):
+    plan = awkward_run(name).plans
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
