@@ -1,8 +1,9 @@
-"""Joining rows that may share one hot key to figures computed per key."""
+"""Two joins that Spark would not plan well by itself."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def look_up(rows: DataFrame, aggregate: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -13,3 +14,13 @@ def look_up(rows: DataFrame, aggregate: DataFrame, on: str | list[str], how: str
     split, and still lets Spark broadcast that side if it turns out small enough.
     """
     return rows.join(aggregate.hint("rebalance"), on, how)
+
+
+def on_dates_of(rows: DataFrame) -> Column:
+    """Whether ``date`` is one of the dates in ``rows``.
+
+    The calendar keeps that list short. Spelt out, it prunes partitions, which a semi join may not.
+    """
+    dates = rows.select(F.col("date").cast("string")).dropna().distinct().collect()
+    literals = ", ".join(f"DATE '{row.date}'" for row in dates)
+    return F.expr(f"date IN ({literals})" if dates else "false")

@@ -45,7 +45,7 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, limit: int,
 
 def with_place(summary: DataFrame, order: Order) -> DataFrame:
     """Sort and number the lines of a short report: a top-k list, or a line per country or condition."""
-    return summary.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+    return summary.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*").orderBy("place")
 
 
 def position_block(position: str) -> Column:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions import json
-from skyledger.functions.numbers import measure
 from skyledger.functions.times import time_literal, utc_now
 from skyledger.operators.flatten import inspect_records
 from skyledger.operators.ordering import first_per_key, with_running_totals
@@ -24,6 +23,7 @@ from skyledger.plans.analytics import run_analytics
 from skyledger.plans.extract import run_extraction
 from skyledger.plans.load import TRIAL_LOAD_TIME, batches_of, load_batches, without_loaded
 from skyledger.plans.transform import run_transformation
+from skyledger.reports.kpis import SUMS, kpis_from_sums, partial_kpis
 from skyledger.session import run_together
 from skyledger.sources.run_logs import parse_runs, with_document
 from skyledger.sources.scratch import scratch_path
@@ -89,15 +89,12 @@ def _status(error: Column) -> Column:
 
 
 def _history_after_each(facts: DataFrame, runs: DataFrame) -> DataFrame:
-    """Size and temperature sums of the fact table as each of the runs left it."""
-    temp = measure("temp_celsius")
-    batches = facts.groupBy("source_file").agg(
-        F.count("*").alias("rows"), F.sum(temp).alias("sum"), F.count(temp).alias("count")
-    )
+    """The sums behind the KPIs over the whole fact table, as each of the runs left it."""
+    batches = partial_kpis(facts, "source_file")
     # Facts from before these runs get no run id, which sorts first.
     batches = batches.join(runs.select("run_id"), F.col("source_file") == F.col("run_id"), "full")
-    per_run = batches.groupBy("run_id").agg(*(F.sum(name).alias(name) for name in ("rows", "sum", "count")))
-    return with_running_totals(per_run, ["run_id"], records="rows", sum_temp="sum", count_temp="count")
+    per_run = batches.groupBy("run_id").agg(*(F.sum(name).alias(f"own_{name}") for name in SUMS))
+    return with_running_totals(per_run, ["run_id"], **{name: f"own_{name}" for name in SUMS})
 
 
 def _run_stages(
@@ -132,8 +129,9 @@ def _run_stages(
             lambda: _history_after_each(facts, landed.counts),
             lambda: run_analytics(facts, f"{work_dir}/reports"),
         )
-        kpis = F.struct(F.try_divide("sum_temp", "count_temp").alias("avg_temperature"))
-        journal.note("analytics", history, F.lit(None).cast("string"), records_analyzed=F.col("records"), kpis=kpis)
+        kpis, no_error = kpis_from_sums(F.col), F.lit(None).cast("string")
+        records = kpis.pop("records_analyzed")
+        journal.note("analytics", history, no_error, records_analyzed=records, kpis=F.struct(*kpis.values()))
 
 
 def _log_table(spark: SparkSession, work_dir: str) -> VersionedTable:

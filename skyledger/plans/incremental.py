@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.numbers import measure
 from skyledger.functions.weather import is_raining, observation_date
-from skyledger.operators.joins import look_up
+from skyledger.operators.joins import look_up, on_dates_of
 from skyledger.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, columns
 from skyledger.sources.scratch import materialize, scratch_path
 from skyledger.sources.tables import read_table
@@ -55,12 +55,11 @@ class IncrementalTable(ABC):
         readings = _dated(readings)
         seen = self.batches.read().select("source_file")
         new = materialize(readings.select("source_file", "date").distinct().join(seen, "source_file", "left_anti"))
-        dates = [row.date for row in new.select("date").distinct().collect()]
-        if not dates:
+        if new.isEmpty():
             return
         batches = new.select("source_file").distinct()
         added = self.contributions(look_up(readings, batches, "source_file", "left_semi"), staged=True)
-        touched = self.stored().where(F.col("date").isin(dates))
+        touched = self.stored().where(on_dates_of(new))
         self.batches.write(batches, self.rows.write(self.combine(touched.unionByName(added))))
 
 

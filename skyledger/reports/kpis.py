@@ -6,6 +6,8 @@ and the streaming job share one definition.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from skyledger.functions.weather import is_raining, observation_date, top_readin
 from skyledger.sources.tables import read_table
 
 _MEASURES = ("temp_celsius", "humidity_percent", "wind_speed_mps")
+# The partial figures that combine by adding up.
+SUMS = ("readings", "rainy", *(f"{part}_{name}" for part in ("sum", "count") for name in _MEASURES))
 
 
 def partial_kpis(facts: DataFrame, *by: str) -> DataFrame:
@@ -31,6 +35,19 @@ def partial_kpis(facts: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def kpis_from_sums(total: Callable[[str], Column]) -> dict[str, Column]:
+    """The KPIs that follow from the ``SUMS`` alone, given how to get the total of each."""
+    temp, humidity, wind = (F.try_divide(total(f"sum_{name}"), total(f"count_{name}")) for name in _MEASURES)
+    figures = {
+        "records_analyzed": F.zeroifnull(total("readings")),
+        "avg_temperature": temp,
+        "avg_humidity": humidity,
+        "avg_wind_speed": wind,
+        "cities_with_rain": F.zeroifnull(total("rainy")),
+    }
+    return {name: figure.alias(name) for name, figure in figures.items()}
+
+
 def _distinct_names() -> Column:
     return F.array(F.count_distinct("city_name"), F.count_distinct("country_code"))
 
@@ -40,21 +57,18 @@ def combine_kpis(partials: DataFrame, distinct_names: Column | None = None) -> D
 
     Unless they are grouped by city name and country, the two ``distinct_names`` counts must be given.
     """
-
-    def mean(name: str) -> Column:
-        return F.try_divide(F.sum(f"sum_{name}"), F.sum(f"count_{name}"))
-
     names = _distinct_names() if distinct_names is None else distinct_names
+    summed = kpis_from_sums(F.sum)
     return partials.agg(
-        F.zeroifnull(F.sum("readings")).alias("records_analyzed"),
+        summed["records_analyzed"],
         names[0].alias("total_cities"),
         names[1].alias("total_countries"),
-        mean("temp_celsius").alias("avg_temperature"),
+        summed["avg_temperature"],
         F.max("hottest")["score"].alias("max_temperature"),
         (-F.max("coldest")["score"]).alias("min_temperature"),
-        mean("humidity_percent").alias("avg_humidity"),
-        mean("wind_speed_mps").alias("avg_wind_speed"),
-        F.zeroifnull(F.sum("rainy")).alias("cities_with_rain"),
+        summed["avg_humidity"],
+        summed["avg_wind_speed"],
+        summed["cities_with_rain"],
         *(F.max(top)["city_name"].alias(f"{top}_city") for top in ("hottest", "coldest", "most_humid", "windiest")),
     )
 

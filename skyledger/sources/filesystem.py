@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
@@ -52,19 +53,27 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
-def empty_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
-    """Name and modification time, in epoch milliseconds, of a folder's zero-byte files."""
+class Listed(NamedTuple):
+    """A file in a folder. The time is in epoch milliseconds."""
+
+    name: str
+    size: int
+    modified: int
+
+
+def list_files(spark: SparkSession, folder: str) -> Iterator[Listed]:
+    """The files directly in a folder."""
     folder = qualified(spark, folder)
     if folder.startswith(_MOUNTED):
-        # A mounted folder can be listed without a call to the JVM for every file.
+        # A mounted folder can be listed without several calls to the JVM for every file.
         for entry in os.scandir(folder.removeprefix(_MOUNTED)):
-            if entry.is_file() and entry.stat().st_size == 0:
-                yield entry.name, entry.stat().st_mtime_ns // 1_000_000
+            if entry.is_file():
+                yield Listed(entry.name, entry.stat().st_size, entry.stat().st_mtime_ns // 1_000_000)
     else:
         system, location = _resolve(spark, folder)
         for status in system.listStatus(location):
-            if status.getLen() == 0 and status.isFile():
-                yield status.getPath().getName(), status.getModificationTime()
+            if status.isFile():
+                yield Listed(status.getPath().getName(), status.getLen(), status.getModificationTime())
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:

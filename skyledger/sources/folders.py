@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fnmatch import fnmatchcase
 from urllib.parse import quote
 
@@ -29,6 +29,7 @@ from skyledger.sources.versioned import no_rows
 
 LARGE_FILE_BYTES = 4 << 20
 
+_TASK_BYTES, _TASK_FILES = 128 << 20, 1000
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _NOT_UTF8 = b"\xff"
 # Names that Spark would hide, or that could lead out of the folder, are stored percent-encoded
@@ -53,27 +54,37 @@ def _as_files(binary_files: DataFrame) -> DataFrame:
     )
 
 
-def read_empty_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The zero-byte files of a folder, for which Spark's file sources give no row."""
-    listed = [
-        {"name": name, "millis": millis}
-        for name, millis in filesystem.empty_files(spark, folder)
-        if fnmatchcase(name, pattern) and not name.startswith(("_", "."))
-    ]
-    if not listed:
+def _matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[filesystem.Listed]:
+    """The files that Spark's file sources consider, which pass over hidden names."""
+    listed = filesystem.list_files(spark, folder)
+    return (file for file in listed if fnmatchcase(file.name, pattern) and not file.name.startswith(("_", ".")))
+
+
+def _empty_among(spark: SparkSession, listed: Iterable[filesystem.Listed]) -> DataFrame:
+    empty = [file._asdict() for file in listed if file.size == 0]
+    if not empty:
         return no_rows(spark, FILE).withColumn("size", F.lit(0))
-    return spark.createDataFrame(pa.Table.from_pylist(listed)).select(
+    return spark.createDataFrame(pa.Table.from_pylist(empty)).select(
         _original_name(F.col("name")).alias("file_name"),
-        from_epoch_micros(F.col("millis") * 1000).alias("modified_at"),
+        from_epoch_micros(F.col("modified") * 1000).alias("modified_at"),
         F.lit("").alias("content"),
-        F.lit(0).alias("size"),
+        "size",
     )
 
 
+def read_empty_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The zero-byte files of a folder, for which Spark's file sources give no row."""
+    return _empty_among(spark, _matching(spark, folder, pattern))
+
+
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """One row per matching file directly in the folder, zero-byte files included."""
+    listed = list(_matching(spark, folder, pattern))
+    # Spark gives a task about 32 files, however tiny. Allow more as long as no task can get too much.
+    largest = max((file.size for file in listed), default=0)
+    tasks = max(len(listed) * largest // _TASK_BYTES, len(listed) // _TASK_FILES, 2 * shuffle_partitions(spark))
     filled = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    return _as_files(filled).unionByName(read_empty_files(spark, folder, pattern))
+    return _as_files(filled).coalesce(tasks).unionByName(_empty_among(spark, listed))
 
 
 def stream_folder(

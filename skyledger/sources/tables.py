@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.schemas import TABLES
 from skyledger.sources import filesystem
@@ -34,7 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, heavy_work: boo
     heavy_work = name in _TEXT_TABLES if heavy_work is None else heavy_work
     cores = spark.sparkContext.defaultParallelism
     if heavy_work and filesystem.size_in_bytes(spark, path) < cores * _SMALLEST_SPLIT:
-        return rows.repartition(cores)
+        return rows.repartition(cores, F.monotonically_increasing_id())
     return rows
 
 

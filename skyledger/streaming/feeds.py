@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.weather import observation_date, weather_severity
+from skyledger.operators.joins import on_dates_of
 from skyledger.schemas import BIGINT, DATE, DOUBLE, TIMESTAMP, columns, combine
 from skyledger.sources.scratch import scratch_path
 from skyledger.sources.tables import read_table
@@ -34,8 +35,7 @@ def stream_new_observations(facts: DataFrame, folder: str, interval: str | None
 
     def append(batch: DataFrame, _batch_id: int) -> None:
         feed = _observation_feed(batch.sparkSession, folder)
-        dates = [row[0] for row in batch.select(observation_date()).distinct().collect()]
-        seen = feed.read().where(F.col("date").isin(dates))
+        seen = feed.read().where(on_dates_of(batch.withColumn("date", observation_date())))
         firsts = batch.groupBy(key).agg(*(F.min_by(name, "id").alias(name) for name in values))
         new = firsts.join(seen, key, "left_anti").withColumn("date", observation_date())
         feed.write(new.hint("rebalance", "date"))

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 
 from skyledger import schemas
 from skyledger.operators.enrich import enrich_readings
+from skyledger.sources import filesystem
 from skyledger.sources.folders import pick_file, read_folder, write_folder
 from skyledger.sources.processed import LAYOUTS, check_csv_files, export_readings, parse_csv_files, read_export
 from skyledger.sources.raw_batches import audit_batches, scan_raw_files_query, unusable_batches
@@ -41,6 +42,22 @@ def test_other_files_and_subfolders_are_not_read(spark, tmp_path):
     assert sorted(values(read_folder(spark, str(tmp_path), "*.json"), "file_name")) == ["a +%41.json", "b.json"]
 
 
+def test_a_folder_is_listed_alike_through_hadoop(spark, tmp_path, monkeypatch):
+    write_folder(files_of(spark, {"a": "[]", "b": ""}), str(tmp_path))
+    (tmp_path / "subfolder").mkdir()
+    mounted = sorted(filesystem.list_files(spark, str(tmp_path)))
+    monkeypatch.setattr(filesystem, "_MOUNTED", "none:")
+    assert sorted(filesystem.list_files(spark, str(tmp_path))) == mounted
+    assert [(file.name, file.size) for file in mounted] == [("a", 2), ("b", 0)]
+
+
+def test_picking_a_file_opens_no_other(spark, tmp_path):
+    write_folder(files_of(spark, {"wanted": "[]", "other": "[]"}), str(tmp_path))
+    files = read_folder(spark, str(tmp_path))
+    (tmp_path / "other").unlink()
+    assert values(pick_file(files, "wanted"), "content") == ["[]"]
+
+
 def test_the_newest_file_is_picked_even_if_it_is_empty(spark, tmp_path):
     write_folder(files_of(spark, {"z": "[]", "m": "[]", "a": ""}), str(tmp_path))
     files = read_folder(spark, str(tmp_path))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,6 +90,6 @@ def test_updates_may_be_split_repeated_and_interrupted(spark, tmp_path, awkward_
 def test_an_update_rewrites_only_the_dates_it_touches(spark, tmp_path, kind):
     table = kind(spark, str(tmp_path))
     table.build(facts_of(spark, [{"dt_datetime": NOON + timedelta(days=days)} for days in range(3)]))
-    table.update(staged_of(spark, late=[{"dt_datetime": NOON}]))
-    assert values(table.rows.latest(), "date") == [NOON.date()]
-    assert table.read().count() == 3
+    table.update(staged_of(spark, late=[{"dt_datetime": NOON}, {"dt_datetime": datetime.min}]))
+    assert sorted(values(table.rows.latest(), "date")) == [date.min, NOON.date()]
+    assert table.read().count() == 4
