@@ -18,12 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import look_up
+from skyledger.session import shuffle_partitions
 from skyledger.sources.scratch import materialize
 
 EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 
-# A cube with more sites than this is split into 4 x 4 x 4 smaller ones.
+# A cube with more sites than this is split into 4 x 4 x 4 smaller ones. Those are split sooner,
+# because every site of an agglomeration pays for each of them that lies on its rim.
 _CROWD = 64
 _SPLIT = 4
 # Cubes of this depth are far below a millimetre; sites that still share one are compared directly.
@@ -74,6 +76,27 @@ class Neighbourhoods(NamedTuple):
     members: DataFrame
 
 
+def _in_patches(sites: DataFrame, depth: int, side: float, crowd: int) -> DataFrame:
+    """Each site's ``cube`` at a depth, and its ``patch``: a part of the cube if that is crowded, else itself."""
+    placed = sites.select("site", _cube(depth, side).alias("cube"))
+    cubes = placed.groupBy("cube").agg(((F.count("*") > crowd) & F.lit(depth < _MAX_DEPTH)).alias("crowded"))
+    itself = _patch(-1, [F.col(f"site.{axis}") for axis in AXES])
+    patch = F.when(F.col("crowded"), _cube(depth + 1, side)).otherwise(itself)
+    return materialize(look_up(placed, cubes, "cube").withColumn("patch", patch))
+
+
+def _measure(probes: DataFrame, placed: DataFrame) -> DataFrame:
+    """Pair each probing site with the patches of its ``cube``, with the squared distances to their boxes."""
+    boxes = placed.groupBy("cube", "patch").agg(
+        *(F.min(f"site.{axis}").alias(f"low_{axis}") for axis in AXES),
+        *(F.max(f"site.{axis}").alias(f"high_{axis}") for axis in AXES),
+    )
+    nearest = " + ".join(f"pow(greatest(low_{a} - site.{a}, site.{a} - high_{a}, 0), 2)" for a in AXES)
+    farthest = " + ".join(f"pow(greatest(site.{a} - low_{a}, high_{a} - site.{a}), 2)" for a in AXES)
+    paired = probes.join(boxes, "cube").drop("cube")
+    return paired.withColumns({"nearest": F.expr(nearest), "farthest": F.expr(farthest)})
+
+
 def neighbourhoods(sites: DataFrame, radius_km: float, crowd: int = _CROWD) -> Neighbourhoods:
     """Find what lies within ``radius_km`` of each distinct ``site``.
 
@@ -83,32 +106,23 @@ def neighbourhoods(sites: DataFrame, radius_km: float, crowd: int = _CROWD) -> N
     """
     chord = _chord(radius_km)
     side = 2 * chord
-    nearest = F.expr(" + ".join(f"pow(greatest(low_{a} - site.{a}, site.{a} - high_{a}, 0), 2)" for a in AXES))
-    farthest = F.expr(" + ".join(f"pow(greatest(site.{a} - low_{a}, high_{a} - site.{a}), 2)" for a in AXES))
-    alone = _patch(-1, [F.col(f"site.{axis}") for axis in AXES])
-
-    waiting, probes, reach, members = sites.select("site").distinct(), None, [], []
-    for depth in range(_MAX_DEPTH + 1):
-        placed = waiting.withColumn("cube", _cube(depth, side))
-        is_crowded = (F.count("*") > crowd) & F.lit(depth < _MAX_DEPTH)
-        placed = look_up(placed, placed.groupBy("cube").agg(is_crowded.alias("crowded")), "cube")
-        patch = F.when(F.col("crowded"), _cube(depth + 1, side)).otherwise(alone)
-        placed = materialize(placed.withColumn("patch", patch))
-        if probes is None:
-            # A ball as wide as a cube touches only the eight cubes around the nearest corner.
-            touched = [_cube(0, side, shift) for shift in itertools.product((-0.5, 0.5), repeat=3)]
-            probes = placed.select("site", F.explode(F.array_distinct(F.array(*touched))).alias("cube"))
-        patches = placed.groupBy("cube", "patch").agg(
-            *(F.min(f"site.{axis}").alias(f"low_{axis}") for axis in AXES),
-            *(F.max(f"site.{axis}").alias(f"high_{axis}") for axis in AXES),
-        )
-        in_range = probes.join(patches, "cube").where(nearest <= chord**2)
-        reach.append(in_range.where(farthest <= chord**2).drop("cube"))
+    placed = _in_patches(sites.select("site").distinct(), 0, side, crowd)
+    # A ball as wide as a cube touches only the eight cubes around the nearest corner.
+    touched = [_cube(0, side, shift) for shift in itertools.product((-0.5, 0.5), repeat=3)]
+    probes = placed.select("site", F.explode(F.array_distinct(F.array(*touched))).alias("cube"))
+
+    reach, members = [], []
+    for depth in itertools.count(1):
+        in_range = _measure(probes, placed).where(F.col("nearest") <= chord**2)
+        reach.append(in_range.where(F.col("farthest") <= chord**2))
         members.append(placed.select("site", "patch"))
-        waiting = placed.where("crowded").select("site")
-        if waiting.isEmpty():
+        crowded = placed.where("crowded")
+        if crowded.isEmpty():
             break
-        probes = materialize(in_range.where(farthest > chord**2).select("site", F.col("patch").alias("cube")))
+        on_the_rim = in_range.where(F.col("farthest") > chord**2).select("site", F.col("patch").alias("cube"))
+        # Each probe fans out to many patches, so they need more tasks than their size suggests.
+        probes = materialize(on_the_rim).repartition(shuffle_partitions(sites.sparkSession), "site")
+        placed = _in_patches(crowded, depth, side, crowd // _SPLIT + 1)
     return Neighbourhoods(reduce(DataFrame.union, reach), reduce(DataFrame.union, members))
 
 

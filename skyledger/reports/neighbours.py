@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.weather import observation_date
 from skyledger.operators.joins import look_up
-from skyledger.operators.proximity import connected_areas, neighbourhoods, on_the_globe, site_of_place
+from skyledger.operators.proximity import AXES, connected_areas, neighbourhoods, on_the_globe, site_of_place
 from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import read_table
 
@@ -47,10 +47,12 @@ def neighbour_temperature_check(
         .groupBy("patch", "date")
         .agg(F.count("*").alias("cities"), F.sum("avg_temp").alias("total"))
     )
+    # The largest aggregation, so it groups by plain columns, which hash much faster than a struct.
     by_site = (
-        near.reach.join(by_patch, "patch")
-        .groupBy("site", "date")
-        .agg((F.sum("cities") - 1).alias("neighbours"), F.sum("total").alias("total"))
+        near.reach.select("site.*", "patch")
+        .join(by_patch, "patch")
+        .groupBy(*AXES, "date")
+        .agg(F.struct(*AXES).alias("site"), (F.sum("cities") - 1).alias("neighbours"), F.sum("total").alias("total"))
     )
     neighbour_temp = (F.col("total") - F.col("avg_temp")) / F.col("neighbours")
     return look_up(daily, by_site.where("neighbours > 0"), ["site", "date"]).select(
