@@ -115,9 +115,12 @@ def _analytics(spark: SparkSession, args: Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
-    """Extract, transform, load and analyse, and log each run."""
+    """Extract, transform, load and analyse, and log each run. Fails if the newest run does."""
     logs = run_end_to_end(_responses(spark, args), Warehouse.create(spark, args.warehouse), args.work, utc_now())
-    _show(args, runs=run_outcomes(logs).orderBy(F.desc("run_id")))
+    outcomes = run_outcomes(logs).orderBy(F.desc("run_id"))
+    _show(args, runs=outcomes)
+    if (newest := outcomes.first()) and newest.status != "success":
+        raise SystemExit(f"{newest.run_id} failed at {newest.failed_stage}.")
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:

@@ -19,6 +19,7 @@ class Scale(NamedTuple):
     labels: tuple[str, ...]
 
 
+# The categories of a reading, with their limits in °C, percent and m/s.
 TEMPERATURE_SCALE = Scale("temp_celsius", (10, 20, 30), ("Cold", "Cool", "Warm", "Hot"))
 HUMIDITY_SCALE = Scale("humidity_percent", (30, 60), ("Dry", "Comfortable", "Humid"))
 WIND_SCALE = Scale("wind_speed_mps", (5, 10), ("Calm", "Moderate", "Strong"))

@@ -9,7 +9,7 @@ runs AS (
            run_id IN ({{refused_batches}}) AS refused
     FROM (SELECT DISTINCT run_id FROM api_responses)
 ),
-judged AS (
+stopped AS (
     SELECT *,
            CASE WHEN extracted = 0 THEN 'extraction' WHEN flattened = 0 THEN 'transformation'
                 WHEN refused THEN 'loading' END AS failed_stage
@@ -29,4 +29,4 @@ SELECT run_id,
        if(failed_stage IS NULL, cleaned, NULL) AS records_loaded,
        if(failed_stage IS NULL, (SELECT count(*) FROM history WHERE since <= run_id), NULL) AS records_analyzed,
        if(failed_stage IS NULL, (SELECT avg(temp_celsius) FROM history WHERE since <= run_id), NULL) AS avg_temperature
-FROM judged
+FROM stopped

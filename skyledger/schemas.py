@@ -29,6 +29,7 @@ class ReadingField(NamedTuple):
     path: str
 
 
+# The 32 columns of a flat reading, in the order in which they are stored.
 READING_FIELDS = (
     ReadingField("city_id", BIGINT, "id"),
     ReadingField("city_name", STRING, "name"),

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # What the command line adds to the cluster's settings. No result depends on any of them.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,8 +24,13 @@ RECOMMENDED_SETTINGS = {
 
 def get_session() -> SparkSession:
     """The active session, or a new one. Cluster settings come from ``spark-submit``."""
-    active = SparkSession.getActiveSession()
-    return active or SparkSession.builder.appName("skyledger").config(map=RECOMMENDED_SETTINGS).getOrCreate()
+    if active := SparkSession.getActiveSession():
+        return active
+    spark = SparkSession.builder.appName("skyledger").config(map=RECOMMENDED_SETTINGS).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains(SHUFFLE_PARTITIONS):
+        spark.conf.set(SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 @contextmanager
@@ -39,7 +46,7 @@ def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, for shuffles that must not be merged when small."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -27,8 +27,10 @@ from skyledger.sources.scratch import scratch_path
 from skyledger.sources.tables import read_table
 from skyledger.sources.versioned import no_rows
 
+# A few thousand readings, or some seconds of parsing.
 LARGE_FILE_BYTES = 4 << 20
 
+# The most that one task should read from a folder.
 _TASK_BYTES, _TASK_FILES = 128 << 20, 1000
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _NOT_UTF8 = b"\xff"

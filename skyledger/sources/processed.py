@@ -56,8 +56,8 @@ def export_readings(readings: DataFrame, folder: str, file_format: str) -> DataF
 
 
 def read_export(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
-    """The readings that were last exported to a folder."""
-    return _export_table(spark, folder, file_format).latest()
+    """Every batch in an export folder, as it was last exported."""
+    return _export_table(spark, folder, file_format).latest_per("source_file")
 
 
 def _header_problem(layout: StructType) -> Column:

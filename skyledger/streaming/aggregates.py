@@ -19,6 +19,7 @@ from skyledger.plans.load import TRIAL_LOAD_TIME, append_facts
 from skyledger.reports.kpis import combine_kpis, partial_kpis
 from skyledger.reports.runs import run_figures
 from skyledger.reports.series import CONDITIONS, latest_readings
+from skyledger.session import SHUFFLE_PARTITIONS, setting, shuffle_partitions
 from skyledger.sources.run_logs import parse_logs
 from skyledger.sources.scratch import scratch_path
 from skyledger.sources.tables import read_table, trial_warehouse
@@ -26,6 +27,8 @@ from skyledger.sources.versioned import VersionedTable, read_published
 from skyledger.streaming.fact_stream import stream_facts
 from skyledger.streaming.runner import replay, start, upsert_into
 
+Job = Callable[[DataFrame, str], StreamingQuery]
+
 # The fact columns that each job reads.
 HOURLY_COLUMNS = ("dt_datetime", "country_code", "temp_celsius", "wind_speed_mps", "rain_1h_mm", "rain_3h_mm")
 KPI_COLUMNS = ("id", "city_name", "humidity_percent", *HOURLY_COLUMNS)
@@ -79,10 +82,19 @@ def stream_run_health(log_files: DataFrame, folder: str, interval: str | None =
     return _maintain(daily, ["date"], folder, interval)
 
 
-def _replayed(job: Callable[[DataFrame, str], StreamingQuery], rows: DataFrame) -> DataFrame:
+def _drained(job: Job, stream: DataFrame, folder: str) -> DataFrame:
+    """Run a job until its stream has nothing more, and return the table that it keeps."""
+    spark = stream.sparkSession
+    # Every partition of the state is a store to commit in every micro-batch, and Spark never merges them.
+    with setting(spark, SHUFFLE_PARTITIONS, min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)):
+        running = job(stream, folder)
+    running.awaitTermination()
+    return read_published(spark, f"{folder}/table")
+
+
+def _replayed(job: Job, rows: DataFrame) -> DataFrame:
     folder = scratch_path(rows.sparkSession, job.__name__)
-    job(replay(rows), folder).awaitTermination()
-    return read_published(rows.sparkSession, f"{folder}/table")
+    return _drained(job, replay(rows), folder)
 
 
 def stream_kpis_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +106,9 @@ def stream_kpis_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_warehouse_kpis_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow a warehouse with the KPI stream, before and after the waiting readings are appended."""
     warehouse, folder = trial_warehouse(spark, data_dir, "weather_fact"), scratch_path(spark, "stream_kpis")
-    stream_kpis(stream_facts(warehouse, KPI_COLUMNS), folder).awaitTermination()
+    _drained(stream_kpis, stream_facts(warehouse, KPI_COLUMNS), folder)
     append_facts(warehouse, read_table(spark, data_dir, "staged_readings"), TRIAL_LOAD_TIME)
-    stream_kpis(stream_facts(warehouse, KPI_COLUMNS), folder).awaitTermination()
-    return read_published(spark, f"{folder}/table")
+    return _drained(stream_kpis, stream_facts(warehouse, KPI_COLUMNS), folder)
 
 
 def stream_current_conditions_query(spark: SparkSession, data_dir: str) -> DataFrame:

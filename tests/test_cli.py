@@ -42,6 +42,12 @@ def test_a_whole_run_and_its_monitor(run):
     assert "|run_1|[OK]SUCCESS|" in run("monitor @work @monitor --work-folder")
 
 
+def test_a_failed_run_fails_the_command(spark, tmp_path, run):
+    responses_of(spark, run_2=[429]).write.parquet(f"{tmp_path}/refusals")
+    with pytest.raises(SystemExit, match="run_2 failed at extraction"):
+        run("run @work @warehouse --responses @refusals")
+
+
 def test_files_from_collectors(tmp_path, run, awkward_dir):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "raw.json").write_text(json.dumps([reading()]))

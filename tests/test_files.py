@@ -105,6 +105,12 @@ def test_exports_lose_nothing(spark, texts):
         assert tuples(read_export(spark, folder, file_format)) == tuples(readings)
 
 
+def test_a_later_export_replaces_only_its_own_batches(spark, tmp_path):
+    export_readings(enrich_readings(staged_of(spark, a=[{}], b=[{}, {}])), str(tmp_path), "parquet")
+    export_readings(enrich_readings(staged_of(spark, b=[{}])), str(tmp_path), "parquet")
+    assert sorted(values(read_export(spark, str(tmp_path)), "source_file")) == ["a", "b"]
+
+
 def test_other_formats_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="xlsx"):
         export_readings(staged_of(spark), str(tmp_path), "xlsx")
