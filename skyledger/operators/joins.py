@@ -1,4 +1,4 @@
-"""Two joins that Spark would not plan well by itself."""
+"""Joins that Spark would not plan well by itself."""
 
 from __future__ import annotations
 
@@ -16,6 +16,14 @@ def look_up(rows: DataFrame, aggregate: DataFrame, on: str | list[str], how: str
     return rows.join(aggregate.hint("rebalance"), on, how)
 
 
+def broadcast_if_few(stored: DataFrame, max_rows: int) -> DataFrame:
+    """Count stored rows of fixed width, and mark them for broadcast if there are at most ``max_rows``.
+
+    That spares a join the shuffle of a far wider other side. More rows are joined by shuffle.
+    """
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def on_dates_of(rows: DataFrame) -> Column:
     """Whether ``date`` is one of the dates in ``rows``.
 

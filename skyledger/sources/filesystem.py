@@ -13,14 +13,15 @@ from pyspark.sql import SparkSession
 _MOUNTED = "file:"
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).toString()
 
 
@@ -31,25 +32,25 @@ def in_worker(qualified_path: str) -> tuple[FileSystem, str]:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, if absent."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.mkdirs(location)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern."""
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
@@ -70,7 +71,7 @@ def list_files(spark: SparkSession, folder: str) -> Iterator[Listed]:
             if entry.is_file():
                 yield Listed(entry.name, entry.stat().st_size, entry.stat().st_mtime_ns // 1_000_000)
     else:
-        system, location = _resolve(spark, folder)
+        system, location = resolve(spark, folder)
         for status in system.listStatus(location):
             if status.isFile():
                 yield Listed(status.getPath().getName(), status.getLen(), status.getModificationTime())
@@ -78,7 +79,7 @@ def list_files(spark: SparkSession, folder: str) -> Iterator[Listed]:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file; fails if the path is taken."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(text.encode())
@@ -88,7 +89,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -6,11 +6,18 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.sources import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
@@ -31,8 +38,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. Inside a ``scratch_scope`` it lasts as long as the scope."""
+    return f"{_scope_folder.get() or shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate results of a block in a new folder, and remove that folder afterwards."""
+    system, own_folder = filesystem.resolve(spark, scratch_path(spark, "scope"))
+    system.mkdirs(own_folder)
+    outer = _scope_folder.set(own_folder.toString())
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        system.delete(own_folder, True)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -41,6 +66,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the copy is columnar and of known size, so later steps read only the
     columns they need and joins are planned on real figures.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and release everything that it stored on the way."""
+    path = scratch_path(spark, "rows")
+    with scratch_scope(spark):
+        return _stored(compute(), path)

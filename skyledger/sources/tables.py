@@ -21,11 +21,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def dealt_out(rows: DataFrame, path: str) -> DataFrame:
+    """Spread a table that is too small to give every core a split. A large one is never shuffled."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if filesystem.size_in_bytes(spark, path) < cores * _SMALLEST_SPLIT:
+        return rows.repartition(cores, F.monotonically_increasing_id())
+    return rows
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, *, heavy_work: bool | None = None) -> DataFrame:
     """A table of a data folder, with its declared schema.
 
-    A table too small to give every core a split is dealt out to all cores if ``heavy_work`` is to
-    be done on each row, which is assumed for text tables. A large table is never shuffled here.
+    A small table is dealt out to all cores if ``heavy_work`` is to be done on each row, which is
+    assumed for text tables.
     """
     schema = TABLES[name]
     if name in WAREHOUSE_TABLES and Warehouse.exists(spark, data_dir):
@@ -33,10 +42,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, heavy_work: boo
     path = table_path(data_dir, name)
     rows = spark.read.schema(schema).parquet(path)
     heavy_work = name in _TEXT_TABLES if heavy_work is None else heavy_work
-    cores = spark.sparkContext.defaultParallelism
-    if heavy_work and filesystem.size_in_bytes(spark, path) < cores * _SMALLEST_SPLIT:
-        return rows.repartition(cores, F.monotonically_increasing_id())
-    return rows
+    return dealt_out(rows, path) if heavy_work else rows
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
