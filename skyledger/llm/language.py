@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +15,6 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import map_texts
 from skyledger.llm.corpus import in_fold, read_documents
-from skyledger.operators.ordering import top_per_key
-from skyledger.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 
@@ -79,25 +76,24 @@ class LanguageIdentifier:
     ) -> LanguageIdentifier:
         """Learn from ``text`` and ``lang``; rows without a language or without a letter are ignored.
 
-        A dictionary joins excerpts of at most ``sample_texts`` distinct texts, drawn by their hash from
-        all rows of the language, up to ``dictionary_bytes``. More than ``max_languages`` are an error.
+        A dictionary joins excerpts of about ``sample_texts`` distinct texts, drawn by their hash from all
+        rows of the language, up to ``dictionary_bytes``. The whole sample never exceeds that many texts
+        times the number of languages, and more than ``max_languages`` are an error.
         """
-        spark = labelled.sparkSession
         usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
         usable = usable.select("lang", F.xxhash64("text").alias("draw"), "text")
-        with scratch_scope(spark):
-            draws = materialize(usable.select("lang", "draw").distinct())
-            ranked = draws.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages + 1)
-            if len(ranked) > max_languages:
-                raise ValueError(f"The labels name more than {max_languages} languages.")
-            drawn = F.broadcast(top_per_key(draws, ["lang"], ["draw"], sample_texts))
-            excerpts = usable.join(drawn, ["lang", "draw"], "left_semi")
-            excerpts = excerpts.withColumn("text", F.substring("text", 1, _EXCERPT_CHARACTERS)).distinct().collect()
-        contents = {
-            lang: b"".join(_letters(row.text) for row in rows)[:dictionary_bytes]
-            for lang, rows in groupby(sorted(excerpts), lambda row: row.lang)
-        }
-        return cls(spark.sparkContext.broadcast({row.lang: contents[row.lang] for row in ranked}))
+        counts = usable.groupBy("lang").agg(F.count_distinct("draw").alias("texts"))
+        ranked = dict(counts.orderBy(F.desc("texts"), "lang").take(max_languages + 1))
+        if len(ranked) > max_languages:
+            raise ValueError(f"The labels name more than {max_languages} languages.")
+        contents = dict.fromkeys(ranked, b"")
+        if ranked:
+            texts = F.map_from_arrays(F.lit(list(ranked)), F.lit(list(ranked.values())))[F.col("lang")]
+            drawn = usable.withColumn("lot", F.pmod("draw", texts)).where(F.col("lot") < sample_texts)
+            excerpts = drawn.withColumn("text", F.substring("text", 1, _EXCERPT_CHARACTERS)).distinct()
+            for row in excerpts.orderBy("lot", "draw", "lang").take(sample_texts * len(ranked)):
+                contents[row.lang] = (contents[row.lang] + _letters(row.text))[:dictionary_bytes]
+        return cls(labelled.sparkSession.sparkContext.broadcast(contents))
 
     def identify(self, text: Column, min_margin: float = 0.02) -> Column:
         """A struct of ``lang``, ``score``, ``margin`` and ``rejected`` for a whole text.

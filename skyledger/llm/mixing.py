@@ -86,11 +86,13 @@ def _plan(lots: DataFrame, weights: Sequence[float] | DataFrame, share: float, m
     sources = sources.withColumn("epochs", epochs)
 
     draws = materialize(lots.groupBy("key", "draw").agg(F.sum("size").alias("size")))
-    queue = with_running_totals(draws, ["key", "draw"], end="size").join(sources, "key")
+    queue = with_running_totals(draws, ["key", "draw"], end="size")
+    queue = queue.join(broadcast_if_few(sources, _MAX_BROADCAST_SOURCES), "key")
     # A document is taken if more than half of it fits, which ends nearest to the target.
     middle = F.col("end") - (F.col("source_end") - F.col("source_size")) - F.col("size") / 2
     fitting = queue.where(middle < F.col("target") - F.col("epochs") * F.col("source_size"))
-    cut_offs = fitting.groupBy("key").agg(F.max("draw").alias("last_draw"))
+    # Grouping by the name rather than by the join key leaves Spark free to split a hot source in the join.
+    cut_offs = fitting.groupBy("source").agg(_source_key().alias("key"), F.max("draw").alias("last_draw"))
     return look_up(sources, cut_offs, "key", "left").select("key", "source_size", "target", "epochs", "last_draw")
 
 
