@@ -14,10 +14,12 @@ from skyledger.catalog import named_queries
 from skyledger.functions.times import utc_now
 from skyledger.operators.flatten import inspect_records
 from skyledger.plans.analytics import run_analytics
+from skyledger.plans.compact import compact, released_folders
 from skyledger.plans.end_to_end import read_run_logs, run_end_to_end, run_outcomes
 from skyledger.plans.extract import read_landing, run_extraction
-from skyledger.plans.load import batches_of, load_batches, load_csv_files, resume_loads, without_loaded
+from skyledger.plans.load import batches_of, load_batches, load_csv_files, load_folder, resume_loads, without_loaded
 from skyledger.plans.monitor import quarantine_logs, run_monitor
+from skyledger.plans.recover import repair_files
 from skyledger.plans.transform import run_transformation
 from skyledger.reports.adhoc import STRONG_WIND_CITIES, adhoc_sql_query
 from skyledger.reports.kpis import kpi_table
@@ -25,9 +27,9 @@ from skyledger.schemas import API_RESPONSE, FILE
 from skyledger.session import get_session
 from skyledger.sources import filesystem
 from skyledger.sources.folders import pick_file, read_folder
-from skyledger.sources.processed import LAYOUTS, read_export
+from skyledger.sources.processed import read_export
 from skyledger.sources.raw_batches import inspect_batches
-from skyledger.sources.service import WeatherService, fetch_responses
+from skyledger.sources.service import LiveFetch, WeatherService, fetch_responses
 from skyledger.sources.tables import read_table, table_path
 from skyledger.sources.warehouse import FACTS, WAREHOUSE_TABLES, Warehouse
 from skyledger.streaming import aggregates, feeds
@@ -51,18 +53,22 @@ def _show(args: Namespace, **tables: DataFrame) -> None:
         rows.show(args.rows, truncate=60)
 
 
-def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
+def _responses(spark: SparkSession, args: Namespace) -> DataFrame | LiveFetch:
     if args.responses:
         return spark.read.schema(API_RESPONSE).parquet(args.responses)
     if not args.service_url or not os.environ.get(API_KEY_VARIABLE):
         raise SystemExit(f"Fetching needs --service-url, and the API key in {API_KEY_VARIABLE}.")
     service = WeatherService(args.service_url, os.environ[API_KEY_VARIABLE], calls_per_second=args.calls_per_second)
     cities = spark.read.text(args.cities).toDF("city_query").where(F.trim("city_query") != "")
-    return fetch_responses(cities, service, f"run_{utc_now():%Y%m%d_%H%M%S}")
+    return LiveFetch(cities, service, f"run_{utc_now():%Y%m%d_%H%M%S}")
+
+
+def _is_archive(args: Namespace) -> bool:
+    return args.input.rstrip("/").endswith(".parquet")
 
 
 def _input_files(spark: SparkSession, args: Namespace, pattern: str) -> DataFrame:
-    if args.input.rstrip("/").endswith(".parquet"):
+    if _is_archive(args):
         return spark.read.schema(FILE).parquet(args.input)
     return read_folder(spark, args.input, pattern)
 
@@ -83,7 +89,9 @@ def _init(spark: SparkSession, args: Namespace) -> None:
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Land raw readings, fetched now or taken from recorded replies."""
-    _show(args, requests=run_extraction(_responses(spark, args), args.landing).counts.orderBy(F.desc("run_id")))
+    source = _responses(spark, args)
+    responses = fetch_responses(*source) if isinstance(source, LiveFetch) else source
+    _show(args, requests=run_extraction(responses, args.landing).counts.orderBy(F.desc("run_id")))
 
 
 def _transform(spark: SparkSession, args: Namespace) -> None:
@@ -98,15 +106,31 @@ def _transform(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load processed readings into the warehouse, creating it if it is absent."""
-    warehouse, layout = Warehouse.create(spark, args.warehouse), LAYOUTS[args.layout]
+    warehouse = Warehouse.create(spark, args.warehouse)
     if args.transformed:
         readings = read_export(spark, args.input)
         batches = without_loaded(batches_of(readings), warehouse)
         _show(args, audit=load_batches(warehouse, readings, batches, utc_now()))
     elif args.resume:
-        _show(args, outcomes=resume_loads(warehouse, _chosen_files(spark, args, "*.csv"), utc_now(), layout))
+        _show(args, outcomes=resume_loads(warehouse, _chosen_files(spark, args, "*.csv"), utc_now()))
+    elif args.file or args.newest or _is_archive(args):
+        _show(args, **load_csv_files(warehouse, _chosen_files(spark, args, "*.csv"), utc_now())._asdict())
     else:
-        _show(args, **load_csv_files(warehouse, _chosen_files(spark, args, "*.csv"), utc_now(), layout)._asdict())
+        _show(args, audit=load_folder(warehouse, args.input, utc_now()))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Combine a warehouse's loads into few files, and list the folders that it no longer needs."""
+    warehouse = Warehouse(spark, args.warehouse)
+    _show(args, tables=compact(warehouse).orderBy("table", F.desc("moment")))
+    print("Released", *released_folders(warehouse), sep="\n")
+
+
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    """Repair the raw files that were cut off, into a folder that 'transform' can read."""
+    recovery = repair_files(_input_files(spark, args, "*.json"), args.output)
+    _show(args, files=recovery.report.orderBy("file_name"))
+    print(f"The repaired files are in {recovery.folder}")
 
 
 def _analytics(spark: SparkSession, args: Namespace) -> None:
@@ -133,7 +157,7 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     job, columns = _FACT_STREAMS[args.job]
     lookups = [warehouse.cities()] if job is feeds.stream_severe_alerts else []
-    job(stream_facts(warehouse, columns), *lookups, args.output, args.every).awaitTermination()
+    job(stream_facts(warehouse, columns, args.output), *lookups, args.output, args.every).awaitTermination()
 
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
@@ -204,8 +228,13 @@ def build_parser() -> argparse.ArgumentParser:
     _add_file_choice(command("transform", _transform, "input", "output"), extracted="the input comes from 'extract'")
 
     load = command("load", _load, "input", "warehouse")
-    load.add_argument("--layout", choices=LAYOUTS, default="clean", help="CSV files of 36, 48 or 50 columns")
-    _add_file_choice(load, resume="skip files that are loaded already", transformed="the input comes from 'transform'")
+    _add_file_choice(
+        load,
+        resume="skip the files that are loaded, also according to adopted history, and retry refused ones",
+        transformed="read the Parquet copy that 'transform' wrote, and retry refused batches",
+    )
+    command("recover", _recover, "input", "output")
+    command("compact", _compact, "warehouse")
 
     command("analytics", _analytics, "data", "output")
     _add_response_source(command("run", _run, "work", "warehouse"))

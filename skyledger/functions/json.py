@@ -4,16 +4,31 @@ Documents are parsed to ``variant``, which keeps an absent key, an explicit null
 the wrong type apart. Spark's parsers stop after the first value and ignore what follows it, so
 the text is parsed as ``[text, [checksum]]``: the checksum comes out second only if the text is
 exactly one complete value.
+
+Of a repeated key, the last value counts. A text that the parser refuses is tried once more with
+its outsized parts reduced (see ``json_tokens``), so size alone never makes it corrupt. The parsing
+functions take the name of a column.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from skyledger.functions.json_tokens import MAX_NUMBER, element_texts, let, within_limits
+
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_WITH_CHECKSUM = "concat('[', attempt, ',[', string(xxhash64(attempt)), ']]')"
+_VALUE = let(
+    "pair",
+    f"try_parse_json({_WITH_CHECKSUM})",
+    "if(try_variant_get(pair, '$[1][0]', 'bigint') = xxhash64(attempt), try_variant_get(pair, '$[0]'), NULL)",
+)
+_ELEMENTS = let(
+    "pair",
+    f"from_json({_WITH_CHECKSUM}, 'array<array<variant>>', {_STRICT})",
+    "if(try_cast(get(get(pair, 1), 0) AS bigint) = xxhash64(attempt), get(pair, 0), NULL)",
+)
 _KIND_BY_FIRST_CHARACTER = {
     "{": "object",
     "[": "array",
@@ -29,42 +44,45 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _with(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, evaluating ``value`` once however often the body uses it."""
-    return F.get(F.transform(F.array(value), body), 0)
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the session's parsers keep the last value of a repeated key. Spark has no option for it per call."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _with_checksum(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit(",["), F.xxhash64(text).cast("string"), F.lit("]]"))
+def _parsed(column: str, parse: str, result_type: str) -> Column:
+    """Apply SQL on ``attempt`` to the text and, if that gives null, to the ``reduced`` text."""
+    allow_repeated_keys(SparkSession.active())
+    text = f"`{column}`"
+    attempt = f"if(reduced, if(octet_length({text}) > {MAX_NUMBER}, {within_limits(text)}, NULL), {text})"
+    step = f"(parsed, reduced) -> coalesce(parsed, {let('attempt', attempt, parse)})"
+    return F.expr(f"aggregate(array(false, true), cast(NULL AS {result_type}), {step})")
 
 
-def parse_value(text: Column) -> Column:
+def parse_value(column: str) -> Column:
     """The text as a variant; SQL null unless it is exactly one complete JSON value."""
-
-    def unwrap(pair: Column) -> Column:
-        complete = F.try_variant_get(pair, "$[1][0]", "bigint") == F.xxhash64(text)
-        return F.when(complete, value_at(pair, "$[0]"))
-
-    return _with(F.try_parse_json(_with_checksum(text)), unwrap)
+    return _parsed(column, _VALUE, "variant")
 
 
-def parse_object(text: Column) -> Column:
+def parse_object(column: str) -> Column:
     """The text as a variant; SQL null unless it is exactly one complete JSON object."""
-    return F.when(text.rlike(r"^\s*\{"), parse_value(text))
+    return F.when(F.col(column).rlike(r"^\s*\{"), parse_value(column))
 
 
-def parse_array(text: Column) -> Column:
+def parse_array(column: str) -> Column:
     """The elements as ``array<variant>``; null unless the text is exactly one complete JSON array.
 
     Each element becomes a variant of its own, so the size limit on variants doesn't apply to the
     array as a whole.
     """
+    return _parsed(column, _ELEMENTS, "array<variant>")
 
-    def unwrap(pair: Column) -> Column:
-        complete = F.get(F.get(pair, 1), 0).try_cast("bigint") == F.xxhash64(text)
-        return F.when(complete, F.get(pair, 0))
 
-    return _with(F.from_json(_with_checksum(text), "array<array<variant>>", _STRICT), unwrap)
+def parse_array_with_texts(column: str) -> Column:
+    """``parse_array`` as structs of the ``record`` and its JSON text, the ``payload``, which is never reduced."""
+    texts = f"if(reduced, {element_texts(f'`{column}`')}, transform(records, one -> to_json(one)))"
+    fields = "'record', record, 'payload', payload"
+    both = let("records", _ELEMENTS, f"zip_with(records, {texts}, (record, payload) -> named_struct({fields}))")
+    return _parsed(column, both, "array<struct<record: variant, payload: string>>")
 
 
 def kind_of(compact_json: Column) -> Column:

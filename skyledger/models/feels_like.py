@@ -35,18 +35,21 @@ def estimate(model: LinearModel) -> Column:
     return F.col("temp_celsius") + model.score(TERMS)
 
 
-def fill_feels_like(facts: DataFrame, model_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
+def fill_feels_like(
+    facts: DataFrame, model_dir: str, train_before: datetime = TRAIN_BEFORE, max_difference: float = 40
+) -> DataFrame:
     """Train on the earlier readings and estimate for all that have the three inputs.
 
     ``role`` tells 'train' and 'test' rows from those to 'fill'. Publishes the ``model`` and its
-    ``errors`` on the test rows, beside those of taking the actual temperature.
+    ``errors`` on the test rows, beside those of taking the actual temperature. In training, the two
+    temperatures count as at most ``max_difference`` degrees apart, so sensor errors don't dominate.
     """
     actual = F.col("feels_like_celsius")
     is_early = F.col("dt_datetime") < time_literal(train_before)
     role = F.when(actual.isNull(), "fill").when(is_early, "train").otherwise("test")
     rows = nan_as_null(facts).dropna(subset=_INPUTS).withColumn("role", role)
 
-    difference = F.expr(bounded("feels_like_celsius - temp_celsius", -40, 40, 0))
+    difference = F.expr(bounded("feels_like_celsius - temp_celsius", -max_difference, max_difference, 0))
     model = fit_least_squares(rows.where("role = 'train'"), TERMS, difference)
     model.save(facts.sparkSession, f"{model_dir}/model")
 

@@ -61,17 +61,21 @@ def _split(examples: DataFrame, cut_off: datetime) -> tuple[DataFrame, DataFrame
     return examples.where(F.col("later.dt_datetime") < moment), examples.where(F.col("dt_datetime") >= moment)
 
 
-def temperature_forecast(facts: DataFrame, model_dir: str, cut_off: datetime = CUT_OFF) -> DataFrame:
+def temperature_forecast(
+    facts: DataFrame, model_dir: str, cut_off: datetime = CUT_OFF, max_change: float = 15
+) -> DataFrame:
     """Learn how temperature changes with the time of day, and forecast the test period.
 
-    Publishes the ``model`` and its ``errors``, beside those of forecasting no change.
+    Publishes the ``model`` and its ``errors``, beside those of forecasting no change. In training, a
+    change counts as at most ``max_change`` degrees.
     """
     inputs = ("temp_celsius", "humidity_percent", "cloudiness_percent", "latitude", "longitude", "timezone_offset_sec")
     examples = _examples(facts, "temp_celsius", *inputs).withColumn("actual_temp", F.col("later.temp_celsius"))
     training, testing = _split(examples.dropna(subset=["temp_celsius", "actual_temp"]), cut_off)
 
     # Larger changes are sensor spikes, which must not dominate a least-squares fit.
-    model = fit_least_squares(training, TEMPERATURE_TERMS, F.expr(bounded("actual_temp - temp_celsius", -15, 15, 0)))
+    change = F.expr(bounded("actual_temp - temp_celsius", -max_change, max_change, 0))
+    model = fit_least_squares(training, TEMPERATURE_TERMS, change)
     model.save(facts.sparkSession, f"{model_dir}/model")
 
     def mae(name: str) -> Column:

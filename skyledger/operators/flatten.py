@@ -59,7 +59,7 @@ def _defect() -> str:
 
 def parse_records(payloads: DataFrame) -> DataFrame:
     """Add ``record`` to rows that have a ``payload``; it is null where that is not JSON."""
-    return payloads.withColumn("record", json.evaluated_once(json.parse_value(F.col("payload"))))
+    return payloads.withColumn("record", json.evaluated_once(json.parse_value("payload")))
 
 
 def inspect_records(records: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -97,3 +97,18 @@ def with_running_totals(rows: DataFrame, order: Order, **totals: str) -> DataFra
         return _by_slice(slices, accumulate((row[name] for row in slices), initial=0), summed.schema[name].dataType)
 
     return summed.withColumns({name: F.col(name) + carried(name) for name in totals}).drop(SLICE)
+
+
+def with_running_aggregates(rows: DataFrame, order: Order, **aggregates: Callable[[str], Column]) -> DataFrame:
+    """Replace each named column by its aggregate, such as ``sum`` or ``max``, up to and including the row.
+
+    Each slice works on its own rows, led by one more row that stands for all slices before it.
+    """
+    sliced = materialize(in_slices(rows, order))
+    slices = sliced.groupBy(SLICE).agg(*(combine(name).alias(name) for name, combine in aggregates.items()))
+    earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    leads = slices.withColumns({name: combine(name).over(earlier) for name, combine in aggregates.items()})
+    led = sliced.unionByName(leads.withColumn("_leads", F.lit(True)), allowMissingColumns=True)
+    so_far = Window.partitionBy(SLICE).orderBy(F.desc("_leads"), *order).rowsBetween(Window.unboundedPreceding, 0)
+    running = led.withColumns({name: combine(name).over(so_far) for name, combine in aggregates.items()})
+    return running.where(F.isnull("_leads")).drop(SLICE, "_leads")

@@ -9,7 +9,7 @@ only below a checked size. Larger groups are searched as in Floyd and Rivest's s
 3. The bins are ranked in slices, and the wanted ranks are looked up.
 
 The sample affects only the cost. Should a rank fall outside its bracket, the search is repeated
-with a bin for every value.
+with a bin for every value. Count, mean and deviation come from the same aggregates at every size.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.ordering import SLICE, in_slices
@@ -29,14 +29,13 @@ IN_MEMORY_VALUES = 250_000
 BRACKET_REACH = 6
 
 
+def _moments() -> list[Column]:
+    return [F.count("*").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std")]
+
+
 def _describe_in_memory(values: DataFrame, key: str, quantiles: Mapping[str, float]) -> DataFrame:
     exact = F.percentile("value", [float(fraction) for fraction in quantiles.values()])
-    return values.groupBy(key).agg(
-        F.count("*").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        *(exact[index].alias(name) for index, name in enumerate(quantiles)),
-    )
+    return values.groupBy(key).agg(*_moments(), *(exact[index].alias(name) for index, name in enumerate(quantiles)))
 
 
 def _bracketed(values: DataFrame, key: str, quantiles: Mapping[str, float], largest_group: int) -> DataFrame:
@@ -55,16 +54,10 @@ def _bracketed(values: DataFrame, key: str, quantiles: Mapping[str, float], larg
 
 
 def _slice_summaries(bins: DataFrame, key: str) -> DataFrame:
-    """Per slice of a group: how many values come ``before`` it, and the group's ``n`` and ``mean``."""
-    group = Window.partitionBy(key)
-    size, total = F.sum("size"), F.sum(F.col("centre") * F.col("size"))
-    n = F.sum(size).over(group)
-    # Held within the range, the mean of equal values is exact and their deviation exactly 0.
-    least, greatest = F.min(F.min("least")).over(group), F.max(F.max("greatest")).over(group)
+    """Per slice of a group: how many values come ``before`` it, and the group's ``n``."""
+    group, size = Window.partitionBy(key), F.sum("size")
     return bins.groupBy(key, SLICE).agg(
-        (F.sum(size).over(group.orderBy(SLICE)) - size).alias("before"),
-        n.alias("n"),
-        F.least(F.greatest(F.sum(total).over(group) / n, least), greatest).alias("mean"),
+        (F.sum(size).over(group.orderBy(SLICE)) - size).alias("before"), F.sum(size).over(group).alias("n")
     )
 
 
@@ -86,8 +79,6 @@ def _describe_in_bins(values: DataFrame, key: str, quantiles: Mapping[str, float
         F.count("*").alias("size"),
         F.min("value").alias("least"),
         F.max("value").alias("greatest"),
-        F.expr("if(stretch = 0, min(value), avg(value))").alias("centre"),
-        F.var_pop("value").alias("variance"),
     )
     bins = materialize(bins.drop("stretch", "single"))
     bins = materialize(in_slices(bins, [key, "least"]))
@@ -95,11 +86,9 @@ def _describe_in_bins(values: DataFrame, key: str, quantiles: Mapping[str, float
     return (
         bins.join(_slice_summaries(bins, key), [key, SLICE])
         .withColumn("reached", F.col("before") + in_slice)
-        .groupBy(key, "n", "mean")
-        .agg(
-            F.expr("sqrt(try_divide(sum(size * (variance + pow(centre - mean, 2))), n - 1))").alias("std"),
-            *(F.expr(_quantile(fraction)).alias(name) for name, fraction in quantiles.items()),
-        )
+        .groupBy(key, "n")
+        .agg(*(F.expr(_quantile(fraction)).alias(name) for name, fraction in quantiles.items()))
+        .drop("n")
     )
 
 
@@ -115,6 +104,6 @@ def describe_groups(
     if largest_group <= IN_MEMORY_VALUES:
         return _describe_in_memory(values, key, quantiles)
     described = materialize(_describe_in_bins(_bracketed(values, key, quantiles, largest_group), key, quantiles))
-    if described.where(" OR ".join(f"{name} IS NULL" for name in quantiles)).isEmpty():
-        return described
-    return _describe_in_bins(values.withColumn("stretch", F.lit(0)), key, quantiles)
+    if not described.where(" OR ".join(f"{name} IS NULL" for name in quantiles)).isEmpty():
+        described = _describe_in_bins(values.withColumn("stretch", F.lit(0)), key, quantiles)
+    return values.groupBy(key).agg(*_moments()).join(described, key)

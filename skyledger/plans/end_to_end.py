@@ -18,15 +18,16 @@ from skyledger import schemas
 from skyledger.functions import json
 from skyledger.functions.times import time_literal, utc_now
 from skyledger.operators.flatten import inspect_records
-from skyledger.operators.ordering import first_per_key, with_running_totals
+from skyledger.operators.ordering import first_per_key
 from skyledger.plans.analytics import run_analytics
 from skyledger.plans.extract import run_extraction
-from skyledger.plans.load import TRIAL_LOAD_TIME, batches_of, load_batches, without_loaded
+from skyledger.plans.load import TRIAL_LOAD_TIME, batches_of, load_batches, without_settled
 from skyledger.plans.transform import run_transformation
-from skyledger.reports.kpis import SUMS, kpis_from_sums, partial_kpis
+from skyledger.reports.kpis import kpis_after_each_run
 from skyledger.session import run_together
 from skyledger.sources.run_logs import parse_runs, with_document
-from skyledger.sources.scratch import scratch_path
+from skyledger.sources.scratch import scratch_path, scratch_scope
+from skyledger.sources.service import LiveFetch, fetch_responses
 from skyledger.sources.tables import read_table, trial_warehouse
 from skyledger.sources.versioned import VersionedTable
 from skyledger.sources.warehouse import WAREHOUSE_TABLES, Warehouse
@@ -39,6 +40,7 @@ class _Journal:
 
     def __init__(self, runs: DataFrame):
         self._runs = runs
+        self._shared_by = runs.agg(F.count("*")).scalar()
         self._started = utc_now()
         self._seconds: dict[str, float] = {}
 
@@ -61,7 +63,7 @@ class _Journal:
         self._runs = self._runs.join(entries, "run_id", "left")
 
     def logs(self) -> DataFrame:
-        """One log file per run. Durations are those of the pass that the runs shared."""
+        """One log file per run. Durations are those of the whole pass, which ``runs_in_pass`` runs shared."""
         ended = utc_now()
         error, stages = F.lit(None).cast("string"), []
         for name, seconds in self._seconds.items():
@@ -75,6 +77,7 @@ class _Journal:
             F.lit((ended - self._started).total_seconds()).alias("duration_seconds"),
             _status(error).alias("status"),
             error.alias("error"),
+            self._shared_by.alias("runs_in_pass"),
             F.struct(*stages).alias("stages"),
         )
         return self._runs.select(
@@ -88,50 +91,50 @@ def _status(error: Column) -> Column:
     return F.when(error.isNull(), "success").otherwise("failed")
 
 
-def _history_after_each(facts: DataFrame, runs: DataFrame) -> DataFrame:
-    """The sums behind the KPIs over the whole fact table, as each of the runs left it."""
-    batches = partial_kpis(facts, "source_file")
-    # Facts from before these runs get no run id, which sorts first.
-    batches = batches.join(runs.select("run_id"), F.col("source_file") == F.col("run_id"), "full")
-    per_run = batches.groupBy("run_id").agg(*(F.sum(name).alias(f"own_{name}") for name in SUMS))
-    return with_running_totals(per_run, ["run_id"], **{name: f"own_{name}" for name in SUMS})
-
-
 def _run_stages(
-    responses: DataFrame, warehouse: Warehouse, work_dir: str, loaded_at: datetime, journal: _Journal
+    source: DataFrame | LiveFetch, warehouse: Warehouse, work_dir: str, loaded_at: datetime, journal: _Journal
 ) -> None:
+    landing_dir, processed_dir, reports_dir = (f"{work_dir}/{name}" for name in ("landing", "processed", "reports"))
     with journal.stage("extraction"):
-        landed = run_extraction(responses, f"{work_dir}/landing")
-        nothing_came = F.when(F.col("successful") == 0, "no request succeeded")
-        journal.note("extraction", landed.counts, nothing_came, records=F.col("successful"))
+        landed = run_extraction(fetch_responses(*source) if isinstance(source, LiveFetch) else source, landing_dir)
+        error = F.when(F.col("successful") == 0, "No data extracted")
+        journal.note("extraction", landed.counts, error, records=F.col("successful"), filepath=F.lit(landing_dir))
 
     with journal.stage("transformation"):
-        processed = run_transformation(inspect_records(landed.records()), f"{work_dir}/processed", quality_report=False)
+        processed = run_transformation(inspect_records(landed.records()), processed_dir, quality_report=False)
         journal.note(
             "transformation",
             processed.counts.withColumn("run_id", F.col("source_file")),
             F.when(F.col("records_input") == 0, "no reading is well-formed"),
+            # The audit knows a batch by this name, which is what reconciliation matches.
             filepath=F.col("source_file"),
+            output_path=F.lit(processed_dir),
             **{name: F.col(name) for name in ("records_input", "records_output", "columns")},
         )
 
     with journal.stage("loading"):
-        batches = without_loaded(batches_of(processed.counts.where("records_input > 0")), warehouse)
+        batches = without_settled(batches_of(processed.counts.where("records_input > 0")), warehouse)
         load_batches(warehouse, processed.readings, batches, loaded_at)
         attempts = warehouse.own_loads().withColumnRenamed("source_file", "run_id")
         audit = first_per_key(attempts, ["run_id"], [F.desc("id")])
-        journal.note("loading", audit, F.col("error_message"), records_loaded=F.col("records_loaded"))
+        figures = {"records_loaded": F.col("records_loaded"), "warehouse_path": F.lit(warehouse.root)}
+        journal.note("loading", audit, F.col("error_message"), **figures)
 
     with journal.stage("analytics"):
         facts = warehouse.facts()
         history, _ = run_together(
             warehouse.spark,
-            lambda: _history_after_each(facts, landed.counts),
-            lambda: run_analytics(facts, f"{work_dir}/reports"),
+            lambda: kpis_after_each_run(facts, landed.counts),
+            lambda: run_analytics(facts, reports_dir),
+        )
+        journal.note(
+            "analytics",
+            history,
+            F.lit(None).cast("string"),
+            records_analyzed=F.col("records_analyzed"),
+            dashboard_path=F.lit(reports_dir),
+            kpis=F.struct(*history.drop("run_id", "records_analyzed").columns),
         )
-        kpis, no_error = kpis_from_sums(F.col), F.lit(None).cast("string")
-        records = kpis.pop("records_analyzed")
-        journal.note("analytics", history, no_error, records_analyzed=records, kpis=F.struct(*kpis.values()))
 
 
 def _log_table(spark: SparkSession, work_dir: str) -> VersionedTable:
@@ -143,20 +146,26 @@ def read_run_logs(spark: SparkSession, work_dir: str) -> DataFrame:
     return _log_table(spark, work_dir).latest_per("file_name")
 
 
-def run_end_to_end(responses: DataFrame, warehouse: Warehouse, work_dir: str, loaded_at: datetime) -> DataFrame:
-    """Extract, transform, load and analyse every run that has not succeeded yet; returns all logs.
+def run_end_to_end(
+    source: DataFrame | LiveFetch, warehouse: Warehouse, work_dir: str, loaded_at: datetime
+) -> DataFrame:
+    """Extract, transform, load and analyse a live fetch, or every recorded run that has not succeeded yet.
 
-    Logs are written even if a stage raises. After a restart, a run whose facts are already in the
-    warehouse is not loaded again.
+    Returns all logs. They are written even if the fetch or a stage raises. After a restart, a run that
+    the warehouse has loaded or refused is not offered to it again.
     """
     spark = warehouse.spark
-    done = parse_runs(read_run_logs(spark, work_dir)).where("status = 'success'").select("run_id")
-    waiting = responses.join(done, "run_id", "left_anti")
-    journal = _Journal(waiting.select("run_id").distinct())
-    try:
-        _run_stages(waiting, warehouse, work_dir, loaded_at, journal)
-    finally:
-        _log_table(spark, work_dir).write(journal.logs())
+    if isinstance(source, LiveFetch):
+        journal = _Journal(spark.range(1).select(F.lit(source.run_id).alias("run_id")))
+    else:
+        done = parse_runs(read_run_logs(spark, work_dir)).where("status = 'success'").select("run_id")
+        source = source.join(done, "run_id", "left_anti")
+        journal = _Journal(source.select("run_id").distinct())
+    with scratch_scope(spark):
+        try:
+            _run_stages(source, warehouse, work_dir, loaded_at, journal)
+        finally:
+            _log_table(spark, work_dir).write(journal.logs())
     return read_run_logs(spark, work_dir)
 
 
@@ -177,8 +186,39 @@ def run_outcomes(logs: DataFrame) -> DataFrame:
     )
 
 
-def end_to_end_run_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take every recorded run through all four stages on top of the stored tables; lists the outcomes."""
+def run_records(logs: DataFrame) -> DataFrame:
+    """One line per run log: how it ended, the twelve KPIs after it, and where its outputs lie."""
+    log = F.col("document")
+
+    def kpis(kind: str, *names: str) -> list[Column]:
+        return [F.try_variant_get(log, f"$.stages.analytics.kpis.{name}", kind).alias(name) for name in names]
+
+    return with_document(logs).select(
+        json.text_at(log, "$.run_id").alias("run_id"),
+        json.text_at(log, "$.status").alias("status"),
+        F.size(json.members_at(log, "$.stages")).alias("stages_logged"),
+        json.text_at(log, "$.error").alias("error"),
+        *kpis("bigint", "total_cities", "total_countries"),
+        *kpis("double", "avg_temperature", "max_temperature", "min_temperature", "avg_humidity", "avg_wind_speed"),
+        *kpis("bigint", "cities_with_rain"),
+        *kpis("string", "hottest_city", "coldest_city", "most_humid_city", "windiest_city"),
+        json.text_at(log, "$.stages.extraction.filepath").alias("raw_path"),
+        json.text_at(log, "$.stages.transformation.output_path").alias("processed_path"),
+        json.text_at(log, "$.stages.analytics.dashboard_path").alias("report_path"),
+    )
+
+
+def _trial_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir, *WAREHOUSE_TABLES)
     responses = read_table(spark, data_dir, "api_responses")
-    return run_outcomes(run_end_to_end(responses, warehouse, scratch_path(spark, "runs"), TRIAL_LOAD_TIME))
+    return run_end_to_end(responses, warehouse, scratch_path(spark, "runs"), TRIAL_LOAD_TIME)
+
+
+def end_to_end_run_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take every recorded run through all four stages on top of the stored tables; lists the outcomes."""
+    return run_outcomes(_trial_logs(spark, data_dir))
+
+
+def complete_run_records_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take every recorded run through all four stages; lists the KPIs after each and where its outputs lie."""
+    return run_records(_trial_logs(spark, data_dir))

@@ -52,6 +52,8 @@ class IncrementalTable(ABC):
 
     def update(self, readings: DataFrame) -> None:
         """Take in the batches of ``readings`` that the table has not seen."""
+        if not self.batches.versions():
+            raise RuntimeError("Build the table from the facts before updating it.")
         readings = _dated(readings)
         seen = self.batches.read().select("source_file")
         new = materialize(readings.select("source_file", "date").distinct().join(seen, "source_file", "left_anti"))

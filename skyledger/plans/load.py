@@ -13,7 +13,6 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from skyledger import schemas
 from skyledger.functions.text import base_name
@@ -21,12 +20,15 @@ from skyledger.functions.times import time_literal
 from skyledger.functions.weather import observation_date
 from skyledger.operators.constraints import first_violation, has_city, shared_names
 from skyledger.operators.dimension import upsert_cities
+from skyledger.operators.enrich import enrich_readings
 from skyledger.operators.ordering import position_block, with_running_totals
+from skyledger.plans.transform import run_transformation
 from skyledger.reports.warehouse_health import warehouse_statistics
 from skyledger.session import run_together, shuffle_partitions
-from skyledger.sources.folders import restore_archive
-from skyledger.sources.processed import check_csv_files, parse_csv_files
-from skyledger.sources.scratch import materialize, scratch_path
+from skyledger.sources.folders import read_folder, restore_archive
+from skyledger.sources.processed import check_csv_files, has_export, parse_csv_files, read_export
+from skyledger.sources.raw_batches import inspect_batches
+from skyledger.sources.scratch import materialize, scratch_path, scratch_scope
 from skyledger.sources.tables import read_table, trial_warehouse
 from skyledger.sources.versioned import VersionedTable, no_rows, publish
 from skyledger.sources.warehouse import FACTS, LOADS, WAREHOUSE_TABLES, LastIds, Warehouse
@@ -100,32 +102,39 @@ def load_batches(
     batch is audited as failed and the exception is raised again.
     """
     started = time.monotonic()
+    warehouse.publish_facts()
     readings = readings.withColumn("block", position_block("source_pos"))
     error = F.lit(None).cast("string") if facts_only else first_violation()
     plan = partial(_plan_blocks, readings, batches, error)
     blocks, last_ids = run_together(warehouse.spark, plan, warehouse.last_ids)
-    planned, new_facts = blocks.agg(F.count("*"), F.sum("accepted")).first()
-    if not planned:
+    loads, new_facts = blocks.agg(F.count("opens_batch"), F.sum("accepted")).first()
+    if not loads:
         return no_rows(warehouse.spark, schemas.LOAD_HISTORY)
     accepted = readings.join(blocks.where(F.isnull("error")), _BLOCK)
     version = warehouse.next_version()
 
     def write_facts() -> None:
-        warehouse.fact_table.write(_as_facts(accepted, last_ids, loaded_at, new_facts), version)
+        warehouse.pending_facts.write(_as_facts(accepted, last_ids, loaded_at, new_facts), version)
 
     def write_cities() -> None:
         if not facts_only:
             warehouse.city_table.write(upsert_cities(warehouse.cities(), accepted, loaded_at), version)
 
+    def write_audit(outcomes: DataFrame, audit_version: int, retry: bool) -> None:
+        audit = _as_audit(outcomes, last_ids, loaded_at, time.monotonic() - started)
+        notes = {"loads_in_pass": F.lit(loads).cast("bigint"), "retry": F.lit(retry)}
+        warehouse.load_table.write(audit.withColumns(notes), audit_version)
+
     try:
         run_together(warehouse.spark, write_facts, write_cities)
     except Exception as failure:
         nothing = F.lit(0).cast("bigint")
         failed = blocks.withColumns({"error": F.lit(str(failure)), "accepted": nothing, "facts_so_far": nothing})
         # Under a version of its own, this audit commits nothing of what was half written.
-        warehouse.load_table.write(_as_audit(failed, last_ids, loaded_at, time.monotonic() - started), version + 1)
+        write_audit(failed, version + 1, retry=True)
         raise
-    warehouse.load_table.write(_as_audit(blocks, last_ids, loaded_at, time.monotonic() - started), version)
+    write_audit(blocks, version, retry=False)
+    warehouse.publish_facts()
     return warehouse.load_table.read([version]).select(*schemas.LOAD_HISTORY.names)
 
 
@@ -143,24 +152,43 @@ def without_loaded(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
     return batches.join(_loaded(warehouse), "source_file", "left_anti")
 
 
-def load_csv_files(
-    warehouse: Warehouse, files: DataFrame, loaded_at: datetime, layout: StructType = schemas.READING
-) -> LoadReport:
+def without_settled(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The rows whose ``source_file`` was neither loaded nor refused. Only a failure in writing is tried again."""
+    return batches.join(warehouse.own_loads().where("retry IS NOT TRUE"), "source_file", "left_anti")
+
+
+def load_folder(warehouse: Warehouse, folder: str, loaded_at: datetime) -> DataFrame:
+    """Load what is new in a folder of CSV and return the audit rows; a restart repeats nothing.
+
+    In the output folder of a transformation, each raw batch is one load, in its newest form. In any
+    other folder, each ``.csv`` file of 36 or 48 columns is one.
+    """
+    spark = warehouse.spark
+    with scratch_scope(spark):
+        if has_export(spark, folder, "csv"):
+            exported = read_export(spark, folder, "csv")
+            readings = materialize(exported.replace("", None, schemas.READING.names))
+            batches = batches_of(readings)
+        else:
+            files = read_folder(spark, folder, "*.csv")
+            readings, batches = materialize(parse_csv_files(files)), check_csv_files(files)
+        return load_batches(warehouse, readings, without_settled(batches, warehouse), loaded_at)
+
+
+def load_csv_files(warehouse: Warehouse, files: DataFrame, loaded_at: datetime) -> LoadReport:
     """Load every given CSV file, even one that was loaded before. Shared names are only reported."""
-    readings = materialize(parse_csv_files(files, layout))
+    readings = materialize(parse_csv_files(files))
     reports = f"{warehouse.root}/load_reports"
     audit, shared = run_together(
         warehouse.spark,
-        partial(load_batches, warehouse, readings, check_csv_files(files, layout), loaded_at),
+        partial(load_batches, warehouse, readings, check_csv_files(files), loaded_at),
         partial(publish, shared_names(readings, warehouse.cities()), f"{reports}/shared_names"),
     )
     statistics = warehouse_statistics(warehouse.facts(), warehouse.cities(), warehouse.loads())
     return LoadReport(audit, shared, publish(statistics, f"{reports}/statistics"))
 
 
-def resume_loads(
-    warehouse: Warehouse, files: DataFrame, loaded_at: datetime, layout: StructType = schemas.READING
-) -> DataFrame:
+def resume_loads(warehouse: Warehouse, files: DataFrame, loaded_at: datetime) -> DataFrame:
     """Load each CSV file exactly once, however often the job is stopped and started.
 
     Returns every file's ``outcome`` and its number of stored facts. A file is 'skipped' if the
@@ -174,7 +202,7 @@ def resume_loads(
     # Stored first, the list has a known size, so the files' content is shuffled only if it is long.
     to_do = materialize(names.join(skipped.union(_loaded(warehouse)), "file_name", "left_anti"))
     waiting = files.join(to_do, "file_name", "left_semi")
-    load_batches(warehouse, materialize(parse_csv_files(waiting, layout)), check_csv_files(waiting, layout), loaded_at)
+    load_batches(warehouse, materialize(parse_csv_files(waiting)), check_csv_files(waiting), loaded_at)
 
     outcomes = skipped.union(_loaded(warehouse)).groupBy("file_name").agg(F.min("outcome").alias("outcome"))
     stored = warehouse.loaded_facts().groupBy("source_file").count().toDF("file_name", "records_loaded")
@@ -214,6 +242,14 @@ def load_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.cities().join(counts, "city_id", "left").fillna(0, "fact_count")
 
 
+def transform_then_load_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transform the archived raw files, load the CSV that this writes, and list the new facts."""
+    warehouse, folder = trial_warehouse(spark, data_dir, *WAREHOUSE_TABLES), scratch_path(spark, "processed")
+    run_transformation(inspect_batches(restore_archive(spark, data_dir, "raw_files")), folder, quality_report=False)
+    load_folder(warehouse, folder, TRIAL_LOAD_TIME)
+    return enrich_readings(warehouse.loaded_facts()).select("id", *schemas.PROCESSED_READING.names, "loaded_at")
+
+
 def load_audit_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting batches on top of the stored tables and list the audit rows that this adds."""
     warehouse = trial_warehouse(spark, data_dir, *WAREHOUSE_TABLES)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from skyledger.functions import json
 from skyledger.reports import runs
 from skyledger.session import run_together
-from skyledger.sources.folders import restore_archive
+from skyledger.sources.folders import restore, restore_archive, with_raw_bytes
 from skyledger.sources.run_logs import newest_logs, parse_logs
 from skyledger.sources.scratch import materialize, scratch_path
+from skyledger.sources.tables import read_table
 from skyledger.sources.versioned import publish
 
 
@@ -55,12 +56,13 @@ def run_monitor(files: DataFrame, output_dir: str) -> dict[str, DataFrame]:
 def quarantine_logs(files: DataFrame, output_dir: str) -> LogCheck:
     """Copy the logs that are not valid JSON into a quarantine table. The logs stay where they are."""
     content = F.col("content")
-    checked = files.withColumn("is_valid", json.parse_value(content).isNotNull()).select(
+    checked = with_raw_bytes(files).withColumn("is_valid", json.parse_value("content").isNotNull()).select(
         "file_name",
         "is_valid",
         F.zeroifnull(F.length(content)).cast("bigint").alias("n_chars"),
         "modified_at",
         F.when(~F.col("is_valid"), content).alias("content"),
+        "raw_bytes",
     )
     checked = materialize(checked)
     corrupt = checked.where("NOT is_valid").drop("is_valid", "n_chars")
@@ -70,12 +72,13 @@ def quarantine_logs(files: DataFrame, output_dir: str) -> LogCheck:
         partial(publish, corrupt, f"{output_dir}/quarantine"),
         partial(publish, counts, f"{output_dir}/counts"),
     )
-    return LogCheck(checked.drop("modified_at", "content"), corrupt, counts)
+    return LogCheck(checked.drop("modified_at", "content", "raw_bytes"), corrupt, counts)
 
 
 def monitor_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the archived log folder, build the dashboard and return its status row."""
-    return run_monitor(restore_archive(spark, data_dir, "run_logs"), scratch_path(spark, "monitor"))["status"]
+    """Restore the newest archived logs, build the dashboard and return its status row."""
+    newest = newest_logs(read_table(spark, data_dir, "run_logs", heavy_work=False), runs.FAILURE_WINDOW)
+    return run_monitor(restore(newest), scratch_path(spark, "monitor"))["status"]
 
 
 def quarantine_run_logs_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,9 @@ from skyledger.operators.enrich import enrich_readings
 from skyledger.reports.quality import QUALITY_REPORTS
 from skyledger.session import run_together
 from skyledger.sources.folders import pick_file, restore_archive
-from skyledger.sources.processed import export_readings
+from skyledger.sources.processed import batch_counts, export_readings, next_export_version
 from skyledger.sources.raw_batches import UNUSABLE_STATES, inspect_batches
-from skyledger.sources.scratch import materialize, scratch_path
+from skyledger.sources.scratch import materialize, scratch_path, scratch_scope
 from skyledger.sources.tables import read_table
 from skyledger.sources.versioned import publish
 
@@ -52,19 +52,22 @@ def run_transformation(
     Publishes ``parquet``, ``csv``, ``rejected``, ``counts`` and the tables of ``quality`` under
     ``output_dir``. Everything after the Parquet copy is computed from stored columns.
     """
-    inspected = materialize(inspected)
-    readings = export_readings(enrich_readings(clean_readings(inspected, ranges)), output_dir, "parquet")
+    spark = inspected.sparkSession
+    version = next_export_version(spark, output_dir)
 
     def report_quality(name: str) -> None:
         publish(QUALITY_REPORTS[name](readings.drop(*schemas.SOURCE.names)), f"{output_dir}/quality/{name}")
 
-    counts, *_ = run_together(
-        inspected.sparkSession,
-        lambda: publish(_batch_counts(inspected, readings), f"{output_dir}/counts"),
-        lambda: publish(rejected(inspected), f"{output_dir}/rejected"),
-        lambda: export_readings(readings, output_dir, "csv"),
-        *(partial(report_quality, name) for name in QUALITY_REPORTS if quality_report),
-    )
+    with scratch_scope(spark):
+        inspected = materialize(inspected)
+        readings = export_readings(enrich_readings(clean_readings(inspected, ranges)), output_dir, "parquet", version)
+        counts, *_ = run_together(
+            spark,
+            lambda: batch_counts(spark, output_dir).store(_batch_counts(inspected, readings), version),
+            lambda: publish(rejected(inspected), f"{output_dir}/rejected"),
+            lambda: export_readings(readings, output_dir, "csv", version),
+            *(partial(report_quality, name) for name in QUALITY_REPORTS if quality_report),
+        )
     return Transformation(readings, counts)
 
 

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import measure
 from skyledger.functions.weather import is_raining, observation_date, top_reading
+from skyledger.operators.ordering import with_running_aggregates
 from skyledger.sources.tables import read_table
 
 _MEASURES = ("temp_celsius", "humidity_percent", "wind_speed_mps")
 # The partial figures that combine by adding up.
 SUMS = ("readings", "rainy", *(f"{part}_{name}" for part in ("sum", "count") for name in _MEASURES))
+_RECORDS = ("hottest", "coldest", "most_humid", "windiest")
 
 
 def partial_kpis(facts: DataFrame, *by: str) -> DataFrame:
@@ -35,17 +37,21 @@ def partial_kpis(facts: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def kpis_from_sums(total: Callable[[str], Column]) -> dict[str, Column]:
-    """The KPIs that follow from the ``SUMS`` alone, given how to get the total of each."""
+def _kpis(total: Callable[[str], Column], best: Callable[[str], Column], names: Column) -> list[Column]:
+    """The KPIs, given how to get the total of a sum, the best of a record and the two distinct counts."""
     temp, humidity, wind = (F.try_divide(total(f"sum_{name}"), total(f"count_{name}")) for name in _MEASURES)
-    figures = {
-        "records_analyzed": F.zeroifnull(total("readings")),
-        "avg_temperature": temp,
-        "avg_humidity": humidity,
-        "avg_wind_speed": wind,
-        "cities_with_rain": F.zeroifnull(total("rainy")),
-    }
-    return {name: figure.alias(name) for name, figure in figures.items()}
+    return [
+        F.zeroifnull(total("readings")).alias("records_analyzed"),
+        names[0].alias("total_cities"),
+        names[1].alias("total_countries"),
+        temp.alias("avg_temperature"),
+        best("hottest")["score"].alias("max_temperature"),
+        (-best("coldest")["score"]).alias("min_temperature"),
+        humidity.alias("avg_humidity"),
+        wind.alias("avg_wind_speed"),
+        F.zeroifnull(total("rainy")).alias("cities_with_rain"),
+        *(best(record)["city_name"].alias(f"{record}_city") for record in _RECORDS),
+    ]
 
 
 def _distinct_names() -> Column:
@@ -58,19 +64,32 @@ def combine_kpis(partials: DataFrame, distinct_names: Column | None = None) -> D
     Unless they are grouped by city name and country, the two ``distinct_names`` counts must be given.
     """
     names = _distinct_names() if distinct_names is None else distinct_names
-    summed = kpis_from_sums(F.sum)
-    return partials.agg(
-        summed["records_analyzed"],
-        names[0].alias("total_cities"),
-        names[1].alias("total_countries"),
-        summed["avg_temperature"],
-        F.max("hottest")["score"].alias("max_temperature"),
-        (-F.max("coldest")["score"]).alias("min_temperature"),
-        summed["avg_humidity"],
-        summed["avg_wind_speed"],
-        summed["cities_with_rain"],
-        *(F.max(top)["city_name"].alias(f"{top}_city") for top in ("hottest", "coldest", "most_humid", "windiest")),
+    return partials.agg(*_kpis(F.sum, F.max, names))
+
+
+def kpis_after_each_run(facts: DataFrame, runs: DataFrame) -> DataFrame:
+    """The KPIs as they stood after each ``run_id``, whose facts have it as their ``source_file``.
+
+    All other facts count as earlier. A name is counted in the run in which it first appears.
+    """
+    runs = runs.select("run_id")
+
+    def by_run(batches: DataFrame) -> DataFrame:
+        return batches.join(runs, F.col("source_file") == F.col("run_id"), "left")
+
+    names = facts.select("source_file", F.posexplode(F.array("city_name", "country_code")).alias("kind", "name"))
+    names = by_run(names.where(F.isnotnull("name")).distinct())
+    debuts = names.groupBy("kind", "name").agg(F.min(F.struct("run_id"))["run_id"].alias("run_id"))
+    parts = by_run(partial_kpis(facts, "source_file")).unionByName(debuts, allowMissingColumns=True)
+    own = parts.unionByName(runs, allowMissingColumns=True).groupBy("run_id").agg(
+        *(F.sum(name).alias(name) for name in SUMS),
+        *(F.max(name).alias(name) for name in _RECORDS),
+        F.count_if(F.col("kind") == 0).alias("cities"),
+        F.count_if(F.col("kind") == 1).alias("countries"),
     )
+    aggregates = dict.fromkeys((*SUMS, "cities", "countries"), F.sum) | dict.fromkeys(_RECORDS, F.max)
+    so_far = with_running_aggregates(own, ["run_id"], **aggregates)
+    return so_far.select("run_id", *_kpis(F.col, F.col, F.array("cities", "countries")))
 
 
 def kpi_summary(facts: DataFrame) -> DataFrame:

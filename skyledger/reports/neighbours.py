@@ -13,6 +13,8 @@ from skyledger.sources.tables import read_table
 
 # A difference of exactly the tolerance must not become suspect through the order of addition.
 _SUMMATION_NOISE = 1e-10
+# Means beyond this, such as a sensor's fill value, are summed apart so that they don't swallow the others.
+_WILD_DEGREES = 1e4
 
 
 def _placed(cities: DataFrame) -> DataFrame:
@@ -42,24 +44,33 @@ def neighbour_temperature_check(
     )
     daily = materialize(daily.join(placed, "city_id"))
     near = neighbourhoods(placed, radius_km)
+    wild = F.abs("avg_temp") > _WILD_DEGREES
+    own = {
+        "cities": F.lit(1),
+        "total": F.when(~wild, F.col("avg_temp")).otherwise(0.0),
+        "wild_cities": wild.cast("int"),
+        "wild_total": F.when(wild, F.col("avg_temp")).otherwise(0.0),
+    }
     by_patch = (
         daily.join(near.members, "site")
         .groupBy("patch", "date")
-        .agg(F.count("*").alias("cities"), F.sum("avg_temp").alias("total"))
+        .agg(*(F.sum(value).alias(name) for name, value in own.items()))
     )
     # The largest aggregation, so it groups by plain columns, which hash much faster than a struct.
     by_site = (
         near.reach.select("site.*", "patch")
         .join(by_patch, "patch")
         .groupBy(*AXES, "date")
-        .agg(F.struct(*AXES).alias("site"), (F.sum("cities") - 1).alias("neighbours"), F.sum("total").alias("total"))
+        .agg(F.struct(*AXES).alias("site"), *(F.sum(name).alias(name) for name in own))
     )
-    neighbour_temp = (F.col("total") - F.col("avg_temp")) / F.col("neighbours")
-    return look_up(daily, by_site.where("neighbours > 0"), ["site", "date"]).select(
+    others = {name: F.col(name) - value for name, value in own.items()}
+    wild_total = F.when(others["wild_cities"] > 0, others["wild_total"]).otherwise(0.0)
+    neighbour_temp = (others["total"] + wild_total) / others["cities"]
+    return look_up(daily, by_site.where("cities > 1"), ["site", "date"]).select(
         "city_id",
         "date",
         "avg_temp",
-        "neighbours",
+        others["cities"].alias("neighbours"),
         neighbour_temp.alias("neighbour_temp"),
         (F.abs(F.col("avg_temp") - neighbour_temp) > tolerance + _SUMMATION_NOISE).alias("suspect"),
     )

@@ -25,9 +25,9 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NEXT_VALUE = rf'\G((?:[^"\d-]++|{_STRING}\s*+:)*+)(?:(?=(")){_STRING}|[-\d][-+.\deE]*+)'
 
 
-def _shape(text: Column) -> Column:
+def _shape(column: str) -> Column:
     """A JSON object with every string value replaced by "0" and every number by 0; else null."""
-    return F.when(parse_object(text).isNotNull(), F.regexp_replace(text, _NEXT_VALUE, r"$1$2\0$2"))
+    return F.when(parse_object(column).isNotNull(), F.regexp_replace(column, _NEXT_VALUE, r"$1$2\0$2"))
 
 
 def _count_paths(shape: str) -> Counter:
@@ -57,7 +57,7 @@ def _profile_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def structure_profile(payloads: DataFrame) -> DataFrame:
     """For each path and JSON type, how many values and how many of the objects have it."""
-    shapes = payloads.groupBy(_shape(F.col("payload")).alias("shape")).count()
+    shapes = payloads.groupBy(_shape("payload").alias("shape")).count()
     shapes = materialize(shapes).where(F.isnotnull("shape"))
     objects = shapes.agg(F.sum("count")).scalar()
     return (

@@ -18,6 +18,7 @@ from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import read_table
 
 URL_SETTING = "spark.skyledger.jdbc.url"
+TABLE_SETTING, DEFAULT_TABLE = "spark.skyledger.jdbc.table", "skyledger_readings"
 ROWS_PER_INSERT = 1000
 
 # An evenly spread column to split parallel reads on; every natural column is skewed.
@@ -65,9 +66,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
             spark.read.jdbc(f"{url};drop=true", "sys.systables")
 
 
-def round_trip(readings: DataFrame, database: Database) -> DataFrame:
-    """Append the readings to a new table and return a stored copy of what the database holds."""
-    table = f"readings_{uuid.uuid4().hex}"
+def round_trip(readings: DataFrame, database: Database, table: str = DEFAULT_TABLE) -> DataFrame:
+    """Append the readings to a table and return a stored copy of all that it then holds."""
     append_readings(readings, database, table)
     return materialize(read_readings(readings.sparkSession, database, table))
 
@@ -76,6 +76,6 @@ def database_roundtrip_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass the waiting readings through the database in ``spark.skyledger.jdbc.url``, or an embedded one."""
     staged = read_table(spark, data_dir, "staged_readings")
     if url := spark.conf.get(URL_SETTING, None):
-        return round_trip(staged, Database(url))
+        return round_trip(staged, Database(url), spark.conf.get(TABLE_SETTING, DEFAULT_TABLE))
     with embedded_database(spark) as database:
         return round_trip(staged, database)

@@ -51,7 +51,19 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern."""
     system, location = resolve(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+    found = system.globStatus(location)
+    if not found:
+        return []
+    # Joined in the JVM, the paths cost one call instead of three each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a path that is not taken yet."""
+    system, location = resolve(spark, source)
+    if exists(spark, target) or not system.rename(location, resolve(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}.")
 
 
 class Listed(NamedTuple):

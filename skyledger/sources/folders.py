@@ -2,13 +2,17 @@
 
 Raw batches, processed CSV files and run logs all arrive as many modest files, each of which is
 accepted or refused as a whole. The jobs take them in this shape, whether they come from a folder
-or from an archive table that packs a folder into Parquet. ``content`` is null for a file that is
-not UTF-8. Files from a folder also have their ``size`` in bytes, which must stay below 2 GB,
-Spark's limit for one value.
+or from an archive table that packs a folder into Parquet. Files from a folder also have their
+``size`` in bytes.
+
+``content`` is null for a file that cannot be read, so the jobs report it and go on. That is one
+which is not UTF-8, and which then keeps its ``raw_bytes``; one of 2 GB or more, Spark's limit for a
+value; or one whose name starts with an underscore or a dot, which Spark hides.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -19,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.json import allow_repeated_keys
 from skyledger.functions.times import epoch_micros, from_epoch_micros
 from skyledger.schemas import FILE, SOURCE
 from skyledger.session import shuffle_partitions
@@ -29,6 +34,7 @@ from skyledger.sources.versioned import no_rows
 
 # A few thousand readings, or some seconds of parsing.
 LARGE_FILE_BYTES = 4 << 20
+MAX_FILE_BYTES = 2_000_000_000
 
 # The most that one task should read from a folder.
 _TASK_BYTES, _TASK_FILES = 128 << 20, 1000
@@ -38,6 +44,10 @@ _NOT_UTF8 = b"\xff"
 # behind a marker.
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*(?<!_)")
 _ENCODED = "~~"
+# If that makes a name too long, the file is stored under a hash, and its name in this subfolder.
+_LONG_NAMES, _MAX_NAME_BYTES = f"{_ENCODED}names", 240
+_HIDDEN = ("_", ".")
+_HADOOP_FILE = re.compile(r"_SUCCESS|\..*\.crc")
 
 
 def _original_name(stored: Column) -> Column:
@@ -48,56 +58,83 @@ def _original_name(stored: Column) -> Column:
 def _as_files(binary_files: DataFrame) -> DataFrame:
     # Taking the name from the file metadata lets a filter on it skip files unopened.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return binary_files.select(
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    return binary_files.where(F.col("_metadata.file_size") <= MAX_FILE_BYTES).select(
         _original_name(name).alias("file_name"),
         from_epoch_micros(F.unix_micros("modificationTime")).alias("modified_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
+        text.alias("content"),
         F.col("_metadata.file_size").alias("size"),
+        F.when(text.isNull(), F.col("content")).alias("raw_bytes"),
     )
 
 
+def with_raw_bytes(files: DataFrame) -> DataFrame:
+    """Give files from an archive table the ``raw_bytes`` column of those from a folder."""
+    return files if "raw_bytes" in files.columns else files.withColumn("raw_bytes", F.lit(None).cast("binary"))
+
+
+def _with_long_names(files: DataFrame, folder: str) -> DataFrame:
+    spark, path = files.sparkSession, f"{folder}/{_LONG_NAMES}"
+    if not filesystem.exists(spark, path):
+        return files
+    names = _as_files(spark.read.format("binaryFile").load(path)).selectExpr("file_name", "content AS long_name")
+    named = files.join(names, "file_name", "left")
+    return named.withColumn("file_name", F.coalesce("long_name", "file_name")).drop("long_name")
+
+
 def _matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[filesystem.Listed]:
-    """The files that Spark's file sources consider, which pass over hidden names."""
     listed = filesystem.list_files(spark, folder)
-    return (file for file in listed if fnmatchcase(file.name, pattern) and not file.name.startswith(("_", ".")))
+    return (file for file in listed if fnmatchcase(file.name, pattern) and not _HADOOP_FILE.fullmatch(file.name))
+
 
+def _is_passed_over(file: filesystem.Listed) -> bool:
+    return not 0 < file.size <= MAX_FILE_BYTES or file.name.startswith(_HIDDEN)
 
-def _empty_among(spark: SparkSession, listed: Iterable[filesystem.Listed]) -> DataFrame:
-    empty = [file._asdict() for file in listed if file.size == 0]
-    if not empty:
-        return no_rows(spark, FILE).withColumn("size", F.lit(0))
-    return spark.createDataFrame(pa.Table.from_pylist(empty)).select(
+
+def _unopened(spark: SparkSession, listed: Iterable[filesystem.Listed]) -> DataFrame:
+    files = [file._asdict() for file in listed]
+    if not files:
+        return with_raw_bytes(no_rows(spark, FILE).withColumn("size", F.lit(0)))
+    rows = spark.createDataFrame(pa.Table.from_pylist(files)).select(
         _original_name(F.col("name")).alias("file_name"),
         from_epoch_micros(F.col("modified") * 1000).alias("modified_at"),
-        F.lit("").alias("content"),
+        F.when(F.col("size") == 0, "").alias("content"),
         "size",
     )
+    return with_raw_bytes(rows)
 
 
-def read_empty_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The zero-byte files of a folder, for which Spark's file sources give no row."""
-    return _empty_among(spark, _matching(spark, folder, pattern))
+def read_unstreamed_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The empty and oversized files, which ``stream_folder`` misses. Hidden ones count as still being written."""
+    landed = (file for file in _matching(spark, folder, pattern) if not file.name.startswith(_HIDDEN))
+    return _with_long_names(_unopened(spark, filter(_is_passed_over, landed)), folder)
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """One row per matching file directly in the folder, zero-byte files included."""
-    listed = list(_matching(spark, folder, pattern))
+    """One row per matching file directly in the folder, empty and unreadable ones included."""
+    allow_repeated_keys(spark)
+    count, largest, passed_over = 0, 0, []
+    for file in _matching(spark, folder, pattern):
+        if _is_passed_over(file):
+            passed_over.append(file)
+        else:
+            count, largest = count + 1, max(largest, file.size)
     # Spark gives a task about 32 files, however tiny. Allow more as long as no task can get too much.
-    largest = max((file.size for file in listed), default=0)
-    tasks = max(len(listed) * largest // _TASK_BYTES, len(listed) // _TASK_FILES, 2 * shuffle_partitions(spark))
+    tasks = max(count * largest // _TASK_BYTES, count // _TASK_FILES, 2 * shuffle_partitions(spark))
     filled = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    return _as_files(filled).coalesce(tasks).unionByName(_empty_among(spark, listed))
+    return _with_long_names(_as_files(filled).coalesce(tasks).unionByName(_unopened(spark, passed_over)), folder)
 
 
 def stream_folder(
     spark: SparkSession, folder: str, pattern: str = "*", files_per_batch: int | None = None
 ) -> DataFrame:
     """The non-empty files of a folder as they land, however old their modification time is."""
+    allow_repeated_keys(spark)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     reader = reader.options(pathGlobFilter=pattern, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_files(reader.load(folder))
+    return _with_long_names(_as_files(reader.load(folder)), folder)
 
 
 def pick_file(files: DataFrame, name: str | None = None) -> DataFrame:
@@ -125,8 +162,16 @@ def split_files(files: DataFrame, into_records: Callable[[DataFrame], DataFrame]
 
 def _write_file(folder: str, name: str, content: bytes, modified_micros: int) -> None:
     stored = name if _PLAIN_NAME.fullmatch(name) else _ENCODED + quote(name, safe="").replace("_", "%5F")
+    if len(stored) > _MAX_NAME_BYTES:
+        stored = hashlib.sha256(name.encode()).hexdigest()
+        _store(folder, f"{_LONG_NAMES}/{stored}", name.encode(), modified_micros)
+    _store(folder, stored, content, modified_micros)
+
+
+def _store(folder: str, stored: str, content: bytes, modified_micros: int) -> None:
     if folder.startswith("file:"):
         path = os.path.join(folder.removeprefix("file:"), stored)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
         # Not emptied first, so a second attempt at the same task never shows a reader a cut file.
         with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
             file.write(content)
@@ -158,8 +203,13 @@ def write_folder(files: DataFrame, folder: str) -> int:
     return rows.mapInArrow(write, "file_name string").count()
 
 
+def restore(archived: DataFrame) -> DataFrame:
+    """Unpack file rows into the shared folder and read the files there."""
+    folder = scratch_path(archived.sparkSession, "files")
+    write_folder(archived, folder)
+    return read_folder(archived.sparkSession, folder)
+
+
 def restore_archive(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Unpack an archive table of a data folder into the shared folder and read the files there."""
-    folder = scratch_path(spark, name)
-    write_folder(read_table(spark, data_dir, name), folder)
-    return read_folder(spark, folder)
+    """``restore`` a whole archive table of a data folder."""
+    return restore(read_table(spark, data_dir, name))

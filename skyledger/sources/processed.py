@@ -10,7 +10,6 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from skyledger import schemas
 from skyledger.functions.numbers import nan_as_null
@@ -20,11 +19,9 @@ from skyledger.session import run_together
 from skyledger.sources.folders import restore_archive, split_files
 from skyledger.sources.scratch import scratch_path
 from skyledger.sources.tables import read_table
-from skyledger.sources.versioned import VersionedTable, publish
+from skyledger.sources.versioned import VERSION, VersionedTable, publish
 
 FORMATS = ("csv", "parquet")
-# The headers that CSV files come with: bare readings, with the derived columns, and as exported.
-LAYOUTS = {"clean": schemas.READING, "enriched": schemas.ENRICHED_READING, "exported": schemas.PROCESSED_READING}
 
 _DIALECT = {
     "escape": '"',
@@ -40,6 +37,8 @@ _CSV_FILES = {"header": "true", "multiLine": "true", "maxRecordsPerFile": "25000
 _RECORD_START = r"(?<![^\n])(?![ \t]*+\r?(?:\n|\z))"
 _QUOTED_FIELD = r'(?<![^,\n])(?:"[^"]*+")++'
 _RECORD = rf'{_RECORD_START}(?:{_QUOTED_FIELD}|[^"\r\n]++|"|\r(?!\n))++'
+# A loader's file has the reading columns, alone or followed by the derived ones.
+_HEADER = rf"\A({','.join(schemas.READING.names)}|{','.join(schemas.ENRICHED_READING.names)})(\r?\n|\z)"
 
 
 def _export_table(spark: SparkSession, folder: str, file_format: str) -> VersionedTable:
@@ -50,32 +49,56 @@ def _export_table(spark: SparkSession, folder: str, file_format: str) -> Version
     return VersionedTable(spark, path, schemas.PROCESSED_READING, format=file_format, options=options)
 
 
-def export_readings(readings: DataFrame, folder: str, file_format: str) -> DataFrame:
-    """Write enriched readings without losing precision or white space; returns them as read back."""
-    return _export_table(readings.sparkSession, folder, file_format).store(nan_as_null(readings))
+def batch_counts(spark: SparkSession, folder: str) -> VersionedTable:
+    """A row per ``source_file`` of the export with the same version, also for batches that have no reading left."""
+    return VersionedTable(spark, f"{folder}/counts")
 
 
-def read_export(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
-    """Every batch in an export folder, as it was last exported."""
-    return _export_table(spark, folder, file_format).latest_per("source_file")
+def next_export_version(spark: SparkSession, folder: str) -> int:
+    """A version that is free in both formats and in the ``batch_counts``."""
+    tables = (batch_counts(spark, folder), *(_export_table(spark, folder, name) for name in FORMATS))
+    return max(table.next_version() for table in tables)
+
+
+def has_export(spark: SparkSession, folder: str, file_format: str) -> bool:
+    """Whether readings have been exported to the folder in this format."""
+    return bool(_export_table(spark, folder, file_format).versions())
 
 
-def _header_problem(layout: StructType) -> Column:
+def export_readings(readings: DataFrame, folder: str, file_format: str, version: int | None = None) -> DataFrame:
+    """Write enriched readings without losing precision or white space; returns them as read back."""
+    return _export_table(readings.sparkSession, folder, file_format).store(nan_as_null(readings), version)
+
+
+def read_export(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
+    """Every batch in an export folder as it was last exported, even if that left it empty."""
+    table, counts = _export_table(spark, folder, file_format), batch_counts(spark, folder)
+    versions, key = table.versions(), ["source_file", VERSION]
+    rows = table.read(versions)
+    if len(versions) > 1:
+        listed = rows.select(key)
+        if counted := set(counts.versions()).intersection(versions):
+            listed = counts.read(counted).select(key).union(listed.where(~F.col(VERSION).isin(counted)))
+        rows = rows.join(listed.groupBy("source_file").agg(F.max(VERSION).alias(VERSION)), key, "left_semi")
+    return rows.select(*schemas.PROCESSED_READING.names)
+
+
+def _header_problem() -> Column:
     content = F.col("content")
     return (
         F.when(content.isNull(), "the file is not readable text")
         .when(content == "", "the file is empty")
-        .when(~content.rlike(rf"\A{','.join(layout.names)}(\r?\n|\z)"), "the header is not as expected")
+        .when(~content.rlike(_HEADER), "the header is not as expected")
     )
 
 
-def check_csv_files(files: DataFrame, layout: StructType = schemas.READING) -> DataFrame:
+def check_csv_files(files: DataFrame) -> DataFrame:
     """``source_file`` and ``error`` of every file; the error is null if the file can be read."""
-    return files.select(F.col("file_name").alias("source_file"), _header_problem(layout).alias("error"))
+    return files.select(F.col("file_name").alias("source_file"), _header_problem().alias("error"))
 
 
-def parse_csv_files(files: DataFrame, layout: StructType = schemas.READING) -> DataFrame:
-    """The readings in the CSV files whose header is ``layout``, each with its file and position.
+def parse_csv_files(files: DataFrame) -> DataFrame:
+    """The readings in CSV files of 36 or 48 columns, each with its file and position.
 
     Spark's CSV source doesn't tell a record's position, which loading depends on, so files are
     cut into records first. A field that doesn't fit its type becomes null and the row stays.
@@ -83,10 +106,10 @@ def parse_csv_files(files: DataFrame, layout: StructType = schemas.READING) -> D
 
     def into_records(some_files: DataFrame) -> DataFrame:
         lines = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("line", "text")
-        records = some_files.where(_header_problem(layout).isNull()).select("file_name", lines).where("line > 0")
+        records = some_files.where(_header_problem().isNull()).select("file_name", lines).where("line > 0")
         return records.selectExpr("file_name AS source_file", "line - 1 AS source_pos", "text")
 
-    fields = F.from_csv("text", ", ".join(f"{name} string" for name in layout.names), _DIALECT)
+    fields = F.from_csv("text", ", ".join(f"{name} string" for name in schemas.READING.names), _DIALECT)
     typed = [f"{as_type(f'fields.{field.name}', field.dataType)} AS {field.name}" for field in schemas.READING]
     return split_files(files, into_records).withColumn("fields", fields).selectExpr(*schemas.SOURCE.names, *typed)
 

@@ -22,20 +22,20 @@ def open_batches(files: DataFrame) -> DataFrame:
         F.when(content.isNull(), "unreadable")
         .when(F.array_size("elements") > 0, "ok")
         .when(F.array_size("elements") == 0, "no_records")
-        .when(json.parse_value(content).isNull(), "corrupt")
+        .when(json.parse_value("content").isNull(), "corrupt")
         .otherwise("not_array")
     )
-    return files.withColumn("elements", json.evaluated_once(json.parse_array(content))).withColumn("state", state)
+    return files.withColumn("elements", json.evaluated_once(json.parse_array("content"))).withColumn("state", state)
 
 
 def split_records(files: DataFrame) -> DataFrame:
     """One record per array element of any type. A file that is not a complete array gives none."""
 
     def into_records(some_files: DataFrame) -> DataFrame:
-        elements = F.posexplode(json.parse_array(F.col("content"))).alias("source_pos", "record")
+        elements = F.posexplode(json.parse_array_with_texts("content")).alias("source_pos", "element")
         return some_files.select(F.col("file_name").alias("source_file"), elements)
 
-    return split_files(files, into_records).withColumn("payload", F.to_json("record"))
+    return split_files(files, into_records).select("source_file", "source_pos", "element.*")
 
 
 def inspect_batches(files: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ _RECORD_COUNTS = ("records", "records_loaded", "records_output")
 
 def with_document(files: DataFrame) -> DataFrame:
     """Add each log's parsed ``document``, which is null for a corrupt file."""
-    return files.withColumn("document", json.evaluated_once(json.parse_object(F.col("content"))))
+    return files.withColumn("document", json.evaluated_once(json.parse_object("content")))
 
 
 def newest_logs(files: DataFrame, count: int) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import quote_plus, urlencode
 from urllib.request import urlopen
@@ -20,7 +21,7 @@ from skyledger.functions.text import city_key
 from skyledger.functions.times import utc_now
 from skyledger.operators.ordering import with_row_number
 from skyledger.schemas import API_RESPONSE
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import scratch_path
 
 # Takes a URL and a timeout in seconds; returns the status and the body, or raises.
 Transport = Callable[[str, float], tuple[int, str]]
@@ -63,6 +64,14 @@ class WeatherService:
         return text.replace(quote_plus(self.api_key), "***").replace(self.api_key, "***")
 
 
+class LiveFetch(NamedTuple):
+    """A run that is still to be fetched."""
+
+    city_list: DataFrame
+    service: WeatherService
+    run_id: str
+
+
 def seconds_to_turn(now: float, lane: int, lanes: int, calls_per_second: float) -> float:
     """How long a lane must wait for its next call.
 
@@ -73,11 +82,13 @@ def seconds_to_turn(now: float, lane: int, lanes: int, calls_per_second: float)
     return cycle - (now - lane / calls_per_second) % cycle
 
 
-def fetch_responses(city_list: DataFrame, service: WeatherService, run_id: str, lanes: int = 4) -> DataFrame:
+def fetch_responses(
+    city_list: DataFrame, service: WeatherService, run_id: str, lanes: int = 4, calls_per_task: int = 25
+) -> DataFrame:
     """Ask the service once for each distinct ``city_query``; a failed request stops no other.
 
-    The replies are stored before they are returned, so reading them again calls nobody. More
-    ``lanes`` keep the rate up while some requests hang.
+    The replies are stored piece by piece, so reading them again calls nobody, and a lost task repeats
+    at most ``calls_per_task`` calls. More ``lanes`` keep the rate up while some requests hang.
     """
     spelling = F.min(F.trim("city_query")).alias("city_query")
     cities = city_list.groupBy(city_key(F.col("city_query")).alias("key")).agg(spelling)
@@ -94,9 +105,14 @@ def fetch_responses(city_list: DataFrame, service: WeatherService, run_id: str,
                 replies.append({**request, **service.ask(request["city_query"]), "fetched_at": utc_now()})
             yield pa.RecordBatch.from_pylist(replies, to_arrow_schema(API_RESPONSE))
 
-    return materialize(requests.repartition(lanes).mapInArrow(call, API_RESPONSE))
+    spark, size = city_list.sparkSession, lanes * calls_per_task
+    folder = scratch_path(spark, "replies")
+    for first in range(0, max(requests.count(), 1), size):
+        piece = requests.where(F.col("request_pos").between(first, first + size - 1)).coalesce(1)
+        piece.repartition(lanes).mapInArrow(call, API_RESPONSE).write.mode("append").parquet(folder)
+    return spark.read.schema(API_RESPONSE).parquet(folder)
 
 
 def reply_reading() -> Column:
     """The reading in a recorded reply: null unless the status is 200 and the body one JSON object."""
-    return F.when(F.col("status_code") == 200, json.parse_object(F.col("body")))
+    return F.when(F.col("status_code") == 200, json.parse_object("body"))

@@ -9,5 +9,6 @@ SELECT *,
            'rain_1h_mm,rain_3h_mm,snow_1h_mm,snow_3h_mm',
            'dt_unix,timezone_offset_sec,sunrise_unix,sunset_unix,extracted_at,extraction_source',
            'dt_datetime,sunrise_datetime,sunset_datetime,extracted_at_datetime'
-       ) || '(\r?\n|$)'), false) AS readable
+       ) || '(,temp_category,humidity_category,wind_strength,daylight_hours,heat_index_diff,is_raining,is_snowing'
+         || ',weather_severity,date,hour,day_of_week,month)?(\r?\n|$)'), false) AS readable
 FROM processed_files

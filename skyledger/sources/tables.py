@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.json import allow_repeated_keys
 from skyledger.schemas import TABLES
 from skyledger.sources import filesystem
 from skyledger.sources.scratch import scratch_path
@@ -39,6 +40,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, heavy_work: boo
     schema = TABLES[name]
     if name in WAREHOUSE_TABLES and Warehouse.exists(spark, data_dir):
         return Warehouse(spark, data_dir).table(name).select(*schema.names)
+    if name in _TEXT_TABLES:
+        allow_repeated_keys(spark)
     path = table_path(data_dir, name)
     rows = spark.read.schema(schema).parquet(path)
     heavy_work = name in _TEXT_TABLES if heavy_work is None else heavy_work

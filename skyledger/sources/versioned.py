@@ -47,10 +47,17 @@ class VersionedTable:
         markers = filesystem.glob(self.spark, f"{self.path}/{VERSION}=*/_SUCCESS")
         return sorted(map(_version_of, markers))
 
+    def begun_versions(self) -> list[int]:
+        """All versions that have a folder, complete or not."""
+        return sorted(map(_version_of, filesystem.glob(self.spark, f"{self.path}/{VERSION}=*")))
+
     def next_version(self) -> int:
         """A number above every version so far, abandoned ones included."""
-        folders = filesystem.glob(self.spark, f"{self.path}/{VERSION}=*")
-        return max(map(_version_of, folders), default=0) + 1
+        return max(self.begun_versions(), default=0) + 1
+
+    def mark_complete(self, version: int) -> None:
+        """Let a version count whose files, if it has any, were written together with those of others."""
+        filesystem.create_text(self.spark, f"{self.folder(version)}/_SUCCESS", "")
 
     def folder(self, version: int) -> str:
         """Where a version's files are."""
@@ -67,9 +74,9 @@ class VersionedTable:
         writer.save(self.folder(version), self.format, partitionBy=self.partition_by)
         return version
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """``write`` the rows and return them as read back."""
-        return self._scan([self.folder(self.write(rows))], self.schema or rows.schema).drop(VERSION)
+        return self._scan([self.folder(self.write(rows, version))], self.schema or rows.schema).drop(VERSION)
 
     def read(self, versions: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given versions, or of all, each with its ``version``."""

@@ -1,13 +1,17 @@
 """The warehouse: a fact table, a city dimension and a load audit that change together.
 
-A load writes its facts, then its dimension, then its audit rows, all under one version number.
-Readers see only versions whose audit is complete, so a load that stops at any point has not
-happened and can simply be run again.
+A load writes its facts to a pending folder, then its dimension, then its audit rows, all under one
+version number. Only versions whose audit is complete count, so a load that stops before that has
+not happened and can simply be run again. Committed facts then move into the fact table, whose
+files a stream can therefore follow.
+
+A compaction combines all loads up to some version. Readers start from the newest one.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -21,9 +25,12 @@ from skyledger.sources.versioned import VERSION, VersionedTable, no_rows
 FACTS, CITIES, LOADS = WAREHOUSE_TABLES = ("weather_fact", "city_dimension", "load_history")
 
 _SETTINGS_FILE = "_warehouse.json"
+_COVERS = "_covers_up_to_"
 _STORED_FACT = schemas.combine(schemas.WEATHER_FACT, schemas.SOURCE, schemas.columns(date=schemas.DATE))
-# The audit remembers the highest fact id, so that a load need not scan the facts for it.
-_STORED_LOAD = schemas.combine(schemas.LOAD_HISTORY, schemas.columns(last_fact_id=schemas.BIGINT))
+# The audit remembers the highest fact id, so that a load need not scan the facts for it; how many
+# loads shared the measured duration; and whether a failure lay in the writing, not in the batch.
+_LOAD_NOTES = schemas.columns(last_fact_id=schemas.BIGINT, loads_in_pass=schemas.BIGINT, retry=schemas.BOOLEAN)
+_STORED_LOAD = schemas.combine(schemas.LOAD_HISTORY, _LOAD_NOTES)
 
 
 class LastIds(NamedTuple):
@@ -33,17 +40,49 @@ class LastIds(NamedTuple):
     load: int
 
 
+class Compaction(NamedTuple):
+    """A compaction's own ``version``, and the last version of the loads that it ``covers``; both 0 for none."""
+
+    version: int = 0
+    covers: int = 0
+
+
+class Tables(NamedTuple):
+    """The stored form of the three tables."""
+
+    facts: VersionedTable
+    cities: VersionedTable
+    loads: VersionedTable
+
+    @classmethod
+    def under(cls, spark: SparkSession, folder: str) -> Tables:
+        """The tables in a folder."""
+        return cls(
+            VersionedTable(spark, f"{folder}/{FACTS}", _STORED_FACT, partition_by="date"),
+            VersionedTable(spark, f"{folder}/{CITIES}", schemas.CITY_DIMENSION),
+            VersionedTable(spark, f"{folder}/{LOADS}", _STORED_LOAD),
+        )
+
+
+class Snapshot(NamedTuple):
+    """A state of the warehouse: the newest ``compaction``, and the ``later`` committed versions."""
+
+    compaction: Compaction
+    later: list[int]
+
+
 class Warehouse:
-    """The three warehouse tables under one folder. One loader may run at a time."""
+    """The three warehouse tables under one folder. One loader and one compaction may run at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.fact_table = VersionedTable(spark, f"{root}/{FACTS}", _STORED_FACT, partition_by="date")
-        self.city_table = VersionedTable(spark, f"{root}/{CITIES}", schemas.CITY_DIMENSION)
-        self.load_table = VersionedTable(spark, f"{root}/{LOADS}", _STORED_LOAD)
+        self.fact_table, self.city_table, self.load_table = Tables.under(spark, root)
+        self.pending_facts = Tables.under(spark, f"{root}/pending").facts
+        self.compacted = Tables.under(spark, f"{root}/compacted")
         settings = json.loads(filesystem.read_text(spark, f"{root}/{_SETTINGS_FILE}"))
         self.history_paths: dict[str, str] = settings["history"]
+        self._imported_ids = settings.get("imported_ids")
 
     @staticmethod
     def exists(spark: SparkSession, root: str) -> bool:
@@ -51,46 +90,79 @@ class Warehouse:
         return filesystem.exists(spark, f"{root}/{_SETTINGS_FILE}")
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str, history: Mapping[str, str] | None = None) -> Warehouse:
+    def create(
+        cls, spark: SparkSession, root: str, history: Mapping[str, str] | None = None, imported: LastIds | None = None
+    ) -> Warehouse:
         """Open a warehouse, creating its tables if they are absent.
 
         ``history`` maps table names to Parquet tables that a new warehouse starts from. They
-        behave as copies, but are read where they lie and never written to.
+        behave as copies, but are read where they lie and never written to. ``imported`` gives the
+        highest ids of rows that were put into the tables beforehand.
         """
         if not cls.exists(spark, root):
             for name in WAREHOUSE_TABLES:
                 filesystem.make_folder(spark, f"{root}/{name}")
             paths = {name: filesystem.qualified(spark, path) for name, path in (history or {}).items()}
-            filesystem.create_text(spark, f"{root}/{_SETTINGS_FILE}", json.dumps({"history": paths}))
+            settings = {"history": paths, "imported_ids": imported}
+            filesystem.create_text(spark, f"{root}/{_SETTINGS_FILE}", json.dumps(settings))
         return cls(spark, root)
 
+    def snapshot(self) -> Snapshot:
+        """The present state. Reading from one snapshot gives tables that agree, whatever is loaded meanwhile."""
+        markers = filesystem.glob(self.spark, f"{self.compacted.loads.path}/{VERSION}=*/{_COVERS}*")
+        numbers = (re.findall(r"\d+", marker)[-2:] for marker in markers)
+        compaction = max((Compaction(*map(int, pair)) for pair in numbers), default=Compaction())
+        return Snapshot(compaction, [version for version in self.load_table.versions() if version > compaction.covers])
+
+    def commit_compaction(self, compaction: Compaction) -> None:
+        """Make readers start from compacted tables that are completely written."""
+        folder = self.compacted.loads.folder(compaction.version)
+        filesystem.create_text(self.spark, f"{folder}/{_COVERS}{compaction.covers}", "")
+
+    def publish_facts(self) -> None:
+        """Move the facts of committed loads out of the pending folder."""
+        if pending := set(self.pending_facts.versions()):
+            for version in pending.intersection(self.load_table.versions()):
+                filesystem.move(self.spark, self.pending_facts.folder(version), self.fact_table.folder(version))
+
     def history(self, name: str) -> DataFrame:
         """The rows that a table started with."""
         if name not in self.history_paths:
             return no_rows(self.spark, schemas.TABLES[name])
         return self.spark.read.schema(schemas.TABLES[name]).parquet(self.history_paths[name])
 
-    def loaded_facts(self) -> DataFrame:
+    def loaded_facts(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The facts loaded since creation, each with its source file, position and date."""
-        return self.fact_table.read(self._audited(self.fact_table)).drop(VERSION)
+        compaction, later = snapshot or self.snapshot()
+        pending = set(self.pending_facts.versions()).intersection(later)
+        published = set(self.fact_table.versions()).intersection(later)
+        recent = self.fact_table.read(published)
+        if pending - published:
+            recent = recent.union(self.pending_facts.read(pending - published))
+        return _after_compacted(self.compacted.facts, compaction, recent)
 
     def facts(self) -> DataFrame:
         """The whole fact table. A filter on ``date`` skips the other days of all loaded facts."""
         history = self.history(FACTS).withColumn("date", F.col("dt_datetime").cast("date"))
         return self.loaded_facts().unionByName(history, allowMissingColumns=True)
 
-    def cities(self) -> DataFrame:
+    def cities(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The city dimension as the last load left it."""
-        versions = self._audited(self.city_table)
-        return self.city_table.read(versions[-1:]).drop(VERSION) if versions else self.history(CITIES)
-
-    def own_loads(self) -> DataFrame:
-        """The audit rows written since creation."""
-        return self.load_table.read().drop(VERSION, "last_fact_id")
+        compaction, later = snapshot or self.snapshot()
+        if versions := set(self.city_table.versions()).intersection(later):
+            return self.city_table.read([max(versions)]).drop(VERSION)
+        if compaction.version:
+            return self.compacted.cities.read([compaction.version]).drop(VERSION)
+        return self.history(CITIES)
+
+    def own_loads(self, snapshot: Snapshot | None = None) -> DataFrame:
+        """The audit rows written since creation, with ``last_fact_id``, ``loads_in_pass`` and ``retry``."""
+        compaction, later = snapshot or self.snapshot()
+        return _after_compacted(self.compacted.loads, compaction, self.load_table.read(later))
 
     def loads(self) -> DataFrame:
         """The whole audit table."""
-        return self.history(LOADS).unionByName(self.own_loads())
+        return self.history(LOADS).unionByName(self.own_loads().drop(*_LOAD_NOTES.names))
 
     def table(self, name: str) -> DataFrame:
         """One of the three tables by name."""
@@ -98,18 +170,23 @@ class Warehouse:
 
     def next_version(self) -> int:
         """A version number that none of the tables has used."""
-        return max(table.next_version() for table in (self.fact_table, self.city_table, self.load_table))
+        tables = (self.fact_table, self.pending_facts, self.city_table, self.load_table)
+        return max(self.snapshot().compaction.covers + 1, *(table.next_version() for table in tables))
 
     def last_ids(self) -> LastIds:
         """The ids that the next load continues from."""
-        versions = self.load_table.versions()
-        if versions:
-            ids = self.load_table.read(versions[-1:])
+        compaction, later = self.snapshot()
+        if later:
+            ids = self.load_table.read(later[-1:])
+        elif compaction.version:
+            ids = self.compacted.loads.read([compaction.version])
         else:
             fact_ids = self.history(FACTS).select(F.col("id").alias("last_fact_id"))
             ids = fact_ids.unionByName(self.history(LOADS).select("id"), allowMissingColumns=True)
-        fact_id, load_id = ids.agg(F.max("last_fact_id"), F.max("id")).first()
-        return LastIds(fact_id or 0, load_id or 0)
+        stored = ids.agg(F.max("last_fact_id"), F.max("id")).first()
+        candidates = zip(stored, self._imported_ids or stored)
+        return LastIds(*(max((known for known in pair if known is not None), default=0) for pair in candidates))
+
 
-    def _audited(self, table: VersionedTable) -> list[int]:
-        return sorted(set(table.versions()) & set(self.load_table.versions()))
+def _after_compacted(table: VersionedTable, compaction: Compaction, recent: DataFrame) -> DataFrame:
+    return (table.read([compaction.version]).union(recent) if compaction.version else recent).drop(VERSION)

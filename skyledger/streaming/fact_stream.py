@@ -1,78 +1,53 @@
 """A warehouse's facts as a stream, which is what the other streaming jobs are meant to read.
 
-Spark's file source would also pick up the files of a load that stopped before its commit, and
-then see those facts again when the load is repeated. This source follows the audit instead: its
-offset is the number of the last committed version, and version 0 is the adopted history.
+Facts enter the fact table's folder only after their load has committed, so Spark's own file source
+can follow it, and splits large files over tasks as any Parquet scan does.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
-import pyarrow as pa
-import pyarrow.dataset
-import pyarrow.parquet
-from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.schemas import WEATHER_FACT
-from skyledger.sources.filesystem import in_worker, qualified
+from skyledger.sources import filesystem
 from skyledger.sources.versioned import VERSION
-from skyledger.sources.warehouse import FACTS, LOADS, Warehouse
-
-
-class _CommittedFactsReader(DataSourceStreamReader):
-    def __init__(self, root: str, history: str | None, schema: pa.Schema):
-        self._root, self._history, self._schema = root, history, schema
-
-    def _complete_versions(self, table: str) -> set[int]:
-        system, path = in_worker(f"{self._root}/{table}")
-        folders = [info.path for info in system.get_file_info(FileSelector(path))]
-        markers = system.get_file_info([f"{folder}/_SUCCESS" for folder in folders])
-        found = (marker.path for marker in markers if marker.type == FileType.File)
-        return {int(number) for marker in found for number in re.findall(rf"/{VERSION}=(\d+)/_SUCCESS$", marker)}
-
-    def initialOffset(self) -> dict:
-        return {VERSION: -1}
-
-    def latestOffset(self) -> dict:
-        return {VERSION: max(self._complete_versions(LOADS), default=0)}
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        """One partition per file of the versions after ``start``, up to and including ``end``."""
-        committed = self._complete_versions(LOADS) & self._complete_versions(FACTS)
-        tables = {version: f"{self._root}/{FACTS}/{VERSION}={version}" for version in committed}
-        partitions = []
-        for version, table in {0: self._history, **tables}.items():
-            if table and start[VERSION] < version <= end[VERSION]:
-                system, path = in_worker(table)
-                files = pyarrow.dataset.dataset(path, self._schema, filesystem=system).files
-                partitions += [InputPartition((system, file)) for file in files]
-        return partitions
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        system, path = partition.value
-        with pyarrow.parquet.ParquetFile(path, filesystem=system) as file:
-            for batch in file.iter_batches(columns=self._schema.names):
-                yield batch.cast(self._schema)
-
-
-class _CommittedFacts(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "skyledger_facts"
-
-    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        return _CommittedFactsReader(self.options["root"], self.options.get("history"), to_arrow_schema(schema))
-
-
-def stream_facts(warehouse: Warehouse, names: Sequence[str] = WEATHER_FACT.names) -> DataFrame:
-    """The named columns of every fact, once: first those already stored, then each load as it commits."""
-    spark = warehouse.spark
-    spark.dataSource.register(_CommittedFacts)
-    reader = spark.readStream.format(_CommittedFacts.name()).schema(StructType([WEATHER_FACT[name] for name in names]))
-    return reader.load(root=qualified(spark, warehouse.root), history=warehouse.history_paths.get(FACTS, ""))
+from skyledger.sources.warehouse import FACTS, Compaction, Warehouse
+
+
+def _starting_point(warehouse: Warehouse, job_folder: str) -> Compaction:
+    """The compaction that was the newest when the job first started."""
+    path = f"{job_folder}/_starts_from.json"
+    if not filesystem.exists(warehouse.spark, path):
+        filesystem.create_text(warehouse.spark, path, json.dumps(warehouse.snapshot().compaction))
+    return Compaction(*json.loads(filesystem.read_text(warehouse.spark, path)))
+
+
+def stream_facts(
+    warehouse: Warehouse, names: Sequence[str] = WEATHER_FACT.names, job_folder: str | None = None
+) -> DataFrame:
+    """The named columns of every fact, once: first those already stored, then each load as it commits.
+
+    Given the folder of the job that reads it, a new stream starts from the newest compaction, and
+    needs none of the loads that this has replaced. Later compactions don't affect it.
+    """
+    start = _starting_point(warehouse, job_folder) if job_folder else Compaction()
+
+    def files(path: str) -> DataFrame:
+        reader = warehouse.spark.readStream.schema(StructType([WEATHER_FACT[name] for name in names]))
+        return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(path)
+
+    version = F.regexp_extract("_metadata.file_path", rf".*/{VERSION}=(\d+)/", 1).cast("int")
+    streams = [files(warehouse.fact_table.path).where(version > start.covers)]
+    if start.version:
+        streams.append(files(warehouse.compacted.facts.folder(start.version)))
+    if history := warehouse.history_paths.get(FACTS):
+        # Spelt as a pattern, the path may also be a single file.
+        streams.append(files(re.sub(r"(\w)(\W*)$", r"[\1]\2", history)))
+    return reduce(DataFrame.union, streams)

@@ -7,17 +7,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from skyledger import schemas
 from skyledger.functions.times import utc_now
 from skyledger.operators.clean import clean_readings
 from skyledger.operators.constraints import first_violation
 from skyledger.operators.enrich import enrich_readings
-from skyledger.plans.load import load_batches
+from skyledger.plans.load import load_batches, without_settled
 from skyledger.session import run_together, setting
-from skyledger.sources.folders import read_empty_files, stream_folder, write_folder
+from skyledger.sources.folders import read_unstreamed_files, stream_folder, with_raw_bytes, write_folder
 from skyledger.sources.raw_batches import UNUSABLE_STATES, inspect_batches
-from skyledger.sources.scratch import materialize, scratch_path
+from skyledger.sources.scratch import materialize, scratch_path, scratch_scope
 from skyledger.sources.tables import read_table, trial_warehouse
 from skyledger.sources.versioned import VersionedTable
 from skyledger.sources.warehouse import Warehouse
@@ -29,7 +30,7 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _quarantine(warehouse: Warehouse) -> VersionedTable:
-    schema = schemas.combine(schemas.FILE, schemas.columns(reason=schemas.STRING))
+    schema = schemas.combine(schemas.FILE, schemas.columns(reason=schemas.STRING, raw_bytes=BinaryType()))
     return VersionedTable(warehouse.spark, f"{warehouse.root}/ingest/quarantine", schema)
 
 
@@ -41,7 +42,7 @@ def read_quarantine(warehouse: Warehouse) -> DataFrame:
 def ingest_files(warehouse: Warehouse, files: DataFrame, loaded_at: datetime) -> None:
     """Transform and load raw files, and quarantine those that are refused.
 
-    Files that the audit shows as loaded or as unusable are passed over, so this can be repeated. A
+    Files that the audit shows as loaded or as refused are passed over, so this can be repeated. A
     file whose load failed while it was being written is tried again.
     """
     inspected = materialize(inspect_batches(files))
@@ -52,14 +53,12 @@ def ingest_files(warehouse: Warehouse, files: DataFrame, loaded_at: datetime) ->
     batches = heads.select("source_file", error.alias("error"))
 
     def load() -> None:
-        audited = warehouse.own_loads().withColumnRenamed("source_file", "audited_file")
-        settled = F.expr("source_file = audited_file AND (status = 'success' OR error_message = error)")
-        load_batches(warehouse, readings, batches.join(audited, settled, "left_anti"), loaded_at)
+        load_batches(warehouse, readings, without_settled(batches, warehouse), loaded_at)
 
     def quarantine() -> None:
         verdicts = batches.union(readings.groupBy("source_file").agg(first_violation()))
         refused = materialize(verdicts.where(F.isnotnull("error")).toDF("file_name", "reason"))
-        _quarantine(warehouse).write(files.join(refused, "file_name"))
+        _quarantine(warehouse).write(with_raw_bytes(files).join(refused, "file_name"))
 
     run_together(warehouse.spark, load, quarantine)
 
@@ -78,8 +77,9 @@ def stream_ingest(
     spark = warehouse.spark
 
     def ingest(files: DataFrame, _batch_id: int) -> None:
-        empty = read_empty_files(files.sparkSession, landing_dir, pattern)
-        ingest_files(warehouse, files.unionByName(empty), utc_now())
+        unstreamed = read_unstreamed_files(files.sparkSession, landing_dir, pattern)
+        with scratch_scope(spark):
+            ingest_files(warehouse, files.unionByName(unstreamed), utc_now())
 
     files = stream_folder(spark, landing_dir, pattern, files_per_batch)
     # Spark looks up each file of a micro-batch in a task of its own, unless told to use fewer.

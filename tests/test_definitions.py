@@ -18,9 +18,11 @@ WITHOUT_DEFINITION = {
     "approx_column_quartiles",
     "approx_distinct_counts",
     "climate_groups",
+    "complete_run_records",
     "extract_job",
     "feels_like_model",
     "rain_forecast",
+    "recover_cut_files",
     "sample_chart_points",
     "scan_raw_files",
     "stream_ingest",
@@ -32,6 +34,7 @@ DEFINITION_OF = {
     "adhoc_sql": "strong_wind_cities",
     "analytics_job": "kpi_summary",
     "append_facts": "appended_facts",
+    "compact_warehouse": "facts_after_append",
     "database_roundtrip": "database_readings",
     "end_to_end_run": "run_outcomes",
     "export_processed_files": "exported_readings",
@@ -52,6 +55,7 @@ DEFINITION_OF = {
     "stream_warehouse_kpis": "kpis_after_append",
     "transform_job": "transformed_readings",
     "transform_latest_file": "latest_file_preview",
+    "transform_then_load": "loaded_transformations",
     "upsert_city_dimension": "upserted_cities",
 }
 

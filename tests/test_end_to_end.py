@@ -48,5 +48,5 @@ def test_a_stage_that_raises_is_logged_for_the_runs_that_reached_it(spark, wareh
         run_end_to_end(responses, warehouse, work, NOON)
     assert tuples(failed_runs(read_run_logs(spark, work)).select("run_id", "failed_stage", "error")) == [
         ("a", "transformation", "disk full"),
-        ("b", "extraction", "no request succeeded"),
+        ("b", "extraction", "No data extracted"),
     ]

@@ -14,9 +14,10 @@ from hypothesis import strategies as st
 
 from skyledger import schemas
 from skyledger.operators.enrich import enrich_readings
+from skyledger.plans.monitor import quarantine_logs
 from skyledger.sources import filesystem
 from skyledger.sources.folders import pick_file, read_folder, write_folder
-from skyledger.sources.processed import LAYOUTS, check_csv_files, export_readings, parse_csv_files, read_export
+from skyledger.sources.processed import check_csv_files, export_readings, parse_csv_files, read_export
 from skyledger.sources.raw_batches import audit_batches, scan_raw_files_query, unusable_batches
 from skyledger.sources.scratch import materialize, scratch_path, shared_folder
 from skyledger.sources.versioned import VersionedTable
@@ -31,7 +32,7 @@ def test_a_folder_returns_the_files_written_to_it(spark, tmp_path):
     names = ["plain.json", "_hidden", ".dot", "../escape", "a b+c%20:d", "東.json", "~~%41", "x._COPYING_", "[1]*"]
     files = files_of(spark, {"empty": "", "_empty": "", "unreadable": None, **dict.fromkeys(names, "é\r\n")})
     assert write_folder(files, f"{tmp_path}/in") == 12
-    assert tuples(read_folder(spark, f"{tmp_path}/in").drop("size")) == tuples(files)
+    assert tuples(read_folder(spark, f"{tmp_path}/in").drop("size", "raw_bytes")) == tuples(files)
     assert [path.name for path in tmp_path.iterdir()] == ["in"]
 
 
@@ -116,13 +117,33 @@ def test_other_formats_are_refused(spark, tmp_path):
         export_readings(staged_of(spark), str(tmp_path), "xlsx")
 
 
-def test_the_loader_reads_exported_csv_in_its_layout(spark, tmp_path):
-    staged = staged_of(spark, a=[{"city_name": 'Cape "Q",\nEast ', "temp_celsius": 1e-7}, {"city_id": 2}])
-    export_readings(enrich_readings(staged), str(tmp_path), "csv")
-    files = read_folder(spark, f"{tmp_path}/csv/version=1", "*.csv")
-    assert set(values(check_csv_files(files), "error")) == {"the header is not as expected"}
-    parsed = parse_csv_files(files, LAYOUTS["exported"])
-    assert_same_rows(parsed.select(schemas.READING.names), staged.select(schemas.READING.names))
+def test_files_of_36_and_48_columns_are_read_together(spark):
+    narrow = csv_text([{"city_id": 1, "city_name": 'Cape "Q",\nEast '}])
+    wide = f"{','.join(schemas.ENRICHED_READING.names)}\n2,Birch{',' * 35}Warm{',' * 11}March\n"
+    files = files_of(spark, {"narrow": narrow, "wide": wide, "other": wide.replace(",month", "")})
+    parsed = parse_csv_files(files).select("source_file", "source_pos", "city_id", "city_name")
+    assert_same_rows(parsed, [("narrow", 0, 1, 'Cape "Q",\nEast '), ("wide", 0, 2, "Birch")])
+    assert tuples(check_csv_files(files).dropna()) == [("other", "the header is not as expected")]
+
+
+def test_names_of_any_length_come_back(spark, tmp_path):
+    files = files_of(spark, {f"weather_raw_{'東' * 26}.json": "[]", "x" * 400: "", "short": "1"})
+    write_folder(files, str(tmp_path))
+    assert tuples(read_folder(spark, str(tmp_path)).select(files.columns)) == tuples(files)
+
+
+def test_files_that_cannot_be_read_are_quarantined_and_stop_no_other(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("skyledger.sources.folders.MAX_FILE_BYTES", 20)
+    (tmp_path / "logs").mkdir()
+    logs = {"good": b"{}", "_hidden": b"{", "huge": b"1" * 21, "latin": b'"\xe9"', "_SUCCESS": b""}
+    for name, content in logs.items():
+        (tmp_path / "logs" / name).write_bytes(content)
+    check = quarantine_logs(read_folder(spark, f"{tmp_path}/logs"), f"{tmp_path}/out")
+    assert dict(tuples(check.quarantine.select("file_name", "raw_bytes"))) == {
+        "_hidden": None,
+        "huge": None,
+        "latin": b'"\xe9"',
+    }
 
 
 @pytest.mark.parametrize("partition_by", [None, "date"])

@@ -37,16 +37,23 @@ def test_only_one_complete_value_is_json(spark, documents):
     texts = [t for w in whole for t in (w, f"\r\n {w}\t", w[:-1], f"{w},{w}", f"{w} x", f"{w}]", f"{w},[0]]")]
     expected = [strict_json(text) for text in texts]
 
-    parsed = evaluate(spark, STRING, texts, F.to_json(json.parse_value(F.col("x"))))
+    parsed = evaluate(spark, STRING, texts, F.to_json(json.parse_value("x")))
     assert [strict_json(text) for text in parsed] == expected
-    arrays = evaluate(spark, STRING, texts, F.to_json(json.parse_array(F.col("x"))))
+    arrays = evaluate(spark, STRING, texts, F.to_json(json.parse_array("x")))
     assert [strict_json(text) for text in arrays] == [v if isinstance(v, list) else ... for v in expected]
 
 
-def test_a_repeated_key_or_bare_nan_raises_nothing(spark):
-    texts = ['[{"a": 1, "a": 2}]', "[NaN]", "[" * 5000 + "]" * 5000]
-    assert evaluate(spark, STRING, texts, json.parse_array(F.col("x")).isNull()) == [True] * 3
-    assert evaluate(spark, STRING, texts, json.parse_value(F.col("x")).isNull()) == [True] * 3
+def test_repeated_keys_and_outsized_parts_cost_no_record(spark):
+    parts = ['{"a": 1, "a": 2}', "[" * 5000 + "]" * 5000, "1" * 1001, '{"' + "k" * 60_000 + '" : 1}']
+    texts = [f'[{{"n": 1}}, {part}, {{"n": "],"}}]' for part in parts]
+    assert evaluate(spark, STRING, texts, json.text_at(json.parse_value("x"), "$[2].n")) == ["],"] * 4
+    assert evaluate(spark, STRING, texts[:1], F.to_json(json.parse_array("x")[1])) == ['{"a":2}']
+    payloads = evaluate(spark, STRING, texts[1:], json.parse_array_with_texts("x")["payload"])
+    assert [middle.strip() for _, middle, _ in payloads] == parts[1:]
+
+    broken = ["[NaN]", *(text[:-1] for text in texts), *(f"{text} x" for text in texts)]
+    assert set(evaluate(spark, STRING, broken, json.parse_array("x").isNull())) == {True}
+    assert set(evaluate(spark, STRING, broken, json.parse_value("x").isNull())) == {True}
 
 
 def test_only_decimal_text_is_a_number(spark):

@@ -14,8 +14,9 @@ QUERIES = named_queries()
 SHORT_RANKINGS = {
     "analytics_job", "end_to_end_run", "monitor_job", "country_averages", "country_statistics", "condition_summary",
     "hottest_five_readings", "hottest_ten_readings", "severe_warm_readings", "recent_runs", "failed_runs",
+    "complete_run_records",
 }
-WITH_PYTHON = {"raw_structure_profile", "city_clusters"}
+WITH_PYTHON = {"raw_structure_profile", "city_clusters", "recover_cut_files"}
 
 
 @pytest.mark.parametrize("name", QUERIES)
