@@ -31,14 +31,19 @@ def round_scaled(value: Column, places: int) -> Column:
     return F.rint(value * scale) / scale
 
 
-def rounded_mean(name: str, *, half_even: bool = False) -> Column:
-    """The mean of a measure to two places.
+def to_two_places(mean: Column, *, half_even: bool = False) -> Column:
+    """Round a mean.
 
     Rounding to ten places first removes the noise of summation order, so a mean that lies on a
     half goes the same way under any partitioning.
     """
-    mean = F.round(F.avg(measure(name)), 10)
-    return F.bround(mean, 2) if half_even else F.round(mean, 2)
+    settled = F.round(mean, 10)
+    return F.bround(settled, 2) if half_even else F.round(settled, 2)
+
+
+def rounded_mean(name: str) -> Column:
+    """The mean of a measure to two places."""
+    return to_two_places(F.avg(measure(name)))
 
 
 def percent(part: Column, whole: Column) -> Column:

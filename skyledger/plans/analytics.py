@@ -2,25 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.reports import charts, rankings, summaries
 from skyledger.reports.kpis import kpi_summary, kpi_table
 from skyledger.session import run_together
-from skyledger.sources.scratch import scratch_path
+from skyledger.sources.scratch import materialize, scratch_path, scratch_scope
 from skyledger.sources.tables import read_table
 from skyledger.sources.versioned import publish
 
+Report = Callable[[DataFrame], DataFrame]
+
+
+class Chart(NamedTuple):
+    """How a chart's table is made: from the facts, or from a ``basis`` that other charts share."""
+
+    report: Report
+    basis: Report | None = None
+
+    def __call__(self, facts: DataFrame) -> DataFrame:
+        return self.report(self.basis(facts) if self.basis else facts)
+
+
+def _stored_totals(facts: DataFrame) -> DataFrame:
+    return materialize(summaries.reading_totals(facts))
+
+
 CHART_REPORTS = {
-    "country_statistics": summaries.country_statistics,
-    "condition_share": summaries.condition_share,
-    "temp_category_share": summaries.temp_category_share,
-    "temp_histogram": charts.temp_histogram,
-    "hottest_readings": rankings.hottest_chart,
-    "temp_comparison": rankings.temp_comparison,
-    **{f"{chart}_points": partial(charts.points_of, chart=chart) for chart in charts.CHARTS},
+    "country_statistics": Chart(summaries.country_statistics_of, _stored_totals),
+    "condition_share": Chart(summaries.condition_share_of, _stored_totals),
+    "temp_category_share": Chart(summaries.temp_category_share_of, _stored_totals),
+    "temp_histogram": Chart(charts.temp_histogram),
+    "hottest_readings": Chart(rankings.hottest_of, rankings.temp_comparison),
+    "temp_comparison": Chart(lambda comparison: comparison, rankings.temp_comparison),
+    **{f"{chart}_points": Chart(partial(charts.points_of, chart=chart)) for chart in charts.CHARTS},
 }
 
 
@@ -35,10 +54,18 @@ def run_analytics(facts: DataFrame, reports_dir: str) -> DataFrame:
         publish(kpi_table(kpis), f"{reports_dir}/kpi_table")
         return kpis
 
-    def publish_chart(name: str) -> None:
-        publish(CHART_REPORTS[name](facts), f"{reports_dir}/{name}")
+    def publish_charts(basis: Report | None) -> None:
+        rows = basis(facts) if basis else facts
+
+        def publish_chart(name: str) -> None:
+            publish(CHART_REPORTS[name].report(rows), f"{reports_dir}/{name}")
+
+        names = [name for name, chart in CHART_REPORTS.items() if chart.basis is basis]
+        run_together(facts.sparkSession, *(partial(publish_chart, name) for name in names))
 
-    kpis, *_ = run_together(facts.sparkSession, publish_kpis, *(partial(publish_chart, name) for name in CHART_REPORTS))
+    bases = {chart.basis for chart in CHART_REPORTS.values()}
+    with scratch_scope(facts.sparkSession):
+        kpis, *_ = run_together(facts.sparkSession, publish_kpis, *(partial(publish_charts, basis) for basis in bases))
     return kpis
 
 

@@ -12,7 +12,6 @@ from skyledger.functions.numbers import nan_as_null
 from skyledger.functions.weather import observation_date
 from skyledger.plans.load import TRIAL_LOAD_TIME, append_facts
 from skyledger.session import run_together
-from skyledger.sources import filesystem
 from skyledger.sources.scratch import scratch_path
 from skyledger.sources.tables import read_table, table_path
 from skyledger.sources.versioned import VERSION, VersionedTable, no_rows, publish

@@ -36,6 +36,12 @@ def hottest_chart(facts: DataFrame, limit: int = 10) -> DataFrame:
     return _highest(_listed(facts, "temp_celsius").where(F.isnotnull("temp_celsius")), "temp_celsius", limit)
 
 
+def hottest_of(comparison: DataFrame, limit: int = 10) -> DataFrame:
+    """``hottest_chart`` as the head of a ``temp_comparison``, which is sorted already."""
+    head = comparison.where((F.col("place") <= limit) & F.isnotnull("temp_celsius"))
+    return head.select(F.col("place").cast("int"), "id", "city_name", "temp_celsius").orderBy("place").limit(limit)
+
+
 def severe_warm_readings(facts: DataFrame, warmer_than: float = 25, limit: int = 10) -> DataFrame:
     """The most severe of the warm readings."""
     warm = facts.where(above("temp_celsius", warmer_than)).withColumn("weather_severity", weather_severity())

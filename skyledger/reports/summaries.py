@@ -6,10 +6,12 @@ All of them count readings: a city that was fetched twice weighs twice, also in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import measure, percent, rounded_mean
+from skyledger.functions.numbers import measure, percent, rounded_mean, to_two_places
 from skyledger.functions.weather import TEMPERATURE_SCALE, category
 from skyledger.operators.clean import clean_readings_query
 from skyledger.operators.ordering import with_place
@@ -20,6 +22,7 @@ SCATTER_PAIRS = {
     "temp_humidity": ("temp_celsius", "humidity_percent"),
     "humidity_wind": ("humidity_percent", "wind_speed_mps"),
 }
+_MEANS = {"avg_temp": "temp_celsius", "avg_humidity": "humidity_percent", "avg_wind": "wind_speed_mps"}
 
 
 def country_means(readings: DataFrame) -> DataFrame:
@@ -44,35 +47,55 @@ def condition_summary(facts: DataFrame) -> DataFrame:
     return with_place(conditions, [F.desc("count"), F.asc_nulls_last("weather_main")])
 
 
+def reading_totals(facts: DataFrame, by: Sequence[str] = ("country_code", "weather_main", "label")) -> DataFrame:
+    """Counts and sums per country, condition and temperature ``label``, from which several charts follow."""
+    sums = [F.sum(measure(name)).alias(f"sum_{name}") for name in _MEANS.values()]
+    counts = [F.count(measure(name)).alias(f"count_{name}") for name in _MEANS.values()]
+    labelled = facts.withColumn("label", category(TEMPERATURE_SCALE))
+    return labelled.groupBy(*by).agg(F.count("*").alias("readings"), *sums, *counts)
+
+
+def country_statistics_of(totals: DataFrame) -> DataFrame:
+    """``country_statistics`` from ``reading_totals``."""
+    means = [
+        to_two_places(F.try_divide(F.sum(f"sum_{name}"), F.sum(f"count_{name}")), half_even=True).alias(shown)
+        for shown, name in _MEANS.items()
+    ]
+    known = totals.where(F.isnotnull("country_code"))
+    countries = known.groupBy("country_code").agg(*means, F.sum("readings").alias("cities"))
+    return with_place(countries, [F.desc_nulls_last("avg_temp"), "country_code"])
+
+
+def condition_share_of(totals: DataFrame) -> DataFrame:
+    """``condition_share`` from ``reading_totals``."""
+    counts = totals.where(F.isnotnull("weather_main")).groupBy("weather_main").agg(F.sum("readings").alias("readings"))
+    return counts.withColumn("share_percent", percent(F.col("readings"), counts.agg(F.sum("readings")).scalar()))
+
+
+def temp_category_share_of(totals: DataFrame) -> DataFrame:
+    """``temp_category_share`` from ``reading_totals``."""
+
+    def share(label: str) -> Column:
+        own = F.sum(F.when(F.col("label") == label, F.col("readings")).otherwise(0))
+        return percent(own, F.sum("readings")).alias(f"{label.lower()}_percent")
+
+    known = totals.where(F.isnotnull("country_code"))
+    return known.groupBy("country_code").agg(F.sum("readings").alias("readings"), *map(share, TEMPERATURE_SCALE.labels))
+
+
 def country_statistics(facts: DataFrame) -> DataFrame:
     """Mean temperature, humidity and wind of each known country, warmest first."""
-    countries = (
-        facts.where(F.isnotnull("country_code"))
-        .groupBy("country_code")
-        .agg(
-            rounded_mean("temp_celsius", half_even=True).alias("avg_temp"),
-            rounded_mean("humidity_percent", half_even=True).alias("avg_humidity"),
-            rounded_mean("wind_speed_mps", half_even=True).alias("avg_wind"),
-            F.count("*").alias("cities"),
-        )
-    )
-    return with_place(countries, [F.desc_nulls_last("avg_temp"), "country_code"])
+    return country_statistics_of(reading_totals(facts, ["country_code"]))
 
 
 def condition_share(facts: DataFrame) -> DataFrame:
     """Each condition's percentage of the readings that have one."""
-    counts = facts.where(F.isnotnull("weather_main")).groupBy("weather_main").agg(F.count("*").alias("readings"))
-    return counts.withColumn("share_percent", percent(F.col("readings"), counts.agg(F.sum("readings")).scalar()))
+    return condition_share_of(reading_totals(facts, ["weather_main"]))
 
 
 def temp_category_share(facts: DataFrame) -> DataFrame:
     """The percentage of cold, cool, warm and hot readings in each known country."""
-    labelled = facts.where(F.isnotnull("country_code")).withColumn("label", category(TEMPERATURE_SCALE))
-    shares = [
-        percent(F.count_if(F.col("label") == label), F.count("*")).alias(f"{label.lower()}_percent")
-        for label in TEMPERATURE_SCALE.labels
-    ]
-    return labelled.groupBy("country_code").agg(F.count("*").alias("readings"), *shares)
+    return temp_category_share_of(reading_totals(facts, ["country_code", "label"]))
 
 
 def measure_correlations(facts: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from skyledger.plans.analytics import CHART_REPORTS, run_analytics
 from skyledger.plans.incremental import DailySummary, ObservationTable
 from skyledger.plans.monitor import quarantine_logs, run_monitor
 from skyledger.plans.transform import run_transformation
+from skyledger.reports.rankings import hottest_chart
 from skyledger.sources.folders import read_folder, write_folder
 from skyledger.sources.processed import read_export
 from skyledger.sources.raw_batches import inspect_batches
@@ -46,6 +47,7 @@ def test_an_analytics_rerun_replaces_every_report(spark, tmp_path, awkward_dir):
     run_analytics(facts, str(tmp_path))
     for name, report in CHART_REPORTS.items():
         assert_same_rows(read_published(spark, f"{tmp_path}/{name}"), report(facts))
+    assert_same_rows(read_published(spark, f"{tmp_path}/hottest_readings"), hottest_chart(facts))
     assert values(read_published(spark, f"{tmp_path}/kpis"), "records_analyzed") == [facts.count()]
     assert read_published(spark, f"{tmp_path}/kpi_table").count() == 10
 
@@ -66,7 +68,7 @@ def test_corrupt_logs_are_listed_and_quarantined_but_left_in_place(spark, tmp_pa
     check = quarantine_logs(logs, f"{tmp_path}/check")
     assert tuples(check.quarantine.drop("modified_at")) == [("2.json", '{"run', None), ("3.json", "", None)]
     assert tuples(check.counts) == [(2, 2)]
-    assert_same_rows(read_folder(spark, f"{tmp_path}/logs").drop("size"), files)
+    assert_same_rows(read_folder(spark, f"{tmp_path}/logs").drop("size", "raw_bytes"), files)
 
 
 @pytest.mark.parametrize("kind", [ObservationTable, DailySummary])

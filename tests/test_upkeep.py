@@ -62,7 +62,8 @@ def test_compaction_changes_no_row_and_the_old_pieces_can_go(warehouse, tmp_path
         shutil.rmtree(folder)
 
     load(warehouse, a=[{}], refused=[{"city_id": None}], c=[{}])
-    assert tuples(warehouse.facts().select("id", "source_file")) == list(enumerate(["a", "a", "b", "meanwhile", "c"], 1))
+    assert values(warehouse.facts().orderBy("id"), "source_file") == ["a", "a", "b", "meanwhile", "c"]
+    assert sorted(values(warehouse.facts(), "id")) == [1, 2, 3, 4, 5]
     assert sorted(values(warehouse.loads(), "id")) == [1, 2, 3, 4, 5] and tuples(warehouse.cities()) == before[1]
     assert streamed_rows(warehouse, f"{tmp_path}/old") == streamed_rows(warehouse, f"{tmp_path}/new") == [5]
 
@@ -134,14 +135,16 @@ def test_every_proper_prefix_of_an_array_is_cut_and_keeps_its_closed_objects():
         assert is_cut == (length < len(text)) and [(n, text[start:end]) for n, start, end in objects] == closed
 
 
-@pytest.mark.parametrize("text", ["", " ", "{", "[] [", "[{} {", "[1,]", "[01", "[1.e", '["\n', '["\\x', "[{1", "[tx", "[}"])
+@pytest.mark.parametrize(
+    "text", ["", " ", "{", "[] [", "[{} {", "[1,]", "[01", "[1.e", '["\n', '["\\x', "[{1", "[tx", "[}"]
+)
 def test_other_damage_is_no_cut(text):
     assert not scan_array(text).is_cut
 
 
 def test_repaired_files_can_be_transformed(spark, tmp_path):
-    files = files_of(spark, {"cut": '[1, {"a": 1}, {"b', "bare": "[", "damaged": "[{} {", "whole": "[{}]", "lost": None})
-    recovery = repair_files(files, str(tmp_path))
+    files = {"cut": '[1, {"a": 1}, {"b', "bare": "[", "damaged": "[{} {", "whole": "[{}]", "lost": None}
+    recovery = repair_files(files_of(spark, files), str(tmp_path))
     outcomes = [("bare", "repaired", 0), ("cut", "repaired", 1), ("damaged", "corrupt", 0), ("lost", "unreadable", 0)]
     assert tuples(recovery.report) == outcomes
     records = split_records(read_folder(spark, recovery.folder)).drop("record")
