@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.json_tokens import MAX_NUMBER, element_texts, let, within_limits
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_MATCHING_ENDS = r'\[\]|\{\}|""|[-0-9][0-9]'
 _WITH_CHECKSUM = "concat('[', attempt, ',[', string(xxhash64(attempt)), ']]')"
 _VALUE = let(
     "pair",
@@ -53,7 +54,10 @@ def _parsed(column: str, parse: str, result_type: str) -> Column:
     """Apply SQL on ``attempt`` to the text and, if that gives null, to the ``reduced`` text."""
     allow_repeated_keys(SparkSession.active())
     text = f"`{column}`"
-    attempt = f"if(reduced, if(octet_length({text}) > {MAX_NUMBER}, {within_limits(text)}, NULL), {text})"
+    # Most refused texts are simply cut off, and not worth a second attempt.
+    ends = let("bare", f"btrim({text}, ' \\t\\r\\n')", "left(bare, 1) || right(bare, 1)")
+    promising = f"octet_length({text}) > {MAX_NUMBER} AND {ends} RLIKE r'{_MATCHING_ENDS}'"
+    attempt = f"if(reduced, if({promising}, {within_limits(text)}, NULL), {text})"
     step = f"(parsed, reduced) -> coalesce(parsed, {let('attempt', attempt, parse)})"
     return F.expr(f"aggregate(array(false, true), cast(NULL AS {result_type}), {step})")
 

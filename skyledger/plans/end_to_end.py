@@ -39,8 +39,7 @@ class _Journal:
     """Gathers what each stage did for each run, and turns that into run logs."""
 
     def __init__(self, runs: DataFrame):
-        self._runs = runs
-        self._shared_by = runs.agg(F.count("*")).scalar()
+        self._runs = self._run_ids = runs
         self._started = utc_now()
         self._seconds: dict[str, float] = {}
 
@@ -60,7 +59,11 @@ class _Journal:
         """Record a stage's outcome for each ``run_id``: an error, or else its figures."""
         kept = [F.when(error.isNull(), value).alias(name) for name, value in figures.items()]
         entries = per_run.select("run_id", F.struct(error.alias("error"), *kept).alias(stage))
-        self._runs = self._runs.join(entries, "run_id", "left")
+        if stage == STAGES[0]:
+            # The first stage has a stored row for every run, which spares a scan of the replies.
+            self._runs = self._run_ids = entries
+        else:
+            self._runs = self._runs.join(entries, "run_id", "left")
 
     def logs(self) -> DataFrame:
         """One log file per run. Durations are those of the whole pass, which ``runs_in_pass`` runs shared."""
@@ -77,7 +80,7 @@ class _Journal:
             F.lit((ended - self._started).total_seconds()).alias("duration_seconds"),
             _status(error).alias("status"),
             error.alias("error"),
-            self._shared_by.alias("runs_in_pass"),
+            self._run_ids.agg(F.count("*")).scalar().alias("runs_in_pass"),
             F.struct(*stages).alias("stages"),
         )
         return self._runs.select(
