@@ -44,7 +44,8 @@ def stream_facts(
         return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(path)
 
     version = F.regexp_extract("_metadata.file_path", rf".*/{VERSION}=(\d+)/", 1).cast("int")
-    streams = [files(warehouse.fact_table.path).where(version > start.covers)]
+    unaudited = set(warehouse.fact_table.begun_versions()) - set(warehouse.load_table.versions())
+    streams = [files(warehouse.fact_table.path).where((version > start.covers) & ~version.isin(unaudited))]
     if start.version:
         streams.append(files(warehouse.compacted.facts.folder(start.version)))
     if history := warehouse.history_paths.get(FACTS):

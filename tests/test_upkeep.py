@@ -18,6 +18,7 @@ from skyledger.plans.transform import run_transformation
 from skyledger.reports.kpis import kpi_summary
 from skyledger.reports.neighbours import neighbour_temperature_check
 from skyledger.schemas import CITY_DIMENSION
+from skyledger.session import setting
 from skyledger.sources.folders import read_folder
 from skyledger.sources.raw_batches import inspect_batches, split_records
 from skyledger.sources.service import LiveFetch, WeatherService
@@ -26,6 +27,7 @@ from skyledger.sources.warehouse import WAREHOUSE_TABLES, Warehouse
 from skyledger.streaming.aggregates import stream_kpis
 from skyledger.streaming.fact_stream import stream_facts
 from skyledger.streaming.ingest import stream_ingest
+from skyledger.streaming.runner import start
 from tests import support
 from tests.support import NOON, Crash, failing_writes, files_of, reading, responses_of, staged_of, tuples, values
 from tests.test_streaming import forget_last_commit
@@ -77,6 +79,22 @@ def test_a_load_that_stops_just_after_its_commit_counts_once(warehouse, tmp_path
     assert warehouse.facts().count() == 1 and streamed_rows(warehouse, f"{tmp_path}/kpis") == [1]
 
 
+def test_facts_without_an_audit_are_not_streamed(warehouse, tmp_path):
+    load(warehouse, a=[{}])
+    warehouse.fact_table.write(warehouse.loaded_facts())
+    assert streamed_rows(warehouse, f"{tmp_path}/kpis") == [1]
+
+
+def test_one_large_history_file_is_streamed_by_several_tasks(spark, tmp_path):
+    pq.write_table(support.facts_of(spark, [{}] * 4000).toArrow(), tmp_path / "facts.parquet", row_group_size=500)
+    warehouse = Warehouse.create(spark, f"{tmp_path}/warehouse", {"weather_fact": f"{tmp_path}/facts.parquet"})
+    tasks = stream_facts(warehouse, ["id"]).selectExpr("spark_partition_id() AS task")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 16_000):
+        start(tasks.writeStream.option("path", f"{tmp_path}/tasks"), f"{tmp_path}/job").awaitTermination()
+    streamed = values(spark.read.parquet(f"{tmp_path}/tasks"), "task")
+    assert len(streamed) == 4000 and len(set(streamed)) > 1
+
+
 def test_a_replayed_micro_batch_adds_no_audit_row_and_leaves_nothing_behind(spark, warehouse, tmp_path):
     (tmp_path / "landing").mkdir()
     batch = json.dumps([reading(), reading(id=2, note="é\\" * 10_500_000), reading(id=3)], ensure_ascii=False)
