@@ -35,8 +35,10 @@ SIGNIFICANCE = 0.05
 
 _FOLDS = 5
 _STEM_CHARACTERS = 5
-# The Dirichlet prior is worth this many documents per term, shared out like the corpus as a whole.
-_PRIOR_DOCUMENTS = 10.0
+# One document speaks for a stem with at most this weight, so that a very long text cannot outvote the rest.
+_MAX_FORMS = 4
+# The Dirichlet prior is worth this many mentions per term, shared out like the corpus as a whole.
+_PRIOR_MENTIONS = 10.0
 # A term joins the lexicon if its log-likelihood ratio reaches this, which is about 3.5 standard deviations.
 _MIN_LOG_LIKELIHOOD = 6.0
 _LEAST_GAP = 1e-3
@@ -153,17 +155,25 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per term and cell, which is 2 * fold + label: the ``documents`` that hold it, and its ``uses`` as a word."""
+    """Per term and cell, which is 2 * fold + label: its ``mentions``, and its ``uses`` as a word.
+
+    A document mentions a word once, however often it repeats it, and a stem once for each of its forms.
+    A family of rare insults thus stands out after a few examples, and a chanted word does not.
+    """
 
     def counts(batch: pa.RecordBatch) -> Iterator[pa.Table]:
-        words = split_words(batch["text"])
-        owners = np.repeat(np.arange(len(batch)), words.sizes)
-        for is_stem, hashes in enumerate(_terms(words.vocabulary)):
-            terms, codes = np.unique(hashes, return_inverse=True)
-            pairs, uses = np.unique(codes[words.codes] * len(batch) + owners, return_counts=True)
-            cells = batch["cell"].to_numpy()[pairs % len(batch)]
-            columns = [terms[pairs // len(batch)], cells, np.ones_like(uses), uses * (not is_stem)]
-            yield pa.table(columns, ["term", "cell", "documents", "uses"])
+        def per_document(codes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            pairs, times = np.unique(codes * len(batch) + owners, return_counts=True)
+            return *np.divmod(pairs, len(batch)), times
+
+        words, cells, names = split_words(batch["text"]), batch["cell"].to_numpy(), ["term", "cell", "mentions", "uses"]
+        word_hashes, stem_hashes = _terms(words.vocabulary)
+        forms, spellings, form_codes = np.unique(word_hashes, return_index=True, return_inverse=True)
+        form, owner, uses = per_document(form_codes[words.codes], np.repeat(np.arange(len(batch)), words.sizes))
+        yield pa.table([forms[form], cells[owner], np.ones_like(uses), uses], names)
+        stems, stem_codes = np.unique(stem_hashes[spellings], return_inverse=True)
+        stem, owner, variety = per_document(stem_codes[form], owner)
+        yield pa.table([stems[stem], cells[owner], np.minimum(variety, _MAX_FORMS), np.zeros_like(variety)], names)
 
     tables = (table for batch in batches for piece in pieces(batch["text"]) for table in counts(batch[piece]))
     return presummed(tables, ["term", "cell"])
@@ -178,11 +188,11 @@ def _lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
         return F.array(*(F.zeroifnull(F.sum(F.when(cells, F.col(measure)))) for cells in chosen))
 
     cells = examples.select("text", (2 * F.col("fold") + F.col("toxic").cast("long")).alias("cell"))
-    counts = materialize(cells.mapInArrow(_count_terms, "term long, cell long, documents long, uses long"))
-    measures = [sums(name, label).alias(f"{name}_{label}") for name in ("documents", "uses") for label in (0, 1)]
+    counts = materialize(cells.mapInArrow(_count_terms, "term long, cell long, mentions long, uses long"))
+    measures = [sums(name, label).alias(f"{name}_{label}") for name in ("mentions", "uses") for label in (0, 1)]
     totals = counts.agg(*measures).first()
-    shares = [(toxic + 0.5) / (clean + toxic + 1) for clean, toxic in zip(totals.documents_0, totals.documents_1)]
-    log_odds = [_log_odds(F.col("documents_0")[at], F.col("documents_1")[at], share) for at, share in enumerate(shares)]
+    shares = [(toxic + 0.5) / (clean + toxic + 1) for clean, toxic in zip(totals.mentions_0, totals.mentions_1)]
+    log_odds = [_log_odds(F.col("mentions_0")[at], F.col("mentions_1")[at], share) for at, share in enumerate(shares)]
     terms = counts.groupBy("term").agg(*measures).withColumn("log_odds", F.array(*log_odds))
     best = F.array_max("log_odds")
     terms = terms.where(best > 0).orderBy(best.desc(), "term").limit(max_terms).toArrow().sort_by("term")
@@ -199,12 +209,12 @@ def _lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
 
 
 def _log_odds(clean: Column, toxic: Column, toxic_share: float) -> Column:
-    """A term's score from the numbers of documents that hold it, or 0 unless it clearly leans toxic."""
+    """A term's score from its mentions in clean and toxic documents, or 0 unless it clearly leans toxic."""
 
     def surprise(count: Column, share: float) -> Column:
         return F.when(count > 0, count * F.log(count / ((clean + toxic) * share))).otherwise(0.0)
 
-    log_odds = F.log((toxic / toxic_share + _PRIOR_DOCUMENTS) / (clean / (1 - toxic_share) + _PRIOR_DOCUMENTS))
+    log_odds = F.log((toxic / toxic_share + _PRIOR_MENTIONS) / (clean / (1 - toxic_share) + _PRIOR_MENTIONS))
     clear = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share) >= _MIN_LOG_LIKELIHOOD
     return F.when(clear & (log_odds > 0), log_odds).otherwise(0.0)
 

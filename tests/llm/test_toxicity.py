@@ -57,6 +57,19 @@ def test_an_unseen_form_of_an_insult_counts_by_its_stem(spark, model):
     assert model.score(documents_of(spark, [f"{chatter(20, 5)} zzorblats"])).first().score > THRESHOLD
 
 
+def test_a_family_of_rare_insults_is_learned_from_few_texts_but_a_chant_is_not(spark):
+    def family(seed: object) -> str:
+        return " ".join(f"zzimp{ending}" for ending in made_up_words(4, seed))
+
+    chant = "zzolly " * 40
+    remarks = [f"{family(n)} {chant}" for n in range(3)] + INSULTS * 12 + [""] * 120
+    documents = documents_of(spark, [f"{chatter(60, n)} {remark}" for n, remark in enumerate(remarks)])
+    fitted = ToxicityModel.fit(documents, labels_of(spark, [(n, int(bool(said))) for n, said in enumerate(remarks)]))
+    unseen = documents_of(spark, [f"{chatter(60, 999)} {remark}" for remark in (family("unseen"), chant)])
+    insulting, chanting = sorted(fitted.score(unseen).collect())
+    assert insulting.score > THRESHOLD > chanting.score
+
+
 def test_odd_and_repeated_rows_score_low(spark, model):
     rows = model.score(documents_of(spark, [{"doc_id": None, "text": text} for text in ODD_TEXTS * 2])).collect()
     assert len(rows) == 2 * len(ODD_TEXTS) and all(0 < row.score < THRESHOLD and not row.passages for row in rows)
