@@ -26,7 +26,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that five or more sources carry, and the documents that held nothing else."""
+    """Remove the lines that five or more sources carry, and emptied documents. A reprinted article stays once."""
     return drop_boilerplate(docs)
 
 

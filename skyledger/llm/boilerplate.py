@@ -18,14 +18,19 @@ from skyledger.sources.scratch import keep_only_result, materialize
 
 MIN_SITES = 5
 SKETCH_BITS = 12
+# Some eighty words. A shorter text that many sites carry in full is a notice rather than an article.
+MIN_ARTICLE_BYTES = 500
 _STANDARD_ERRORS = 6
 
 
 def document_lines(documents: DataFrame, site: str = "source") -> DataFrame:
-    """A row per line that is not blank: its ``document``, ``place`` in it, and hashes of ``line`` and ``site``."""
-    content = F.btrim(F.col("line"), F.lit(WHITE_SPACE))
-    keyed = documents.select(row_key().alias("document"), F.xxhash64(site).alias("site"), "text")
-    lines = keyed.select("document", "site", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    """A row per line that is not blank.
+
+    It has its ``document`` and that one's ``bytes``, its ``place`` in it, and hashes of ``line`` and ``site``.
+    """
+    content, size = F.btrim(F.col("line"), F.lit(WHITE_SPACE)), F.octet_length("text").alias("bytes")
+    keyed = documents.select(row_key().alias("document"), size, F.xxhash64(site).alias("site"), "text")
+    lines = keyed.select("document", "bytes", "site", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     return lines.where(content != "").withColumn("line", F.xxhash64(content))
 
 
@@ -43,13 +48,26 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits:
     return spread.where(certain).union(counted.where(F.col("sites") >= min_sites)).select("line")
 
 
-def _with_removals(documents: DataFrame, site: str, min_sites: int) -> tuple[DataFrame, str]:
+def _sparing_first_copies(removals: DataFrame, lines: DataFrame) -> DataFrame:
+    """The removals, except in the first copy of each text in ``lines`` that would lose all of them."""
+    sizes = lines.groupBy("document").agg(F.count("*").alias("lines"))
+    emptied = removals.join(sizes, ["document", "lines"], "left_semi")
+    firsts = emptied.groupBy("document.text_hash").agg(F.min("document.doc_id").alias("doc_id"))
+    return removals.join(firsts.select(F.struct("doc_id", "text_hash").alias("document")), "document", "left_anti")
+
+
+def _with_removals(
+    documents: DataFrame, site: str, min_sites: int, min_article_bytes: int | None = None
+) -> tuple[DataFrame, str]:
     """The documents with one more column, the places of their lines to remove or null, and its name."""
 
     def compute() -> DataFrame:
         lines = materialize(document_lines(documents, site))
         doomed = lines.join(materialize(widespread_lines(lines, min_sites)), "line", "left_semi")
-        return doomed.groupBy("document").agg(F.collect_set("place").alias("places"))
+        removals = doomed.groupBy("document").agg(F.collect_set("place").alias("places"), F.count("*").alias("lines"))
+        if min_article_bytes is not None:
+            removals = _sparing_first_copies(materialize(removals), lines.where(F.col("bytes") >= min_article_bytes))
+        return removals.drop("lines")
 
     key, places = unused_name(documents, "document"), unused_name(documents, "places")
     removals = keep_only_result(documents.sparkSession, compute).toDF(key, places)
@@ -78,12 +96,21 @@ def strip_boilerplate(documents: DataFrame, site: str = "source", min_sites: int
     )
 
 
-def drop_boilerplate(documents: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
+def drop_boilerplate(
+    documents: DataFrame,
+    site: str = "source",
+    min_sites: int = MIN_SITES,
+    min_article_bytes: int | None = MIN_ARTICLE_BYTES,
+) -> DataFrame:
     """The documents with the text of ``strip_boilerplate``, except those that thereby lose their last word.
 
+    An article that many sites reprint would so vanish from the corpus. Therefore, of the copies of a text
+    of ``min_article_bytes`` or more that would lose every line, the one with the lowest id stays whole,
+    with its repeats; rows without id come last. ``None`` spares no text.
+
     ``n_chars``, if there is such a column, follows a changed text. All other columns are unchanged.
     """
-    marked, places = _with_removals(documents, site, min_sites)
+    marked, places = _with_removals(documents, site, min_sites, min_article_bytes)
     untouched = F.col(places).isNull()
     stripped = marked.withColumn("text", _text_without(F.col(places))).where(untouched | F.col("text").rlike(WORD))
     if "n_chars" in documents.columns:

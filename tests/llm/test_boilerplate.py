@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.boilerplate import drop_boilerplate, strip_boilerplate, stripped_documents_query, widespread_lines
 from skyledger.llm.corpus import read_documents
-from tests.llm.support import ODD_TEXTS, defined, documents_of
+from tests.llm.support import ODD_TEXTS, defined, documents_of, prose
 from tests.support import assert_same_rows, values
 
 
@@ -42,5 +42,16 @@ def test_dropping_updates_lengths_and_removes_emptied_documents(spark):
     assert_same_rows(kept, expected)
 
 
+def test_a_reprinted_article_stays_once_and_a_notice_does_not(spark, like_a_cluster):
+    article, unsigned, own = f"{prose(80, 1)}\n\n{prose(80, 2)}", prose(160, 3), prose(160, 4)
+    rows = [{"doc_id": doc_id, "source": site, "text": article} for doc_id, site in zip((9, 7, None, 8), "abcd")]
+    rows += [{"doc_id": None, "source": site, "text": unsigned} for site in "ab"]
+    rows += [{"doc_id": 20 + n, "source": site, "text": "Page not found."} for n, site in enumerate("abcd")]
+    documents = documents_of(spark, [*rows, {"doc_id": 1, "source": "a", "text": f"{own}\n{article}"}])
+    kept = drop_boilerplate(documents, min_sites=2).select("doc_id", "text")
+    assert_same_rows(kept, [(1, f"{own}\n"), (7, article), (None, unsigned), (None, unsigned)])
+    assert values(drop_boilerplate(documents, min_sites=2, min_article_bytes=None), "doc_id") == [1]
+
+
 def test_no_documents_give_no_rows(spark):
     assert strip_boilerplate(documents_of(spark, [])).count() == 0
