@@ -29,8 +29,8 @@ STRONG_WIND_CITIES = """
                count(*) AS strong_readings,
                max(wind_speed_mps) AS max_wind,
                max(dt_datetime) AS last_strong_at
-        FROM weather_fact
-        WHERE wind_strength = 'Strong'
+        FROM stored_weather_fact
+        WHERE wind_speed_mps BETWEEN 10 AND double('inf')
         GROUP BY city_id
     ) USING (city_id)
 """
@@ -44,9 +44,11 @@ def analysis_readings(facts: DataFrame) -> DataFrame:
 def run_sql(tables: Mapping[str, DataFrame], statement: str) -> DataFrame:
     """Run Spark SQL over tables that become temporary views under their names.
 
-    The facts come with their derived columns, and NaN reads as null.
+    The facts come with their derived columns, and NaN reads as null. That keeps a filter on a measure
+    from reaching the files, so each table is also offered unchanged, as ``stored_<name>``.
     """
     for name, rows in tables.items():
+        rows.createOrReplaceTempView(f"stored_{name}")
         rows = nan_as_null(rows)
         (enrich_readings(rows) if name == FACTS else rows).createOrReplaceTempView(name)
     return tables[FACTS].sparkSession.sql(statement)

@@ -48,6 +48,7 @@ def test_only_the_needed_columns_of_the_input_are_read(awkward_run, name, column
         ("severe_warm_readings", "GreaterThan(temp_celsius,25.0)"),
         ("rainy_readings", "GreaterThan(rain_3h_mm,0.0)"),
         ("hot_day_streaks", "GreaterThanOrEqual(temp_celsius,30.0)"),
+        ("adhoc_sql", "GreaterThanOrEqual(wind_speed_mps,10.0)"),
     ],
 )
 def test_filters_reach_the_scan(awkward_run, name, pushed):
