@@ -14,6 +14,11 @@ def measure(name: str) -> Column:
     return F.expr(f"nanvl(`{name}`, NULL)")
 
 
+def finite(name: str) -> Column:
+    """A double column with NaN and both infinities read as null."""
+    return F.expr(f"if(abs(`{name}`) < double('inf'), `{name}`, NULL)")
+
+
 def nan_as_null(rows: DataFrame) -> DataFrame:
     """Replace NaN by null in every double column."""
     doubles = [field.name for field in rows.schema if field.dataType == DoubleType()]

@@ -4,69 +4,58 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.reports import charts, rankings, summaries
-from skyledger.reports.kpis import kpi_summary, kpi_table
+from skyledger.reports.kpis import combine_kpis, kpi_figures, kpi_table
 from skyledger.session import run_together
 from skyledger.sources.scratch import materialize, scratch_path, scratch_scope
 from skyledger.sources.tables import read_table
 from skyledger.sources.versioned import publish
 
-Report = Callable[[DataFrame], DataFrame]
-
-
-class Chart(NamedTuple):
-    """How a chart's table is made: from the facts, or from a ``basis`` that other charts share."""
-
-    report: Report
-    basis: Report | None = None
-
-    def __call__(self, facts: DataFrame) -> DataFrame:
-        return self.report(self.basis(facts) if self.basis else facts)
-
-
-def _stored_totals(facts: DataFrame) -> DataFrame:
-    return materialize(summaries.reading_totals(facts))
-
-
-CHART_REPORTS = {
-    "country_statistics": Chart(summaries.country_statistics_of, _stored_totals),
-    "condition_share": Chart(summaries.condition_share_of, _stored_totals),
-    "temp_category_share": Chart(summaries.temp_category_share_of, _stored_totals),
-    "temp_histogram": Chart(charts.temp_histogram),
-    "hottest_readings": Chart(rankings.hottest_of, rankings.temp_comparison),
-    "temp_comparison": Chart(lambda comparison: comparison, rankings.temp_comparison),
-    **{f"{chart}_points": Chart(partial(charts.points_of, chart=chart)) for chart in charts.CHARTS},
+_FROM_TOTALS = {
+    "country_statistics": summaries.country_statistics_of,
+    "condition_share": summaries.condition_share_of,
+    "temp_category_share": summaries.temp_category_share_of,
 }
 
 
 def run_analytics(facts: DataFrame, reports_dir: str) -> DataFrame:
     """Publish ``kpis``, ``kpi_table`` and every chart's table, replacing earlier ones; returns the KPIs.
 
-    The reports run side by side, each scanning only the few columns it needs.
+    All summaries come from two scans: one for the totals per group, which also tell the histogram's range,
+    and one for the overall figures. The tables with a row per reading are written alongside.
     """
+    spark = facts.sparkSession
+
+    def deliver(name: str, report: Callable[..., DataFrame], *inputs: object) -> DataFrame:
+        return publish(report(*inputs), f"{reports_dir}/{name}")
 
-    def publish_kpis() -> DataFrame:
-        kpis = publish(kpi_summary(facts), f"{reports_dir}/kpis")
-        publish(kpi_table(kpis), f"{reports_dir}/kpi_table")
+    def deliver_kpis(figures: DataFrame, totals: DataFrame) -> DataFrame:
+        kpis = deliver("kpis", combine_kpis, figures, totals)
+        deliver("kpi_table", kpi_table, kpis)
         return kpis
 
-    def publish_charts(basis: Report | None) -> None:
-        rows = basis(facts) if basis else facts
+    def deliver_overall(totals: DataFrame) -> DataFrame:
+        edges = charts.histogram_edges(*totals.agg(F.min("lowest"), F.max("highest")).first())
+        figures = materialize(facts.agg(*kpi_figures(), *charts.histogram_figures(edges)))
+        histogram = partial(deliver, "temp_histogram", charts.histogram_of, figures, edges)
+        return run_together(spark, partial(deliver_kpis, figures, totals), histogram)[0]
 
-        def publish_chart(name: str) -> None:
-            publish(CHART_REPORTS[name].report(rows), f"{reports_dir}/{name}")
+    def deliver_summaries() -> DataFrame:
+        totals = materialize(summaries.dashboard_totals(facts))
+        by_group = (partial(deliver, name, report, totals) for name, report in _FROM_TOTALS.items())
+        return run_together(spark, partial(deliver_overall, totals), *by_group)[0]
 
-        names = [name for name, chart in CHART_REPORTS.items() if chart.basis is basis]
-        run_together(facts.sparkSession, *(partial(publish_chart, name) for name in names))
+    def deliver_rankings() -> None:
+        # Stored in order, the comparison gives up its head without being read to the end.
+        deliver("hottest_readings", rankings.hottest_of, deliver("temp_comparison", rankings.temp_comparison, facts))
 
-    bases = {chart.basis for chart in CHART_REPORTS.values()}
-    with scratch_scope(facts.sparkSession):
-        kpis, *_ = run_together(facts.sparkSession, publish_kpis, *(partial(publish_charts, basis) for basis in bases))
-    return kpis
+    points = (partial(deliver, f"{chart}_points", charts.points_of, facts, chart) for chart in charts.CHARTS)
+    with scratch_scope(spark):
+        return run_together(spark, deliver_summaries, deliver_rankings, *points)[0]
 
 
 def analytics_job_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,10 +22,10 @@ SUMS = ("readings", "rainy", *(f"{part}_{name}" for part in ("sum", "count") for
 _RECORDS = ("hottest", "coldest", "most_humid", "windiest")
 
 
-def partial_kpis(facts: DataFrame, *by: str) -> DataFrame:
-    """Counts, sums and record holders per group, or over all facts if no group is named."""
+def kpi_figures() -> list[Column]:
+    """The aggregates behind the KPIs: counts, sums and record holders."""
     temp, humidity, wind = map(measure, _MEASURES)
-    return facts.groupBy(*by).agg(
+    return [
         F.count("*").alias("readings"),
         F.count_if(is_raining()).alias("rainy"),
         *(F.sum(measure(name)).alias(f"sum_{name}") for name in _MEASURES),
@@ -34,7 +34,12 @@ def partial_kpis(facts: DataFrame, *by: str) -> DataFrame:
         top_reading(-temp).alias("coldest"),
         top_reading(humidity).alias("most_humid"),
         top_reading(wind).alias("windiest"),
-    )
+    ]
+
+
+def partial_kpis(facts: DataFrame, *by: str) -> DataFrame:
+    """The ``kpi_figures`` per group, or over all facts if no group is named."""
+    return facts.groupBy(*by).agg(*kpi_figures())
 
 
 def _kpis(total: Callable[[str], Column], best: Callable[[str], Column], names: Column) -> list[Column]:
@@ -58,12 +63,12 @@ def _distinct_names() -> Column:
     return F.array(F.count_distinct("city_name"), F.count_distinct("country_code"))
 
 
-def combine_kpis(partials: DataFrame, distinct_names: Column | None = None) -> DataFrame:
+def combine_kpis(partials: DataFrame, places: DataFrame | None = None) -> DataFrame:
     """One row of KPIs from partial ones.
 
-    Unless they are grouped by city name and country, the two ``distinct_names`` counts must be given.
+    Unless they are grouped by city name and country, ``places`` must hold every value of these two columns.
     """
-    names = _distinct_names() if distinct_names is None else distinct_names
+    names = _distinct_names() if places is None else places.agg(_distinct_names()).scalar()
     return partials.agg(*_kpis(F.sum, F.max, names))
 
 
@@ -97,8 +102,7 @@ def kpi_summary(facts: DataFrame) -> DataFrame:
 
     Counting names apart from the other figures spares the facts a sort by name.
     """
-    names = facts.select("city_name", "country_code").distinct().agg(_distinct_names())
-    return combine_kpis(partial_kpis(facts), names.scalar())
+    return combine_kpis(partial_kpis(facts), facts.select("city_name", "country_code").distinct())
 
 
 def kpi_table(kpis: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import measure, percent, rounded_mean, to_two_places
+from skyledger.functions.numbers import finite, measure, percent, rounded_mean, to_two_places
 from skyledger.functions.weather import TEMPERATURE_SCALE, category
 from skyledger.operators.clean import clean_readings_query
 from skyledger.operators.ordering import with_place
@@ -47,12 +47,26 @@ def condition_summary(facts: DataFrame) -> DataFrame:
     return with_place(conditions, [F.desc("count"), F.asc_nulls_last("weather_main")])
 
 
-def reading_totals(facts: DataFrame, by: Sequence[str] = ("country_code", "weather_main", "label")) -> DataFrame:
-    """Counts and sums per country, condition and temperature ``label``, from which several charts follow."""
+def _totals() -> list[Column]:
     sums = [F.sum(measure(name)).alias(f"sum_{name}") for name in _MEANS.values()]
     counts = [F.count(measure(name)).alias(f"count_{name}") for name in _MEANS.values()]
-    labelled = facts.withColumn("label", category(TEMPERATURE_SCALE))
-    return labelled.groupBy(*by).agg(F.count("*").alias("readings"), *sums, *counts)
+    return [F.count("*").alias("readings"), *sums, *counts]
+
+
+def reading_totals(facts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Counts and sums per group. Besides fact columns, ``by`` may name the temperature ``label``."""
+    return facts.withColumn("label", category(TEMPERATURE_SCALE)).groupBy(*by).agg(*_totals())
+
+
+def dashboard_totals(facts: DataFrame) -> DataFrame:
+    """From one scan, the ``reading_totals`` by country, condition and label, and those by city name alone.
+
+    Each row also has its ``lowest`` and ``highest`` finite temperature. The rows by name have neither
+    country nor condition, so the reports on these pass over them.
+    """
+    by, temp = ["country_code", "weather_main", "label"], finite("temp_celsius")
+    groups = facts.withColumn("label", category(TEMPERATURE_SCALE)).groupingSets([by, ["city_name"]], *by, "city_name")
+    return groups.agg(*_totals(), F.min(temp).alias("lowest"), F.max(temp).alias("highest"))
 
 
 def country_statistics_of(totals: DataFrame) -> DataFrame:

@@ -8,11 +8,13 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.plans.analytics import CHART_REPORTS, run_analytics
+from skyledger.plans.analytics import run_analytics
 from skyledger.plans.incremental import DailySummary, ObservationTable
 from skyledger.plans.monitor import quarantine_logs, run_monitor
 from skyledger.plans.transform import run_transformation
-from skyledger.reports.rankings import hottest_chart
+from skyledger.reports import charts, summaries
+from skyledger.reports.kpis import kpi_summary
+from skyledger.reports.rankings import hottest_chart, temp_comparison
 from skyledger.sources.folders import read_folder, write_folder
 from skyledger.sources.processed import read_export
 from skyledger.sources.raw_batches import inspect_batches
@@ -45,8 +47,12 @@ def test_an_analytics_rerun_replaces_every_report(spark, tmp_path, awkward_dir):
     run_analytics(facts_of(spark, [{"temp_celsius": 1.0, "country_code": "gone"}]), str(tmp_path))
     facts = read_table(spark, awkward_dir, "weather_fact")
     run_analytics(facts, str(tmp_path))
-    for name, report in CHART_REPORTS.items():
-        assert_same_rows(read_published(spark, f"{tmp_path}/{name}"), report(facts))
+    by_group = (summaries.country_statistics, summaries.condition_share, summaries.temp_category_share)
+    for report in (*by_group, charts.temp_histogram, temp_comparison):
+        assert_same_rows(read_published(spark, f"{tmp_path}/{report.__name__}"), report(facts))
+    for chart in charts.CHARTS:
+        assert_same_rows(read_published(spark, f"{tmp_path}/{chart}_points"), charts.points_of(facts, chart))
+    assert_same_rows(read_published(spark, f"{tmp_path}/kpis"), kpi_summary(facts))
     assert_same_rows(read_published(spark, f"{tmp_path}/hottest_readings"), hottest_chart(facts))
     assert values(read_published(spark, f"{tmp_path}/kpis"), "records_analyzed") == [facts.count()]
     assert read_published(spark, f"{tmp_path}/kpi_table").count() == 10
