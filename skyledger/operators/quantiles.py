@@ -15,11 +15,13 @@ with a bin for every value. Count, mean and deviation come from the same aggrega
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.numbers import nan_as_null
 from skyledger.operators.ordering import SLICE, in_slices
 from skyledger.sources.scratch import materialize
 
@@ -27,10 +29,12 @@ from skyledger.sources.scratch import materialize
 IN_MEMORY_VALUES = 250_000
 # How far a bracket reaches to either side, in standard errors of a sample median's rank.
 BRACKET_REACH = 6
+# Spark compiles an aggregate only if it is narrow. Each of several narrow ones scans just its own columns.
+_COLUMNS_PER_AGGREGATE = 12
 
 
-def _moments() -> list[Column]:
-    return [F.count("*").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std")]
+def _moments(value: str = "value") -> list[Column]:
+    return [F.count(value).alias("n"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("std")]
 
 
 def _describe_in_memory(values: DataFrame, key: str, quantiles: Mapping[str, float]) -> DataFrame:
@@ -38,13 +42,12 @@ def _describe_in_memory(values: DataFrame, key: str, quantiles: Mapping[str, flo
     return values.groupBy(key).agg(*_moments(), *(exact[index].alias(name) for index, name in enumerate(quantiles)))
 
 
-def _bracketed(values: DataFrame, key: str, quantiles: Mapping[str, float], largest_group: int) -> DataFrame:
+def _bracketed(values: DataFrame, sample: DataFrame, key: str, quantiles: Mapping[str, float]) -> DataFrame:
     """Add the number of the ``stretch`` that a value lies in; it is 0 inside a bracket."""
     enough = IN_MEMORY_VALUES / 2
     reach = BRACKET_REACH * 0.5 / math.sqrt(enough)
     ends = {f"low_{name}": max(part - reach, 0) for name, part in quantiles.items()}
     ends |= {f"high_{name}": min(part + reach, 1) for name, part in quantiles.items()}
-    sample = values.sample(IN_MEMORY_VALUES / largest_group, seed=0)
     brackets = materialize(_describe_in_memory(sample, key, ends).where(F.col("n") >= enough))
 
     inside = " OR ".join(f"value BETWEEN low_{name} AND high_{name}" for name in quantiles)
@@ -92,6 +95,13 @@ def _describe_in_bins(values: DataFrame, key: str, quantiles: Mapping[str, float
     )
 
 
+def _search(values: DataFrame, sample: DataFrame, key: str, quantiles: Mapping[str, float]) -> DataFrame:
+    found = materialize(_describe_in_bins(_bracketed(values, sample, key, quantiles), key, quantiles))
+    if found.where(" OR ".join(f"{name} IS NULL" for name in quantiles)).isEmpty():
+        return found
+    return _describe_in_bins(values.withColumn("stretch", F.lit(0)), key, quantiles)
+
+
 def describe_groups(
     rows: DataFrame, key: str, value: str, quantiles: Mapping[str, float], largest_group: int
 ) -> DataFrame:
@@ -103,7 +113,28 @@ def describe_groups(
     values = rows.select(key, F.col(value).alias("value")).dropna()
     if largest_group <= IN_MEMORY_VALUES:
         return _describe_in_memory(values, key, quantiles)
-    described = materialize(_describe_in_bins(_bracketed(values, key, quantiles, largest_group), key, quantiles))
-    if not described.where(" OR ".join(f"{name} IS NULL" for name in quantiles)).isEmpty():
-        described = _describe_in_bins(values.withColumn("stretch", F.lit(0)), key, quantiles)
-    return values.groupBy(key).agg(*_moments()).join(described, key)
+    sample = values.sample(IN_MEMORY_VALUES / largest_group, seed=0)
+    return values.groupBy(key).agg(*_moments()).join(_search(values, sample, key, quantiles), key)
+
+
+def describe_columns(rows: DataFrame, numbers: Sequence[Column], quantiles: Mapping[str, float]) -> DataFrame:
+    """What ``describe_groups`` gives for keys, for each double column that has a value, under its ``position``.
+
+    A large table is turned into single values only once: the sample and the moments come from its rows.
+    """
+
+    def values_of(some_rows: DataFrame) -> DataFrame:
+        return some_rows.select(F.posexplode(F.array(*wide.columns)).alias("position", "value")).dropna()
+
+    def moments_from(first: int) -> DataFrame:
+        chosen = enumerate(wide.columns[first : first + _COLUMNS_PER_AGGREGATE], first)
+        lines = (F.struct(F.lit(position).alias("position"), *_moments(name)) for position, name in chosen)
+        return wide.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+
+    wide = nan_as_null(rows.select(*(number.alias(f"number_{position}") for position, number in enumerate(numbers))))
+    size = rows.count()
+    if size <= IN_MEMORY_VALUES:
+        return _describe_in_memory(values_of(wide), "position", quantiles)
+    moments = reduce(DataFrame.union, map(moments_from, range(0, len(numbers), _COLUMNS_PER_AGGREGATE)))
+    sample = values_of(wide.sample(IN_MEMORY_VALUES / size, seed=0))
+    return moments.join(_search(values_of(wide), sample, "position", quantiles), "position")

@@ -10,7 +10,7 @@ from skyledger import schemas
 from skyledger.functions.numbers import measure, nan_as_null
 from skyledger.functions.times import SECOND, epoch_micros
 from skyledger.operators.enrich import enrich_readings
-from skyledger.operators.quantiles import describe_groups
+from skyledger.operators.quantiles import describe_columns
 from skyledger.sources.tables import read_table
 
 _FIVE_NUMBERS = {"min_value": 0.0, "q25": 0.25, "q50": 0.5, "q75": 0.75, "max_value": 1.0}
@@ -56,8 +56,7 @@ def column_statistics(rows: DataFrame) -> DataFrame:
     Times count as epoch seconds.
     """
     numbers = {field.name: number for field in rows.schema if (number := _as_number(field)) is not None}
-    values = rows.select(F.posexplode(F.array(*numbers.values())).alias("position", "value"))
-    described = describe_groups(values, "position", "value", _FIVE_NUMBERS, largest_group=rows.count())
+    described = describe_columns(rows, list(numbers.values()), _FIVE_NUMBERS)
     names = rows.sparkSession.tvf.posexplode(F.lit(list(numbers))).toDF("position", "column_name")
     return names.join(described, "position", "left").drop("position").fillna(0, "n")
 
