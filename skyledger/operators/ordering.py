@@ -84,7 +84,12 @@ def with_row_number(rows: DataFrame, order: Order, name: str) -> DataFrame:
 
 
 def with_running_totals(rows: DataFrame, order: Order, **totals: str) -> DataFrame:
-    """Add, for each ``name=column``, the column's sum up to and including the row; null counts as 0.
+    """Add, for each ``name=column``, the column's sum up to and including the row; null counts as 0."""
+    return running_and_grand_totals(rows, order, **totals)[0]
+
+
+def running_and_grand_totals(rows: DataFrame, order: Order, **totals: str) -> tuple[DataFrame, list[float]]:
+    """The rows ``with_running_totals`` and, at no further cost, each column's sum over all of them.
 
     Each slice sums its own rows and then adds the totals of the slices before it.
     """
@@ -96,7 +101,8 @@ def with_running_totals(rows: DataFrame, order: Order, **totals: str) -> DataFra
     def carried(name: str) -> Column:
         return _by_slice(slices, accumulate((row[name] for row in slices), initial=0), summed.schema[name].dataType)
 
-    return summed.withColumns({name: F.col(name) + carried(name) for name in totals}).drop(SLICE)
+    running = summed.withColumns({name: F.col(name) + carried(name) for name in totals}).drop(SLICE)
+    return running, [sum(row[name] for row in slices) for name in totals]
 
 
 def with_running_aggregates(rows: DataFrame, order: Order, **aggregates: Callable[[str], Column]) -> DataFrame:

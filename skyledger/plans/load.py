@@ -21,7 +21,7 @@ from skyledger.functions.weather import observation_date
 from skyledger.operators.constraints import first_violation, has_city, shared_names
 from skyledger.operators.dimension import upsert_cities
 from skyledger.operators.enrich import enrich_readings
-from skyledger.operators.ordering import position_block, with_running_totals
+from skyledger.operators.ordering import position_block, running_and_grand_totals
 from skyledger.plans.transform import run_transformation
 from skyledger.reports.warehouse_health import warehouse_statistics
 from skyledger.session import run_together, shuffle_partitions
@@ -50,11 +50,12 @@ class LoadReport(NamedTuple):
     statistics: DataFrame
 
 
-def _plan_blocks(readings: DataFrame, batches: DataFrame, error: Column) -> DataFrame:
+def _plan_blocks(readings: DataFrame, batches: DataFrame, error: Column) -> tuple[DataFrame, list[int]]:
     """A row per block of each batch: the batch's ``error``, and the facts and loads up to there.
 
     Each batch also has a heading row without a block, so that empty ones are audited too. Reserving
-    ids per block lets every block number its own readings, which are never sorted as a whole.
+    ids per block lets every block number its own readings, which are never sorted as a whole. The
+    numbers of all facts and all loads are returned too.
     """
     blocks = readings.groupBy(_BLOCK).agg(F.count("*").alias("rows"), error.alias("error"))
     headings = batches.select("source_file", "error", F.lit(1).alias("opens_batch"))
@@ -67,7 +68,7 @@ def _plan_blocks(readings: DataFrame, batches: DataFrame, error: Column) -> Data
         .where("wanted = 1")
         .withColumn("accepted", F.zeroifnull(F.when(F.isnull("error"), F.col("rows"))))
     )
-    return with_running_totals(planned, _BLOCK, facts_so_far="accepted", loads_so_far="opens_batch")
+    return running_and_grand_totals(planned, _BLOCK, facts_so_far="accepted", loads_so_far="opens_batch")
 
 
 def _as_facts(accepted: DataFrame, last_ids: LastIds, loaded_at: datetime, total: int) -> DataFrame:
@@ -106,8 +107,7 @@ def load_batches(
     readings = readings.withColumn("block", position_block("source_pos"))
     error = F.lit(None).cast("string") if facts_only else first_violation()
     plan = partial(_plan_blocks, readings, batches, error)
-    blocks, last_ids = run_together(warehouse.spark, plan, warehouse.last_ids)
-    loads, new_facts = blocks.agg(F.count("opens_batch"), F.sum("accepted")).first()
+    (blocks, (new_facts, loads)), last_ids = run_together(warehouse.spark, plan, warehouse.last_ids)
     if not loads:
         return no_rows(warehouse.spark, schemas.LOAD_HISTORY)
     accepted = readings.join(blocks.where(F.isnull("error")), _BLOCK)
