@@ -20,6 +20,8 @@ from skyledger.schemas import INT, columns, combine
 from skyledger.sources import filesystem
 
 VERSION = "version"
+# The partition column of published tables whose versions replace only some parts.
+PART = "part"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -87,6 +89,11 @@ class VersionedTable:
         """The table, if each version replaces all of it."""
         return self.read(self.versions()[-1:]).drop(VERSION)
 
+    def is_in_parts(self) -> bool:
+        """Whether the newest version has partition folders."""
+        newest = map(self.folder, self.versions()[-1:])
+        return any(filesystem.glob(self.spark, f"{folder}/{self.partition_by}=*") for folder in newest)
+
     def latest_per(self, key: str, versions: Iterable[int] | None = None) -> DataFrame:
         """The table, if each version replaces the rows of the ``key`` values that it holds.
 
@@ -121,5 +128,6 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of a table written by ``publish``."""
-    return VersionedTable(spark, path).latest()
+    """The newest version of a table written by ``publish`` or, if it is kept in parts, of each part."""
+    table = VersionedTable(spark, path, partition_by=PART)
+    return table.latest_per(PART).drop(PART) if table.is_in_parts() else table.latest()

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,9 +34,17 @@ HOURLY_COLUMNS = ("dt_datetime", "country_code", "temp_celsius", "wind_speed_mps
 KPI_COLUMNS = ("id", "city_name", "humidity_percent", *HOURLY_COLUMNS)
 CONDITION_COLUMNS = ("city_id", "id", "city_name", *CONDITIONS)
 
+_CITY_BUCKETS = 32
 
-def _maintain(aggregate: DataFrame, keys: Sequence[str], folder: str, interval: str | None) -> StreamingQuery:
-    sink = upsert_into(f"{folder}/table", keys)
+
+def _week_number(moment: str) -> Column:
+    return F.floor(F.unix_date(F.col(moment).cast("date")) / 7)
+
+
+def _maintain(
+    aggregate: DataFrame, keys: Sequence[str], part: Column, folder: str, interval: str | None
+) -> StreamingQuery:
+    sink = upsert_into(f"{folder}/table", keys, part)
     return start(aggregate.writeStream.outputMode("update").foreachBatch(sink), folder, interval)
 
 
@@ -55,7 +63,8 @@ def stream_kpis(facts: DataFrame, folder: str, interval: str | None = None) -> S
 
 def stream_current_conditions(facts: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep each city's latest reading; a late, older one is counted but never replaces it."""
-    return _maintain(latest_readings(facts, "id", "city_name", *CONDITIONS), ["city_id"], folder, interval)
+    bucket = F.pmod(F.xxhash64("city_id"), _CITY_BUCKETS)
+    return _maintain(latest_readings(facts, "id", "city_name", *CONDITIONS), ["city_id"], bucket, folder, interval)
 
 
 def stream_hourly_country_weather(facts: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -71,7 +80,7 @@ def stream_hourly_country_weather(facts: DataFrame, folder: str, interval: str |
             F.count_if(is_raining()).alias("rainy_readings"),
         )
     )
-    return _maintain(hourly, ["hour_start", "country_code"], folder, interval)
+    return _maintain(hourly, ["hour_start", "country_code"], _week_number("hour_start"), folder, interval)
 
 
 def stream_run_health(log_files: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -79,7 +88,7 @@ def stream_run_health(log_files: DataFrame, folder: str, interval: str | None =
     figures = run_figures()
     shown = [figures[name] for name in ("corrupt_files", "successful_runs", "failed_runs", "avg_duration")]
     daily = parse_logs(log_files).groupBy(F.col("modified_at").cast("date").alias("date")).agg(*shown)
-    return _maintain(daily, ["date"], folder, interval)
+    return _maintain(daily, ["date"], F.year("date"), folder, interval)
 
 
 def _drained(job: Job, stream: DataFrame, folder: str) -> DataFrame:

@@ -5,14 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.operators.ordering import first_per_key
 from skyledger.sources import filesystem
-from skyledger.sources.scratch import scratch_path
-from skyledger.sources.versioned import VersionedTable
+from skyledger.sources.scratch import materialize, scratch_path, scratch_scope
+from skyledger.sources.versioned import PART, VersionedTable, publish
 
 REPLAY_BATCHES = 3
 
@@ -32,12 +32,29 @@ def replay(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(folder)
 
 
-def upsert_into(path: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` sink in which a batch's rows replace the stored rows with the same keys."""
-
-    def upsert(changes: DataFrame, _batch_id: int) -> None:
-        table = VersionedTable(changes.sparkSession, path, changes.schema)
-        both = changes.withColumn("age", F.lit(0)).unionByName(table.latest().withColumn("age", F.lit(1)))
-        table.write(first_per_key(both, keys, ["age"]))
+def upsert_into(path: str, keys: Sequence[str], part: Column) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink in which a batch's rows replace the stored rows with the same keys.
+
+    ``part`` numbers the part of the table that a key belongs to, such as its week or its bucket. It
+    takes few values and must stay the same for the life of the table. A batch reads and rewrites only
+    the parts that it touches; ``read_published`` gives the whole table. One that was published in one
+    piece is cut into parts by the first batch.
+    """
+    number = F.zeroifnull(part).cast("int")
+
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            changes = materialize(batch.withColumn(PART, number))
+            table = VersionedTable(batch.sparkSession, path, changes.schema, partition_by=PART)
+            if touched := [row[PART] for row in changes.select(PART).distinct().collect()]:
+                if table.is_in_parts():
+                    stored = table.latest_per(PART).where(F.col(PART).isin(touched))
+                else:
+                    stored = table.latest().withColumn(PART, number)
+                both = changes.withColumn("age", F.lit(0)).unionByName(stored.withColumn("age", F.lit(1)))
+                table.write(first_per_key(both, keys, ["age"]).hint("rebalance", PART))
+            elif not table.versions():
+                # Without a part there would be no file to tell readers the columns.
+                publish(changes.drop(PART), path)
 
     return upsert

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from skyledger.definitions import sql_definition
 from skyledger.plans.load import append_facts
+from skyledger.session import setting
 from skyledger.sources.tables import read_table
-from skyledger.sources.versioned import VersionedTable, read_published
+from skyledger.sources.versioned import VersionedTable, publish, read_published
 from skyledger.streaming import aggregates, feeds
 from skyledger.streaming.fact_stream import stream_facts
 from skyledger.streaming.ingest import read_quarantine, stream_ingest, stream_ingest_query
-from skyledger.streaming.runner import replay
+from skyledger.streaming.runner import replay, upsert_into
 from tests.support import (
     NOON,
     Crash,
@@ -72,6 +73,41 @@ def test_no_alert_is_repeated(spark, tmp_path, awkward_dir):
     assert_same_rows(spark.read.parquet(f"{folder}/table"), run_in_duckdb(sql_definition("severe_alerts"), awkward_dir))
 
 
+def test_an_upsert_rewrites_only_the_parts_it_touches(spark, tmp_path):
+    def batch(*rows: tuple):
+        return spark.createDataFrame(list(rows), "key int, value string").coalesce(1)
+
+    upsert = upsert_into(str(tmp_path), ["key"], F.floor(F.col("key") / 10))
+    upsert(batch(), 0)
+    assert read_published(spark, str(tmp_path)).columns == ["key", "value"]
+    publish(batch((12, "old"), (25, "old")), str(tmp_path))
+    upsert(batch((None, "old"), (-5, "old"), (11, "old")), 1)
+    upsert(batch((None, "new"), (11, "new"), (13, "new")), 2)
+    upsert(batch(), 3)
+    rewritten = [(None, "new"), (11, "new"), (12, "old"), (13, "new")]
+    assert_same_rows(VersionedTable(spark, str(tmp_path)).latest().select("key", "value"), rewritten)
+    assert_same_rows(read_published(spark, str(tmp_path)), [*rewritten, (-5, "old"), (25, "old")])
+
+
+def test_the_alert_join_splits_a_hot_city(spark, tmp_path, like_a_cluster):
+    names = ["string(id) AS city_name", "'XA' AS country_code"]
+    storm = ["40D AS temp_celsius", "10D AS humidity_percent", "30D AS wind_speed_mps", "90D AS cloudiness_percent"]
+    facts = spark.range(0, 60_000, 1, 8).selectExpr(
+        "id", "if(id % 2 = 0, 0, id) AS city_id", "timestamp_ntz'2024-03-05' AS dt_datetime", *names, *storm
+    )
+    facts.write.parquet(f"{tmp_path}/inbox")
+    stream = spark.readStream.schema(facts.schema).parquet(f"{tmp_path}/inbox")
+    cities = spark.range(1000).selectExpr("id AS city_id", *names)
+    with (
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k"),
+    ):
+        running = feeds.stream_severe_alerts(stream, cities, f"{tmp_path}/job")
+        running.awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/job/table").count() == 60_000
+    assert "skew=true" in running._jsq.explainInternal(False)
+
+
 def assert_each_observation_once(passed_on, facts) -> None:
     key = ["city_id", "dt_datetime"]
     assert_same_rows(passed_on.select(key), facts.select(key).dropna().distinct())
