@@ -16,21 +16,24 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import nan_as_null
 from skyledger.operators.ordering import SLICE, in_slices
+from skyledger.session import run_together
 from skyledger.sources.scratch import materialize
 
+Brackets = Sequence[tuple[float, float]]
+
 # Some tens of megabytes per group in the built-in aggregate.
 IN_MEMORY_VALUES = 250_000
 # How far a bracket reaches to either side, in standard errors of a sample median's rank.
 BRACKET_REACH = 6
-# Spark compiles an aggregate only if it is narrow. Each of several narrow ones scans just its own columns.
-_COLUMNS_PER_AGGREGATE = 12
+# Spark compiles a stage only if it is narrow. Each of several narrow ones scans just its own columns.
+_COLUMNS_PER_SCAN = 8
 
 
 def _moments(value: str = "value") -> list[Column]:
@@ -42,14 +45,18 @@ def _describe_in_memory(values: DataFrame, key: str, quantiles: Mapping[str, flo
     return values.groupBy(key).agg(*_moments(), *(exact[index].alias(name) for index, name in enumerate(quantiles)))
 
 
-def _bracketed(values: DataFrame, sample: DataFrame, key: str, quantiles: Mapping[str, float]) -> DataFrame:
-    """Add the number of the ``stretch`` that a value lies in; it is 0 inside a bracket."""
+def _brackets(sample: DataFrame, key: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """The ends of a bracket around each quantile, for the groups of which the sample holds enough."""
     enough = IN_MEMORY_VALUES / 2
     reach = BRACKET_REACH * 0.5 / math.sqrt(enough)
     ends = {f"low_{name}": max(part - reach, 0) for name, part in quantiles.items()}
     ends |= {f"high_{name}": min(part + reach, 1) for name, part in quantiles.items()}
-    brackets = materialize(_describe_in_memory(sample, key, ends).where(F.col("n") >= enough))
+    return _describe_in_memory(sample, key, ends).where(F.col("n") >= enough)
+
 
+def _bracketed(values: DataFrame, key: str, quantiles: Mapping[str, float], largest_group: int) -> DataFrame:
+    """Add the number of the ``stretch`` that a value lies in; it is 0 inside a bracket."""
+    brackets = materialize(_brackets(values.sample(IN_MEMORY_VALUES / largest_group, seed=0), key, quantiles))
     inside = " OR ".join(f"value BETWEEN low_{name} AND high_{name}" for name in quantiles)
     passed = " + ".join(f"int(value > high_{name})" for name in quantiles)
     stretch = f"if(n IS NULL OR {inside}, 0, 1 + {passed}) AS stretch"
@@ -77,15 +84,23 @@ def _quantile(fraction: float) -> str:
     return f"if({lower} = {upper}, {lower}, {lower} + ({position} - floor({position})) * ({upper} - {lower}))"
 
 
-def _describe_in_bins(values: DataFrame, key: str, quantiles: Mapping[str, float]) -> DataFrame:
+def _bins(values: DataFrame, key: str) -> DataFrame:
+    """Each bin's ``size``, its ``least`` and ``greatest`` value, and the ``start`` by which it is ranked."""
     bins = values.groupBy(key, "stretch", F.expr("if(stretch = 0, value, 0) AS single")).agg(
         F.count("*").alias("size"),
         F.min("value").alias("least"),
         F.max("value").alias("greatest"),
     )
-    bins = materialize(bins.drop("stretch", "single"))
-    bins = materialize(in_slices(bins, [key, "least"]))
-    in_slice = F.sum("size").over(Window.partitionBy(key, SLICE).orderBy("least"))
+    return materialize(bins.drop("stretch", "single")).withColumn("start", F.col("least"))
+
+
+def _single_bins(values: DataFrame, key: str) -> DataFrame:
+    return _bins(values.withColumn("stretch", F.lit(0)), key)
+
+
+def _look_up_ranks(bins: DataFrame, key: str, quantiles: Mapping[str, float]) -> DataFrame:
+    bins = materialize(in_slices(bins, [key, "start"]))
+    in_slice = F.sum("size").over(Window.partitionBy(key, SLICE).orderBy("start"))
     return (
         bins.join(_slice_summaries(bins, key), [key, SLICE])
         .withColumn("reached", F.col("before") + in_slice)
@@ -95,11 +110,11 @@ def _describe_in_bins(values: DataFrame, key: str, quantiles: Mapping[str, float
     )
 
 
-def _search(values: DataFrame, sample: DataFrame, key: str, quantiles: Mapping[str, float]) -> DataFrame:
-    found = materialize(_describe_in_bins(_bracketed(values, sample, key, quantiles), key, quantiles))
+def _search(bins: DataFrame, values: DataFrame, key: str, quantiles: Mapping[str, float]) -> DataFrame:
+    found = materialize(_look_up_ranks(bins, key, quantiles))
     if found.where(" OR ".join(f"{name} IS NULL" for name in quantiles)).isEmpty():
         return found
-    return _describe_in_bins(values.withColumn("stretch", F.lit(0)), key, quantiles)
+    return _look_up_ranks(_single_bins(values, key), key, quantiles)
 
 
 def describe_groups(
@@ -113,28 +128,72 @@ def describe_groups(
     values = rows.select(key, F.col(value).alias("value")).dropna()
     if largest_group <= IN_MEMORY_VALUES:
         return _describe_in_memory(values, key, quantiles)
-    sample = values.sample(IN_MEMORY_VALUES / largest_group, seed=0)
-    return values.groupBy(key).agg(*_moments()).join(_search(values, sample, key, quantiles), key)
+    bins = _bins(_bracketed(values, key, quantiles, largest_group), key)
+    return values.groupBy(key).agg(*_moments()).join(_search(bins, values, key, quantiles), key)
 
 
-def describe_columns(rows: DataFrame, numbers: Sequence[Column], quantiles: Mapping[str, float]) -> DataFrame:
-    """What ``describe_groups`` gives for keys, for each double column that has a value, under its ``position``.
+def _unpivoted(wide: DataFrame) -> DataFrame:
+    def share(first: int) -> DataFrame:
+        values = wide.select(F.posexplode(F.array(*wide.columns[first : first + _COLUMNS_PER_SCAN])))
+        return values.where("col IS NOT NULL").selectExpr(f"pos + {first} AS position", "col AS value")
 
-    A large table is turned into single values only once: the sample and the moments come from its rows.
-    """
+    return reduce(DataFrame.union, map(share, range(0, len(wide.columns), _COLUMNS_PER_SCAN)))
+
+
+def _column_brackets(sample: DataFrame, quantiles: Mapping[str, float]) -> list[Brackets]:
+    """Each column's brackets, in order. Extremes need none. A sparse column gets one that holds everything."""
+    inner = {name: quantiles[name] for name in sorted(quantiles, key=quantiles.get) if 0 < quantiles[name] < 1}
+    brackets = [[(-math.inf, math.inf)]] * len(sample.columns)
+    for row in _brackets(_unpivoted(sample), "position", inner).collect() if inner else ():
+        if not any(map(math.isnan, row[-2 * len(inner) :])):
+            brackets[row.position] = [(row[f"low_{name}"], row[f"high_{name}"]) for name in inner]
+    return brackets
 
-    def values_of(some_rows: DataFrame) -> DataFrame:
-        return some_rows.select(F.posexplode(F.array(*wide.columns)).alias("position", "value")).dropna()
 
-    def moments_from(first: int) -> DataFrame:
-        chosen = enumerate(wide.columns[first : first + _COLUMNS_PER_AGGREGATE], first)
-        lines = (F.struct(F.lit(position).alias("position"), *_moments(name)) for position, name in chosen)
-        return wide.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+def _if_inside(name: str, brackets: Brackets) -> str:
+    inside = " OR ".join(f"{name} >= double('{low}') AND {name} <= double('{high}')" for low, high in brackets)
+    return f"if({inside}, {name}, NULL) AS {name}"
 
-    wide = nan_as_null(rows.select(*(number.alias(f"number_{position}") for position, number in enumerate(numbers))))
+
+def _stretch_bins(name: str, brackets: Brackets) -> Column:
+    """Aggregate a column to the bins outside its brackets. Of their values, only its extremes are known."""
+
+    def stretch(test: str, start: float, least: str = "double(NULL)", greatest: str = "double(NULL)") -> str:
+        return f"struct(count_if({test}) AS size, {least} AS least, {greatest} AS greatest, double('{start}') AS start)"
+
+    (bottom, _), (_, top) = brackets[0], brackets[-1]
+    bins = [stretch(f"{name} < double('{bottom}')", -math.inf, least=f"min({name})")]
+    for (_, high), (low, _) in pairwise(brackets):
+        bins.append(stretch(f"{name} > double('{high}') AND {name} < double('{low}')", math.nextafter(high, low)))
+    bins.append(stretch(f"{name} > double('{top}')", math.inf, greatest=f"max({name})"))
+    return F.array(*map(F.expr, bins)).alias("stretches")
+
+
+def _column_figures(wide: DataFrame, brackets: Sequence[Brackets]) -> DataFrame:
+    """A row per column with its moments and ``stretches``."""
+    lines = [
+        F.struct(F.lit(position).alias("position"), *_moments(name), _stretch_bins(name, brackets[position]))
+        for position, name in enumerate(wide.columns)
+    ]
+    shares = (lines[first : first + _COLUMNS_PER_SCAN] for first in range(0, len(lines), _COLUMNS_PER_SCAN))
+    figures = reduce(DataFrame.union, (wide.agg(F.array(*share).alias("lines")) for share in shares))
+    return materialize(figures.select(F.inline("lines")))
+
+
+def describe_columns(rows: DataFrame, numbers: Sequence[Column], quantiles: Mapping[str, float]) -> DataFrame:
+    """As ``describe_groups``, for each of some double columns without NaN, under its ``position``.
+
+    Of a large table, only the sample and the values inside the brackets become rows of their own. The
+    others are counted where they are.
+    """
+    wide = rows.select(*(number.alias(f"number_{position}") for position, number in enumerate(numbers)))
     size = rows.count()
     if size <= IN_MEMORY_VALUES:
-        return _describe_in_memory(values_of(wide), "position", quantiles)
-    moments = reduce(DataFrame.union, map(moments_from, range(0, len(numbers), _COLUMNS_PER_AGGREGATE)))
-    sample = values_of(wide.sample(IN_MEMORY_VALUES / size, seed=0))
-    return moments.join(_search(values_of(wide), sample, "position", quantiles), "position")
+        return _describe_in_memory(_unpivoted(wide), "position", quantiles)
+    brackets = _column_brackets(wide.sample(IN_MEMORY_VALUES / size, seed=0), quantiles)
+    inside = _unpivoted(wide.selectExpr(*map(_if_inside, wide.columns, brackets)))
+    figures, singles = run_together(
+        rows.sparkSession, partial(_column_figures, wide, brackets), partial(_single_bins, inside, "position")
+    )
+    bins = singles.unionByName(figures.select("position", F.inline("stretches")).where("size > 0"))
+    return figures.drop("stretches").join(_search(bins, _unpivoted(wide), "position", quantiles), "position")
