@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.reports import charts, rankings, summaries
-from skyledger.reports.kpis import combine_kpis, kpi_figures, kpi_table
+from skyledger.reports.kpis import combine_kpis, kpi_table, partial_kpis
 from skyledger.session import run_together
 from skyledger.sources.scratch import materialize, scratch_path, scratch_scope
 from skyledger.sources.tables import read_table
@@ -25,8 +25,8 @@ _FROM_TOTALS = {
 def run_analytics(facts: DataFrame, reports_dir: str) -> DataFrame:
     """Publish ``kpis``, ``kpi_table`` and every chart's table, replacing earlier ones; returns the KPIs.
 
-    All summaries come from two scans: one for the totals per group, which also tell the histogram's range,
-    and one for the overall figures. The tables with a row per reading are written alongside.
+    One table of totals feeds the country statistics, both shares, the distinct counts and the histogram's
+    range. The reports run side by side, each scanning only the few columns it needs.
     """
     spark = facts.sparkSession
 
@@ -34,20 +34,20 @@ def run_analytics(facts: DataFrame, reports_dir: str) -> DataFrame:
         return publish(report(*inputs), f"{reports_dir}/{name}")
 
     def deliver_kpis(figures: DataFrame, totals: DataFrame) -> DataFrame:
-        kpis = deliver("kpis", combine_kpis, figures, totals)
+        kpis = deliver("kpis", combine_kpis, figures.coalesce(1), totals)
         deliver("kpi_table", kpi_table, kpis)
         return kpis
 
-    def deliver_overall(totals: DataFrame) -> DataFrame:
-        edges = charts.histogram_edges(*totals.agg(F.min("lowest"), F.max("highest")).first())
-        figures = materialize(facts.agg(*kpi_figures(), *charts.histogram_figures(edges)))
-        histogram = partial(deliver, "temp_histogram", charts.histogram_of, figures, edges)
-        return run_together(spark, partial(deliver_kpis, figures, totals), histogram)[0]
+    def deliver_histogram(totals: DataFrame) -> None:
+        extremes = totals.agg(F.zeroifnull(F.min("lowest")), F.zeroifnull(F.max("highest"))).first()
+        deliver("temp_histogram", partial(charts.temp_histogram, extremes=extremes), facts)
 
     def deliver_summaries() -> DataFrame:
-        totals = materialize(summaries.dashboard_totals(facts))
+        bases = (partial(materialize, basis(facts)) for basis in (partial_kpis, summaries.dashboard_totals))
+        figures, totals = run_together(spark, *bases)
+        overall = (partial(deliver_kpis, figures, totals), partial(deliver_histogram, totals))
         by_group = (partial(deliver, name, report, totals) for name, report in _FROM_TOTALS.items())
-        return run_together(spark, partial(deliver_overall, totals), *by_group)[0]
+        return run_together(spark, *overall, *by_group)[0]
 
     def deliver_rankings() -> None:
         # Stored in order, the comparison gives up its head without being read to the end.

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import finite, measure, nan_as_null
+from skyledger.functions.numbers import measure, nan_as_null
 from skyledger.operators.enrich import enrich_readings
 from skyledger.operators.ordering import top_per_key
 from skyledger.operators.proximity import on_the_globe
@@ -57,29 +58,24 @@ def topic_views(readings: DataFrame) -> DataFrame:
     return _stack_views(enrich_readings(nan_as_null(newest)), "topic", ["source_pos", "city_name"], TOPICS)
 
 
-def histogram_edges(low: float | None, high: float | None, bins: int = 20) -> list[float]:
-    """The edges of equal bins from the lowest to the highest value, as NumPy would draw them."""
-    if low == high:
-        low, high = (low or 0.0) - 0.5, (high or 0.0) + 0.5
-    return [index * ((high - low) / bins) + low for index in range(bins)] + [high]
-
+def temp_histogram(facts: DataFrame, bins: int = 20, extremes: Sequence[float] | None = None) -> DataFrame:
+    """Equal temperature bins from the lowest to the highest value, as NumPy would draw them.
 
-def histogram_figures(edges: Sequence[float]) -> list[Column]:
-    """The aggregates over the facts from which ``histogram_of`` follows.
-
-    Counting the values at or above each edge settles values on an edge exactly, keeps empty bins and
-    shuffles one row per task.
+    A bin includes its start; the last one includes its end too. Counting the values at or above
+    each edge settles values on an edge exactly, keeps empty bins and shuffles one row per task.
+    Giving the finite ``extremes``, if they are known already, saves a scan.
     """
-    counts = (f"count_if(temp_celsius >= double('{edge}') AND temp_celsius < double('inf'))" for edge in edges[:-1])
-    from_edge = F.array(*map(F.expr, counts), F.lit(0))
-    return [from_edge.alias("from_edge"), F.avg(finite("temp_celsius")).alias("mean_temp")]
-
+    temp = F.col("temp_celsius")
+    finite = facts.where((temp > -math.inf) & (temp < math.inf))
+    low, high = extremes or finite.agg(F.zeroifnull(F.min(temp)), F.zeroifnull(F.max(temp))).first()
+    if low == high:
+        low, high = low - 0.5, high + 0.5
+    edges = [index * ((high - low) / bins) + low for index in range(bins)] + [high]
 
-def histogram_of(figures: DataFrame, edges: Sequence[float]) -> DataFrame:
-    """A line per bin, from the one row of ``histogram_figures``."""
-    this_bin, next_bin, edge = F.col("bin"), F.col("bin") + 1, F.lit(list(edges))
-    bins = F.explode(F.sequence(F.lit(0), F.lit(len(edges) - 2)))
-    return figures.where("from_edge[0] > 0").withColumn("bin", bins).select(
+    from_edge = F.array(*(F.expr(f"count_if(temp_celsius >= double('{edge}'))") for edge in edges[:-1]), F.lit(0))
+    totals = finite.agg(from_edge.alias("from_edge"), F.avg(temp).alias("mean_temp")).where("from_edge[0] > 0")
+    this_bin, next_bin, edge = F.col("bin"), F.col("bin") + 1, F.lit(edges)
+    return totals.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).select(
         "bin",
         edge[this_bin].alias("bin_start"),
         edge[next_bin].alias("bin_end"),
@@ -88,13 +84,6 @@ def histogram_of(figures: DataFrame, edges: Sequence[float]) -> DataFrame:
     )
 
 
-def temp_histogram(facts: DataFrame, bins: int = 20) -> DataFrame:
-    """The finite temperatures in equal bins. A bin includes its start; the last one includes its end too."""
-    temp = finite("temp_celsius")
-    edges = histogram_edges(*facts.agg(F.min(temp), F.max(temp)).first(), bins)
-    return histogram_of(facts.agg(*histogram_figures(edges)), edges)
-
-
 def map_grid(facts: DataFrame) -> DataFrame:
     """The temperature map in one-degree cells, each with its most frequent condition."""
     cell = ["cell_lat", "cell_lon"]
