@@ -26,7 +26,7 @@ from skyledger.plans.transform import run_transformation
 from skyledger.reports.warehouse_health import warehouse_statistics
 from skyledger.session import run_together, shuffle_partitions
 from skyledger.sources.folders import read_folder, restore_archive
-from skyledger.sources.processed import check_csv_files, has_export, parse_csv_files, read_export
+from skyledger.sources.processed import has_export, read_export, stage_csv_files
 from skyledger.sources.raw_batches import inspect_batches
 from skyledger.sources.scratch import materialize, scratch_path, scratch_scope
 from skyledger.sources.tables import read_table, trial_warehouse
@@ -170,18 +170,17 @@ def load_folder(warehouse: Warehouse, folder: str, loaded_at: datetime) -> DataF
             readings = materialize(exported.replace("", None, schemas.READING.names))
             batches = batches_of(readings)
         else:
-            files = read_folder(spark, folder, "*.csv")
-            readings, batches = materialize(parse_csv_files(files)), check_csv_files(files)
+            readings, batches = stage_csv_files(read_folder(spark, folder, "*.csv"))
         return load_batches(warehouse, readings, without_settled(batches, warehouse), loaded_at)
 
 
 def load_csv_files(warehouse: Warehouse, files: DataFrame, loaded_at: datetime) -> LoadReport:
     """Load every given CSV file, even one that was loaded before. Shared names are only reported."""
-    readings = materialize(parse_csv_files(files))
+    readings, batches = stage_csv_files(files)
     reports = f"{warehouse.root}/load_reports"
     audit, shared = run_together(
         warehouse.spark,
-        partial(load_batches, warehouse, readings, check_csv_files(files), loaded_at),
+        partial(load_batches, warehouse, readings, batches, loaded_at),
         partial(publish, shared_names(readings, warehouse.cities()), f"{reports}/shared_names"),
     )
     statistics = warehouse_statistics(warehouse.facts(), warehouse.cities(), warehouse.loads())
@@ -202,7 +201,7 @@ def resume_loads(warehouse: Warehouse, files: DataFrame, loaded_at: datetime) ->
     # Stored first, the list has a known size, so the files' content is shuffled only if it is long.
     to_do = materialize(names.join(skipped.union(_loaded(warehouse)), "file_name", "left_anti"))
     waiting = files.join(to_do, "file_name", "left_semi")
-    load_batches(warehouse, materialize(parse_csv_files(waiting)), check_csv_files(waiting), loaded_at)
+    load_batches(warehouse, *stage_csv_files(waiting), loaded_at)
 
     outcomes = skipped.union(_loaded(warehouse)).groupBy("file_name").agg(F.min("outcome").alias("outcome"))
     stored = warehouse.loaded_facts().groupBy("source_file").count().toDF("file_name", "records_loaded")

@@ -17,7 +17,7 @@ from skyledger.functions.parsing import as_type
 from skyledger.operators.enrich import enrich_readings
 from skyledger.session import run_together
 from skyledger.sources.folders import restore_archive, split_files
-from skyledger.sources.scratch import scratch_path
+from skyledger.sources.scratch import materialize, scratch_path
 from skyledger.sources.tables import read_table
 from skyledger.sources.versioned import VERSION, VersionedTable, publish
 
@@ -97,21 +97,39 @@ def check_csv_files(files: DataFrame) -> DataFrame:
     return files.select(F.col("file_name").alias("source_file"), _header_problem().alias("error"))
 
 
+def _inspect_csv_files(files: DataFrame) -> DataFrame:
+    """A row per reading, and for each file a heading row that has no position but the file's ``error``."""
+
+    def into_records(some_files: DataFrame) -> DataFrame:
+        texts = F.when(F.isnull("error"), F.regexp_extract_all("content", F.lit(_RECORD), 0))
+        checked = some_files.withColumns({"source_file": F.col("file_name"), "error": _header_problem()})
+        lines = checked.select("source_file", "error", F.posexplode_outer(texts).alias("line", "text"))
+        below_header = ("if(line > 0, line - 1, NULL) AS source_pos", "if(line > 0, text, NULL) AS text")
+        return lines.selectExpr("source_file", "error", *below_header)
+
+    fields = F.from_csv("text", ", ".join(f"{name} string" for name in schemas.READING.names), _DIALECT)
+    typed = [f"{as_type(f'fields.{field.name}', field.dataType)} AS {field.name}" for field in schemas.READING]
+    records = split_files(files, into_records).withColumn("fields", fields)
+    return records.selectExpr(*schemas.SOURCE.names, *typed, "error")
+
+
+def _readings_of(inspected: DataFrame) -> DataFrame:
+    return inspected.where(F.isnotnull("source_pos")).drop("error")
+
+
 def parse_csv_files(files: DataFrame) -> DataFrame:
     """The readings in CSV files of 36 or 48 columns, each with its file and position.
 
     Spark's CSV source doesn't tell a record's position, which loading depends on, so files are
     cut into records first. A field that doesn't fit its type becomes null and the row stays.
     """
+    return _readings_of(_inspect_csv_files(files))
 
-    def into_records(some_files: DataFrame) -> DataFrame:
-        lines = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("line", "text")
-        records = some_files.where(_header_problem().isNull()).select("file_name", lines).where("line > 0")
-        return records.selectExpr("file_name AS source_file", "line - 1 AS source_pos", "text")
 
-    fields = F.from_csv("text", ", ".join(f"{name} string" for name in schemas.READING.names), _DIALECT)
-    typed = [f"{as_type(f'fields.{field.name}', field.dataType)} AS {field.name}" for field in schemas.READING]
-    return split_files(files, into_records).withColumn("fields", fields).selectExpr(*schemas.SOURCE.names, *typed)
+def stage_csv_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The results of ``parse_csv_files`` and ``check_csv_files``, stored, from one reading of each file."""
+    inspected = materialize(_inspect_csv_files(files))
+    return _readings_of(inspected), inspected.where(F.isnull("source_pos")).select("source_file", "error")
 
 
 def export_processed_files_query(spark: SparkSession, data_dir: str) -> DataFrame:

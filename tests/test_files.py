@@ -17,7 +17,7 @@ from skyledger.operators.enrich import enrich_readings
 from skyledger.plans.monitor import quarantine_logs
 from skyledger.sources import filesystem
 from skyledger.sources.folders import pick_file, read_folder, write_folder
-from skyledger.sources.processed import check_csv_files, export_readings, parse_csv_files, read_export
+from skyledger.sources.processed import check_csv_files, export_readings, parse_csv_files, read_export, stage_csv_files
 from skyledger.sources.raw_batches import audit_batches, scan_raw_files_query, unusable_batches
 from skyledger.sources.scratch import materialize, scratch_path, shared_folder
 from skyledger.sources.versioned import VersionedTable
@@ -124,6 +124,9 @@ def test_files_of_36_and_48_columns_are_read_together(spark):
     parsed = parse_csv_files(files).select("source_file", "source_pos", "city_id", "city_name")
     assert_same_rows(parsed, [("narrow", 0, 1, 'Cape "Q",\nEast '), ("wide", 0, 2, "Birch")])
     assert tuples(check_csv_files(files).dropna()) == [("other", "the header is not as expected")]
+    readings, batches = stage_csv_files(files)
+    assert_same_rows(readings, parse_csv_files(files))
+    assert_same_rows(batches, check_csv_files(files))
 
 
 def test_names_of_any_length_come_back(spark, tmp_path):
