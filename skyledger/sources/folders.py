@@ -3,11 +3,12 @@
 Raw batches, processed CSV files and run logs all arrive as many modest files, each of which is
 accepted or refused as a whole. The jobs take them in this shape, whether they come from a folder
 or from an archive table that packs a folder into Parquet. Files from a folder also have their
-``size`` in bytes.
+``size`` in bytes and their ``path``.
 
 ``content`` is null for a file that cannot be read, so the jobs report it and go on. That is one
 which is not UTF-8, and which then keeps its ``raw_bytes``; one of 2 GB or more, Spark's limit for a
-value; or one whose name starts with an underscore or a dot, which Spark hides.
+value; or one whose name starts with an underscore or a dot, which Spark hides. ``split_files`` reads
+very large files from their path, in pieces, so files of records may have any size.
 """
 
 from __future__ import annotations
@@ -28,12 +29,15 @@ from skyledger.functions.times import epoch_micros, from_epoch_micros
 from skyledger.schemas import FILE, SOURCE
 from skyledger.session import shuffle_partitions
 from skyledger.sources import filesystem
+from skyledger.sources.pieces import RecordFormat, read_in_pieces
 from skyledger.sources.scratch import scratch_path
 from skyledger.sources.tables import read_table
 from skyledger.sources.versioned import no_rows
 
 # A few thousand readings, or some seconds of parsing.
 LARGE_FILE_BYTES = 4 << 20
+# A task would need about ten times this to hold a file together with its records.
+HUGE_FILE_BYTES = 32 << 20
 MAX_FILE_BYTES = 2_000_000_000
 
 # The most that one task should read from a folder.
@@ -55,7 +59,11 @@ def _original_name(stored: Column) -> Column:
     return F.coalesce(F.when(stored.startswith(_ENCODED), decoded), stored)
 
 
-def _as_files(binary_files: DataFrame) -> DataFrame:
+def _path(spark: SparkSession, folder: str, stored: Column) -> Column:
+    return F.concat(F.lit(f"{filesystem.qualified(spark, folder)}/"), stored)
+
+
+def _as_files(binary_files: DataFrame, folder: str) -> DataFrame:
     # Taking the name from the file metadata lets a filter on it skip files unopened.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     text = F.try_validate_utf8(F.col("content").cast("string"))
@@ -64,6 +72,7 @@ def _as_files(binary_files: DataFrame) -> DataFrame:
         from_epoch_micros(F.unix_micros("modificationTime")).alias("modified_at"),
         text.alias("content"),
         F.col("_metadata.file_size").alias("size"),
+        _path(binary_files.sparkSession, folder, name).alias("path"),
         F.when(text.isNull(), F.col("content")).alias("raw_bytes"),
     )
 
@@ -77,8 +86,8 @@ def _with_long_names(files: DataFrame, folder: str) -> DataFrame:
     spark, path = files.sparkSession, f"{folder}/{_LONG_NAMES}"
     if not filesystem.exists(spark, path):
         return files
-    names = _as_files(spark.read.format("binaryFile").load(path)).selectExpr("file_name", "content AS long_name")
-    named = files.join(names, "file_name", "left")
+    names = _as_files(spark.read.format("binaryFile").load(path), path)
+    named = files.join(names.selectExpr("file_name", "content AS long_name"), "file_name", "left")
     return named.withColumn("file_name", F.coalesce("long_name", "file_name")).drop("long_name")
 
 
@@ -91,15 +100,16 @@ def _is_passed_over(file: filesystem.Listed) -> bool:
     return not 0 < file.size <= MAX_FILE_BYTES or file.name.startswith(_HIDDEN)
 
 
-def _unopened(spark: SparkSession, listed: Iterable[filesystem.Listed]) -> DataFrame:
+def _unopened(spark: SparkSession, folder: str, listed: Iterable[filesystem.Listed]) -> DataFrame:
     files = [file._asdict() for file in listed]
     if not files:
-        return with_raw_bytes(no_rows(spark, FILE).withColumn("size", F.lit(0)))
+        return with_raw_bytes(no_rows(spark, FILE).withColumns({"size": F.lit(0), "path": F.lit("")}))
     rows = spark.createDataFrame(pa.Table.from_pylist(files)).select(
         _original_name(F.col("name")).alias("file_name"),
         from_epoch_micros(F.col("modified") * 1000).alias("modified_at"),
         F.when(F.col("size") == 0, "").alias("content"),
         "size",
+        F.when(~F.substring("name", 1, 1).isin(*_HIDDEN), _path(spark, folder, F.col("name"))).alias("path"),
     )
     return with_raw_bytes(rows)
 
@@ -107,7 +117,7 @@ def _unopened(spark: SparkSession, listed: Iterable[filesystem.Listed]) -> DataF
 def read_unstreamed_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The empty and oversized files, which ``stream_folder`` misses. Hidden ones count as still being written."""
     landed = (file for file in _matching(spark, folder, pattern) if not file.name.startswith(_HIDDEN))
-    return _with_long_names(_unopened(spark, filter(_is_passed_over, landed)), folder)
+    return _with_long_names(_unopened(spark, folder, filter(_is_passed_over, landed)), folder)
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -122,7 +132,8 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     # Spark gives a task about 32 files, however tiny. Allow more as long as no task can get too much.
     tasks = max(count * largest // _TASK_BYTES, count // _TASK_FILES, 2 * shuffle_partitions(spark))
     filled = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    return _with_long_names(_as_files(filled).coalesce(tasks).unionByName(_unopened(spark, passed_over)), folder)
+    files = _as_files(filled, folder).coalesce(tasks).unionByName(_unopened(spark, folder, passed_over))
+    return _with_long_names(files, folder)
 
 
 def stream_folder(
@@ -134,7 +145,7 @@ def stream_folder(
     reader = reader.options(pathGlobFilter=pattern, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_long_names(_as_files(reader.load(folder)), folder)
+    return _with_long_names(_as_files(reader.load(folder), folder), folder)
 
 
 def pick_file(files: DataFrame, name: str | None = None) -> DataFrame:
@@ -146,18 +157,30 @@ def pick_file(files: DataFrame, name: str | None = None) -> DataFrame:
     return files.where(F.col("file_name") == name)
 
 
-def split_files(files: DataFrame, into_records: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Cut files into records that have a ``source_file`` and a ``source_pos``.
+def split_files(
+    files: DataFrame, record_format: RecordFormat, into_records: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Cut files into records that have a ``source_file`` and a ``source_pos``, alike at every size.
 
-    One task must cut a whole file, but that is the cheap part. The records of large files are then
-    dealt out to all tasks; those of small files stay where they are.
+    ``into_records`` gets ``file_name``, ``content`` and the ``first_pos`` to count from. The records of a
+    small file stay in the task that cut it, those of a large one are dealt out to all tasks, and a huge
+    file in a folder is read by all tasks from the start.
     """
-    is_large = (F.col("size") if "size" in files.columns else F.octet_length("content")) > LARGE_FILE_BYTES
-    large = files.where(is_large)
+    size = F.col("size") if "size" in files.columns else F.octet_length("content")
+
+    def of_whole(some_files: DataFrame) -> DataFrame:
+        return into_records(some_files.select("file_name", F.lit(0).alias("first_pos"), "content"))
+
+    large = files.where(size > LARGE_FILE_BYTES)
     if large.isEmpty():
-        return into_records(files)
-    dealt_out = into_records(large).repartition(shuffle_partitions(files.sparkSession), *SOURCE.names)
-    return into_records(files.where(~is_large.eqNullSafe(True))).union(dealt_out)
+        return of_whole(files)
+    records = of_whole(files.where(~(size > LARGE_FILE_BYTES).eqNullSafe(True)))
+    if "path" in files.columns:
+        is_huge = (size > HUGE_FILE_BYTES) & F.isnotnull("path")
+        huge, large = large.where(is_huge), large.where(~is_huge)
+        if not huge.isEmpty():
+            records = records.union(into_records(read_in_pieces(huge, record_format, LARGE_FILE_BYTES, MAX_FILE_BYTES)))
+    return records.union(of_whole(large).repartition(shuffle_partitions(files.sparkSession), *SOURCE.names))
 
 
 def _write_file(folder: str, name: str, content: bytes, modified_micros: int) -> None:

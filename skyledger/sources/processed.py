@@ -6,6 +6,7 @@ escapes. An empty field is null.
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from skyledger.functions.parsing import as_type
 from skyledger.operators.enrich import enrich_readings
 from skyledger.session import run_together
 from skyledger.sources.folders import restore_archive, split_files
+from skyledger.sources.pieces import Cut, RecordFormat
 from skyledger.sources.scratch import materialize, scratch_path
 from skyledger.sources.tables import read_table
 from skyledger.sources.versioned import VERSION, VersionedTable, publish
@@ -37,6 +39,9 @@ _CSV_FILES = {"header": "true", "multiLine": "true", "maxRecordsPerFile": "25000
 _RECORD_START = r"(?<![^\n])(?![ \t]*+\r?(?:\n|\z))"
 _QUOTED_FIELD = r'(?<![^,\n])(?:"[^"]*+")++'
 _RECORD = rf'{_RECORD_START}(?:{_QUOTED_FIELD}|[^"\r\n]++|"|\r(?!\n))++'
+# The same for the first bytes of a file, where a quote that is still open may be closed further on.
+_OPEN_FIELD = r'(?<![^,\n])(?:"[^"]*+"?)++'
+_BEGUN_RECORD = re.compile(_RECORD.replace(_QUOTED_FIELD, _OPEN_FIELD).replace(r"\z", r"\Z").encode())
 # A loader's file has the reading columns, alone or followed by the derived ones.
 _HEADER = rf"\A({','.join(schemas.READING.names)}|{','.join(schemas.ENRICHED_READING.names)})(\r?\n|\z)"
 
@@ -92,6 +97,15 @@ def _header_problem() -> Column:
     )
 
 
+def _last_record(start: bytes) -> Cut | None:
+    """Cut the start of a CSV file before its last record, which may be unfinished. Both parts get the header."""
+    begins = [record.start() for record in _BEGUN_RECORD.finditer(start)][1:]
+    return Cut(len(begins) - 1, begins[-1], b"", start[: begins[0]], begins[-1]) if len(begins) > 1 else None
+
+
+CSV_LINES = RecordFormat(_last_record, lambda: _header_problem().isNull())
+
+
 def check_csv_files(files: DataFrame) -> DataFrame:
     """``source_file`` and ``error`` of every file; the error is null if the file can be read."""
     return files.select(F.col("file_name").alias("source_file"), _header_problem().alias("error"))
@@ -103,13 +117,13 @@ def _inspect_csv_files(files: DataFrame) -> DataFrame:
     def into_records(some_files: DataFrame) -> DataFrame:
         texts = F.when(F.isnull("error"), F.regexp_extract_all("content", F.lit(_RECORD), 0))
         checked = some_files.withColumns({"source_file": F.col("file_name"), "error": _header_problem()})
-        lines = checked.select("source_file", "error", F.posexplode_outer(texts).alias("line", "text"))
-        below_header = ("if(line > 0, line - 1, NULL) AS source_pos", "if(line > 0, text, NULL) AS text")
-        return lines.selectExpr("source_file", "error", *below_header)
+        lines = checked.select("source_file", "first_pos", "error", F.posexplode_outer(texts).alias("line", "text"))
+        below_header = ("if(line > 0, first_pos + line - 1, NULL) AS source_pos", "if(line > 0, text, NULL) AS text")
+        return lines.where("first_pos = 0 OR line > 0").selectExpr("source_file", "error", *below_header)
 
     fields = F.from_csv("text", ", ".join(f"{name} string" for name in schemas.READING.names), _DIALECT)
     typed = [f"{as_type(f'fields.{field.name}', field.dataType)} AS {field.name}" for field in schemas.READING]
-    records = split_files(files, into_records).withColumn("fields", fields)
+    records = split_files(files, CSV_LINES, into_records).withColumn("fields", fields)
     return records.selectExpr(*schemas.SOURCE.names, *typed, "error")
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import json
 from skyledger.operators.flatten import inspect_records
 from skyledger.sources.folders import restore_archive, split_files
+from skyledger.sources.pieces import Cut, RecordFormat
 from skyledger.sources.scratch import materialize, scratch_path
 from skyledger.sources.tables import read_table
 from skyledger.sources.versioned import publish
@@ -15,6 +17,26 @@ from skyledger.sources.versioned import publish
 UNUSABLE_STATES = ("unreadable", "corrupt", "not_array")
 
 
+def _last_comma(start: bytes) -> Cut | None:
+    """Cut the start of a JSON array at the last comma between two of its elements."""
+    characters = np.frombuffer(start.replace(b"\\\\", b"..").replace(b'\\"', b".."), np.uint8)
+    places = np.flatnonzero(np.isin(characters, list(b'"[]{},'), kind="sort"))
+    marks = characters[places]
+    outside_strings = ~np.logical_xor.accumulate(marks == ord('"'))
+    steps = np.isin(marks, list(b"[{")).astype(np.int8) - np.isin(marks, list(b"]}"))
+    commas = places[outside_strings & (marks == ord(",")) & (np.cumsum(steps * outside_strings) == 1)]
+    return Cut(len(commas), int(commas[-1]), b"]", b"[", int(commas[-1]) + 1) if len(commas) else None
+
+
+# An empty piece would come from a stray comma.
+JSON_ARRAY = RecordFormat(_last_comma, lambda: F.array_size(json.parse_array("content")) > 0)
+
+
+def _placed(elements: DataFrame) -> DataFrame:
+    place = ("file_name AS source_file", "first_pos + place AS source_pos")
+    return elements.selectExpr(*place, "* EXCEPT (file_name, first_pos, place)")
+
+
 def open_batches(files: DataFrame) -> DataFrame:
     """Add each file's parsed ``elements``, null unless it is a complete array, and its ``state``."""
     content = F.col("content")
@@ -32,10 +54,10 @@ def split_records(files: DataFrame) -> DataFrame:
     """One record per array element of any type. A file that is not a complete array gives none."""
 
     def into_records(some_files: DataFrame) -> DataFrame:
-        elements = F.posexplode(json.parse_array_with_texts("content")).alias("source_pos", "element")
-        return some_files.select(F.col("file_name").alias("source_file"), elements)
+        elements = F.posexplode(json.parse_array_with_texts("content")).alias("place", "element")
+        return _placed(some_files.select("file_name", "first_pos", elements))
 
-    return split_files(files, into_records).select("source_file", "source_pos", "element.*")
+    return split_files(files, JSON_ARRAY, into_records).select("source_file", "source_pos", "element.*")
 
 
 def inspect_batches(files: DataFrame) -> DataFrame:
@@ -47,10 +69,10 @@ def inspect_batches(files: DataFrame) -> DataFrame:
 
     def into_records(some_files: DataFrame) -> DataFrame:
         opened = open_batches(some_files).withColumn("payload", F.expr("if(state = 'ok', NULL, content)"))
-        elements = F.posexplode_outer("elements").alias("source_pos", "record")
-        return opened.select(F.col("file_name").alias("source_file"), elements, "state", "payload")
+        elements = F.posexplode_outer("elements").alias("place", "record")
+        return _placed(opened.select("file_name", "first_pos", elements, "state", "payload"))
 
-    inspected = inspect_records(split_files(files, into_records))
+    inspected = inspect_records(split_files(files, JSON_ARRAY, into_records))
     return inspected.withColumn("defect", F.expr("if(state = 'ok', defect, state)")).drop("state")
 
 

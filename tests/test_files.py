@@ -32,7 +32,7 @@ def test_a_folder_returns_the_files_written_to_it(spark, tmp_path):
     names = ["plain.json", "_hidden", ".dot", "../escape", "a b+c%20:d", "東.json", "~~%41", "x._COPYING_", "[1]*"]
     files = files_of(spark, {"empty": "", "_empty": "", "unreadable": None, **dict.fromkeys(names, "é\r\n")})
     assert write_folder(files, f"{tmp_path}/in") == 12
-    assert tuples(read_folder(spark, f"{tmp_path}/in").drop("size", "raw_bytes")) == tuples(files)
+    assert tuples(read_folder(spark, f"{tmp_path}/in").drop("size", "path", "raw_bytes")) == tuples(files)
     assert [path.name for path in tmp_path.iterdir()] == ["in"]
 
 
