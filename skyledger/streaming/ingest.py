@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import math
+import threading
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from skyledger.functions.times import utc_now
 from skyledger.operators.clean import clean_readings
 from skyledger.operators.constraints import first_violation
 from skyledger.operators.enrich import enrich_readings
-from skyledger.plans.load import load_batches, without_settled
+from skyledger.plans.load import load_batches, without_loaded, without_settled
 from skyledger.session import run_together, setting
 from skyledger.sources.folders import read_unstreamed_files, stream_folder, with_raw_bytes, write_folder
 from skyledger.sources.raw_batches import UNUSABLE_STATES, inspect_batches
@@ -25,6 +27,7 @@ from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import REPLAY_BATCHES, start
 
 DEFAULT_INTERVAL = "30 minutes"
+SWEEP_SECONDS = 6 * 3600
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -63,28 +66,50 @@ def ingest_files(warehouse: Warehouse, files: DataFrame, loaded_at: datetime) ->
     run_together(warehouse.spark, load, quarantine)
 
 
+def _missed_files(warehouse: Warehouse, landing_dir: str, pattern: str) -> DataFrame:
+    """The files that the stream gives no row for, and that are neither loaded nor both refused and quarantined."""
+    files = read_unstreamed_files(warehouse.spark, landing_dir, pattern).withColumn("source_file", F.col("file_name"))
+    unreported = without_loaded(files, warehouse).join(read_quarantine(warehouse), "file_name", "left_anti")
+    return materialize(without_settled(files, warehouse).unionByName(unreported).drop("source_file").distinct())
+
+
 def stream_ingest(
     warehouse: Warehouse,
     landing_dir: str,
     interval: str | None = DEFAULT_INTERVAL,
     pattern: str = "*",
     files_per_batch: int | None = None,
+    sweep_seconds: float = SWEEP_SECONDS,
 ) -> None:
     """Watch a folder of raw batch files until stopped or, with no interval, until it is drained.
 
-    Collectors should move a file into the folder only once it is complete.
+    Collectors should move a file into the folder only once it is complete. Spark's stream passes over
+    empty files and those of 2 GB or more. Finding them takes a listing of the whole folder, so they are
+    taken with the first micro-batch and then every ``sweep_seconds``.
     """
-    spark = warehouse.spark
+    spark, one_loader, micro_batches = warehouse.spark, threading.Lock(), itertools.count()
 
     def ingest(files: DataFrame, _batch_id: int) -> None:
-        unstreamed = read_unstreamed_files(files.sparkSession, landing_dir, pattern)
-        with scratch_scope(spark):
-            ingest_files(warehouse, files.unionByName(unstreamed), utc_now())
-
-    files = stream_folder(spark, landing_dir, pattern, files_per_batch)
+        with one_loader, scratch_scope(spark):
+            if next(micro_batches) == 0:
+                files = files.unionByName(_missed_files(warehouse, landing_dir, pattern))
+            ingest_files(warehouse, files, utc_now())
+
+    def sweep() -> None:
+        with one_loader, scratch_scope(spark):
+            missed = _missed_files(warehouse, landing_dir, pattern)
+            if not missed.isEmpty():
+                ingest_files(warehouse, missed, utc_now())
+
+    landed = stream_folder(spark, landing_dir, pattern, files_per_batch)
     # Spark looks up each file of a micro-batch in a task of its own, unless told to use fewer.
     with setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
-        start(files.writeStream.foreachBatch(ingest), f"{warehouse.root}/ingest", interval).awaitTermination()
+        running = start(landed.writeStream.foreachBatch(ingest), f"{warehouse.root}/ingest", interval)
+        try:
+            while not running.awaitTermination(sweep_seconds):
+                sweep()
+        finally:
+            running.stop()
 
 
 def stream_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
