@@ -12,7 +12,7 @@ from skyledger.functions.times import iso_text
 from skyledger.operators.flatten import parse_records
 from skyledger.operators.ordering import position_block
 from skyledger.schemas import BIGINT, INT, STRING, columns
-from skyledger.sources.scratch import materialize, scratch_path
+from skyledger.sources.scratch import materialize, scratch_path, scratch_scope
 from skyledger.sources.service import reply_reading
 from skyledger.sources.tables import read_table
 from skyledger.sources.versioned import VERSION, VersionedTable
@@ -39,6 +39,30 @@ def _tables(spark: SparkSession, landing_dir: str) -> tuple[VersionedTable, Vers
     return readings, VersionedTable(spark, f"{landing_dir}/counts", _COUNTS)
 
 
+def _stamped(responses: DataFrame, source_label: str) -> DataFrame:
+    """Every reply, whether it is ``successful`` and, if so, its stamped ``payload``."""
+    stamps = {"extracted_at": iso_text(F.col("fetched_at")), "extraction_source": F.lit(source_label)}
+    successful = F.isnotnull("reading")
+    return responses.withColumn("reading", json.evaluated_once(reply_reading())).select(
+        "run_id",
+        position_block("request_pos").alias("block"),
+        "request_pos",
+        "city_query",
+        successful.alias("successful"),
+        F.when(successful, json.with_members(F.col("body"), F.col("reading"), **stamps)).alias("payload"),
+    )
+
+
+def _numbered(replies: DataFrame) -> DataFrame:
+    """The successful replies with their ``source_pos``. Each block of a run numbers its own."""
+    block = ["run_id", "block"]
+    blocks = replies.where("successful").groupBy(block).count()
+    before = F.sum("count").over(Window.partitionBy("run_id").orderBy("block")) - F.col("count")
+    position = F.col("before") + F.row_number().over(Window.partitionBy(block).orderBy("request_pos")) - 1
+    placed = replies.where("successful").join(blocks.select(*block, before.alias("before")), block)
+    return placed.withColumn("source_pos", position.cast("int"))
+
+
 def run_extraction(responses: DataFrame, landing_dir: str, source_label: str = SOURCE_LABEL) -> Extraction:
     """Land the successful replies of any number of runs as JSON Lines, and return what was landed.
 
@@ -46,22 +70,13 @@ def run_extraction(responses: DataFrame, landing_dir: str, source_label: str = S
     counts are written last and commit the readings; from then on they replace whatever the same
     runs landed before.
     """
-    block = ["run_id", "block"]
-    replies = responses.withColumn("block", position_block("request_pos"))
-    replies = replies.withColumn("reading", json.evaluated_once(reply_reading()))
-    blocks = replies.groupBy(block).agg(F.count("*").alias("requested"), F.count("reading").alias("successful"))
-    before = F.sum("successful").over(Window.partitionBy("run_id").orderBy("block")) - F.col("successful")
-    blocks = materialize(blocks.withColumn("before", before))
-
-    stamps = {"extracted_at": iso_text(F.col("fetched_at")), "extraction_source": F.lit(source_label)}
-    payload = json.with_members(F.col("body"), F.col("reading"), **stamps)
-    stamped = replies.where(F.isnotnull("reading")).withColumn("payload", payload)
-    position = F.col("before") + F.row_number().over(Window.partitionBy(block).orderBy("request_pos")) - 1
-
     readings, counts = _tables(responses.sparkSession, landing_dir)
-    version = readings.write(stamped.join(blocks, block).withColumn("source_pos", position.cast("int")))
-    per_run = blocks.groupBy("run_id").agg(*(F.sum(name).alias(name) for name in ("requested", "successful")))
-    counts.write(per_run, version)
+    calls = (F.count("*").alias("requested"), F.count_if("successful").alias("successful"))
+    with scratch_scope(responses.sparkSession):
+        # Stored, so that each body is parsed once and the counting reads only narrow columns.
+        replies = materialize(_stamped(responses, source_label))
+        version = readings.write(_numbered(replies))
+        counts.write(replies.groupBy("run_id").agg(*calls), version)
     return Extraction(readings.read([version]).drop(VERSION), counts.read([version]).drop(VERSION))
 
 
