@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.weather import observation_date
 from skyledger.operators.joins import look_up
-from skyledger.operators.proximity import AXES, connected_areas, neighbourhoods, on_the_globe, site_of_place
+from skyledger.operators.proximity import (
+    AXES,
+    Neighbourhoods,
+    connected_areas,
+    neighbourhoods,
+    on_the_globe,
+    site_of_place,
+)
 from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import read_table
 
@@ -15,6 +22,8 @@ from skyledger.sources.tables import read_table
 _SUMMATION_NOISE = 1e-10
 # Means beyond this, such as a sensor's fill value, are summed apart so that they don't swallow the others.
 _WILD_DEGREES = 1e4
+# So many dates of a patch share a row, with two columns each.
+_BLOCK_DAYS = 16
 
 
 def _placed(cities: DataFrame) -> DataFrame:
@@ -28,6 +37,33 @@ def city_clusters(cities: DataFrame, radius_km: float = 20) -> DataFrame:
     return look_up(areas, clusters, "area").drop("area")
 
 
+def _sums_in_reach(daily: DataFrame, near: Neighbourhoods) -> DataFrame:
+    """Per ``site``, ``date`` and ``wild`` or not: the ``cities`` in reach, its own included, and their ``total``.
+
+    Joining sites to patches is the costly step, so it is done once for a whole block of dates.
+    """
+    day, slots = F.unix_date("date"), range(_BLOCK_DAYS)
+    slot = F.pmod(day, _BLOCK_DAYS)
+    sums = {f"cities_{n}": F.count_if(slot == n) for n in slots}
+    sums |= {f"total_{n}": F.sum(F.when(slot == n, F.col("avg_temp")).otherwise(0.0)) for n in slots}
+    by_patch = (
+        daily.withColumn("first_day", day - slot)
+        .join(near.members, "site")
+        .groupBy("patch", "first_day", "wild")
+        .agg(*(total.alias(name) for name, total in sums.items()))
+    )
+    # The largest aggregation, so it groups by plain columns, which hash much faster than a struct.
+    by_site = (
+        near.reach.select("site.*", "patch")
+        .join(by_patch, "patch")
+        .groupBy(*AXES, "first_day", "wild")
+        .agg(*(F.sum(name).alias(name) for name in sums))
+    )
+    days = ", ".join(f"date_from_unix_date(first_day + {n}), cities_{n}, total_{n}" for n in slots)
+    unpacked = F.expr(f"stack({_BLOCK_DAYS}, {days})").alias("date", "cities", "total")
+    return by_site.select(F.struct(*AXES).alias("site"), "wild", unpacked).where("cities > 0")
+
+
 def neighbour_temperature_check(
     facts: DataFrame, cities: DataFrame, radius_km: float = 50, tolerance: float = 5
 ) -> DataFrame:
@@ -42,28 +78,20 @@ def neighbour_temperature_check(
         .groupBy("city_id", observation_date().alias("date"))
         .agg(F.avg("temp_celsius").alias("avg_temp"))
     )
-    daily = materialize(daily.join(placed, "city_id"))
-    near = neighbourhoods(placed, radius_km)
-    wild = F.abs("avg_temp") > _WILD_DEGREES
-    own = {
-        "cities": F.lit(1),
-        "total": F.when(~wild, F.col("avg_temp")).otherwise(0.0),
-        "wild_cities": wild.cast("int"),
-        "wild_total": F.when(wild, F.col("avg_temp")).otherwise(0.0),
-    }
-    by_patch = (
-        daily.join(near.members, "site")
-        .groupBy("patch", "date")
-        .agg(*(F.sum(value).alias(name) for name, value in own.items()))
-    )
-    # The largest aggregation, so it groups by plain columns, which hash much faster than a struct.
-    by_site = (
-        near.reach.select("site.*", "patch")
-        .join(by_patch, "patch")
-        .groupBy(*AXES, "date")
-        .agg(F.struct(*AXES).alias("site"), *(F.sum(name).alias(name) for name in own))
-    )
-    others = {name: F.col(name) - value for name, value in own.items()}
+    wild = F.col("wild")
+    daily = materialize(daily.join(placed, "city_id").withColumn("wild", F.abs("avg_temp") > _WILD_DEGREES))
+
+    def shares(count: Column, total: Column) -> dict[str, Column]:
+        return {
+            "cities": count,
+            "total": F.when(~wild, total).otherwise(0.0),
+            "wild_cities": F.when(wild, count).otherwise(0),
+            "wild_total": F.when(wild, total).otherwise(0.0),
+        }
+
+    sums = (F.sum(share).alias(name) for name, share in shares(F.col("cities"), F.col("total")).items())
+    by_site = _sums_in_reach(daily, neighbourhoods(placed, radius_km)).groupBy("site", "date").agg(*sums)
+    others = {name: F.col(name) - own for name, own in shares(F.lit(1), F.col("avg_temp")).items()}
     wild_total = F.when(others["wild_cities"] > 0, others["wild_total"]).otherwise(0.0)
     neighbour_temp = (others["total"] + wild_total) / others["cities"]
     return look_up(daily, by_site.where("cities > 1"), ["site", "date"]).select(
