@@ -3,21 +3,28 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All return
 the columns they were given, and the last adds ``epoch``. The operators' docstrings say what becomes of
 nulls, empty texts and repeated rows; no documents in give no documents out.
+
+Submit this file with a data folder and an output folder to run it as a job that can be restarted.
 """
 
 from __future__ import annotations
 
-from functools import partial
+import argparse
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.llm.boilerplate import drop_boilerplate
-from skyledger.llm.corpus import read_corpus_table, read_documents
+from skyledger.llm.corpus import count_words, read_corpus_table, read_documents
 from skyledger.llm.decontamination import drop_contaminated
 from skyledger.llm.language import LanguageIdentifier, drop_unidentified
 from skyledger.llm.mixing import mix
 from skyledger.llm.near_duplicates import drop_near_duplicates
-from skyledger.sources.scratch import keep_only_result
+from skyledger.session import get_session
+from skyledger.sources.scratch import keep_only_result, scratch_scope
+from skyledger.sources.versioned import VersionedTable, publish
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +62,58 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of a data folder's ``documents``. Each stage's output is stored in the shared folder."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = keep_only_result(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """The training mix of a data folder's ``documents``.
+
+    Each stage's output is written to the shared folder and read back. Only the last one stays there.
+    """
+    *cleaning, mixing = (stage for _, stage in STAGES)
+
+    def compute() -> DataFrame:
+        docs = read_documents(spark, sf_dir)
+        for stage in cleaning:
+            docs = keep_only_result(spark, partial(stage, spark, docs, sf_dir))
+        return mixing(spark, docs, sf_dir)
+
+    return keep_only_result(spark, compute)
+
+
+def run_into(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Keep every stage's output under its name in ``output_dir``, and return them all after the ``documents``.
+
+    A job that was stopped goes on with the first stage that it had not finished, so other input needs
+    another output folder.
+    """
+    docs, resuming = read_documents(spark, data_dir), True
+    outputs = {"documents": docs}
+    for name, stage in STAGES:
+        table = VersionedTable(spark, f"{output_dir}/{name}")
+        resuming = resuming and bool(table.versions())
+        if not resuming:
+            with scratch_scope(spark):
+                table.write(stage(spark, docs, data_dir))
+        docs = outputs[name] = spark.read.parquet(table.folder(table.versions()[-1]))
+    return outputs
+
+
+def funnel(outputs: dict[str, DataFrame]) -> DataFrame:
+    """The ``documents`` and ``words`` that each ``source`` has left at each ``step``, to see where text is lost."""
+
+    def sizes(step: int, name: str) -> DataFrame:
+        totals = (F.count("*").alias("documents"), F.sum(count_words(F.col("text"))).alias("words"))
+        by_source = outputs[name].groupBy("source").agg(*totals)
+        return by_source.select(F.lit(step).alias("step"), F.lit(name).alias("stage"), "*")
+
+    return reduce(DataFrame.union, (sizes(step, name) for step, name in enumerate(outputs)))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume all stages, and publish their ``funnel`` beside them."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="where each stage's output is kept; finished stages are not run again")
+    folders, spark = parser.parse_args(arguments), get_session()
+    publish(funnel(run_into(spark, folders.data_dir, folders.output_dir)), f"{folders.output_dir}/funnel")
+
+
+if __name__ == "__main__":
+    main()
