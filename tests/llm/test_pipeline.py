@@ -1,11 +1,16 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize, shared_folder
+from skyledger.sources.versioned import read_published
 from tests.llm.support import documents_of, edited, made_up_words
-from tests.support import values
+from tests.support import assert_same_rows, values
 
 
 def speech(lang: str, count: int, seed: object) -> str:
@@ -47,3 +52,37 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
     documents = documents_of(spark, [])
     mixed = corpus_pipeline.run(spark, folder_with(spark, tmp_path, documents, "a made up item"))
     assert mixed.columns == [*documents.columns, "epoch"] and mixed.count() == 0
+
+
+def without_id(doc_id: int):
+    return lambda spark, docs, data_dir: docs.where(F.col("doc_id") != doc_id)
+
+
+def failing(spark, docs, data_dir):
+    return docs.withColumn("text", F.raise_error("stopped").cast("string"))
+
+
+def test_a_run_keeps_only_its_last_output(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(f"without_{n}", without_id(n)) for n in range(3)])
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    mixed = corpus_pipeline.run(spark, folder_with(spark, tmp_path, documents_of(spark, list("abcd")), "an item"))
+    assert values(mixed, "text") == ["d"]
+    assert len(set(shared.iterdir()) - before) == 1
+
+
+def test_a_stopped_job_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    rows = [{"source": source, "text": text} for source, text in [("a", "x"), ("a", "x y"), (None, None), ("a", "z")]]
+    folder = folder_with(spark, tmp_path, documents_of(spark, rows).withColumn("version", F.lit("own")), "an item")
+    arguments = [folder, f"{tmp_path}/out"]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", without_id(0)), ("second", failing)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main(arguments)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", failing), ("second", without_id(2))])
+    corpus_pipeline.main(arguments)
+
+    last = corpus_pipeline.run_into(spark, *arguments)["second"]
+    assert_same_rows(last.select("doc_id", "version"), [(1, "own"), (3, "own")])
+    expected = [(0, "documents", "a", 3, 4), (0, "documents", None, 1, 0), (1, "first", "a", 2, 3)]
+    expected += [(1, "first", None, 1, 0), (2, "second", "a", 2, 3)]
+    assert_same_rows(read_published(spark, f"{tmp_path}/out/funnel"), expected)
