@@ -74,7 +74,7 @@ def test_corrupt_logs_are_listed_and_quarantined_but_left_in_place(spark, tmp_pa
     check = quarantine_logs(logs, f"{tmp_path}/check")
     assert tuples(check.quarantine.drop("modified_at")) == [("2.json", '{"run', None), ("3.json", "", None)]
     assert tuples(check.counts) == [(2, 2)]
-    assert_same_rows(read_folder(spark, f"{tmp_path}/logs").drop("size", "raw_bytes"), files)
+    assert_same_rows(read_folder(spark, f"{tmp_path}/logs").drop("size", "path", "raw_bytes"), files)
 
 
 @pytest.mark.parametrize("kind", [ObservationTable, DailySummary])
