@@ -90,14 +90,32 @@ def _stars(signatures: DataFrame) -> DataFrame:
     social = shared.groupBy("doc_id").agg(
         F.sort_array(F.collect_set("key")).alias("keys"), F.sum("count").alias("typicality")
     )
-    firsts = materialize(social.where(F.size("keys") > 1)).select("*", F.posexplode("keys").alias("place", "first"))
-    pairs = firsts.select("*", F.explode(F.slice("keys", 1, F.col("place"))).alias("second"))
-    entries = pairs.select(F.xxhash64("first", "second").alias("bucket"), "doc_id", "typicality")
+    entries = _bucket_entries(materialize(social.where(F.size("keys") > 1)))
     leaders = entries.groupBy("bucket").agg(
         F.max(F.struct("typicality", "doc_id"))["doc_id"].alias("leader"), F.count("*").alias("size")
     )
-    led = look_up(entries, leaders.where("size > 1"), "bucket")
-    return led.groupBy("leader", "doc_id").agg(F.count("*").alias("buckets"))
+    # Spark sizes the entries as if they were not exploded, and would broadcast them.
+    led = look_up(entries.hint("merge"), leaders.where("size > 1"), "bucket")
+    return led.groupBy("leader", "doc_id").agg(F.sum("buckets").alias("buckets"))
+
+
+def _bucket_entries(documents: DataFrame) -> DataFrame:
+    """A row for each ``bucket`` of a document, with the number of equal ``buckets`` that it stands for.
+
+    Keys that are held by the same documents make buckets with the same members, and near copies have
+    many such keys. So the keys are named by a 64-bit hash of their holders, and only those names are paired.
+    """
+    held = documents.select("doc_id", "typicality", F.explode("keys").alias("key"))
+    names = held.groupBy("key").agg(F.bit_xor(F.xxhash64("doc_id")).alias("name"), F.count("*").alias("holders"))
+    named = look_up(held, names.where("holders > 1"), "key").groupBy("doc_id", "typicality", "name").count()
+    lists = named.groupBy("doc_id", "typicality").agg(
+        F.sort_array(F.collect_list(F.struct("name", "count"))).alias("names")
+    )
+    firsts = materialize(lists).select("*", F.posexplode("names").alias("place", "first"))
+    pairs = firsts.select("*", F.explode(F.slice("names", 1, F.col("place") + 1)).alias("second"))
+    buckets = F.expr("if(first = second, first.count * (first.count - 1) DIV 2, first.count * second.count)")
+    bucket = F.xxhash64("first.name", "second.name")
+    return pairs.select(bucket.alias("bucket"), "doc_id", "typicality", buckets.alias("buckets")).where("buckets > 0")
 
 
 def _texts_of(documents: DataFrame, stars: DataFrame) -> DataFrame:

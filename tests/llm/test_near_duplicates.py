@@ -1,11 +1,14 @@
 from __future__ import annotations
 
 import random
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from skyledger.llm import near_duplicates
 from skyledger.llm.components import connected_components
 from skyledger.llm.corpus import read_documents
 from skyledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, near_duplicate_groups_query
@@ -51,6 +54,37 @@ def test_dropping_keeps_one_of_each_group_and_all_columns(spark):
     assert_same_rows(kept.select("doc_id", "text"), [rows[0], *rows[3:]])
 
 
+def test_null_and_repeated_ids_and_missing_texts_keep_their_rows(spark, like_a_cluster):
+    one, other = prose(200, 1), prose(200, 2)
+    rows = [(1, one), (2, edited(one, [9], 0)), (2, edited(one, [9], 0)), (2, edited(other, [9], 0)), (2, None)]
+    rows += [(3, other), (None, one), (4, None), (5, "")]
+    groups = near_duplicate_groups(documents_of(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in rows]))
+    expected = [(1, 1, True), *[(2, 1, False)] * 4, (3, 1, False), (None, None, True), (4, 4, True), (5, 5, True)]
+    assert_same_rows(groups.drop("n_shingles"), expected)
+
+
+def test_buckets_with_the_same_members_are_listed_once(spark):
+    twins = spark.range(2).selectExpr("id AS doc_id", "40L AS typicality", "sequence(1L, 20L) AS keys")
+    assert tuples(near_duplicates._bucket_entries(twins).select("doc_id", "buckets")) == [(0, 190), (1, 190)]
+
+
+def test_stars_are_those_of_all_pairs_of_keys(spark, like_a_cluster):
+    chance = random.Random(2)
+    rows = [(n % 37, [100 * (n // 4) + key for key in chance.sample(range(12), 8)] + [-1 - n % 3]) for n in range(40)]
+    rows += [rows[0], (50, [-1, 9999]), (51, [])]
+    holders, typicality, keys_of = Counter(key for _, keys in rows for key in keys), Counter(), defaultdict(set)
+    for doc_id, keys in rows:
+        typicality[doc_id] += sum(holders[key] for key in keys if holders[key] > 1)
+        keys_of[doc_id].update(keys)
+    buckets = defaultdict(list)
+    for doc_id, keys in keys_of.items():
+        for pair in combinations(sorted(keys), 2):
+            buckets[pair].append((typicality[doc_id], doc_id))
+    led = Counter((max(bucket)[1], doc_id) for bucket in buckets.values() if len(bucket) > 1 for _, doc_id in bucket)
+    stars = near_duplicates._stars(spark.createDataFrame(rows, "doc_id long, keys array<long>"))
+    assert_same_rows(stars, [(*pair, count) for pair, count in led.items()])
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents_of(spark, [])).count() == 0
 
