@@ -128,10 +128,12 @@ def _texts_of(documents: DataFrame, stars: DataFrame) -> DataFrame:
 def _confirmed_followers(stars: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``(doc_id, follows)`` for the documents that are near duplicates of the leader they meet most often."""
     closest = F.max(F.struct("buckets", "leader"))["leader"].alias("follows")
-    pairs = stars.where("doc_id != leader").groupBy("doc_id").agg(closest).join(texts, "doc_id")
-    pairs = pairs.join(texts.select(F.col("doc_id").alias("follows"), F.col("text").alias("other")), "follows")
-    linked = map_texts(similarity.are_linked, "boolean", F.col("text"), F.col("other"))
-    return pairs.where(linked).select("doc_id", "follows").distinct()
+    pairs = stars.where("doc_id != leader").groupBy("doc_id").agg(closest).alias("pair")
+    # With no column renamed, both joins read the same shuffle of the texts.
+    pairs = pairs.join(texts.alias("own"), F.col("own.doc_id") == F.col("pair.doc_id"))
+    pairs = pairs.join(texts.alias("other"), F.col("other.doc_id") == F.col("follows"))
+    linked = map_texts(similarity.are_linked, "boolean", F.col("own.text"), F.col("other.text"))
+    return pairs.where(linked).select("pair.doc_id", "follows").distinct()
 
 
 def _unsettled_members(stars: DataFrame, followers: DataFrame, texts: DataFrame, block_documents: int) -> DataFrame:

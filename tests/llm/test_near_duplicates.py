@@ -13,6 +13,7 @@ from skyledger.llm.components import connected_components
 from skyledger.llm.corpus import read_documents
 from skyledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, near_duplicate_groups_query
 from skyledger.llm.shingles import Similarity
+from skyledger.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, defined, documents_of, edited, made_up_words, prose
 from tests.support import assert_same_rows, tuples
 
@@ -85,6 +86,16 @@ def test_stars_are_those_of_all_pairs_of_keys(spark, like_a_cluster):
     assert_same_rows(stars, [(*pair, count) for pair, count in led.items()])
 
 
+def test_followers_and_leaders_share_one_scan_of_the_texts(spark, like_a_cluster):
+    text = prose(200, 1)
+    texts = materialize(documents_of(spark, [text, edited(text, [9], 0), prose(200, 2)]).select("doc_id", "text"))
+    stars = spark.createDataFrame([(0, 0, 9), (0, 1, 8), (0, 2, 1)], "leader long, doc_id long, buckets long")
+    followers = near_duplicates._confirmed_followers(stars, texts, Similarity())
+    assert followers.collect() == [(1, 0)]
+    final_plan = followers._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 1 and "ReusedExchange" in final_plan
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents_of(spark, [])).count() == 0
 
